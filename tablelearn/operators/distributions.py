@@ -107,13 +107,14 @@ def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
     fenced = fenced.withColumn("lo_f", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
                    .withColumn("hi_f", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     # One row per group: AQE broadcasts it when its measured size is small.
-    joined = values.join(fenced, values["g"].eqNullSafe(fenced["g"])).drop(fenced["g"])
+    fence = fenced.select(F.col("g").alias("__fg"), "lo_f", "hi_f")
+    joined = values.join(fence, values["g"].eqNullSafe(fence["__fg"]))
     inside = (F.col("x") >= F.col("lo_f")) & (F.col("x") <= F.col("hi_f"))
-    whiskers = joined.groupBy("g").agg(
+    whiskers = joined.groupBy(F.col("__fg").alias("__wg")).agg(
         F.min(F.when(F.col("x") >= F.col("lo_f"), F.col("x"))).alias("whisker_low"),
         F.max(F.when(F.col("x") <= F.col("hi_f"), F.col("x"))).alias("whisker_high"),
         F.count_if(~inside).alias("outliers"))
-    out = fenced.join(whiskers, fenced["g"].eqNullSafe(whiskers["g"])).drop(whiskers["g"])
+    out = fenced.join(whiskers, fenced["g"].eqNullSafe(whiskers["__wg"]))
     return out.select(F.col("g").alias(by), F.col("n").cast("bigint").alias("n"), "q1", "median", "q3",
                       "whisker_low", "whisker_high", F.col("outliers").cast("bigint").alias("outliers"))
 
