@@ -164,3 +164,15 @@ def shopper_exploration_profile(spark: SparkSession, folder: str) -> DataFrame:
 __all__ = ["shopper_spend_regression", "shopper_profile_upsert", "shopper_spend_density",
            "shopper_web_spend_joint", "shopper_app_membership_hexbin", "shopper_membership_trend",
            "shopper_exploration_profile", "merge_profiles", "nan_to_null"]
+
+
+SHOPPER_SCHEMA = ("email string, address string, avatar string, avg_session_length double, "
+                  "time_on_app double, time_on_website double, length_of_membership double, "
+                  "yearly_amount_spent double, recorded_at timestamp_ntz")
+
+
+def read_shoppers_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Customer snapshots from headed CSV whose quoted addresses span lines, declared schema."""
+    from tablelearn.sources.csv import read_csv
+
+    return read_csv(spark, path, schema=SHOPPER_SCHEMA, multiline=True)

@@ -182,4 +182,11 @@ def voyager_survival_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return classification_report(conf)
 
 
-__all__ = ["level_index"]
+
+
+
+def read_voyagers_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Passengers from headed CSV, every column's type inferred from its text."""
+    from tablelearn.sources.csv import read_csv
+
+    return read_csv(spark, path, schema=None, multiline=False)
