@@ -52,7 +52,8 @@ def nan_free_doubles(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def ntz_to_instant(c) -> Column:
@@ -61,10 +62,10 @@ def ntz_to_instant(c) -> Column:
     Computed from the microsecond difference to the epoch, so the result does
     not depend on the session time zone.  Streaming watermarks need instants.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(c)))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(c)))
 
 
 def instant_to_ntz(c) -> Column:
     """Inverse of ``ntz_to_instant``: the instant's UTC wall-clock time, zone-less."""
     micros = F.unix_micros(_col(c))
-    return F.timestamp_add("MICROSECOND", micros, _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())

@@ -123,3 +123,59 @@ def anon_kernel_svm(spark: SparkSession, folder: str) -> DataFrame:
     test = parts.filter(F.col("part") == "test")
     score = fit_kernel_svm(train, key=KEY, x="x", label=LABEL, c=1.0, gamma=gamma)
     return score(test).select(KEY, LABEL, F.col("__pred").alias("prediction"))
+
+
+# The same result restated in DuckDB SQL over the raw table, used as a check.
+
+STANDARD_SCORES_SQL = (
+    "WITH s AS (SELECT " + ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in FEATURES)
+    + " FROM anon_measurements) SELECT row_index, target_class, "
+    + ", ".join(f"CASE WHEN s_{c} = 0 OR s_{c} IS NULL THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END AS {c}"
+                for c in FEATURES)
+    + " FROM anon_measurements, s")
+
+_EXACT_TEST_SPLIT_SQL = f"""
+WITH z AS ({STANDARD_SCORES_SQL}),
+r AS (SELECT *, row_number() OVER (
+        ORDER BY (('0x' || substr(md5('101:' || CAST(row_index AS VARCHAR)), 1, 8))::UBIGINT)::DOUBLE
+                 / 4294967296.0, row_index) AS rk,
+      count(*) OVER () AS n FROM z)
+SELECT *, rk <= ceil(0.3 * n) AS is_test FROM r
+"""
+
+
+def _neighbour_ranks_sql(k: int) -> str:
+    dist = " + ".join(f"(q.{c} - t.{c}) * (q.{c} - t.{c})" for c in FEATURES)
+    return f"""
+WITH p AS ({_EXACT_TEST_SPLIT_SQL}),
+d AS (SELECT q.row_index AS q, q.target_class AS y, t.row_index AS tk, t.target_class AS tl,
+             sqrt({dist}) AS dist
+      FROM p q, p t WHERE q.is_test AND NOT t.is_test),
+nb AS (SELECT *, row_number() OVER (PARTITION BY q ORDER BY dist, tk) AS rk FROM d QUALIFY rk <= {k})
+"""
+
+
+def _votes_sql(k_values: str, k_max: int) -> str:
+    return _neighbour_ranks_sql(k_max) + f""",
+ks AS (SELECT k FROM {k_values}),
+cnt AS (SELECT q, y, k, tl, count(*) AS c FROM nb, ks WHERE rk <= k GROUP BY q, y, k, tl),
+pred AS (SELECT q, y, k, arg_max(tl, (c, -tl)) AS p, max(c) AS votes FROM cnt GROUP BY q, y, k)
+"""
+
+
+NEIGHBOUR_ERROR_BY_K_SQL = _votes_sql("range(1, 40) t(k)", 39) + """
+SELECT CAST(k AS INTEGER) AS k, avg((p != y)::DOUBLE) AS error_rate, count(*) AS test_rows
+FROM pred GROUP BY k
+"""
+
+NEIGHBOUR_VOTE_23_SQL = _votes_sql("(VALUES (23)) t(k)", 23) + """
+SELECT q AS row_index, y AS target_class, CAST(p AS INTEGER) AS prediction, CAST(votes AS INTEGER) AS votes
+FROM pred
+"""
+
+NEAREST_NEIGHBOUR_CONFUSION_SQL = _votes_sql("(VALUES (1)) t(k)", 1) + """,
+cls AS (SELECT y AS c FROM pred UNION SELECT p FROM pred)
+SELECT a.c AS actual, b.c AS predicted, count(pred.q) AS rows
+FROM cls a CROSS JOIN cls b LEFT JOIN pred ON pred.y = a.c AND pred.p = b.c
+GROUP BY a.c, b.c
+"""

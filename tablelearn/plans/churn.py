@@ -110,3 +110,23 @@ def churn_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five features as one array<double> per complete account row (copies kept)."""
     rows = drop_nulls(accounts(spark, folder), FEATURES)
     return rows.select("company", "names", LABEL, feature_array(FEATURES).alias("features"))
+
+
+# The same results restated in DuckDB SQL over the raw table, used as checks.
+
+ACCOUNT_SUMMARY_SQL = " UNION ALL ".join(
+    f"""
+  SELECT '{c}' AS "column", count({c}) AS count, avg({c}::DOUBLE) AS mean,
+         CASE WHEN count({c}) >= 2 THEN stddev_samp({c}::DOUBLE) END AS stddev,
+         min({c})::DOUBLE AS min, max({c})::DOUBLE AS max
+  FROM churn_accounts""" for c in ["age", "total_purchase", "account_manager", "years", "num_sites", "churn"])
+
+ACCOUNT_FEATURE_ARRAYS_SQL = """
+SELECT company, names, churn,
+       [age::DOUBLE, total_purchase::DOUBLE, account_manager::DOUBLE, years::DOUBLE, num_sites::DOUBLE]
+         AS features
+FROM churn_accounts
+WHERE age IS NOT NULL AND total_purchase IS NOT NULL AND account_manager IS NOT NULL
+  AND years IS NOT NULL AND num_sites IS NOT NULL
+  AND NOT isnan(age) AND NOT isnan(total_purchase) AND NOT isnan(years) AND NOT isnan(num_sites)
+"""

@@ -93,3 +93,25 @@ def cruise_encoded_ols_replay(spark: SparkSession, folder: str) -> DataFrame:
     encode, feats, b0, w = fit_encoded_chain(train)
     scored = encode(test).withColumn("prediction", linear_prediction(b0, w, feats))
     return scored.select("ship_name", "cruise_line", LABEL, "prediction")
+
+
+# The same results restated in DuckDB SQL over the raw table, used as checks.
+
+SHIPS_PER_LINE_SQL = """
+SELECT cruise_line, count(*) AS ships FROM cruise_ships GROUP BY cruise_line
+"""
+
+LINE_FREQUENCY_INDEX_SQL = """
+SELECT cruise_line, count(*) AS ships,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, cruise_line COLLATE binary) - 1 AS INTEGER) AS line_index
+FROM cruise_ships WHERE cruise_line IS NOT NULL GROUP BY cruise_line
+"""
+
+CREW_CABIN_CORRELATION_SQL = """
+WITH p AS (SELECT crew AS y, cabins AS x FROM cruise_ships
+           WHERE crew IS NOT NULL AND cabins IS NOT NULL AND NOT isnan(crew) AND NOT isnan(cabins))
+SELECT count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0
+            THEN greatest(-1.0, least(1.0, covar_pop(x, y) / sqrt(var_pop(x) * var_pop(y)))) END AS r
+FROM p
+"""

@@ -32,3 +32,16 @@ def feed_preservative_auc(spark: SparkSession, folder: str) -> DataFrame:
     res = roc_auc(batches(spark, folder), label="spoiled", score="c")
     return spark.createDataFrame([(res["positives"], res["negatives"], res["auc"])],
                                  "positives bigint, negatives bigint, auc double")
+
+
+# The same result restated in DuckDB SQL over the raw table, used as a check.
+
+PRESERVATIVE_C_AUC_SQL = """
+WITH v AS (SELECT c, spoiled FROM feed_batches WHERE spoiled IN (0, 1) AND c IS NOT NULL),
+pos AS (SELECT c FROM v WHERE spoiled = 1), neg AS (SELECT c FROM v WHERE spoiled = 0),
+pairs AS (SELECT sum(CASE WHEN p.c > n.c THEN 1.0 WHEN p.c = n.c THEN 0.5 ELSE 0.0 END) AS wins
+          FROM pos p, neg n)
+SELECT (SELECT count(*) FROM pos) AS positives, (SELECT count(*) FROM neg) AS negatives,
+       CASE WHEN (SELECT count(*) FROM pos) > 0 AND (SELECT count(*) FROM neg) > 0
+            THEN (SELECT wins FROM pairs) / ((SELECT count(*) FROM pos) * (SELECT count(*) FROM neg)) END AS auc
+"""

@@ -52,3 +52,31 @@ def housing_corr_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def housing_describe_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     return describe_quartiles(listings(spark, folder), AREA + [LABEL])
+
+
+# The same results restated in DuckDB SQL over the raw table, used as checks.
+
+_AREA_COLUMNS = ["area_income", "area_house_age", "area_rooms", "area_bedrooms", "area_population", "price"]
+
+
+def _pairwise_correlation_sql() -> str:
+    parts = []
+    for x in _AREA_COLUMNS:
+        for y in _AREA_COLUMNS:
+            parts.append(f"""
+  SELECT '{x}' AS x, '{y}' AS y, count(*) AS n,
+         CASE WHEN count(*) >= 2 AND var_pop({x}) > 0 AND var_pop({y}) > 0
+              THEN {'1.0' if x == y else f'greatest(-1.0, least(1.0, covar_pop({x}, {y}) / sqrt(var_pop({x}) * var_pop({y}))))'}
+         END AS r
+  FROM housing_listings WHERE {x} IS NOT NULL AND {y} IS NOT NULL""")
+    return " UNION ALL ".join(parts)
+
+
+PAIRWISE_CORRELATION_SQL = _pairwise_correlation_sql()
+
+COLUMN_QUARTILES_SQL = " UNION ALL ".join(
+    f"""
+  SELECT '{c}' AS "column", count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std,
+         min({c}) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50,
+         quantile_cont({c}, 0.75) AS q75, max({c}) AS max
+  FROM housing_listings""" for c in _AREA_COLUMNS)

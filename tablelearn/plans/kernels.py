@@ -89,3 +89,59 @@ def kernel_pair_grid(spark: SparkSession, folder: str) -> DataFrame:
 def kernel_scatter_sample(spark: SparkSession, folder: str) -> DataFrame:
     return scatter_sample(kernels(spark, folder), "kernel_id", ["area", "groove_length"], 200, "variety") \
         .select("kernel_id", "variety", "area", "groove_length")
+
+
+# The same results restated in DuckDB SQL over the raw table, used as checks.
+
+_MEASURES_SQL = ["area", "perimeter", "compactness", "kernel_length", "kernel_width", "asymmetry",
+                 "groove_length"]
+
+UNIT_DEVIATION_SCALING_SQL = (
+    "WITH s AS (SELECT " + ", ".join(f"stddev_samp({m}) AS s_{m}" for m in _MEASURES_SQL)
+    + " FROM grain_kernels) SELECT kernel_id, "
+    + ", ".join(f"CASE WHEN s_{m} IS NULL OR s_{m} = 0 OR isnan(s_{m}) THEN 0.0 ELSE {m} / s_{m} END AS {m}"
+                for m in _MEASURES_SQL)
+    + " FROM grain_kernels, s")
+
+HASH_SAMPLE_PER_VARIETY_SQL = """
+WITH u AS (SELECT kernel_id, variety, area, groove_length,
+                  (('0x' || substr(md5('101:' || CAST(kernel_id AS VARCHAR)), 1, 8))::UBIGINT)::DOUBLE
+                    / 4294967296.0 AS u
+           FROM grain_kernels)
+SELECT kernel_id, variety, area, groove_length FROM u
+QUALIFY row_number() OVER (PARTITION BY variety ORDER BY u, kernel_id) <= 200
+"""
+
+
+def _pair_grid_sql() -> str:
+    bins = ", ".join(f"min({m}) AS lo_{m}, max({m}) AS hi_{m}" for m in _MEASURES_SQL)
+    cols = ", ".join(
+        f"CASE WHEN hi_{m} = lo_{m} THEN 0 ELSE CAST(least(floor(({m} - lo_{m}) / ((hi_{m} - lo_{m}) / 10.0)), 9)"
+        f" AS INTEGER) END AS b_{m}" for m in _MEASURES_SQL)
+    parts = []
+    for i, a in enumerate(_MEASURES_SQL):
+        for b in _MEASURES_SQL[i:]:
+            parts.append(f"SELECT '{a}' AS x_col, '{b}' AS y_col, b_{a} AS bx, b_{b} AS by, variety, "
+                         f"count(*) AS rows FROM binned GROUP BY b_{a}, b_{b}, variety")
+    return (f"WITH s AS (SELECT {bins} FROM grain_kernels), binned AS (SELECT variety, {cols} "
+            f"FROM grain_kernels, s) " + " UNION ALL ".join(parts))
+
+
+PAIRWISE_BINNED_COUNTS_SQL = _pair_grid_sql()
+
+_SCALED_KERNELS_SQL = UNIT_DEVIATION_SCALING_SQL.replace("SELECT kernel_id, ", "SELECT kernel_id, variety, ")
+
+NEAREST_VARIETY_CENTRE_SQL = f"""
+WITH k AS ({_SCALED_KERNELS_SQL}),
+c AS (SELECT variety AS centre, {", ".join(f"avg({m}) AS c_{m}" for m in _MEASURES_SQL)} FROM k GROUP BY variety),
+d AS (SELECT k.kernel_id, k.variety, c.centre,
+             {" + ".join(f"(k.{m} - c.c_{m}) * (k.{m} - c.c_{m})" for m in _MEASURES_SQL)} AS d2
+      FROM k, c)
+SELECT kernel_id, variety, arg_min(centre, (d2, centre)) AS nearest, sqrt(min(d2)) AS distance
+FROM d GROUP BY kernel_id, variety
+"""
+
+NEAREST_CENTRE_COST_SQL = f"""
+WITH n AS ({NEAREST_VARIETY_CENTRE_SQL})
+SELECT nearest AS centre, count(*) AS rows, sum(distance * distance) AS cost FROM n GROUP BY nearest
+"""

@@ -234,3 +234,113 @@ __all__ = ["session_ingest_dedup", "session_lateness_profile", "session_country_
            "session_column_info", "session_head", "session_approx_distinct_sources",
            "session_approx_quartiles", "session_cluster_search", "session_cluster_assign",
            "lloyd_polish"]
+
+
+# ---------------------------------------------------------------------------
+# The same results restated in DuckDB SQL over the raw table, used as checks.
+
+DISTINCT_SESSIONS_SQL = """
+SELECT DISTINCT ON (session_id) *
+FROM net_sessions
+ORDER BY session_id, logged_at, client_banner
+"""
+
+LATENESS_BY_DAY_SQL = """
+WITH s AS (
+  SELECT session_id, min(logged_at) AS logged_at, arg_min(started_at, logged_at) AS started_at,
+         count(*) AS deliveries
+  FROM net_sessions GROUP BY session_id)
+SELECT CAST(started_at AS DATE) AS start_day, count(*) AS sessions,
+       count(*) FILTER (WHERE date_diff('microsecond', started_at, logged_at) > 3600000000) AS late_sessions,
+       max(date_diff('microsecond', started_at, logged_at)) / 3600000000.0 AS max_delay_hours,
+       CAST(sum(deliveries) - count(*) AS BIGINT) AS copies
+FROM s GROUP BY 1
+"""
+
+COUNTRY_DAY_ACTIVITY_SQL = f"""
+WITH s AS ({DISTINCT_SESSIONS_SQL})
+SELECT CAST(started_at AS DATE) AS start_day, nullif(upper(trim(location)), '') AS location,
+       count(*) AS sessions,
+       avg(CASE WHEN isnan(session_connection_time) THEN NULL ELSE session_connection_time END)
+         AS mean_connection_time,
+       sum(CASE WHEN isnan(bytes_transferred) THEN NULL ELSE bytes_transferred END) AS bytes,
+       count(DISTINCT source_ip) AS sources
+FROM s GROUP BY 1, 2
+"""
+
+SOURCE_PROFILE_SQL = f"""
+WITH s AS ({DISTINCT_SESSIONS_SQL})
+SELECT source_ip, count(*) AS sessions,
+       sum(CASE WHEN isnan(bytes_transferred) THEN NULL ELSE bytes_transferred END) AS bytes,
+       min(started_at) AS first_start, max(started_at) AS last_start,
+       count(DISTINCT nullif(upper(trim(location)), '')) AS countries,
+       avg(kali_trace_used) AS kali_share
+FROM s GROUP BY source_ip
+"""
+
+TOP_SOURCES_BY_BYTES_SQL = f"""
+WITH s AS ({DISTINCT_SESSIONS_SQL}),
+t AS (SELECT source_ip,
+             sum(CASE WHEN isnan(bytes_transferred) THEN NULL ELSE bytes_transferred END) AS bytes,
+             count(*) AS sessions
+      FROM s GROUP BY source_ip)
+SELECT CAST(row_number() OVER (ORDER BY bytes DESC NULLS LAST, source_ip) AS INTEGER) AS rank,
+       source_ip, bytes, sessions
+FROM t ORDER BY rank LIMIT 20
+"""
+
+SESSION_SPLIT_SQL = """
+SELECT session_id,
+       (('0x' || substr(md5('101:' || CAST(session_id AS VARCHAR)), 1, 8))::UBIGINT)::DOUBLE
+         / 4294967296.0 AS u,
+       CASE WHEN (('0x' || substr(md5('101:' || CAST(session_id AS VARCHAR)), 1, 8))::UBIGINT)::DOUBLE
+         / 4294967296.0 < 0.3 THEN 'test' ELSE 'train' END AS part
+FROM (SELECT DISTINCT session_id FROM net_sessions)
+"""
+
+FIRST_TWENTY_SESSIONS_SQL = """
+SELECT * FROM net_sessions ORDER BY session_id LIMIT 20
+"""
+
+LANDED_SESSIONS_SQL = f"""
+WITH s AS ({DISTINCT_SESSIONS_SQL})
+SELECT session_id, source_ip, started_at, logged_at,
+       CASE WHEN isnan(session_connection_time) THEN NULL ELSE session_connection_time END
+         AS session_connection_time,
+       CASE WHEN isnan(bytes_transferred) THEN NULL ELSE bytes_transferred END AS bytes_transferred,
+       kali_trace_used,
+       CASE WHEN isnan(servers_corrupted) THEN NULL ELSE servers_corrupted END AS servers_corrupted,
+       CASE WHEN isnan(pages_corrupted) THEN NULL ELSE pages_corrupted END AS pages_corrupted,
+       nullif(upper(trim(location)), '') AS location,
+       CASE WHEN isnan(wpm_typing_speed) THEN NULL ELSE wpm_typing_speed END AS wpm_typing_speed,
+       client_banner, CAST(started_at AS DATE) AS start_day
+FROM s
+"""
+
+SESSION_COLUMN_PRESENCE_SQL = """
+WITH c AS (
+  SELECT count(*) AS n,
+         count(session_id) AS c1, count(source_ip) AS c2, count(started_at) AS c3, count(logged_at) AS c4,
+         count(*) FILTER (WHERE session_connection_time IS NOT NULL AND NOT isnan(session_connection_time)) AS c5,
+         count(*) FILTER (WHERE bytes_transferred IS NOT NULL AND NOT isnan(bytes_transferred)) AS c6,
+         count(kali_trace_used) AS c7,
+         count(*) FILTER (WHERE servers_corrupted IS NOT NULL AND NOT isnan(servers_corrupted)) AS c8,
+         count(*) FILTER (WHERE pages_corrupted IS NOT NULL AND NOT isnan(pages_corrupted)) AS c9,
+         count(location) AS c10,
+         count(*) FILTER (WHERE wpm_typing_speed IS NOT NULL AND NOT isnan(wpm_typing_speed)) AS c11,
+         count(client_banner) AS c12
+  FROM net_sessions)
+SELECT * FROM (
+  SELECT 1 AS position, 'session_id' AS "column", 'bigint' AS data_type, c1 AS non_null, n AS rows FROM c
+  UNION ALL SELECT 2, 'source_ip', 'string', c2, n FROM c
+  UNION ALL SELECT 3, 'started_at', 'timestamp_ntz', c3, n FROM c
+  UNION ALL SELECT 4, 'logged_at', 'timestamp_ntz', c4, n FROM c
+  UNION ALL SELECT 5, 'session_connection_time', 'double', c5, n FROM c
+  UNION ALL SELECT 6, 'bytes_transferred', 'double', c6, n FROM c
+  UNION ALL SELECT 7, 'kali_trace_used', 'int', c7, n FROM c
+  UNION ALL SELECT 8, 'servers_corrupted', 'double', c8, n FROM c
+  UNION ALL SELECT 9, 'pages_corrupted', 'double', c9, n FROM c
+  UNION ALL SELECT 10, 'location', 'string', c10, n FROM c
+  UNION ALL SELECT 11, 'wpm_typing_speed', 'double', c11, n FROM c
+  UNION ALL SELECT 12, 'client_banner', 'string', c12, n FROM c)
+"""

@@ -176,3 +176,66 @@ def read_shoppers_csv(spark: SparkSession, path: str) -> DataFrame:
     from tablelearn.sources.csv import read_csv
 
     return read_csv(spark, path, schema=SHOPPER_SCHEMA, multiline=True)
+
+
+# The same results restated in DuckDB SQL over the raw table, used as checks.
+
+SPEND_DENSITY_SQL = """
+WITH v AS (SELECT yearly_amount_spent AS x FROM shoppers
+           WHERE yearly_amount_spent IS NOT NULL AND NOT isnan(yearly_amount_spent)),
+s AS (SELECT count(*) AS n, stddev_samp(x) AS sd, min(x) AS lo, max(x) AS hi FROM v),
+g AS (SELECT CAST(j AS INTEGER) AS j, lo + j * (hi - lo) / 99.0 AS gx, n, sd * pow(n, -0.2) AS h, sd
+      FROM s, range(100) t(j) WHERE n > 0)
+SELECT g.j, g.gx AS x,
+       CASE WHEN g.n >= 2 AND g.sd > 0
+            THEN sum(exp(-0.5 * pow((v.x - g.gx) / g.h, 2))) / (g.n * g.h * sqrt(2 * pi())) END AS density
+FROM g, v GROUP BY g.j, g.gx, g.n, g.h, g.sd
+"""
+
+MEMBERSHIP_TREND_SQL = """
+WITH p AS (SELECT length_of_membership AS x, yearly_amount_spent AS y FROM shoppers
+           WHERE length_of_membership IS NOT NULL AND yearly_amount_spent IS NOT NULL
+             AND NOT isnan(length_of_membership) AND NOT isnan(yearly_amount_spent)),
+s AS (SELECT count(*) AS n, avg(x) AS mx, avg(y) AS my, min(x) AS lo, max(x) AS hi,
+             regr_sxx(y, x) AS sxx, regr_sxy(y, x) AS sxy, regr_syy(y, x) AS syy FROM p),
+f AS (SELECT *, sxy / nullif(sxx, 0) AS b FROM s),
+g AS (SELECT CAST(j AS INTEGER) AS j, lo + j * (hi - lo) / 99.0 AS gx, f.* FROM f, range(100) t(j) WHERE n > 0)
+SELECT j, gx AS x,
+       CASE WHEN n >= 3 AND sxx > 0 THEN (my - b * mx) + b * gx END AS fit,
+       CASE WHEN n >= 3 AND sxx > 0 THEN (my - b * mx) + b * gx
+            - 1.96 * sqrt(greatest(syy - sxy * sxy / sxx, 0) / (n - 2)) * sqrt(1.0 / n + pow(gx - mx, 2) / sxx) END
+         AS lower,
+       CASE WHEN n >= 3 AND sxx > 0 THEN (my - b * mx) + b * gx
+            + 1.96 * sqrt(greatest(syy - sxy * sxy / sxx, 0) / (n - 2)) * sqrt(1.0 / n + pow(gx - mx, 2) / sxx) END
+         AS upper
+FROM g
+"""
+
+WEB_SPEND_GRID_SQL = """
+WITH p AS (SELECT time_on_website AS x, yearly_amount_spent AS y FROM shoppers
+           WHERE time_on_website IS NOT NULL AND yearly_amount_spent IS NOT NULL
+             AND NOT isnan(time_on_website) AND NOT isnan(yearly_amount_spent)),
+s AS (SELECT min(x) AS xlo, max(x) AS xhi, min(y) AS ylo, max(y) AS yhi FROM p),
+b AS (SELECT CASE WHEN xhi = xlo THEN 0 ELSE CAST(least(floor((x - xlo) / ((xhi - xlo) / 20.0)), 19) AS INTEGER) END AS bx,
+             CASE WHEN yhi = ylo THEN 0 ELSE CAST(least(floor((y - ylo) / ((yhi - ylo) / 20.0)), 19) AS INTEGER) END AS by
+      FROM p, s)
+SELECT bx, by, count(*) AS rows FROM b GROUP BY GROUPING SETS ((bx, by), (bx), (by))
+"""
+
+APP_MEMBERSHIP_HEX_CELLS_SQL = """
+WITH p AS (SELECT time_on_app AS x, length_of_membership AS y FROM shoppers
+           WHERE time_on_app IS NOT NULL AND length_of_membership IS NOT NULL
+             AND NOT isnan(time_on_app) AND NOT isnan(length_of_membership)),
+s AS (SELECT min(x) AS xlo, max(x) AS xhi, min(y) AS ylo, max(y) AS yhi FROM p),
+g AS (SELECT CASE WHEN xhi = xlo THEN 0.0 ELSE 30.0 * (x - xlo) / (xhi - xlo) END AS u,
+             CASE WHEN yhi = ylo THEN 0.0 ELSE 17.0 * (y - ylo) / (yhi - ylo) END AS v FROM p, s),
+c AS (SELECT u, v, floor(u + 0.5) AS ai, floor(v + 0.5) AS aj,
+             least(floor(u), 29) AS bi, least(floor(v), 16) AS bj FROM g),
+d AS (SELECT *, pow(u - ai, 2) + 3 * pow(v - aj, 2) AS da,
+             pow(u - (bi + 0.5), 2) + 3 * pow(v - (bj + 0.5), 2) AS db FROM c)
+SELECT CASE WHEN da <= db THEN 'a' ELSE 'b' END AS lattice,
+       CAST(CASE WHEN da <= db THEN ai ELSE bi END AS INTEGER) AS i,
+       CAST(CASE WHEN da <= db THEN aj ELSE bj END AS INTEGER) AS j,
+       count(*) AS rows
+FROM d GROUP BY 1, 2, 3
+"""

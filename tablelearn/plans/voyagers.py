@@ -190,3 +190,119 @@ def read_voyagers_csv(spark: SparkSession, path: str) -> DataFrame:
     from tablelearn.sources.csv import read_csv
 
     return read_csv(spark, path, schema=None, multiline=False)
+
+
+# The same results restated in DuckDB SQL over the raw table, used as checks.
+
+_U_PASSENGER = ("(('0x' || substr(md5('101:' || CAST(passenger_id AS VARCHAR)), 1, 8))::UBIGINT)::DOUBLE"
+                " / 4294967296.0")
+
+COMPLETE_MODEL_ROWS_SQL = """
+SELECT passenger_id, survived, pclass, sex, age, sibsp, parch, fare, embarked FROM voyagers
+WHERE survived IS NOT NULL AND pclass IS NOT NULL AND sex IS NOT NULL AND age IS NOT NULL AND NOT isnan(age)
+  AND sibsp IS NOT NULL AND parch IS NOT NULL AND fare IS NOT NULL AND NOT isnan(fare) AND embarked IS NOT NULL
+"""
+
+MISSING_FLAGS_SQL = """
+SELECT passenger_id, survived IS NULL AS survived_missing, pclass IS NULL AS pclass_missing,
+       name IS NULL AS name_missing, sex IS NULL AS sex_missing,
+       (age IS NULL OR isnan(age)) AS age_missing, sibsp IS NULL AS sibsp_missing,
+       parch IS NULL AS parch_missing, ticket IS NULL AS ticket_missing,
+       (fare IS NULL OR isnan(fare)) AS fare_missing, cabin IS NULL AS cabin_missing,
+       embarked IS NULL AS embarked_missing
+FROM voyagers
+"""
+
+AGE_BY_CLASS_FILL_SQL = """
+SELECT passenger_id, pclass,
+       CASE WHEN age IS NULL OR isnan(age)
+            THEN CASE WHEN pclass = 1 THEN 37.0 WHEN pclass = 2 THEN 29.0 ELSE 24.0 END
+            ELSE age END AS age,
+       (age IS NULL OR isnan(age)) AS imputed
+FROM voyagers
+"""
+
+SURVIVAL_BY_CLASS_COUNTS_SQL = """
+SELECT survived, pclass, count(*) AS passengers FROM voyagers GROUP BY survived, pclass
+"""
+
+FARE_HISTOGRAM_SQL = """
+WITH v AS (SELECT fare AS x FROM voyagers WHERE fare IS NOT NULL AND NOT isnan(fare)),
+b AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS n, (max(x) - min(x)) / 40.0 AS w FROM v),
+c AS (SELECT CAST(least(floor((x - lo) / w), 39) AS INTEGER) AS bin, count(*) AS rows FROM v, b
+      WHERE b.hi > b.lo GROUP BY 1)
+SELECT CAST(g.bin AS INTEGER) AS bin, lo + g.bin * w AS lower, lo + g.bin * w + w AS upper,
+       coalesce(c.rows, 0) AS rows, coalesce(c.rows, 0) / (n * w) AS density
+FROM b, range(40) g(bin) LEFT JOIN c ON c.bin = g.bin WHERE b.hi > b.lo
+UNION ALL
+SELECT 0, lo, lo, n, NULL FROM b WHERE b.n > 0 AND b.hi = b.lo
+"""
+
+AGE_BOX_BY_CLASS_SQL = """
+WITH v AS (SELECT pclass, age AS x FROM voyagers WHERE age IS NOT NULL AND NOT isnan(age)),
+q AS (SELECT pclass, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v GROUP BY pclass),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo_f, q3 + 1.5 * (q3 - q1) AS hi_f FROM q)
+SELECT f.pclass, f.n, f.q1, f.median, f.q3,
+       min(v.x) FILTER (WHERE v.x >= f.lo_f) AS whisker_low,
+       max(v.x) FILTER (WHERE v.x <= f.hi_f) AS whisker_high,
+       count(*) FILTER (WHERE v.x < f.lo_f OR v.x > f.hi_f) AS outliers
+FROM f JOIN v ON v.pclass IS NOT DISTINCT FROM f.pclass
+GROUP BY f.pclass, f.n, f.q1, f.median, f.q3
+"""
+
+MISSING_SHARE_BY_BLOCK_SQL = """
+WITH r AS (SELECT *, row_number() OVER (ORDER BY passenger_id) AS rk, count(*) OVER () AS n FROM voyagers),
+b AS (SELECT *, CAST(floor((rk - 1) * 50 / n) AS INTEGER) AS block FROM r),
+m AS (SELECT block, count(*) AS rows,
+             avg((survived IS NULL)::INT) AS survived, avg((pclass IS NULL)::INT) AS pclass,
+             avg((name IS NULL)::INT) AS name, avg((sex IS NULL)::INT) AS sex,
+             avg((age IS NULL OR isnan(age))::INT) AS age, avg((sibsp IS NULL)::INT) AS sibsp,
+             avg((parch IS NULL)::INT) AS parch, avg((ticket IS NULL)::INT) AS ticket,
+             avg((fare IS NULL OR isnan(fare))::INT) AS fare, avg((cabin IS NULL)::INT) AS cabin,
+             avg((embarked IS NULL)::INT) AS embarked
+      FROM b GROUP BY block)
+UNPIVOT m ON survived, pclass, name, sex, age, sibsp, parch, ticket, fare, cabin, embarked
+INTO NAME "column" VALUE missing_share
+"""
+
+PORT_FREQUENCY_ENCODING_SQL = """
+WITH lv AS (SELECT embarked, CAST(row_number() OVER (ORDER BY count(*) DESC, embarked) - 1 AS INTEGER) AS idx
+            FROM voyagers WHERE embarked IS NOT NULL GROUP BY embarked),
+k AS (SELECT count(*) AS k FROM lv)
+SELECT v.passenger_id, v.embarked, lv.idx AS embarked_index,
+       list_transform(range(k.k - 1), i -> CASE WHEN i = lv.idx THEN 1.0 ELSE 0.0 END) AS embarked_vec
+FROM voyagers v JOIN lv USING (embarked), k
+"""
+
+SORTED_LEVEL_INDICATORS_SQL = """
+WITH sx AS (SELECT sex AS lv FROM voyagers WHERE sex IS NOT NULL GROUP BY sex
+            ORDER BY sex OFFSET 1),
+em AS (SELECT embarked AS lv FROM voyagers WHERE embarked IS NOT NULL GROUP BY embarked
+       ORDER BY embarked OFFSET 1)
+SELECT passenger_id, 'sex_' || lv AS indicator, coalesce((sex = lv)::INTEGER, 0) AS value
+FROM voyagers, sx
+UNION ALL
+SELECT passenger_id, 'embarked_' || lv, coalesce((embarked = lv)::INTEGER, 0) FROM voyagers, em
+"""
+
+EXACT_LABELLED_SPLIT_SQL = f"""
+WITH l AS (SELECT passenger_id, {_U_PASSENGER} AS u FROM voyagers WHERE survived IS NOT NULL),
+r AS (SELECT *, row_number() OVER (ORDER BY u, passenger_id) AS rk, count(*) OVER () AS n FROM l)
+SELECT passenger_id, CASE WHEN rk <= ceil(0.3 * n) THEN 'test' ELSE 'train' END AS part FROM r
+"""
+
+SIDE_BY_SIDE_FEATURES_SQL = """
+WITH c AS (
+  SELECT passenger_id, survived, pclass, sex, sibsp, parch, fare, embarked,
+         CASE WHEN age IS NULL OR isnan(age)
+              THEN CASE WHEN pclass = 1 THEN 37.0 WHEN pclass = 2 THEN 29.0 ELSE 24.0 END
+              ELSE age END AS age
+  FROM voyagers WHERE survived IS NOT NULL)
+SELECT passenger_id, survived, pclass, age, sibsp, parch, fare,
+       (sex = 'male')::INTEGER AS male, (embarked = 'Q')::INTEGER AS embarked_q,
+       (embarked = 'S')::INTEGER AS embarked_s
+FROM c
+WHERE pclass IS NOT NULL AND sex IS NOT NULL AND age IS NOT NULL AND sibsp IS NOT NULL
+  AND parch IS NOT NULL AND fare IS NOT NULL AND NOT isnan(fare) AND embarked IS NOT NULL
+"""
