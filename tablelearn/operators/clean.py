@@ -50,10 +50,11 @@ def impute_by_group(df: DataFrame, col: str, by: str, values: dict, default,
     for g, v in reversed(list(values.items())):
         fill = F.when(q(by) == F.lit(g), F.lit(v)).otherwise(fill)
     missing = is_missing(df, col)
-    out = df.withColumn(col, F.when(missing, fill.cast(df.schema[col].dataType)).otherwise(q(col)))
+    filled = F.when(missing, fill.cast(df.schema[col].dataType)).otherwise(q(col))
+    cols = [filled.alias(c) if c == col else q(c) for c in df.columns]
     if flag:
-        out = out.withColumn(flag, missing)
-    return out
+        cols.append(missing.alias(flag))
+    return df.select(*cols)
 
 
 def concat_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -103,7 +103,7 @@ SELECT cruise_line, count(*) AS ships FROM cruise_ships GROUP BY cruise_line
 
 LINE_FREQUENCY_INDEX_SQL = """
 SELECT cruise_line, count(*) AS ships,
-       CAST(row_number() OVER (ORDER BY count(*) DESC, cruise_line COLLATE binary) - 1 AS INTEGER) AS line_index
+       CAST(row_number() OVER (ORDER BY count(*) DESC, cruise_line) - 1 AS INTEGER) AS line_index
 FROM cruise_ships WHERE cruise_line IS NOT NULL GROUP BY cruise_line
 """
 

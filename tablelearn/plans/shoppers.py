@@ -217,9 +217,9 @@ WITH p AS (SELECT time_on_website AS x, yearly_amount_spent AS y FROM shoppers
              AND NOT isnan(time_on_website) AND NOT isnan(yearly_amount_spent)),
 s AS (SELECT min(x) AS xlo, max(x) AS xhi, min(y) AS ylo, max(y) AS yhi FROM p),
 b AS (SELECT CASE WHEN xhi = xlo THEN 0 ELSE CAST(least(floor((x - xlo) / ((xhi - xlo) / 20.0)), 19) AS INTEGER) END AS bx,
-             CASE WHEN yhi = ylo THEN 0 ELSE CAST(least(floor((y - ylo) / ((yhi - ylo) / 20.0)), 19) AS INTEGER) END AS by
+             CASE WHEN yhi = ylo THEN 0 ELSE CAST(least(floor((y - ylo) / ((yhi - ylo) / 20.0)), 19) AS INTEGER) END AS "by"
       FROM p, s)
-SELECT bx, by, count(*) AS rows FROM b GROUP BY GROUPING SETS ((bx, by), (bx), (by))
+SELECT bx, "by", count(*) AS rows FROM b GROUP BY GROUPING SETS ((bx, "by"), (bx), ("by"))
 """
 
 APP_MEMBERSHIP_HEX_CELLS_SQL = """

@@ -271,7 +271,7 @@ WITH lv AS (SELECT embarked, CAST(row_number() OVER (ORDER BY count(*) DESC, emb
             FROM voyagers WHERE embarked IS NOT NULL GROUP BY embarked),
 k AS (SELECT count(*) AS k FROM lv)
 SELECT v.passenger_id, v.embarked, lv.idx AS embarked_index,
-       list_transform(range(k.k - 1), i -> CASE WHEN i = lv.idx THEN 1.0 ELSE 0.0 END) AS embarked_vec
+       list_transform(range(k.k - 1), lambda i: CASE WHEN i = lv.idx THEN 1.0 ELSE 0.0 END) AS embarked_vec
 FROM voyagers v JOIN lv USING (embarked), k
 """
 

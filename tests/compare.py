@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -20,7 +21,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -32,9 +33,12 @@ def _norm(v):
     if isinstance(v, (list, tuple, np.ndarray)):
         return [_norm(x) for x in v]
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if v is pd.NaT:
-        return None
+        v = v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.datetime):
+        return v
+    if isinstance(v, datetime.date):
+        # DuckDB hands DATE columns to pandas as midnight timestamps
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
