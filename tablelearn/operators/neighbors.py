@@ -38,6 +38,11 @@ _SLACK = 1e-9
 
 
 def _pivots(train: DataFrame, x: str, cells: int, seed: int) -> np.ndarray:
+    if cells < 2:
+        # One cell: its pivot is the mean row (MLlib's k-means needs k >= 2).
+        dim = len(train.select(x).first()[0])
+        row = train.agg(*[F.avg(F.element_at(F.col(x), i + 1)).alias(f"m{i}") for i in range(dim)]).first()
+        return np.array([[row[f"m{i}"] for i in range(dim)]], dtype=float)
     vec = train.select(array_to_vector(F.col(x)).alias("__v"))
     model = KMeans(k=cells, seed=seed, maxIter=10, featuresCol="__v").fit(vec)
     return np.array(model.clusterCenters(), dtype=float)
