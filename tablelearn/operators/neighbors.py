@@ -1,7 +1,9 @@
 """Exact (and approximate) k-nearest-neighbour search without a cross join.
 
-1. **Cells.**  MLlib k-means places ``cells`` pivots among the training rows;
-   every training row belongs to its nearest pivot.  Per cell we keep the row
+1. **Cells.**  ``cells`` pivots are picked among the training rows by key
+   hash and moved once to the mean of their members (one Lloyd step); every
+   training row belongs to its nearest pivot.  The pivot count grows with
+   the training rows (about 256 rows per cell, up to ``max_cells``).  Per cell we keep the row
    count and the radius (largest distance of a member to its pivot).  These
    are model-sized: ``cells`` numbers each.
 2. **A bound per query.**  Sorting the cells by ``d(q, pivot) + radius`` and
@@ -27,31 +29,66 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelearn.operators.cluster import nearest_centre
 
 _SLACK = 1e-9
 
 
-def _pivots(train: DataFrame, x: str, cells: int, seed: int) -> np.ndarray:
-    if cells < 2:
-        # One cell: its pivot is the mean row (MLlib's k-means needs k >= 2).
-        dim = len(train.select(x).first()[0])
-        row = train.agg(*[F.avg(F.element_at(F.col(x), i + 1)).alias(f"m{i}") for i in range(dim)]).first()
-        return np.array([[row[f"m{i}"] for i in range(dim)]], dtype=float)
-    vec = train.select(array_to_vector(F.col(x)).alias("__v"))
-    model = KMeans(k=cells, seed=seed, maxIter=10, featuresCol="__v").fit(vec)
-    return np.array(model.clusterCenters(), dtype=float)
+def _exact_distances(q: np.ndarray, pivots: np.ndarray, budget: int = 4_000_000) -> np.ndarray:
+    """Euclidean distances of every row of ``q`` to every pivot, by differences (no
+    cancellation), a slice of rows at a time so memory stays near ``budget`` doubles."""
+    out = np.empty((len(q), len(pivots)))
+    step = max(1, budget // max(1, pivots.size))
+    for s in range(0, len(q), step):
+        out[s:s + step] = np.sqrt(((q[s:s + step, None, :] - pivots[None, :, :]) ** 2).sum(axis=2))
+    return out
+
+
+def _nearest_pivot(pivots: np.ndarray, col: str):
+    """mapInPandas body: each row's nearest pivot (__cell) and its distance to it (__r)."""
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.assign(__cell=pd.Series([], dtype="int32"), __r=pd.Series([], dtype="float64"))
+                continue
+            pts = np.stack(pdf[col].to_numpy())
+            d2 = (pts * pts).sum(1)[:, None] - 2.0 * pts @ pivots.T + (pivots * pivots).sum(1)[None, :]
+            best = d2.argmin(axis=1)
+            exact = ((pts - pivots[best]) ** 2).sum(1)
+            yield pdf.assign(__cell=best.astype("int32"), __r=np.sqrt(exact))
+    return run
+
+
+def _assign_cells(df: DataFrame, col: str, pivots: np.ndarray) -> DataFrame:
+    schema = df.schema.simpleString()[len("struct<"):-1] + ",__cell:int,__r:double"
+    return df.mapInPandas(_nearest_pivot(pivots, col), schema)
+
+
+def _pivots(train: DataFrame, key: str, x: str, cells: int, seed: int) -> np.ndarray:
+    """``cells`` pivots: the rows with the smallest key hash, each moved once to the mean of its cell.
+
+    Choosing by hash is one top-k pass with no shuffle of the rows; the single
+    Lloyd step spreads the pivots like the data without running k-means.
+    """
+    from tablelearn.functions.keys import hash_unit
+
+    picked = (train.select(hash_unit(F.col(key), seed).alias("__u"), F.col(key), F.col(x))
+              .orderBy("__u", key).limit(cells).collect())
+    pivots = np.array([r[x] for r in picked], dtype=float)
+    dim = pivots.shape[1]
+    assigned = _assign_cells(train.select(x), x, pivots)
+    means = assigned.groupBy("__cell").agg(
+        *[F.avg(F.element_at(F.col(x), i + 1)).alias(f"m{i}") for i in range(dim)]).collect()
+    for r in means:
+        pivots[r["__cell"]] = [r[f"m{i}"] for i in range(dim)]
+    return pivots
 
 
 def _cell_table(train: DataFrame, x: str, pivots: np.ndarray) -> tuple[DataFrame, dict]:
-    best = nearest_centre(x, pivots)
-    assigned = train.withColumn("__best", best).withColumn("__cell", F.col("__best.cluster")) \
-                    .withColumn("__r", F.sqrt(F.col("__best.d2"))).drop("__best")
+    assigned = _assign_cells(train, x, pivots)
     stats = {r["__cell"]: (r["n"], r["radius"]) for r in
              assigned.groupBy("__cell").agg(F.count(F.lit(1)).alias("n"),
                                             F.max("__r").alias("radius")).collect()}
@@ -68,20 +105,21 @@ def _query_cells(pivots: np.ndarray, counts: np.ndarray, radii: np.ndarray, k: i
                 yield pdf.assign(__cells=pd.Series([], dtype=object))
                 continue
             q = np.stack(pdf["__qx"].to_numpy())
-            d = np.sqrt(((q[:, None, :] - pivots[None, :, :]) ** 2).sum(axis=2))
-            lists = []
-            for row in d:
-                if exact:
-                    upper = row + radii
-                    order = np.argsort(upper, kind="stable")
-                    reach = np.cumsum(counts[order])
-                    pos = int(np.searchsorted(reach, k))
-                    bound = upper[order[min(pos, len(order) - 1)]]
-                    lower = row - radii
-                    tol = _SLACK * max(1.0, abs(bound))
-                    lists.append([int(c) for c in np.nonzero(lower <= bound + tol)[0]])
-                else:
-                    lists.append([int(c) for c in np.argsort(row, kind="stable")[:probes]])
+            d = _exact_distances(q, pivots)
+            if exact:
+                upper = d + radii[None, :]
+                order = np.argsort(upper, axis=1, kind="stable")
+                reach = np.cumsum(counts[order], axis=1)
+                pos = np.minimum((reach < k).sum(axis=1), len(radii) - 1)
+                kth_cell = order[np.arange(len(d)), pos][:, None]
+                bound = np.take_along_axis(upper, kth_cell, axis=1)
+                tol = _SLACK * np.maximum(1.0, np.abs(bound))
+                mask = (d - radii[None, :]) <= bound + tol
+            else:
+                nearest = np.argsort(d, axis=1, kind="stable")[:, :probes]
+                mask = np.zeros_like(d, dtype=bool)
+                np.put_along_axis(mask, nearest, True, axis=1)
+            lists = [np.flatnonzero(row).tolist() for row in mask]
             out = pdf.copy()
             out["__cells"] = lists
             yield out
@@ -125,7 +163,7 @@ def _block_kernel(k: int, dim: int):
 
 def nearest_neighbours(train: DataFrame, queries: DataFrame, *, key: str, label: str, x: str,
                        k: int, exact: bool = True, cells: int | None = None, probes: int = 3,
-                       block_rows: int = 4096, seed: int = 1) -> DataFrame:
+                       block_rows: int = 4096, seed: int = 1, max_cells: int = 1024) -> DataFrame:
     """The k nearest training rows of every query row, by Euclidean distance on ``x``.
 
     ``train`` has (key, label, x); ``queries`` has (key, x).  Returns
@@ -137,9 +175,9 @@ def nearest_neighbours(train: DataFrame, queries: DataFrame, *, key: str, label:
     tr = train.select(F.col(key).cast("bigint").alias("__tkey"), F.col(label).cast("bigint").alias("__tlabel"),
                       F.col(x).alias("__tx")).persist()
     n_train = tr.count()
-    m = cells or max(1, min(64, n_train // 256))
+    m = cells or max(1, min(max_cells, n_train // 256))
     m = min(m, max(n_train, 1))
-    pivots = _pivots(tr.withColumnRenamed("__tx", "x"), "x", m, seed)
+    pivots = _pivots(tr, "__tkey", "__tx", m, seed)
     assigned, stats = _cell_table(tr, "__tx", pivots)
     m = len(pivots)
     counts = np.array([stats.get(c, (0, 0.0))[0] for c in range(m)], dtype=float)
