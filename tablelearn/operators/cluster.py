@@ -10,6 +10,7 @@ reported centre is the mean of exactly the rows nearest to it.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -95,3 +96,145 @@ def renumber(centres: np.ndarray, stats: dict, by_size: bool = False) -> tuple[n
     new_centres = centres[idx]
     new_stats = {new: stats.get(old, (0, 0.0)) for new, old in enumerate(idx)}
     return new_centres, new_stats
+
+
+def _plus_plus(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ starting centres drawn from ``sample``."""
+    centres = [sample[rng.integers(len(sample))]]
+    d2 = ((sample - centres[0]) ** 2).sum(1)
+    for _ in range(1, k):
+        total = d2.sum()
+        pick = rng.integers(len(sample)) if total <= 0 else rng.choice(len(sample), p=d2 / total)
+        centres.append(sample[pick])
+        d2 = np.minimum(d2, ((sample - sample[pick]) ** 2).sum(1))
+    return np.array(centres, dtype=float)
+
+
+def _local_lloyd(sample: np.ndarray, centres: np.ndarray, steps: int = 300) -> tuple[np.ndarray, float]:
+    k = len(centres)
+    for _ in range(steps):
+        near = _nearest(sample, centres)[0]
+        counts = np.bincount(near, minlength=k)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, near, sample)
+        new = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centres)
+        if np.array_equal(new, centres):
+            break
+        centres = new
+    return centres, float(_nearest(sample, centres)[1].sum())
+
+
+def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the nearest centre (ties to the smaller index) and the squared distance to it."""
+    d2 = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(2)
+    near = d2.argmin(1)
+    return near, d2[np.arange(len(x)), near]
+
+
+def seed_centres(sample: np.ndarray, k: int, seed: int, restarts: int = 4) -> np.ndarray:
+    """Starting centres for k clusters: the cheapest of several seeded k-means++ runs on a sample."""
+    k = min(k, len(sample))
+    best = None
+    for r in range(restarts):
+        rng = np.random.default_rng([seed, k, r])
+        centres, cost = _local_lloyd(sample, _plus_plus(sample, k, rng))
+        if best is None or cost < best[1]:
+            best = (centres, cost)
+    return best[0]
+
+
+def _lloyd_partials(centres: dict, arr: str, dim: int):
+    """mapInPandas body: per batch and per (k, cluster), the row count, squared-distance
+    sum and coordinate sums of the rows nearest to each centre."""
+    ks = sorted(centres)
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf[arr].to_numpy())
+            parts = []
+            for k in ks:
+                near, d2 = _nearest(x, centres[k])
+                kk = len(centres[k])
+                sums = np.zeros((kk, dim))
+                np.add.at(sums, near, x)
+                out = pd.DataFrame({"k": k, "cluster": np.arange(kk, dtype="int32"),
+                                    "rows": np.bincount(near, minlength=kk).astype("int64"),
+                                    "cost": np.bincount(near, weights=d2, minlength=kk)})
+                for i in range(dim):
+                    out[f"s{i}"] = sums[:, i]
+                parts.append(out[out["rows"] > 0])
+            yield pd.concat(parts, ignore_index=True)
+    return run
+
+
+def hash_sample(points: DataFrame, key: str, arr: str, rows: int, seed: int) -> np.ndarray:
+    """A repeatable sample of at most ``rows`` points: those with the smallest key hash.
+
+    A top-k over the hash, so only ``rows`` points ever reach the driver.
+    """
+    from tablelearn.functions.keys import hash_unit
+
+    picked = (points.select(hash_unit(F.col(key), seed).alias("__u"), F.col(key), F.col(arr))
+              .orderBy("__u", key).limit(rows).collect())
+    return np.array([r[arr] for r in picked], dtype=float)
+
+
+def fit_kmeans_many(points: DataFrame, key: str, arr: str, ks, seed: int = 1,
+                    sample_rows: int = 10000, max_steps: int = 300,
+                    tol: float = 1e-12, driver_merge_rows: int = 200_000) -> dict[int, tuple[np.ndarray, dict]]:
+    """k-means for several k at once; returns {k: (centres, {cluster: (rows, cost)})}.
+
+    Starting centres come from seeded k-means++ runs on a bounded hash sample.
+    Lloyd steps then run over all rows for every k together: one pass per step
+    assigns each point to its nearest centre under every k and sums, per
+    (k, cluster), the count, the squared distances and the coordinates.  The
+    sums are taken in NumPy over Arrow batches, so each task sends one small
+    row per (k, cluster) to the merge, however many rows it read.  A k whose
+    centres no longer move is a fixed point, so fitting k alone or with others
+    gives the same centres,
+    and later passes compute only the k that still move.  The partial sums are
+    merged on the driver while there are few of them (partitions × clusters up
+    to ``driver_merge_rows``) and by a grouped aggregate beyond that.
+    ``points`` should be persisted by the caller.
+    """
+    ks = [int(k) for k in ks]
+    sample = hash_sample(points, key, arr, sample_rows, seed)
+    dim = sample.shape[1]
+    centres = {k: seed_centres(sample, k, seed) for k in ks}
+    schema = "k int, cluster int, rows bigint, cost double, " + ", ".join(f"s{i} double" for i in range(dim))
+    merge_on_driver = points.rdd.getNumPartitions() * sum(ks) <= driver_merge_rows
+    stats: dict[int, dict] = {}
+    active = list(ks)
+    for _ in range(max_steps + 1):
+        partial = points.select(arr).mapInPandas(
+            _lloyd_partials({k: centres[k] for k in active}, arr, dim), schema)
+        if merge_on_driver:
+            rows = partial.collect()
+        else:
+            rows = partial.groupBy("k", "cluster").agg(
+                F.sum("rows").alias("rows"), F.sum("cost").alias("cost"),
+                *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)]).collect()
+        totals: dict[tuple[int, int], np.ndarray] = {}
+        for r in rows:
+            vec = np.array([r["rows"], r["cost"], *[r[f"s{i}"] for i in range(dim)]], dtype=float)
+            key = (r["k"], r["cluster"])
+            totals[key] = totals[key] + vec if key in totals else vec
+        still = []
+        for k in active:
+            new = centres[k].copy()
+            stats[k] = {}
+            for j in range(len(new)):
+                if (k, j) in totals:
+                    t = totals[(k, j)]
+                    stats[k][j] = (int(t[0]), float(t[1]))
+                    new[j] = t[2:] / t[0]
+            scale = max(1.0, float(np.max(np.abs(new))))
+            if float(np.max(np.abs(new - centres[k]))) > tol * scale:
+                still.append(k)
+            centres[k] = new
+        if not still:
+            break
+        active = still
+    return {k: (centres[k], stats[k]) for k in ks}

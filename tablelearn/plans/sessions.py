@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.cleaning import nan_to_null, normalise_code
 from tablelearn.functions.keys import hash_unit
 from tablelearn.operators.clean import first_per_key
-from tablelearn.operators.cluster import assign, fit_kmeans, lloyd_polish, renumber
+from tablelearn.operators.cluster import assign, fit_kmeans_many, renumber
 from tablelearn.operators.features import column_stats
 from tablelearn.operators.profile import column_info, head
 from tablelearn.session import shared_dir, table_path
@@ -202,18 +202,21 @@ def scaled_cluster_input(raw: DataFrame) -> DataFrame:
     return points.checkpoint(eager=True)
 
 
-def fit_session_clusters(points: DataFrame, k: int, seed: int = 1, restarts: int = 2):
-    centres, stats = fit_kmeans(points, "x", k, seed=seed, restarts=restarts)
-    return renumber(centres, stats, by_size=True)
+def session_cluster_fits(points: DataFrame, ks, seed: int = 1) -> dict:
+    """Centres and per-cluster (rows, cost) for every k, numbered by size then centre."""
+    fits = fit_kmeans_many(points, "session_id", "x", ks, seed=seed)
+    return {k: renumber(c, st, by_size=True) for k, (c, st) in fits.items()}
 
 
 def session_cluster_search(spark: SparkSession, folder: str, ks=range(2, 9)) -> DataFrame:
-    """Cluster sizes and within-cluster cost for each k, all fits on one scaled input."""
+    """Cluster sizes and within-cluster cost for each k, all fits on one scaled input.
+
+    The scaled rows are checkpointed once; every Lloyd pass then serves all k.
+    """
     points = scaled_cluster_input(sessions(spark, folder)).persist()
     rows = []
     try:
-        for k in ks:
-            centres, stats = fit_session_clusters(points, k)
+        for k, (_, stats) in sorted(session_cluster_fits(points, ks).items()):
             rows += [(int(k), int(j), int(n), float(cost)) for j, (n, cost) in sorted(stats.items())]
     finally:
         points.unpersist()
@@ -223,7 +226,7 @@ def session_cluster_search(spark: SparkSession, folder: str, ks=range(2, 9)) ->
 def session_cluster_assign(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Each distinct complete session with its cluster (of k) and distance to that centre."""
     points = scaled_cluster_input(sessions(spark, folder)).persist()
-    centres, _ = fit_session_clusters(points, k)
+    centres, _ = session_cluster_fits(points, [k])[k]
     out = assign(points, "x", np.asarray(centres))
     return out.select("session_id", "source_ip", F.col("cluster").cast("int"),
                       F.sqrt("d2").alias("distance"))
@@ -232,8 +235,7 @@ def session_cluster_assign(spark: SparkSession, folder: str, k: int = 3) -> Data
 __all__ = ["session_ingest_dedup", "session_lateness_profile", "session_country_day_profile",
            "session_source_profile", "session_top_sources", "session_random_split",
            "session_column_info", "session_head", "session_approx_distinct_sources",
-           "session_approx_quartiles", "session_cluster_search", "session_cluster_assign",
-           "lloyd_polish"]
+           "session_approx_quartiles", "session_cluster_search", "session_cluster_assign"]
 
 
 # ---------------------------------------------------------------------------
