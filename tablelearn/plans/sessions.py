@@ -38,24 +38,33 @@ def sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_session_row(df: DataFrame) -> DataFrame:
-    """Normalise one row: country code trimmed and upper-cased, NaN as null, start day added."""
+    """Normalise one row: country code trimmed and upper-cased, NaN as null, start day added.
+
+    Works on any subset of the session columns; start_day is added when
+    started_at is present.
+    """
     out = df.select(*[
         normalise_code(F.col(c)).alias(c) if c == "location"
         else nan_to_null(F.col(c)).alias(c) if c in DOUBLE_COLUMNS
         else F.col(c)
-        for c in SESSION_COLUMNS])
-    return out.withColumn("start_day", F.to_date("started_at"))
+        for c in df.columns])
+    if "started_at" in df.columns:
+        out = out.withColumn("start_day", F.to_date("started_at"))
+    return out
 
 
-def distinct_sessions(raw: DataFrame) -> DataFrame:
-    """One cleaned row per session_id.
+def distinct_sessions(raw: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """One cleaned row per session_id, carrying ``cols`` (all session columns by default).
 
     Copies are equal, so any may be kept; should copies differ, the one with
-    the earliest logged_at, then the smallest client_banner, wins.
+    the earliest logged_at, then the smallest client_banner, wins.  Only the
+    requested columns ride along with the ordering fields, so the Parquet scan
+    reads just those plus session_id, logged_at and client_banner.
     """
-    one = first_per_key(raw.select(*SESSION_COLUMNS), "session_id",
-                        [F.col("logged_at"), F.col("client_banner")])
-    return clean_session_row(one)
+    cols = [c for c in SESSION_COLUMNS if c in (cols or SESSION_COLUMNS)]
+    keep = [c for c in SESSION_COLUMNS if c in set(cols) | {"session_id", "logged_at", "client_banner"}]
+    one = first_per_key(raw.select(*keep), "session_id", [F.col("logged_at"), F.col("client_banner")])
+    return clean_session_row(one.select(*cols))
 
 
 def ingest_dedup(raw: DataFrame, path: str) -> None:
@@ -101,7 +110,8 @@ def session_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_country_day_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Daily activity per normalised country over distinct sessions."""
-    s = distinct_sessions(sessions(spark, folder))
+    s = distinct_sessions(sessions(spark, folder),
+                          ["started_at", "location", "session_connection_time", "bytes_transferred", "source_ip"])
     return s.groupBy("start_day", "location").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.avg("session_connection_time").alias("mean_connection_time"),
@@ -110,7 +120,8 @@ def session_country_day_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_totals(raw: DataFrame) -> DataFrame:
-    return distinct_sessions(raw).groupBy("source_ip").agg(
+    s = distinct_sessions(raw, ["source_ip", "bytes_transferred", "started_at", "location", "kali_trace_used"])
+    return s.groupBy("source_ip").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("bytes_transferred").alias("bytes"),
         F.min("started_at").alias("first_start"),
@@ -127,7 +138,7 @@ def session_source_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_top_sources(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The ``n`` addresses that moved the most bytes (a top-k, not a full sort)."""
-    s = distinct_sessions(sessions(spark, folder))
+    s = distinct_sessions(sessions(spark, folder), ["source_ip", "bytes_transferred"])
     totals = s.groupBy("source_ip").agg(F.sum("bytes_transferred").alias("bytes"),
                                         F.count(F.lit(1)).alias("sessions"))
     order = [F.col("bytes").desc_nulls_last(), F.col("source_ip").asc()]
@@ -170,7 +181,8 @@ def session_approx_quartiles(spark: SparkSession, folder: str, accuracy: int = 1
     ``percentile_approx`` keeps a bounded sketch per group and partition; its
     rank error is at most n / accuracy, well inside 1% of n.
     """
-    s = distinct_sessions(sessions(spark, folder))
+    s = distinct_sessions(sessions(spark, folder),
+                          ["location", "bytes_transferred", "session_connection_time"])
     long = s.select("location", F.inline(F.array(
         F.struct(F.lit("bytes_transferred").alias("measure"), F.col("bytes_transferred").alias("value")),
         F.struct(F.lit("session_connection_time").alias("measure"),
@@ -191,7 +203,7 @@ def scaled_cluster_input(raw: DataFrame) -> DataFrame:
     recomputing the deduplication.
     """
     shared_dir(raw.sparkSession)
-    s = distinct_sessions(raw)
+    s = distinct_sessions(raw, ["session_id", "source_ip", *CLUSTER_FEATURES])
     complete = s.dropna(subset=CLUSTER_FEATURES)
     stats = column_stats(complete, CLUSTER_FEATURES)
     feats = []
