@@ -43,6 +43,7 @@ def college_three_models(spark: SparkSession, folder: str) -> DataFrame:
     for name, model in models:
         n, acc = accuracy(model.transform(test), label="__label", prediction="prediction")
         rows.append((name, acc, n))
+    train.unpersist()
     return spark.createDataFrame(rows, "model string, accuracy double, test_rows bigint")
 
 

@@ -239,3 +239,16 @@ SELECT CASE WHEN da <= db THEN 'a' ELSE 'b' END AS lattice,
        count(*) AS rows
 FROM d GROUP BY 1, 2, 3
 """
+
+CURRENT_PROFILES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM shoppers),
+k AS (SELECT *, lower(trim(email)) AS customer FROM d),
+latest AS (
+  SELECT DISTINCT ON (customer) customer, address, avatar, avg_session_length, time_on_app, time_on_website,
+         length_of_membership, yearly_amount_spent, recorded_at
+  FROM k ORDER BY customer, recorded_at DESC, yearly_amount_spent DESC, address DESC),
+c AS (SELECT customer, count(*) AS snapshots FROM k GROUP BY customer)
+SELECT latest.customer AS email, address, avatar, avg_session_length, time_on_app, time_on_website,
+       length_of_membership, yearly_amount_spent, recorded_at, snapshots
+FROM latest JOIN c USING (customer)
+"""

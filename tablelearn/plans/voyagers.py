@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.keys import hash_unit
 from tablelearn.operators.classify import fit_logistic, positive_probability
-from tablelearn.operators.clean import concat_by_key, drop_nulls, impute_by_group, null_mask
+from tablelearn.operators.clean import (concat_by_key, drop_nulls, impute_by_group, impute_group_median,
+                                       null_mask)
 from tablelearn.operators.distributions import box_stats, histogram, missingness_map
 from tablelearn.operators.features import (dummy_columns, dummy_long, fit_frequency_levels, index_expr,
                                            level_index, one_hot_array, sorted_levels)
@@ -54,6 +55,27 @@ def voyager_age_impute(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("passenger_id", "pclass", "age", "imputed")
 
 
+# The title sits between "Surname, " and the next full stop: "Braund, Mr. Owen Harris" -> "Mr".
+TITLE_PATTERN = r",\s*([^.]+)\."
+
+
+def title_of(name_col: str = "name"):
+    """Honorific parsed from "Surname, Title. Given"; null when the name has none."""
+    return F.nullif(F.trim(F.regexp_extract(F.col(name_col), TITLE_PATTERN, 1)), F.lit(""))
+
+
+def voyager_title_age_impute(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill missing ages with the exact median age of the passenger's title.
+
+    A title says more about age than the travel class does ("Master" is a
+    boy, "Miss" often a young woman).  Titles with no known age (and names
+    without a title) fall back to the median of all known ages.
+    """
+    titled = voyagers(spark, folder).select("passenger_id", title_of().alias("title"), "age")
+    out = impute_group_median(titled, "age", "title", flag="imputed")
+    return out.select("passenger_id", "title", "age", "imputed")
+
+
 def cleaned_labelled(df: DataFrame) -> DataFrame:
     """Labelled passengers, ages imputed, rows missing any model input dropped."""
     labelled = impute_age(df.filter(F.col("survived").isNotNull()))
@@ -306,3 +328,15 @@ FROM c
 WHERE pclass IS NOT NULL AND sex IS NOT NULL AND age IS NOT NULL AND sibsp IS NOT NULL
   AND parch IS NOT NULL AND fare IS NOT NULL AND NOT isnan(fare) AND embarked IS NOT NULL
 """
+
+TITLE_MEDIAN_FILL_SQL = """
+WITH t AS (SELECT passenger_id, age,
+                  nullif(trim(regexp_extract(name, ',\\s*([^.]+)\\.', 1)), '') AS title FROM voyagers),
+k AS (SELECT title, age FROM t WHERE age IS NOT NULL AND NOT isnan(age)),
+m AS (SELECT title, quantile_cont(age, 0.5) AS med FROM k GROUP BY title),
+o AS (SELECT quantile_cont(age, 0.5) AS med FROM k)
+SELECT t.passenger_id, t.title,
+       CASE WHEN t.age IS NULL OR isnan(t.age) THEN coalesce(m.med, (SELECT med FROM o)) ELSE t.age END AS age,
+       (t.age IS NULL OR isnan(t.age)) AS imputed
+FROM t LEFT JOIN m ON t.title IS NOT DISTINCT FROM m.title
+"""

@@ -25,6 +25,7 @@ CASES = [
     (voyagers.voyager_drop_nulls, voyagers.COMPLETE_MODEL_ROWS_SQL),
     (voyagers.voyager_null_mask, voyagers.MISSING_FLAGS_SQL),
     (voyagers.voyager_age_impute, voyagers.AGE_BY_CLASS_FILL_SQL),
+    (voyagers.voyager_title_age_impute, voyagers.TITLE_MEDIAN_FILL_SQL),
     (voyagers.voyager_survival_by_class, voyagers.SURVIVAL_BY_CLASS_COUNTS_SQL),
     (voyagers.voyager_fare_histogram, voyagers.FARE_HISTOGRAM_SQL),
     (voyagers.voyager_age_box_by_class, voyagers.AGE_BOX_BY_CLASS_SQL),
@@ -42,6 +43,7 @@ CASES = [
     (shoppers.shopper_membership_trend, shoppers.MEMBERSHIP_TREND_SQL),
     (shoppers.shopper_web_spend_joint, shoppers.WEB_SPEND_GRID_SQL),
     (shoppers.shopper_app_membership_hexbin, shoppers.APP_MEMBERSHIP_HEX_CELLS_SQL),
+    (shoppers.shopper_profile_upsert, shoppers.CURRENT_PROFILES_SQL),
     (feed.feed_preservative_auc, feed.PRESERVATIVE_C_AUC_SQL),
     (anon.anon_standardize, anon.STANDARD_SCORES_SQL),
     (anon.anon_knn_k_selection, anon.NEIGHBOUR_ERROR_BY_K_SQL),
