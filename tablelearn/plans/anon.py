@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.operators.features import column_stats, pca_components, project, standardize
+from tablelearn.operators.features import pca_components, project, standardize
 from tablelearn.operators.kernel import fit_kernel_svm
 from tablelearn.operators.metrics import classification_report, confusion_matrix
 from tablelearn.operators.neighbors import majority_votes, nearest_neighbours
@@ -96,21 +96,23 @@ def anon_pca_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pooled_gamma(df: DataFrame) -> float:
-    """1 / (d · variance of all feature values pooled together)."""
-    st = column_stats(df, FEATURES)
+    """1 / (d · variance of all feature values pooled together), from one aggregate.
+
+    Every column has the same row count, so the pooled variance is the mean of
+    the columns' own (population) variances plus the variance of their means;
+    Spark's variance aggregates merge partial results stably.
+    """
     aggs = []
     for i, c in enumerate(FEATURES):
-        aggs += [F.sum(F.col(c)).alias(f"s{i}"), F.sum(F.col(c) * F.col(c)).alias(f"q{i}")]
-    row = df.agg(F.count(F.lit(1)).alias("n"), *aggs).first()
-    n = row["n"] * len(FEATURES)
-    # Centre each column on its own mean first so the pooled sum of squares does not cancel.
-    total_mean = sum(row[f"s{i}"] for i in range(len(FEATURES))) / n
-    ss = 0.0
-    for i, c in enumerate(FEATURES):
-        m_c = st[c]["mean"]
-        ss += (row[f"q{i}"] - row["n"] * m_c * m_c) + row["n"] * (m_c - total_mean) ** 2
-    var = ss / n
-    return 1.0 / (len(FEATURES) * var) if var > 0 else 1.0
+        aggs += [F.avg(F.col(c)).alias(f"m{i}"), F.var_pop(F.col(c)).alias(f"v{i}")]
+    row = df.agg(*aggs).first()
+    d = len(FEATURES)
+    means = [row[f"m{i}"] for i in range(d)]
+    if any(m is None for m in means):
+        return 1.0
+    grand = sum(means) / d
+    var = sum(row[f"v{i}"] for i in range(d)) / d + sum((m - grand) ** 2 for m in means) / d
+    return 1.0 / (d * var) if var > 0 else 1.0
 
 
 def anon_kernel_svm(spark: SparkSession, folder: str) -> DataFrame:

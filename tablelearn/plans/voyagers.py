@@ -19,7 +19,7 @@ from tablelearn.operators.clean import (concat_by_key, drop_nulls, impute_by_gro
                                        null_mask)
 from tablelearn.operators.distributions import box_stats, histogram, missingness_map
 from tablelearn.operators.features import (dummy_columns, dummy_long, fit_frequency_levels, index_expr,
-                                           level_index, one_hot_array, sorted_levels)
+                                           one_hot_array, sorted_levels)
 from tablelearn.operators.metrics import classification_report, confusion_matrix, roc_auc
 from tablelearn.operators.profile import group_count
 from tablelearn.operators.split import exact_split
@@ -204,9 +204,6 @@ def voyager_survival_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return classification_report(conf)
 
 
-
-
-
 def read_voyagers_csv(spark: SparkSession, path: str) -> DataFrame:
     """Passengers from headed CSV, every column's type inferred from its text."""
     from tablelearn.sources.csv import read_csv
