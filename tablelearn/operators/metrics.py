@@ -121,3 +121,33 @@ def classification_report(confusion: DataFrame, *, with_accuracy: bool = False,
         out.append(("accuracy", None, None, div(sum(tp.values()), total), total))
     spark = confusion.sparkSession
     return spark.createDataFrame(out, "label string, precision double, recall double, f1 double, support bigint")
+
+
+def threshold_curve(scored: DataFrame, *, label: str, score: str, thresholds: list[float]) -> DataFrame:
+    """Share flagged, precision and recall of the rule ``score > t`` for each threshold t.
+
+    One aggregate over the scored rows carries two conditional counts per
+    threshold, so the cost does not depend on how many thresholds are asked
+    for beyond the width of one row.  Rows whose label is not 0/1 or whose
+    score is missing are left out; 0/0 gives 0.
+    """
+    y = q(label).cast("double")
+    s = q(score).cast("double")
+    data = scored.select(y.alias("__y"), s.alias("__s")).filter(
+        F.col("__y").isin(0.0, 1.0) & F.col("__s").isNotNull() & ~F.isnan("__s"))
+    aggs = [F.count(F.lit(1)).alias("n"), F.count_if(F.col("__y") == 1.0).alias("pos")]
+    for i, t in enumerate(thresholds):
+        flagged = F.col("__s") > F.lit(float(t))
+        aggs += [F.count_if(flagged).alias(f"f{i}"), F.count_if(flagged & (F.col("__y") == 1.0)).alias(f"t{i}")]
+    wide = data.agg(*aggs)
+
+    def ratio(a, b):
+        return F.when(b > 0, a / b).otherwise(F.lit(0.0))
+
+    items = [F.struct(F.lit(float(t)).alias("threshold"), F.col("n").alias("rows"),
+                      F.col(f"f{i}").alias("flagged"),
+                      ratio(F.col(f"f{i}"), F.col("n")).alias("share_flagged"),
+                      ratio(F.col(f"t{i}"), F.col(f"f{i}")).alias("precision"),
+                      ratio(F.col(f"t{i}"), F.col("pos")).alias("recall"))
+             for i, t in enumerate(thresholds)]
+    return wide.select(F.inline(F.array(*items)))

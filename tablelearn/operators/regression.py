@@ -58,3 +58,58 @@ def array_prediction(intercept: float, coefs: list[float], arr: str) -> Column:
 
 def coefficient_items(intercept: float, coefs: list[float], names: list[str]) -> list[tuple[str, float]]:
     return [("intercept", float(intercept))] + [(n, float(w)) for n, w in zip(names, coefs)]
+
+
+def fold_moments(df: DataFrame, features: list[str], label: str, fold: Column) -> dict:
+    """Per fold: row count and the sums behind least squares, from one aggregate.
+
+    With z = (1, x1, ..., xd) the sums are Σ z zᵀ (upper triangle), Σ z·y and
+    Σ y².  They are the sufficient statistics of least squares, so one pass
+    serves every fold's fit and every fold's error.  Returns
+    {fold: (n, ZtZ, Zty, yty)} with NumPy arrays; rows with a missing feature
+    or label are left out.
+    """
+    import numpy as np
+
+    z = [F.lit(1.0)] + [q(c).cast("double") for c in features]
+    y = q(label).cast("double")
+    d = len(z)
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y * y).alias("yy")]
+    aggs += [F.sum(z[i] * y).alias(f"zy{i}") for i in range(d)]
+    aggs += [F.sum(z[i] * z[j]).alias(f"zz{i}_{j}") for i in range(d) for j in range(i, d)]
+    complete = df
+    for c in [*features, label]:
+        complete = complete.filter(q(c).isNotNull() & ~F.isnan(q(c).cast("double")))
+    out = {}
+    for r in complete.groupBy(fold.alias("__fold")).agg(*aggs).collect():
+        ztz = np.zeros((d, d))
+        for i in range(d):
+            for j in range(i, d):
+                ztz[i, j] = ztz[j, i] = r[f"zz{i}_{j}"]
+        out[r["__fold"]] = (int(r["n"]), ztz, np.array([r[f"zy{i}"] for i in range(d)]), float(r["yy"]))
+    return out
+
+
+def cross_validated_ols(moments: dict) -> list[dict]:
+    """Leave-one-fold-out least squares from ``fold_moments``.
+
+    For each fold the training sums are the totals minus that fold's; the
+    weights solve the normal equations (minimum-norm least squares if
+    singular), and the fold's squared error follows from its own sums:
+    SSE = yᵀy - 2 wᵀZᵀy + wᵀZᵀZ w.  Returns one dict per fold with its
+    weights, row counts, RMSE and R² (about the fold's own mean).
+    """
+    import numpy as np
+
+    tot_n = sum(m[0] for m in moments.values())
+    tot_ztz = sum(m[1] for m in moments.values())
+    tot_zty = sum(m[2] for m in moments.values())
+    out = []
+    for f in sorted(moments):
+        n, ztz, zty, yty = moments[f]
+        w = np.linalg.lstsq(tot_ztz - ztz, tot_zty - zty, rcond=None)[0]
+        sse = max(yty - 2.0 * w @ zty + w @ ztz @ w, 0.0)
+        sst = yty - zty[0] ** 2 / n
+        out.append({"fold": f, "train_rows": tot_n - n, "test_rows": n, "weights": w,
+                    "rmse": float(np.sqrt(sse / n)), "r2": float(1.0 - sse / sst) if sst > 0 else None})
+    return out

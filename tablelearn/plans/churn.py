@@ -16,7 +16,7 @@ from tablelearn.functions.keys import hash_unit
 from tablelearn.operators.classify import fit_logistic, positive_probability, vectorize
 from tablelearn.operators.clean import drop_nulls
 from tablelearn.operators.features import feature_array
-from tablelearn.operators.metrics import roc_auc
+from tablelearn.operators.metrics import roc_auc, threshold_curve
 from tablelearn.operators.profile import describe
 from tablelearn.session import table_path
 from tablelearn.sources.tables import read_table
@@ -102,6 +102,20 @@ def churn_training_summary(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def churn_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share flagged, precision and recall of the churn model on held-out accounts, per threshold.
+
+    The model is the hold-out check of churn_fit_and_score (fitted on accounts
+    with u >= 0.3, scored on the rest); thresholds run 0.05, 0.10, ..., 0.95,
+    so an account manager can pick the cut that trades missed churners
+    against accounts to call.
+    """
+    labelled = split_unit(labelled_rows(accounts(spark, folder)))
+    model = fit_churn(labelled.filter(F.col("__u") >= 0.3))
+    held = score_rows(model, labelled.filter(F.col("__u") < 0.3))
+    return threshold_curve(held, label=LABEL, score="__p", thresholds=[round(0.05 * i, 2) for i in range(1, 20)])
+
+
 def churn_describe(spark: SparkSession, folder: str) -> DataFrame:
     return describe(accounts(spark, folder), FEATURES + [LABEL])
 

@@ -147,6 +147,29 @@ def session_top_sources(spark: SparkSession, folder: str, n: int = 20) -> DataFr
               .select("rank", "source_ip", "bytes", "sessions")
 
 
+def session_source_bursts(spark: SparkSession, folder: str, minutes: int = 10, n: int = 20) -> DataFrame:
+    """The ``n`` addresses with the busiest ``minutes``-long window of session starts.
+
+    Distinct sessions are counted per (address, window of started_at); each
+    address keeps its busiest window (ties to the earliest), and addresses
+    are ranked by that peak (ties by address).  Both steps aggregate
+    partially, so the dominant address costs no more than any other; only
+    the final top ``n`` is sorted.
+    """
+    s = distinct_sessions(sessions(spark, folder), ["source_ip", "started_at", "bytes_transferred"])
+    per_window = s.groupBy("source_ip", F.window("started_at", f"{minutes} minutes").start.alias("window_start")) \
+                  .agg(F.count(F.lit(1)).alias("sessions"), F.sum("bytes_transferred").alias("bytes"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    earliest_first = -F.timestamp_diff("MICROSECOND", epoch, F.col("window_start"))
+    peak = per_window.groupBy("source_ip").agg(F.max_by(
+        F.struct("window_start", "sessions", "bytes"), F.struct("sessions", earliest_first)).alias("p"))
+    peak = peak.select("source_ip", "p.window_start", "p.sessions", "p.bytes")
+    order = [F.col("sessions").desc(), F.col("source_ip").asc()]
+    top = peak.orderBy(*order).limit(n)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")) \
+              .select("rank", "source_ip", "window_start", "sessions", "bytes")
+
+
 def session_random_split(spark: SparkSession, folder: str) -> DataFrame:
     """Train/test membership per session from a hash of its id (no shuffle beyond the dedup)."""
     ids = sessions(spark, folder).select("session_id").distinct()
@@ -247,7 +270,8 @@ def session_cluster_assign(spark: SparkSession, folder: str, k: int = 3) -> Data
 __all__ = ["session_ingest_dedup", "session_lateness_profile", "session_country_day_profile",
            "session_source_profile", "session_top_sources", "session_random_split",
            "session_column_info", "session_head", "session_approx_distinct_sources",
-           "session_approx_quartiles", "session_cluster_search", "session_cluster_assign"]
+           "session_approx_quartiles", "session_cluster_search", "session_cluster_assign",
+           "session_source_bursts"]
 
 
 # ---------------------------------------------------------------------------
@@ -358,3 +382,14 @@ SELECT * FROM (
   UNION ALL SELECT 11, 'wpm_typing_speed', 'double', c11, n FROM c
   UNION ALL SELECT 12, 'client_banner', 'string', c12, n FROM c)
 """
+
+SOURCE_BURSTS_SQL = f"""
+WITH s AS ({DISTINCT_SESSIONS_SQL}),
+w AS (SELECT source_ip, time_bucket(INTERVAL '10 minutes', started_at) AS window_start, count(*) AS sessions,
+             sum(CASE WHEN isnan(bytes_transferred) THEN NULL ELSE bytes_transferred END) AS bytes
+      FROM s GROUP BY 1, 2),
+p AS (SELECT DISTINCT ON (source_ip) * FROM w ORDER BY source_ip, sessions DESC, window_start)
+SELECT CAST(row_number() OVER (ORDER BY sessions DESC, source_ip) AS INTEGER) AS rank,
+       source_ip, window_start, sessions, bytes
+FROM p ORDER BY rank LIMIT 20
+"""

@@ -18,7 +18,8 @@ from tablelearn.operators.distributions import (density_curve, hexbin, joint_dis
                                                 trend_band)
 from tablelearn.operators.metrics import regression_metrics
 from tablelearn.operators.profile import column_info, describe_quartiles
-from tablelearn.operators.regression import coefficient_items, fit_ols, linear_prediction, weights
+from tablelearn.operators.regression import (coefficient_items, cross_validated_ols, fit_ols, fold_moments,
+                                             linear_prediction, weights)
 from tablelearn.plans.common import items_frame
 from tablelearn.session import table_path
 from tablelearn.sources.tables import read_table
@@ -61,6 +62,32 @@ def shopper_spend_regression(spark: SparkSession, folder: str) -> DataFrame:
     return items_frame(spark, items)
 
 
+def shopper_spend_cv(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
+    """k-fold cross-validated error of the spend regression, folds by customer hash.
+
+    Customers are those of shopper_spend_regression (latest snapshot, usage
+    complete); fold = floor(u(customer)·folds).  One aggregate gives every
+    fold's least-squares sums; each fold's model is fitted on the other folds'
+    sums and scored on its own, so the table is read once for all folds.
+    Rows: one per fold ('1'..'k'), then 'mean' and 'std' (sample deviation
+    across folds) of the error columns.
+    """
+    import statistics
+
+    latest = latest_snapshots(shoppers(spark, folder)).dropna(subset=USAGE)
+    fold = F.floor(hash_unit(F.col("customer")) * F.lit(folds)).cast("int")
+    results = cross_validated_ols(fold_moments(latest, USAGE, LABEL, fold))
+    rows = [(str(r["fold"] + 1), r["train_rows"], r["test_rows"], r["rmse"], r["r2"]) for r in results]
+    rmses = [r["rmse"] for r in results]
+    r2s = [r["r2"] for r in results if r["r2"] is not None]
+    spread = (lambda v: statistics.stdev(v) if len(v) >= 2 else None)
+    rows.append(("mean", None, None, statistics.fmean(rmses) if rmses else None,
+                 statistics.fmean(r2s) if r2s else None))
+    rows.append(("std", None, None, spread(rmses), spread(r2s)))
+    return spark.createDataFrame(rows, "fold string, train_rows bigint, test_rows bigint, test_rmse double, "
+                                       "test_r2 double")
+
+
 def _row_fingerprint(cols: list[str]):
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 

@@ -359,3 +359,34 @@ def test_kernel_svm_separates_rings(spark):
     score = fit_kernel_svm(train, key="k", x="x", label="y", c=1.0, gamma=0.5, landmarks=64)
     out = score(test).toPandas()
     assert (out["__pred"] == out["y"]).mean() > 0.95
+
+
+def test_spend_cross_validation_matches_numpy_folds(spark, sf001):
+    usage = ["avg_session_length", "time_on_app", "time_on_website", "length_of_membership"]
+    pdf = duck(sf001).execute("SELECT * FROM shoppers").df()
+    pdf["customer"] = pdf["email"].str.strip().str.lower()
+    latest = (pdf.sort_values(["customer", "recorded_at", "yearly_amount_spent"])
+              .groupby("customer").tail(1).dropna(subset=usage))
+    fold = np.floor(latest["customer"].map(u_of).to_numpy() * 5).astype(int)
+    x, y = latest[usage].to_numpy(), latest["yearly_amount_spent"].to_numpy()
+    got = {r["fold"]: r for r in shoppers.shopper_spend_cv(spark, sf001).collect()}
+    rmses = []
+    for f in range(5):
+        b0, w = ols(x[fold != f], y[fold != f])
+        err = y[fold == f] - (b0 + x[fold == f] @ w)
+        rmse = float(np.sqrt(np.mean(err ** 2)))
+        r2 = 1 - (err ** 2).sum() / ((y[fold == f] - y[fold == f].mean()) ** 2).sum()
+        row = got[str(f + 1)]
+        assert row["test_rows"] == (fold == f).sum() and row["train_rows"] == (fold != f).sum()
+        assert math.isclose(row["test_rmse"], rmse, rel_tol=1e-6)
+        assert math.isclose(row["test_r2"], r2, rel_tol=1e-6)
+        rmses.append(rmse)
+    assert math.isclose(got["mean"]["test_rmse"], float(np.mean(rmses)), rel_tol=1e-6)
+    assert math.isclose(got["std"]["test_rmse"], float(np.std(rmses, ddof=1)), rel_tol=1e-4)
+
+
+def test_churn_threshold_curve_is_monotone(spark, sf001):
+    out = sorted(churn.churn_threshold_curve(spark, sf001).collect(), key=lambda r: r["threshold"])
+    assert len(out) == 19 and len({r["rows"] for r in out}) == 1
+    assert all(a["flagged"] >= b["flagged"] and a["recall"] >= b["recall"] for a, b in zip(out, out[1:]))
+    assert all(0.0 <= r["precision"] <= 1.0 for r in out)

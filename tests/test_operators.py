@@ -166,3 +166,20 @@ def test_joint_kmeans_recovers_blobs_and_is_a_fixed_point(spark):
     assert sorted(np.round(c3).tolist()) == sorted(centres.tolist())
     alone = fit_kmeans_many(df, "key", "x", [3], sample_rows=100)[3][0]
     assert np.allclose(alone, c3)
+
+
+def test_threshold_curve_brute_force(spark):
+    rows = [(1, 0.9), (1, 0.5), (0, 0.5), (0, 0.1), (2, 0.7), (None, 0.3), (1, None), (0, float("nan")),
+            (0, 0.95)]
+    df = spark.createDataFrame(rows, "y int, s double")
+    ts = [0.0, 0.5, 0.9, 1.0]
+    out = {r["threshold"]: r for r in metrics.threshold_curve(df, label="y", score="s", thresholds=ts).collect()}
+    kept = [(y, s) for y, s in rows if y in (0, 1) and s is not None and s == s]
+    pos = sum(y == 1 for y, _ in kept)
+    for t in ts:
+        flagged = [(y, s) for y, s in kept if s > t]
+        tp = sum(y == 1 for y, _ in flagged)
+        r = out[t]
+        assert r["rows"] == len(kept) and r["flagged"] == len(flagged)
+        assert math.isclose(r["precision"], tp / len(flagged) if flagged else 0.0)
+        assert math.isclose(r["recall"], tp / pos)

@@ -11,6 +11,7 @@ CASES = [
     (sessions.session_country_day_profile, sessions.COUNTRY_DAY_ACTIVITY_SQL),
     (sessions.session_source_profile, sessions.SOURCE_PROFILE_SQL),
     (sessions.session_top_sources, sessions.TOP_SOURCES_BY_BYTES_SQL),
+    (sessions.session_source_bursts, sessions.SOURCE_BURSTS_SQL),
     (sessions.session_random_split, sessions.SESSION_SPLIT_SQL),
     (sessions.session_head, sessions.FIRST_TWENTY_SESSIONS_SQL),
     (sessions.session_ingest_dedup, sessions.LANDED_SESSIONS_SQL),
