@@ -24,12 +24,19 @@ def level_index(df: DataFrame, col: str, count_name: str = "count",
     """Distinct non-null values with their counts and a 0-based index.
 
     Index 0 is the most frequent value; ties go to the smaller text (code point
-    order).  The window runs over the distinct levels only, never over rows.
+    order).  Ranking runs over the distinct levels only, never over rows: up to
+    ``MAX_LEVELS`` levels in one small window, beyond that with a range
+    partitioned global rank, so no single task receives an unbounded list.
     """
     levels = df.filter(q(col).isNotNull()).groupBy(q(col).alias(col)).agg(
         F.count(F.lit(1)).alias(count_name))
-    w = Window.orderBy(F.col(count_name).desc(), q(col).asc())
-    return levels.withColumn(index_name, (F.row_number().over(w) - 1).cast("int"))
+    if levels.limit(MAX_LEVELS + 1).count() <= MAX_LEVELS:
+        w = Window.orderBy(F.col(count_name).desc(), q(col).asc())
+        return levels.withColumn(index_name, (F.row_number().over(w) - 1).cast("int"))
+    from tablelearn.operators.ordering import with_global_rank
+
+    ranked = with_global_rank(levels, [-F.col(count_name), q(col)], rank_col="__rank")
+    return ranked.withColumn(index_name, (F.col("__rank") - 1).cast("int")).drop("__rank")
 
 
 def _collect_levels(levels: DataFrame, col: str, index_name: str) -> list:

@@ -183,3 +183,14 @@ def test_threshold_curve_brute_force(spark):
         assert r["rows"] == len(kept) and r["flagged"] == len(flagged)
         assert math.isclose(r["precision"], tp / len(flagged) if flagged else 0.0)
         assert math.isclose(r["recall"], tp / pos)
+
+
+@pytest.mark.parametrize("max_levels", [10_000, 5])
+def test_level_index_by_frequency_then_text(spark, monkeypatch, max_levels):
+    monkeypatch.setattr(features, "MAX_LEVELS", max_levels)
+    values = ["b"] * 3 + ["a"] * 3 + ["C"] * 5 + [None] * 7 + [f"x{i}" for i in range(12)]
+    df = spark.createDataFrame([(v,) for v in values], "c string")
+    out = {r["c"]: r["index"] for r in features.level_index(df, "c").collect()}
+    counts = {v: values.count(v) for v in set(values) if v is not None}
+    expected = sorted(counts, key=lambda v: (-counts[v], v))
+    assert out == {v: i for i, v in enumerate(expected)}
