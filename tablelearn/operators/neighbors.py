@@ -21,12 +21,19 @@
 5. **Merge.**  A per-query top-k window orders candidates by (distance,
    training key) and keeps k.
 
-The approximate mode skips step 3 and searches only the ``probes`` cells
-whose pivots are nearest to the query.
+The approximate mode skips step 3 and searches only the cells whose pivots
+are nearest to the query: a fixed share of all cells (``probe_share``, at
+least ``probes`` of them).  In ten or more dimensions the triangle bound of
+step 3 rarely excludes a cell, so the exact search reads every training row
+once per query group; probing a quarter of the cells reads about a quarter
+as much, and a share (rather than a count) keeps recall steady as the
+number of cells grows with the data.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -163,6 +170,7 @@ def _block_kernel(k: int, dim: int):
 
 def nearest_neighbours(train: DataFrame, queries: DataFrame, *, key: str, label: str, x: str,
                        k: int, exact: bool = True, cells: int | None = None, probes: int = 3,
+                       probe_share: float = 0.25,
                        block_rows: int = 4096, seed: int = 1, max_cells: int = 1024) -> DataFrame:
     """The k nearest training rows of every query row, by Euclidean distance on ``x``.
 
@@ -185,7 +193,8 @@ def nearest_neighbours(train: DataFrame, queries: DataFrame, *, key: str, label:
 
     qs = queries.select(F.col(key).cast("bigint").alias("__qkey"), F.col(x).alias("__qx"))
     qschema = "__qkey bigint, __qx array<double>, __cells array<int>"
-    routed = qs.mapInPandas(_query_cells(pivots, counts, radii, k, exact, probes), qschema)
+    n_probe = min(m, max(probes, math.ceil(probe_share * m)))
+    routed = qs.mapInPandas(_query_cells(pivots, counts, radii, k, exact, n_probe), qschema)
     routed = routed.select("__qkey", "__qx", F.explode("__cells").alias("__cell")).persist()
 
     # Split each cell into training blocks and query groups of bounded size.

@@ -194,3 +194,20 @@ def test_level_index_by_frequency_then_text(spark, monkeypatch, max_levels):
     counts = {v: values.count(v) for v in set(values) if v is not None}
     expected = sorted(counts, key=lambda v: (-counts[v], v))
     assert out == {v: i for i, v in enumerate(expected)}
+
+
+def test_approximate_neighbours_keep_recall_with_many_cells(spark):
+    rng = np.random.default_rng(21)
+    pts = rng.normal(size=(3000, 10))
+    train = spark.createDataFrame([(i, 0, [float(v) for v in pts[i]]) for i in range(2400)],
+                                  "key bigint, label int, x array<double>")
+    queries = spark.createDataFrame([(i, [float(v) for v in pts[i]]) for i in range(2400, 3000)],
+                                    "key bigint, x array<double>")
+    nb = neighbors.nearest_neighbours(train, queries, key="key", label="label", x="x", k=10,
+                                      exact=False, cells=40).collect()
+    found = {(r["query_key"], r["train_key"]) for r in nb}
+    hits = 0
+    for q in range(2400, 3000):
+        d = np.sqrt(((pts[:2400] - pts[q]) ** 2).sum(1))
+        hits += sum((q, int(t)) in found for t in np.lexsort((np.arange(2400), d))[:10])
+    assert hits / 6000 >= 0.9
