@@ -61,10 +61,10 @@ def fit_random_forest(train: DataFrame, features: str, label: str, num_trees: in
 
 
 def fit_boosted_trees(train: DataFrame, features: str, label: str, max_iter: int = 20,
-                      max_depth: int = 5, seed: int = DEFAULT_SEED):
+                      max_depth: int = 5, step_size: float = 0.1, seed: int = DEFAULT_SEED):
     """Gradient-boosted trees with logistic loss (binary labels 0/1)."""
     return GBTClassifier(featuresCol=features, labelCol=label, maxIter=max_iter,
-                         maxDepth=max_depth, lossType="logistic", seed=seed).fit(train)
+                         maxDepth=max_depth, stepSize=step_size, lossType="logistic", seed=seed).fit(train)
 
 
 def importance_items(model, names: list[str]) -> list[tuple[str, float]]:
