@@ -390,3 +390,39 @@ def test_churn_threshold_curve_is_monotone(spark, sf001):
     assert len(out) == 19 and len({r["rows"] for r in out}) == 1
     assert all(a["flagged"] >= b["flagged"] and a["recall"] >= b["recall"] for a, b in zip(out, out[1:]))
     assert all(0.0 <= r["precision"] <= 1.0 for r in out)
+
+
+def test_knn_report_recomputes_from_predictions(spark, sf001):
+    pred = anon.anon_knn_predict(spark, sf001).toPandas()
+    report = {r["label"]: r for r in anon.anon_knn_report(spark, sf001).collect()}
+    classes = sorted(set(pred["target_class"]) | set(pred["prediction"]))
+    f1s = []
+    for c in classes:
+        tp = ((pred["target_class"] == c) & (pred["prediction"] == c)).sum()
+        p = tp / max((pred["prediction"] == c).sum(), 1)
+        r = tp / max((pred["target_class"] == c).sum(), 1)
+        f1 = 2 * p * r / (p + r) if p + r else 0.0
+        f1s.append(f1)
+        row = report[str(c)]
+        assert math.isclose(row["precision"], p) and math.isclose(row["recall"], r)
+        assert math.isclose(row["f1"], f1) and row["support"] == (pred["target_class"] == c).sum()
+    assert math.isclose(report["macro avg"]["f1"], float(np.mean(f1s)))
+    assert math.isclose(report["accuracy"]["f1"], float((pred["target_class"] == pred["prediction"]).mean()))
+    assert report["accuracy"]["support"] == len(pred)
+
+
+def test_exploration_profile_agrees_with_its_parts(spark, sf001):
+    out = shoppers.shopper_exploration_profile(spark, sf001).toPandas()
+    assert set(out["section"]) == {"columns", "summary", "joint", "pairs", "trend", "residual_density",
+                                   "coefficients"}
+    coefs = dict(zip(out.loc[out["section"] == "coefficients", "item"],
+                     out.loc[out["section"] == "coefficients", "value"]))
+    fitted = items(shoppers.shopper_spend_regression(spark, sf001))
+    for term, value in coefs.items():
+        assert math.isclose(value, fitted[term], rel_tol=1e-9, abs_tol=1e-9)
+    joint = out[out["section"] == "joint"]
+    cells = joint[~joint["item"].str.contains(r"\*")]["value"].sum()
+    x_marginals = joint[joint["item"].str.endswith("by=*")]["value"].sum()
+    assert cells == x_marginals > 0
+    n = duck(sf001).execute("SELECT count(*) FROM shoppers").fetchall()[0][0]
+    assert out.loc[(out["section"] == "columns") & (out["item"] == "email:string"), "value"].iloc[0] == n
