@@ -6,11 +6,14 @@ ships with equal keys fall on the same side.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keys import hash_unit
 from tablelearn.operators.features import fit_frequency_levels, index_expr, level_index
+from tablelearn.operators.pipeline import FrequencyOneHot, fit_pipeline, replay
 from tablelearn.operators.metrics import regression_metrics
 from tablelearn.operators.profile import group_count, pearson_corr
 from tablelearn.operators.regression import coefficient_items, fit_ols, linear_prediction, weights
@@ -66,33 +69,20 @@ def cruise_crew_regression(spark: SparkSession, folder: str) -> DataFrame:
     return items_frame(spark, items)
 
 
-def fit_encoded_chain(train: DataFrame):
-    """Learn the operator levels and the least-squares weights on training rows only.
-
-    Returns (levels, intercept, weights, feature expressions builder).
-    """
-    levels = fit_frequency_levels(train, "cruise_line")
-    slots = [f"__line_{i}" for i in range(max(len(levels) - 1, 0))]
-
-    def encode(df: DataFrame) -> DataFrame:
-        idx = index_expr("cruise_line", levels, unseen=-1)
-        out = df
-        for i, s in enumerate(slots):
-            out = out.withColumn(s, F.when(idx == F.lit(i), F.lit(1.0)).otherwise(F.lit(0.0)))
-        return out
-
-    feats = NUMERIC + slots
-    b0, w = weights(fit_ols(encode(train), LABEL, feats))
-    return encode, feats, b0, w
+def encoded_ols_chain() -> list:
+    """Stages: operator one-hot (k - 1 slots, frequency order), assembler, least squares."""
+    return [FrequencyOneHot(inputCol="cruise_line", outputCol="__line_vec"),
+            VectorAssembler(inputCols=[*NUMERIC, "__line_vec"], outputCol="__features", handleInvalid="error"),
+            LinearRegression(featuresCol="__features", labelCol=LABEL, predictionCol="prediction",
+                             regParam=0.0, fitIntercept=True, standardization=False, solver="normal")]
 
 
 def cruise_encoded_ols_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Encoder and model fitted on training ships, replayed unchanged on held-out ships."""
-    data = split_flag(ships(spark, folder))
+    """Encoder and model fitted on training ships as one pipeline, replayed unchanged on held-out ships."""
+    data = split_flag(ships(spark, folder)).withColumn(LABEL, F.col(LABEL).cast("double"))
     train, test = data.filter(~F.col("__test")), data.filter(F.col("__test"))
-    encode, feats, b0, w = fit_encoded_chain(train)
-    scored = encode(test).withColumn("prediction", linear_prediction(b0, w, feats))
-    return scored.select("ship_name", "cruise_line", LABEL, "prediction")
+    model = fit_pipeline(train, encoded_ols_chain())
+    return replay(model, test).select("ship_name", "cruise_line", LABEL, "prediction")
 
 
 # The same results restated in DuckDB SQL over the raw table, used as checks.

@@ -9,6 +9,7 @@ MLlib's encoder does) or by sorted level with a dropped first level
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tablelearn.operators.features import (dummy_columns, dummy_long, fit_freque
                                            one_hot_array, sorted_levels)
 from tablelearn.operators.metrics import classification_report, confusion_matrix, roc_auc
 from tablelearn.operators.profile import group_count
+from tablelearn.operators.pipeline import FrequencyOneHot, fit_pipeline, replay
 from tablelearn.operators.split import exact_split
 from tablelearn.session import table_path
 from tablelearn.sources.tables import read_table
@@ -127,31 +129,27 @@ def voyager_exact_split(spark: SparkSession, folder: str) -> DataFrame:
     return exact_split(labelled, "passenger_id", 0.3).select("passenger_id", "part")
 
 
+def survival_chain_stages() -> list:
+    """Stages: sex and port one-hot (frequency order, k - 1 slots), assembler, unpenalised logistic."""
+    return [FrequencyOneHot(inputCol="sex", outputCol="__sex_vec"),
+            FrequencyOneHot(inputCol="embarked", outputCol="__port_vec"),
+            VectorAssembler(inputCols=["pclass", "__sex_vec", "age", "sibsp", "parch", "fare", "__port_vec"],
+                            outputCol="__features", handleInvalid="error"),
+            LogisticRegression(featuresCol="__features", labelCol="__label", family="binomial", regParam=0.0,
+                               standardization=False, fitIntercept=True, maxIter=1000, tol=1e-12)]
+
+
 def survival_chain(df: DataFrame):
-    """Encode-assemble-logistic chain fitted on training passengers only.
+    """Encode-assemble-logistic pipeline fitted on training passengers only.
 
     Returns (test rows scored, test AUC).
     """
     rows = drop_nulls(df.select("passenger_id", *MODEL_COLUMNS), MODEL_COLUMNS)
-    rows = rows.withColumn("__test", hash_unit(F.col("passenger_id")) < 0.3).cache()
+    rows = rows.withColumn("__label", F.col("survived").cast("double")) \
+               .withColumn("__test", hash_unit(F.col("passenger_id")) < 0.3).cache()
     train, test = rows.filter(~F.col("__test")), rows.filter(F.col("__test"))
-    sex_levels = fit_frequency_levels(train, "sex")
-    port_levels = fit_frequency_levels(train, "embarked")
-
-    def encode(frame: DataFrame) -> DataFrame:
-        sex = one_hot_array(index_expr("sex", sex_levels, unseen=-1), len(sex_levels))
-        port = one_hot_array(index_expr("embarked", port_levels, unseen=-1), len(port_levels))
-        nums = F.array(*[F.col(c).cast("double") for c in ["pclass"]])
-        rest = F.array(*[F.col(c).cast("double") for c in ["age", "sibsp", "parch", "fare"]])
-        return frame.withColumn("__x", F.concat(nums, sex, rest, port))
-
-    from pyspark.ml.functions import array_to_vector
-
-    def vec(frame: DataFrame) -> DataFrame:
-        return encode(frame).withColumn("__features", array_to_vector("__x"))
-
-    model = fit_logistic(vec(train), "__features", "survived")
-    scored = model.transform(vec(test)).withColumn("probability", positive_probability("probability"))
+    model = fit_pipeline(train, survival_chain_stages())
+    scored = replay(model, test).withColumn("probability", positive_probability("probability"))
     scored = scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
     auc = roc_auc(scored, label="survived", score="probability")["auc"]
     return scored.select("passenger_id", "survived", "probability", "prediction"), auc

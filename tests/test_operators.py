@@ -211,3 +211,23 @@ def test_approximate_neighbours_keep_recall_with_many_cells(spark):
         d = np.sqrt(((pts[:2400] - pts[q]) ** 2).sum(1))
         hits += sum((q, int(t)) in found for t in np.lexsort((np.arange(2400), d))[:10])
     assert hits / 6000 >= 0.9
+
+
+def test_frequency_one_hot_in_a_saved_pipeline(spark):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import VectorAssembler
+
+    from tablelearn.operators.pipeline import FrequencyOneHot, fit_pipeline, replay
+    from tablelearn.session import scratch_path
+
+    train = spark.createDataFrame([("b", 1.0), ("b", 2.0), ("a", 3.0), ("a", 4.0), ("c", 5.0)], "s string, x double")
+    rows = spark.createDataFrame([("a", 1.0), ("b", 1.0), ("c", 1.0), ("z", 1.0)], "s string, x double")
+    model = fit_pipeline(train, [FrequencyOneHot(inputCol="s", outputCol="v"),
+                                 VectorAssembler(inputCols=["x", "v"], outputCol="f")])
+    got = {r["s"]: list(r["f"].toArray()) for r in replay(model, rows).collect()}
+    # levels a, b (two each; tie by text) then c; the last level and the unseen one are all zeros
+    assert got == {"a": [1.0, 1.0, 0.0], "b": [1.0, 0.0, 1.0], "c": [1.0, 0.0, 0.0], "z": [1.0, 0.0, 0.0]}
+    path = scratch_path(spark, "test_pipeline")
+    model.write().save(path)
+    again = {r["s"]: list(r["f"].toArray()) for r in PipelineModel.load(path).transform(rows).collect()}
+    assert again == got
