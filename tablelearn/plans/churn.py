@@ -8,15 +8,18 @@ scoring use the very same saved model.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keys import hash_unit
-from tablelearn.operators.classify import fit_logistic, positive_probability, vectorize
+from tablelearn.operators.classify import positive_probability
 from tablelearn.operators.clean import drop_nulls
 from tablelearn.operators.features import feature_array
 from tablelearn.operators.metrics import roc_auc, threshold_curve
+from tablelearn.operators.pipeline import fit_pipeline
 from tablelearn.operators.profile import describe
 from tablelearn.session import table_path
 from tablelearn.sources.tables import read_table
@@ -44,13 +47,20 @@ def split_unit(df: DataFrame) -> DataFrame:
     return df.withColumn("__u", hash_unit(F.concat(F.col("names"), F.lit("|"), F.col("company"))))
 
 
-def fit_churn(rows: DataFrame):
-    return fit_logistic(vectorize(rows, FEATURES, "__features"), "__features", LABEL)
+def churn_stages() -> list:
+    """Assembler and unpenalised logistic model; saved together, so the feature order travels with it."""
+    return [VectorAssembler(inputCols=FEATURES, outputCol="__features", handleInvalid="error"),
+            LogisticRegression(featuresCol="__features", labelCol="__label", family="binomial", regParam=0.0,
+                               standardization=False, fitIntercept=True, maxIter=1000, tol=1e-12)]
 
 
-def score_rows(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
+def fit_churn(rows: DataFrame) -> PipelineModel:
+    return fit_pipeline(rows.withColumn("__label", F.col(LABEL).cast("double")), churn_stages())
+
+
+def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Append probability of churn and the 0/1 prediction (probability > 0.5)."""
-    scored = model.transform(vectorize(rows, FEATURES, "__features"))
+    scored = model.transform(rows)
     p = positive_probability("probability")
     return scored.withColumn("__p", p).withColumn(
         "__pred", F.when(F.col("__p") > 0.5, F.lit(1)).otherwise(F.lit(0)))
@@ -61,7 +71,7 @@ def scoreable_prospects(df: DataFrame) -> DataFrame:
     return drop_nulls(df, FEATURES).distinct()
 
 
-def prospect_scores(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
+def prospect_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return score_rows(model, rows).select(*CARRIED, F.col("__p").alias("probability"),
                                           F.col("__pred").cast("int").alias("prediction"))
 
@@ -88,7 +98,7 @@ def train_and_save(spark: SparkSession, folder: str) -> tuple[str, float | None]
 def churn_fit_and_score(spark: SparkSession, folder: str) -> DataFrame:
     """Score every distinct complete prospect with the saved, refitted churn model."""
     path, _ = train_and_save(spark, folder)
-    model = LogisticRegressionModel.load(path)
+    model = PipelineModel.load(path)
     return prospect_scores(model, scoreable_prospects(prospects(spark, folder)))
 
 

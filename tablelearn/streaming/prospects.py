@@ -8,7 +8,7 @@ batch exactly once, so a restart never writes a score twice.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from tablelearn.plans.churn import FEATURES, prospect_scores
 
 
 def scored_prospects_stream(stream: DataFrame, model_path: str) -> DataFrame:
-    model = LogisticRegressionModel.load(model_path)
+    model = PipelineModel.load(model_path)
     complete = drop_nulls(stream, FEATURES).dropDuplicates()
     return prospect_scores(model, complete)
 
