@@ -231,3 +231,19 @@ def test_frequency_one_hot_in_a_saved_pipeline(spark):
     model.write().save(path)
     again = {r["s"]: list(r["f"].toArray()) for r in PipelineModel.load(path).transform(rows).collect()}
     assert again == got
+
+
+def test_summaries_do_not_depend_on_partitioning(spark):
+    rng = np.random.default_rng(8)
+    rows = [(int(g), float(x) if i % 17 else None, float(y))
+            for i, (g, x, y) in enumerate(zip(rng.integers(0, 4, 2000), rng.normal(size=2000), rng.normal(size=2000)))]
+    base = spark.createDataFrame(rows, "g int, x double, y double")
+
+    def run(df):
+        return (sorted(tuple(r) for r in profile.group_count(df, ["g"]).collect()),
+                sorted((r["x"], r["y"], r["n"], round(r["r"], 12)) for r in profile.corr_matrix(df, ["x", "y"]).collect()),
+                sorted((r["g"], r["n"], *[round(r[f"q{i}"], 12) for i in range(3)])
+                       for r in profile.exact_quantiles(df, ["g"], "x", [0.25, 0.5, 0.75]).collect()),
+                sorted(tuple(r) for r in distributions.joint_distribution(df, "x", "y", 5).collect()))
+
+    assert run(base.repartition(1)) == run(base.repartition(13)) == run(base.repartition(5, "g"))
