@@ -244,6 +244,7 @@ def test_summaries_do_not_depend_on_partitioning(spark):
                 sorted((r["x"], r["y"], r["n"], round(r["r"], 12)) for r in profile.corr_matrix(df, ["x", "y"]).collect()),
                 sorted((r["g"], r["n"], *[round(r[f"q{i}"], 12) for i in range(3)])
                        for r in profile.exact_quantiles(df, ["g"], "x", [0.25, 0.5, 0.75]).collect()),
-                sorted(tuple(r) for r in distributions.joint_distribution(df, "x", "y", 5).collect()))
+                sorted(tuple(-1 if v is None else v for v in r)
+                       for r in distributions.joint_distribution(df, "x", "y", 5).collect()))
 
     assert run(base.repartition(1)) == run(base.repartition(13)) == run(base.repartition(5, "g"))
