@@ -117,10 +117,31 @@ def merge_profiles(snapshots: DataFrame, profile: DataFrame | None = None,
     return best.join(counts, "email").select(*SHOPPER_COLUMNS, "snapshots"), all_seen
 
 
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def shopper_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current profile per customer, merged into a table keyed by e-mail."""
+    """Current profile per customer, merged into the stored profile table keyed by e-mail.
+
+    The stored profile and its set of seen snapshots (when a previous run left
+    them) are merged with the snapshots read now; merging the same snapshots
+    again changes nothing, and an older snapshot never replaces a newer one.
+    The merged tables are checkpointed before they replace the files they
+    were read from.
+    """
     base = table_path(spark, "shopper_profiles", folder)
-    profile, seen = merge_profiles(shoppers(spark, folder))
+    old_profile = _read_if_present(spark, f"{base}/profile")
+    old_seen = _read_if_present(spark, f"{base}/seen")
+    if old_profile is None or old_seen is None:
+        old_profile = old_seen = None
+    profile, seen = merge_profiles(shoppers(spark, folder), old_profile, old_seen)
+    profile, seen = profile.checkpoint(), seen.checkpoint()
     profile.write.mode("overwrite").parquet(f"{base}/profile")
     seen.write.mode("overwrite").parquet(f"{base}/seen")
     return spark.read.parquet(f"{base}/profile").select(*SHOPPER_COLUMNS, "snapshots")

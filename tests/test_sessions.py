@@ -86,3 +86,9 @@ def test_head_orders_by_session_and_keeps_copies(spark, odd):
     ids = [r["session_id"] for r in rows]
     assert ids == sorted(ids) and len(rows) == min(20, duck(odd).execute(
         "SELECT count(*) FROM net_sessions").fetchall()[0][0])
+
+
+def test_profile_upsert_rerun_changes_nothing(spark, sf001):
+    first = _profile_rows(shoppers.shopper_profile_upsert(spark, sf001))
+    again = _profile_rows(shoppers.shopper_profile_upsert(spark, sf001))
+    assert first == again
