@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.cleaning import is_missing, nan_to_null
 from tablelearn.functions.keys import hash_unit
-from tablelearn.operators.ordering import with_global_rank
+from tablelearn.operators.ordering import rows_at_ranks_or_rank_all
 from tablelearn.operators.profile import exact_quantiles, q
 
 
@@ -219,21 +219,28 @@ def trend_band(df: DataFrame, x: str, y: str, grid: int = 100, z: float = 1.96)
 def missingness_map(df: DataFrame, key: str, cols: list[str], blocks: int) -> DataFrame:
     """Share of missing values per column in ``blocks`` consecutive key ranges.
 
-    Rows are ranked by key without a single-task window (see ``with_global_rank``);
-    block = floor((rank - 1)·blocks / n).
+    Rows ordered by key, rank r = 1..n, block = floor((r - 1)·blocks / n).
+    Block b starts at rank ceil(b·n / blocks) + 1, so the key at each of those
+    ranks is found by histogram refinement (``rows_at_ranks``) and a row's
+    block is the number of starting keys not above its own: no row is ranked,
+    sorted or moved.  Keys must be unique, numeric and non-null.
     """
     flags = df.select(q(key), *[is_missing(df, c).cast("int").alias(f"__m{i}") for i, c in enumerate(cols)])
-    ranked = with_global_rank(flags, [key], rank_col="__r")
-    n = ranked.count()
+    n = flags.count()
     if n == 0:
         return df.sparkSession.createDataFrame([], "block int, column string, rows bigint, missing_share double")
-    blk = F.floor((F.col("__r") - 1) * F.lit(blocks) / F.lit(n)).cast("int")
-    agg = ranked.groupBy(blk.alias("block")).agg(
+    starts = {b: -(-b * n // blocks) + 1 for b in range(1, blocks)}
+    starts = {b: r for b, r in starts.items() if r <= n}
+    keys = rows_at_ranks_or_rank_all(flags, [key], sorted(set(starts.values())))
+    blk = F.lit(0)
+    for b, r in starts.items():
+        blk = blk + (q(key) >= F.lit(keys[r][0])).cast("int")
+    agg = flags.groupBy(blk.alias("block")).agg(
         F.count(F.lit(1)).alias("rows"), *[F.sum(f"__m{i}").alias(f"__s{i}") for i in range(len(cols))])
     items = [F.struct(F.lit(c).alias("column"), (F.col(f"__s{i}") / F.col("rows")).alias("missing_share"))
              for i, c in enumerate(cols)]
-    return agg.select("block", F.col("rows").cast("bigint").alias("rows"), F.inline(F.array(*items))) \
-              .select("block", "column", "rows", "missing_share")
+    return agg.select(F.col("block").cast("int").alias("block"), F.col("rows").cast("bigint").alias("rows"),
+                      F.inline(F.array(*items))).select("block", "column", "rows", "missing_share")
 
 
 def scatter_sample(df: DataFrame, key: str, cols: list[str], n: int, by: str,

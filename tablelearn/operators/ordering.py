@@ -12,7 +12,7 @@ third of all rows can still be split across several partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.session import shared_dir
@@ -61,3 +61,110 @@ def with_global_rank(df: DataFrame, order_by: list, rank_col: str = "rank",
     return (ordered
             .withColumn(rank_col, (first_rank + F.col("__pos") + F.lit(1)).cast("bigint"))
             .drop("__part", "__pos"))
+
+
+def rows_at_ranks(df: DataFrame, order: list[str], ranks: list[int], fanout: int = 1024,
+                  final_rows: int = 100_000, max_rounds: int = 6) -> dict[int, tuple]:
+    """The ``order`` values of the rows at the given 1-based ranks, without sorting the table.
+
+    The first ``order`` column must be numeric and never null; the others
+    only break its ties.  Each round is one aggregate: the rows of every
+    still-open value range are counted in ``fanout`` equal-width sub-ranges,
+    and each wanted rank moves into the sub-range that holds it.  Once that
+    sub-range has at most ``final_rows`` rows they are fetched and sorted on
+    the driver.  A range holding more rows than that in one repeated value
+    cannot be split; the answer then comes from a global rank instead.
+    Returns {rank: tuple of order values}; ranks outside 1..n are left out.
+    """
+    x = F.col(order[0]).cast("double")
+    head = df.agg(F.count(F.lit(1)).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
+    n = head["n"]
+    wanted = sorted({r for r in ranks if 1 <= r <= n})
+    if not wanted:
+        return {}
+    levels = {(): (float(head["lo"]), float(head["hi"]))}
+
+    def bucket(lo: float, hi: float) -> Column:
+        width = (hi - lo) / fanout
+        if width <= 0:
+            return F.lit(0)
+        raw = F.floor((x - F.lit(lo)) / F.lit(width))
+        return F.least(F.greatest(raw, F.lit(0)), F.lit(fanout - 1)).cast("int")
+
+    def member(path: tuple) -> Column:
+        cond = F.lit(True)
+        for depth in range(len(path)):
+            lo, hi = levels[path[:depth]]
+            cond = cond & (bucket(lo, hi) == F.lit(path[depth]))
+        return cond
+
+    open_targets = {r: ((), 0) for r in wanted}   # rank -> (path, rows before the path's range)
+    done: dict[int, tuple] = {}
+    for _ in range(max_rounds):
+        if not open_targets:
+            break
+        paths = sorted({p for p, _ in open_targets.values()})
+        pid = F.lit(None).cast("int")
+        for i, p in reversed(list(enumerate(paths))):
+            pid = F.when(member(p), F.lit(i)).otherwise(pid)
+        sub = F.lit(None).cast("int")
+        for i, p in reversed(list(enumerate(paths))):
+            sub = F.when(member(p), bucket(*levels[p])).otherwise(sub)
+        counts = (df.select(pid.alias("__pid"), sub.alias("__sub")).filter(F.col("__pid").isNotNull())
+                  .groupBy("__pid", "__sub").count().collect())
+        per_path: dict[int, dict[int, int]] = {}
+        for r in counts:
+            per_path.setdefault(r["__pid"], {})[r["__sub"]] = r["count"]
+        finishing: dict[tuple, list[int]] = {}
+        for rank, (path, below) in list(open_targets.items()):
+            i = paths.index(path)
+            running = below
+            for j in sorted(per_path.get(i, {})):
+                c = per_path[i][j]
+                if running + c >= rank:
+                    break
+                running += c
+            child = path + (j,)
+            lo, hi = levels[path]
+            width = (hi - lo) / fanout
+            levels[child] = (lo + j * width, lo + (j + 1) * width) if width > 0 else (lo, hi)
+            if c <= final_rows:
+                finishing.setdefault(child, []).append(rank)
+                open_targets[rank] = (child, running)
+            elif width <= 0:
+                raise _Unsplittable()
+            else:
+                open_targets[rank] = (child, running)
+        if finishing:
+            pid_f = F.lit(None).cast("int")
+            fin_paths = sorted(finishing)
+            for i, p in reversed(list(enumerate(fin_paths))):
+                pid_f = F.when(member(p), F.lit(i)).otherwise(pid_f)
+            rows = df.select(pid_f.alias("__pid"), *[F.col(c) for c in order]).filter(
+                F.col("__pid").isNotNull()).collect()
+            groups: dict[int, list] = {}
+            for r in rows:
+                groups.setdefault(r["__pid"], []).append(tuple(r[c] for c in order))
+            for i, p in enumerate(fin_paths):
+                ordered = sorted(groups.get(i, []))
+                for rank in finishing[p]:
+                    done[rank] = ordered[rank - open_targets[rank][1] - 1]
+                    del open_targets[rank]
+    if open_targets:
+        raise _Unsplittable()
+    return done
+
+
+class _Unsplittable(Exception):
+    """A value range that refinement cannot split below the fetch bound."""
+
+
+def rows_at_ranks_or_rank_all(df: DataFrame, order: list[str], ranks: list[int], **kw) -> dict[int, tuple]:
+    """``rows_at_ranks``, falling back to a global rank when one value holds too many rows."""
+    try:
+        return rows_at_ranks(df, order, ranks, **kw)
+    except _Unsplittable:
+        wanted = sorted(set(ranks))
+        ranked = with_global_rank(df.select(*order), order, rank_col="__r")
+        got = ranked.filter(F.col("__r").isin(wanted)).collect()
+        return {r["__r"]: tuple(r[c] for c in order) for r in got}

@@ -2,7 +2,8 @@
 
 ``random_split`` needs no shuffle: membership is a filter on u(key).
 ``exact_split`` takes exactly ceil(fraction·n) rows with the smallest
-(u, key); it ranks rows by range partitioning rather than in a single task.
+(u, key); it finds the row at the cut by histogram refinement and then
+filters, never sorting or moving the rows.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keys import DEFAULT_SEED, hash_unit
-from tablelearn.operators.ordering import with_global_rank
+from tablelearn.operators.ordering import rows_at_ranks_or_rank_all
 
 
 def with_hash_unit(df: DataFrame, key, seed: int = DEFAULT_SEED, name: str = "u") -> DataFrame:
@@ -42,11 +43,21 @@ def exact_count(fraction: float, n: int) -> int:
 
 def exact_split(df: DataFrame, key: str, test_fraction: float = 0.3, seed: int = DEFAULT_SEED,
                 part: str = "part") -> DataFrame:
-    """Exactly ceil(test_fraction·n) rows with the smallest (u(key), key) are 'test'."""
+    """Exactly ceil(test_fraction·n) rows with the smallest (u(key), key) are 'test'.
+
+    The row at the cut is found by refining a histogram of u (a few
+    aggregate passes, see ``rows_at_ranks``); the split itself is then a
+    filter on (u, key), so no row is shuffled or written.  Keys must be
+    unique and non-null for the share to be exact.
+    """
     with_u = df.withColumn("__u", hash_unit(F.col(key), seed))
-    ranked = with_global_rank(with_u, ["__u", key], rank_col="__rank")
-    n = ranked.count()
+    n = with_u.count()
     cut = exact_count(test_fraction, n)
-    return ranked.withColumn(
-        part, F.when(F.col("__rank") <= F.lit(cut), F.lit("test")).otherwise(F.lit("train"))
-    ).drop("__u", "__rank")
+    if cut <= 0:
+        test = F.lit(False)
+    elif cut >= n:
+        test = F.lit(True)
+    else:
+        u_cut, key_cut = rows_at_ranks_or_rank_all(with_u, ["__u", key], [cut])[cut]
+        test = (F.col("__u") < F.lit(u_cut)) | ((F.col("__u") == F.lit(u_cut)) & (F.col(key) <= F.lit(key_cut)))
+    return with_u.withColumn(part, F.when(test, F.lit("test")).otherwise(F.lit("train"))).drop("__u")

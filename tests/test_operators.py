@@ -248,3 +248,24 @@ def test_summaries_do_not_depend_on_partitioning(spark):
                        for r in distributions.joint_distribution(df, "x", "y", 5).collect()))
 
     assert run(base.repartition(1)) == run(base.repartition(13)) == run(base.repartition(5, "g"))
+
+
+@pytest.mark.parametrize("fanout,final_rows", [(1024, 100_000), (4, 10)])
+def test_rows_at_ranks_match_a_sort(spark, fanout, final_rows):
+    rng = np.random.default_rng(4)
+    rows = [(float(v), int(i)) for i, v in enumerate(np.round(rng.normal(size=1500), 2))]  # many tied values
+    df = spark.createDataFrame(rows, "v double, k bigint")
+    ranks = [1, 2, 750, 1499, 1500, 3000]
+    got = ordering.rows_at_ranks(df, ["v", "k"], ranks, fanout=fanout, final_rows=final_rows)
+    ordered = sorted(rows)
+    assert got == {r: ordered[r - 1] for r in ranks if r <= 1500}
+
+
+def test_rows_at_ranks_fall_back_on_a_hot_value(spark):
+    rows = [(7.0 if i % 3 else float(i), i) for i in range(600)]  # two thirds share one value
+    df = spark.createDataFrame(rows, "v double, k bigint")
+    with pytest.raises(Exception):
+        ordering.rows_at_ranks(df, ["v", "k"], [300], fanout=4, final_rows=10)
+    got = ordering.rows_at_ranks_or_rank_all(df, ["v", "k"], [1, 300, 600], fanout=4, final_rows=10)
+    ordered = sorted(rows)
+    assert got == {1: ordered[0], 300: ordered[299], 600: ordered[599]}
