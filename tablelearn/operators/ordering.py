@@ -82,6 +82,10 @@ def rows_at_ranks(df: DataFrame, order: list[str], ranks: list[int], fanout: int
     wanted = sorted({r for r in ranks if 1 <= r <= n})
     if not wanted:
         return {}
+    if n <= final_rows:
+        # The whole table is within the fetch bound: its order columns are the one bucket.
+        ordered = sorted(tuple(r) for r in df.select(*[F.col(c) for c in order]).collect())
+        return {r: ordered[r - 1] for r in wanted}
     levels = {(): (float(head["lo"]), float(head["hi"]))}
 
     def bucket(lo: float, hi: float) -> Column:
