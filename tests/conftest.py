@@ -2,6 +2,10 @@ import os
 
 import pytest
 
+# Python workers started by Spark must import the package too, wherever pytest is run from.
+_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [_ROOT, os.environ.get("PYTHONPATH")]))
+
 
 @pytest.fixture(scope="session")
 def spark():
