@@ -1,9 +1,13 @@
 import os
+import sys
 
 import pytest
 
-# Python workers started by Spark must import the package too, wherever pytest is run from.
+# The package must import in this process and in the Python workers Spark starts,
+# wherever pytest is run from.
 _ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+if _ROOT not in sys.path:
+    sys.path.insert(0, _ROOT)
 os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [_ROOT, os.environ.get("PYTHONPATH")]))
 
 
