@@ -63,30 +63,16 @@ def with_global_rank(df: DataFrame, order_by: list, rank_col: str = "rank",
             .drop("__part", "__pos"))
 
 
-def rows_at_ranks(df: DataFrame, order: list[str], ranks: list[int], fanout: int = 1024,
-                  final_rows: int = 100_000, max_rounds: int = 6) -> dict[int, tuple]:
-    """The ``order`` values of the rows at the given 1-based ranks, without sorting the table.
+def _refine(df: DataFrame, order: list[str], roots: list[tuple], fanout: int, final_rows: int,
+            max_rounds: int) -> dict:
+    """Histogram refinement shared by the grouped and ungrouped searches.
 
-    The first ``order`` column must be numeric and never null; the others
-    only break its ties.  Each round is one aggregate: the rows of every
-    still-open value range are counted in ``fanout`` equal-width sub-ranges,
-    and each wanted rank moves into the sub-range that holds it.  Once that
-    sub-range has at most ``final_rows`` rows they are fetched and sorted on
-    the driver.  A range holding more rows than that in one repeated value
-    cannot be split; the answer then comes from a global rank instead.
-    Returns {rank: tuple of order values}; ranks outside 1..n are left out.
+    ``roots`` holds (condition, lo, hi, ranks): a set of rows, the range of
+    the first order column over them and the 1-based ranks wanted within
+    them.  Returns {(root index, rank): tuple of order values}.
     """
     x = F.col(order[0]).cast("double")
-    head = df.agg(F.count(F.lit(1)).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
-    n = head["n"]
-    wanted = sorted({r for r in ranks if 1 <= r <= n})
-    if not wanted:
-        return {}
-    if n <= final_rows:
-        # The whole table is within the fetch bound: its order columns are the one bucket.
-        ordered = sorted(tuple(r) for r in df.select(*[F.col(c) for c in order]).collect())
-        return {r: ordered[r - 1] for r in wanted}
-    levels = {(): (float(head["lo"]), float(head["hi"]))}
+    levels = {(i,): (float(lo), float(hi)) for i, (_, lo, hi, _) in enumerate(roots)}
 
     def bucket(lo: float, hi: float) -> Column:
         width = (hi - lo) / fanout
@@ -96,69 +82,141 @@ def rows_at_ranks(df: DataFrame, order: list[str], ranks: list[int], fanout: int
         return F.least(F.greatest(raw, F.lit(0)), F.lit(fanout - 1)).cast("int")
 
     def member(path: tuple) -> Column:
-        cond = F.lit(True)
-        for depth in range(len(path)):
-            lo, hi = levels[path[:depth]]
-            cond = cond & (bucket(lo, hi) == F.lit(path[depth]))
+        cond = roots[path[0]][0]
+        for depth in range(1, len(path)):
+            cond = cond & (bucket(*levels[path[:depth]]) == F.lit(path[depth]))
         return cond
 
-    open_targets = {r: ((), 0) for r in wanted}   # rank -> (path, rows before the path's range)
-    done: dict[int, tuple] = {}
+    def tag(paths: list[tuple], value) -> Column:
+        out = F.lit(None).cast("int")
+        for i, p in reversed(list(enumerate(paths))):
+            out = F.when(member(p), value(i, p)).otherwise(out)
+        return out
+
+    open_targets = {(i, r): ((i,), 0) for i, (_, _, _, ranks) in enumerate(roots) for r in ranks}
+    done: dict = {}
     for _ in range(max_rounds):
         if not open_targets:
             break
         paths = sorted({p for p, _ in open_targets.values()})
-        pid = F.lit(None).cast("int")
-        for i, p in reversed(list(enumerate(paths))):
-            pid = F.when(member(p), F.lit(i)).otherwise(pid)
-        sub = F.lit(None).cast("int")
-        for i, p in reversed(list(enumerate(paths))):
-            sub = F.when(member(p), bucket(*levels[p])).otherwise(sub)
+        pid = tag(paths, lambda i, p: F.lit(i))
+        sub = tag(paths, lambda i, p: bucket(*levels[p]))
         counts = (df.select(pid.alias("__pid"), sub.alias("__sub")).filter(F.col("__pid").isNotNull())
                   .groupBy("__pid", "__sub").count().collect())
         per_path: dict[int, dict[int, int]] = {}
         for r in counts:
             per_path.setdefault(r["__pid"], {})[r["__sub"]] = r["count"]
-        finishing: dict[tuple, list[int]] = {}
-        for rank, (path, below) in list(open_targets.items()):
-            i = paths.index(path)
-            running = below
-            for j in sorted(per_path.get(i, {})):
-                c = per_path[i][j]
+        finishing: dict[tuple, list] = {}
+        for target, (path, below) in list(open_targets.items()):
+            rank = target[1]
+            running, j, c = below, 0, 0
+            for j in sorted(per_path.get(paths.index(path), {})):
+                c = per_path[paths.index(path)][j]
                 if running + c >= rank:
                     break
                 running += c
-            child = path + (j,)
             lo, hi = levels[path]
             width = (hi - lo) / fanout
+            child = path + (j,)
             levels[child] = (lo + j * width, lo + (j + 1) * width) if width > 0 else (lo, hi)
+            open_targets[target] = (child, running)
             if c <= final_rows:
-                finishing.setdefault(child, []).append(rank)
-                open_targets[rank] = (child, running)
+                finishing.setdefault(child, []).append(target)
             elif width <= 0:
                 raise _Unsplittable()
-            else:
-                open_targets[rank] = (child, running)
         if finishing:
-            pid_f = F.lit(None).cast("int")
             fin_paths = sorted(finishing)
-            for i, p in reversed(list(enumerate(fin_paths))):
-                pid_f = F.when(member(p), F.lit(i)).otherwise(pid_f)
-            rows = df.select(pid_f.alias("__pid"), *[F.col(c) for c in order]).filter(
-                F.col("__pid").isNotNull()).collect()
+            rows = (df.select(tag(fin_paths, lambda i, p: F.lit(i)).alias("__pid"), *[F.col(c) for c in order])
+                    .filter(F.col("__pid").isNotNull()).collect())
             groups: dict[int, list] = {}
             for r in rows:
                 groups.setdefault(r["__pid"], []).append(tuple(r[c] for c in order))
             for i, p in enumerate(fin_paths):
                 ordered = sorted(groups.get(i, []))
-                for rank in finishing[p]:
-                    done[rank] = ordered[rank - open_targets[rank][1] - 1]
-                    del open_targets[rank]
+                for target in finishing[p]:
+                    done[target] = ordered[target[1] - open_targets[target][1] - 1]
+                    del open_targets[target]
     if open_targets:
         raise _Unsplittable()
     return done
 
 
+def rows_at_ranks(df: DataFrame, order: list[str], ranks: list[int], fanout: int = 1024,
+                  final_rows: int = 100_000, max_rounds: int = 6) -> dict[int, tuple]:
+    """The ``order`` values of the rows at the given 1-based ranks, without sorting the table.
+
+    The first ``order`` column must be numeric and never null; the others
+    only break its ties.  Each round is one aggregate: the rows of every
+    still-open value range are counted in ``fanout`` equal-width sub-ranges,
+    and each wanted rank moves into the sub-range that holds it.  Once that
+    sub-range has at most ``final_rows`` rows they are fetched and sorted on
+    the driver.  A range holding more rows than that in one repeated value
+    cannot be split; the answer then comes from a global rank instead.
+    Returns {rank: tuple of order values}; ranks outside 1..n are left out.
+    """
+    x = F.col(order[0]).cast("double")
+    head = df.agg(F.count(F.lit(1)).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
+    n = head["n"]
+    wanted = sorted({r for r in ranks if 1 <= r <= n})
+    if not wanted:
+        return {}
+    if n <= final_rows:
+        # The whole table is within the fetch bound: its order columns are the one bucket.
+        ordered = sorted(tuple(r) for r in df.select(*[F.col(c) for c in order]).collect())
+        return {r: ordered[r - 1] for r in wanted}
+    found = _refine(df, order, [(F.lit(True), head["lo"], head["hi"], wanted)], fanout, final_rows, max_rounds)
+    return {r: v for (_, r), v in found.items()}
+
+
+def grouped_values_at_ranks(df: DataFrame, groups: list[str], value: str, ranks_of, fanout: int = 1024,
+                            final_rows: int = 100_000, max_groups: int = 1000,
+                            max_rounds: int = 6) -> tuple[list[tuple], dict]:
+    """Per group, the values at chosen 1-based ranks of its non-null ``value``s, without sorting.
+
+    ``ranks_of(n)`` gives the ranks wanted in a group of n values.  Every
+    group starts as a root range of its own (its min to max), then refines
+    as in ``rows_at_ranks``; a group (or all groups together) within the
+    fetch bound is sorted on the driver at once.  Returns (groups with their
+    counts as (group values..., n), {(group index, rank): value}).  Raises
+    ``_Unsplittable`` beyond ``max_groups`` groups or for a value range that
+    cannot be split, for the caller to fall back on a global rank.
+    """
+    present = df.filter(F.col(value).isNotNull())
+    x = F.col(value).cast("double")
+    stats = (present.groupBy(*[F.col(g) for g in groups])
+             .agg(F.count(F.lit(1)).alias("__n"), F.min(x).alias("__lo"), F.max(x).alias("__hi"))
+             .limit(max_groups + 1).collect())
+    if len(stats) > max_groups:
+        raise _Unsplittable()
+    keys = [tuple(r[g] for g in groups) for r in stats]
+    out: dict = {}
+    roots, small = [], []
+    for i, r in enumerate(stats):
+        match = F.lit(True)
+        for g, v in zip(groups, keys[i]):
+            match = match & F.col(g).eqNullSafe(F.lit(v))
+        wanted = sorted({k for k in ranks_of(r["__n"]) if 1 <= k <= r["__n"]})
+        (small if r["__n"] <= final_rows else roots).append((i, match, r["__lo"], r["__hi"], wanted))
+    if small and sum(stats[i]["__n"] for i, *_ in small) <= final_rows:
+        pick = F.lit(None).cast("int")
+        for i, match, *_ in reversed(small):
+            pick = F.when(match, F.lit(i)).otherwise(pick)
+        rows = present.select(pick.alias("__g"), F.col(value)).filter(F.col("__g").isNotNull()).collect()
+        values: dict[int, list] = {}
+        for r in rows:
+            values.setdefault(r["__g"], []).append(r[value])
+        for i, _, _, _, wanted in small:
+            ordered = sorted(values.get(i, []))
+            out.update({(i, k): ordered[k - 1] for k in wanted})
+    else:
+        roots = roots + small
+    if roots:
+        found = _refine(present, [value], [(m, lo, hi, w) for _, m, lo, hi, w in roots], fanout, final_rows,
+                        max_rounds)
+        out.update({(roots[j][0], k): v[0] for (j, k), v in found.items()})
+    return [(*keys[i], stats[i]["__n"]) for i in range(len(stats))], out
+
+
 class _Unsplittable(Exception):
     """A value range that refinement cannot split below the fetch bound."""
 

@@ -8,6 +8,8 @@ never on the number of rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,9 +80,47 @@ def exact_quantiles(long_df: DataFrame, group_cols: list[str], value: str,
                     probs: list[float]) -> DataFrame:
     """Interpolated quantiles per group: position (n - 1)·p of the sorted values.
 
-    No group is gathered into one task: values are ranked globally on
-    (group, value) by range partitioning, and only the two rows bracketing each
-    wanted position are fetched.  Returns (group..., n, q0, q1, ...).
+    The two values bracketing each wanted position are found per group by
+    histogram refinement (``grouped_values_at_ranks``): a few aggregate passes
+    over the (group, value) pairs, no sort and no group gathered into one task.
+    With more groups than that search takes, or a value too frequent to split,
+    the values are ranked globally instead (``_exact_quantiles_by_rank``).
+    Returns (group..., n, q0, q1, ...).
+    """
+    from tablelearn.operators.ordering import _Unsplittable, grouped_values_at_ranks
+
+    present = long_df.select(*[q(g) for g in group_cols], q(value)).filter(q(value).isNotNull())
+
+    def ranks_of(n: int) -> list[int]:
+        out = []
+        for p in probs:
+            pos = (n - 1) * float(p)
+            out += [math.floor(pos) + 1, math.ceil(pos) + 1]
+        return out
+
+    try:
+        groups, values = grouped_values_at_ranks(present, group_cols, value, ranks_of)
+    except _Unsplittable:
+        return _exact_quantiles_by_rank(long_df, group_cols, value, probs)
+    rows = []
+    for gi, (*key, n) in enumerate(groups):
+        qs = []
+        for p in probs:
+            pos = (n - 1) * float(p)
+            lo, hi = values[(gi, math.floor(pos) + 1)], values[(gi, math.ceil(pos) + 1)]
+            qs.append(float(lo) + (pos - math.floor(pos)) * (float(hi) - float(lo)))
+        rows.append((*key, int(n), *qs))
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in present.schema.fields if f.name in group_cols]
+    schema = ", ".join(fields + ["n bigint"] + [f"q{i} double" for i in range(len(probs))])
+    return long_df.sparkSession.createDataFrame(rows, schema)
+
+
+def _exact_quantiles_by_rank(long_df: DataFrame, group_cols: list[str], value: str,
+                             probs: list[float]) -> DataFrame:
+    """``exact_quantiles`` by a global rank of (group, value) over range partitions.
+
+    No group is gathered into one task; only the two rows bracketing each
+    wanted position are fetched.
     """
     present = long_df.select(*[q(g) for g in group_cols], q(value)).filter(q(value).isNotNull())
     ranked = with_global_rank(present, [*group_cols, value], rank_col="__rank")

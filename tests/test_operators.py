@@ -269,3 +269,29 @@ def test_rows_at_ranks_fall_back_on_a_hot_value(spark):
     got = ordering.rows_at_ranks_or_rank_all(df, ["v", "k"], [1, 300, 600], fanout=4, final_rows=10)
     ordered = sorted(rows)
     assert got == {1: ordered[0], 300: ordered[299], 600: ordered[599]}
+
+
+def test_grouped_values_at_ranks_refine_with_a_null_group(spark):
+    rng = np.random.default_rng(9)
+    rows = [(["a", "b", None][i % 3], float(np.round(rng.normal(), 1))) for i in range(900)]  # many ties
+    rows += [("c", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    groups, values = ordering.grouped_values_at_ranks(df, ["g"], "v", lambda n: [1, n // 2, n],
+                                                      fanout=4, final_rows=20)
+    for gi, (g, n) in enumerate(groups):
+        vals = sorted(v for gg, v in rows if gg == g and v is not None)
+        assert n == len(vals)
+        for k in [1, n // 2, n]:
+            assert values[(gi, k)] == vals[k - 1]
+    assert {g for g, _ in groups} == {"a", "b", None}
+
+
+def test_quantiles_agree_with_the_ranked_fallback(spark):
+    rng = np.random.default_rng(10)
+    rows = [(int(g), float(x)) for g, x in zip(rng.integers(0, 5, 3000), rng.exponential(size=3000))]
+    df = spark.createDataFrame(rows, "g int, x double")
+    fast = sorted(tuple(r) for r in profile.exact_quantiles(df, ["g"], "x", [0.1, 0.5, 0.9]).collect())
+    ranked = sorted(tuple(r) for r in profile._exact_quantiles_by_rank(df, ["g"], "x", [0.1, 0.5, 0.9]).collect())
+    assert len(fast) == len(ranked) == 5
+    for a, b in zip(fast, ranked):
+        assert a[:2] == b[:2] and all(math.isclose(u, v, rel_tol=1e-12) for u, v in zip(a[2:], b[2:]))
