@@ -95,7 +95,8 @@ def _pivots(train: DataFrame, key: str, x: str, cells: int, seed: int) -> np.nda
 
 
 def _cell_table(train: DataFrame, x: str, pivots: np.ndarray) -> tuple[DataFrame, dict]:
-    assigned = _assign_cells(train, x, pivots)
+    """Training rows with their cell (kept, as both the statistics and the blocks read them)."""
+    assigned = _assign_cells(train, x, pivots).persist()
     stats = {r["__cell"]: (r["n"], r["radius"]) for r in
              assigned.groupBy("__cell").agg(F.count(F.lit(1)).alias("n"),
                                             F.max("__r").alias("radius")).collect()}
