@@ -124,9 +124,12 @@ def _query_cells(pivots: np.ndarray, counts: np.ndarray, radii: np.ndarray, k: i
                 tol = _SLACK * np.maximum(1.0, np.abs(bound))
                 mask = (d - radii[None, :]) <= bound + tol
             else:
-                nearest = np.argsort(d, axis=1, kind="stable")[:, :probes]
+                # the nearest ``probes`` cells, and more if they hold fewer than k training rows
+                order = np.argsort(d, axis=1, kind="stable")
+                reach = np.cumsum(counts[order], axis=1)
+                take = np.maximum(probes, (reach < k).sum(axis=1) + 1)
                 mask = np.zeros_like(d, dtype=bool)
-                np.put_along_axis(mask, nearest, True, axis=1)
+                np.put_along_axis(mask, order, np.arange(d.shape[1])[None, :] < take[:, None], axis=1)
             lists = [np.flatnonzero(row).tolist() for row in mask]
             out = pdf.copy()
             out["__cells"] = lists

@@ -295,3 +295,15 @@ def test_quantiles_agree_with_the_ranked_fallback(spark):
     assert len(fast) == len(ranked) == 5
     for a, b in zip(fast, ranked):
         assert a[:2] == b[:2] and all(math.isclose(u, v, rel_tol=1e-12) for u, v in zip(a[2:], b[2:]))
+
+
+def test_approximate_neighbours_probe_until_k_rows(spark):
+    rng = np.random.default_rng(22)
+    pts = rng.normal(size=(1300, 4))
+    train = spark.createDataFrame([(i, 0, [float(v) for v in pts[i]]) for i in range(1200)],
+                                  "key bigint, label int, x array<double>")
+    queries = spark.createDataFrame([(i, [float(v) for v in pts[i]]) for i in range(1200, 1300)],
+                                    "key bigint, x array<double>")
+    nb = neighbors.nearest_neighbours(train, queries, key="key", label="label", x="x", k=100, exact=False,
+                                      cells=40, probes=1, probe_share=0.0).toPandas()
+    assert (nb.groupby("query_key").size() == 100).all() and nb["query_key"].nunique() == 100
