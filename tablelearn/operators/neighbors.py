@@ -138,7 +138,15 @@ def _query_cells(pivots: np.ndarray, counts: np.ndarray, radii: np.ndarray, k: i
 
 
 def _block_kernel(k: int, dim: int):
-    """cogroup body: each query's k nearest rows of one training block, ties kept."""
+    """cogroup body: each query's k nearest rows of one training block, ties kept.
+
+    Squared distances of a slice of queries to the whole block come from one
+    matrix product (|q|² + |t|² - 2 q·t), which BLAS runs far faster than
+    differencing every pair.  Its rounding error is bounded, so every row
+    that can be among the k nearest (ties included) is kept as a candidate by
+    a small margin above the k-th value; the candidates' distances are then
+    recomputed exactly from differences and cut at the exact k-th distance.
+    """
 
     def run(train: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         cols = ["__qkey", "__tkey", "__d", "__tlabel"]
@@ -150,20 +158,29 @@ def _block_kernel(k: int, dim: int):
         tlabels = train["__tlabel"].to_numpy()
         qx = np.stack(queries["__qx"].to_numpy()).reshape(len(queries), dim)
         qkeys = queries["__qkey"].to_numpy()
+        tn = (t * t).sum(axis=1)
         out_q, out_t, out_d, out_l = [], [], [], []
-        step = max(1, 2_000_000 // max(1, len(t) * dim))
+        step = max(1, 4_000_000 // max(1, len(t)))
         for s in range(0, len(qx), step):
             block = qx[s:s + step]
-            d = np.sqrt(((block[:, None, :] - t[None, :, :]) ** 2).sum(axis=2))
-            if d.shape[1] > k:
-                kth = np.partition(d, k - 1, axis=1)[:, k - 1:k]
-                mask = d <= kth
+            bn = (block * block).sum(axis=1)
+            approx = bn[:, None] + tn[None, :] - 2.0 * (block @ t.T)
+            if approx.shape[1] > k:
+                kth = np.partition(approx, k - 1, axis=1)[:, k - 1]
+                margin = 1e-12 * (bn + tn.max()) + 1e-300
+                qi, ti = np.nonzero(approx <= (kth + 2.0 * margin)[:, None])
             else:
-                mask = np.ones_like(d, dtype=bool)
-            qi, ti = np.nonzero(mask)
+                qi, ti = np.nonzero(np.ones_like(approx, dtype=bool))
+            exact = np.sqrt(((block[qi] - t[ti]) ** 2).sum(axis=1))
+            order = np.lexsort((exact, qi))
+            qi, ti, exact = qi[order], ti[order], exact[order]
+            starts, sizes = np.unique(qi, return_index=True, return_counts=True)[1:]
+            kth_exact = exact[starts + np.minimum(sizes, k) - 1]
+            keep = exact <= np.repeat(kth_exact, sizes)
+            qi, ti, exact = qi[keep], ti[keep], exact[keep]
             out_q.append(qkeys[s + qi])
             out_t.append(tkeys[ti])
-            out_d.append(d[qi, ti])
+            out_d.append(exact)
             out_l.append(tlabels[ti])
         return pd.DataFrame({"__qkey": np.concatenate(out_q).astype("int64"),
                              "__tkey": np.concatenate(out_t).astype("int64"),
