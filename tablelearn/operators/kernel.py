@@ -23,8 +23,14 @@ from tablelearn.functions.keys import hash_unit
 
 
 def rbf(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
-    d2 = ((a[:, None, :] - b[None, :, :]) ** 2).sum(axis=2)
-    return np.exp(-gamma * d2)
+    """exp(-gamma·|a_i - b_j|²) for every pair, squared distances by one matrix product.
+
+    The product form needs a rows × landmarks matrix where differencing needs
+    rows × landmarks × features; its rounding (relative 1e-15 or so) is far
+    below what the feature map can resolve.
+    """
+    d2 = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1)[None, :] - 2.0 * (a @ b.T)
+    return np.exp(-gamma * np.maximum(d2, 0.0))
 
 
 def nystroem_map(landmarks: np.ndarray, gamma: float, eps: float = 1e-10) -> np.ndarray:
