@@ -226,12 +226,14 @@ def missingness_map(df: DataFrame, key: str, cols: list[str], blocks: int) -> Da
     sorted or moved.  Keys must be unique, numeric and non-null.
     """
     flags = df.select(q(key), *[is_missing(df, c).cast("int").alias(f"__m{i}") for i, c in enumerate(cols)])
-    n = flags.count()
+
+    def starts_of(n: int) -> dict[int, int]:
+        return {b: r for b in range(1, blocks) if (r := -(-b * n // blocks) + 1) <= n}
+
+    n, keys = rows_at_ranks_or_rank_all(flags, [key], lambda rows: sorted(set(starts_of(rows).values())))
     if n == 0:
         return df.sparkSession.createDataFrame([], "block int, column string, rows bigint, missing_share double")
-    starts = {b: -(-b * n // blocks) + 1 for b in range(1, blocks)}
-    starts = {b: r for b, r in starts.items() if r <= n}
-    keys = rows_at_ranks_or_rank_all(flags, [key], sorted(set(starts.values())))
+    starts = starts_of(n)
     blk = F.lit(0)
     for b, r in starts.items():
         blk = blk + (q(key) >= F.lit(keys[r][0])).cast("int")

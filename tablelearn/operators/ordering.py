@@ -141,7 +141,7 @@ def _refine(df: DataFrame, order: list[str], roots: list[tuple], fanout: int, fi
     return done
 
 
-def rows_at_ranks(df: DataFrame, order: list[str], ranks: list[int], fanout: int = 1024,
+def rows_at_ranks(df: DataFrame, order: list[str], ranks, fanout: int = 1024,
                   final_rows: int = 100_000, max_rounds: int = 6) -> dict[int, tuple]:
     """The ``order`` values of the rows at the given 1-based ranks, without sorting the table.
 
@@ -152,20 +152,28 @@ def rows_at_ranks(df: DataFrame, order: list[str], ranks: list[int], fanout: int
     sub-range has at most ``final_rows`` rows they are fetched and sorted on
     the driver.  A range holding more rows than that in one repeated value
     cannot be split; the answer then comes from a global rank instead.
-    Returns {rank: tuple of order values}; ranks outside 1..n are left out.
+    ``ranks`` is a list, or a function of the row count n giving one (so
+    the count costs no pass of its own).  Returns {rank: tuple of order
+    values}; ranks outside 1..n are left out.
     """
+    return rows_at_ranks_with_count(df, order, ranks, fanout, final_rows, max_rounds)[1]
+
+
+def rows_at_ranks_with_count(df: DataFrame, order: list[str], ranks, fanout: int = 1024,
+                             final_rows: int = 100_000, max_rounds: int = 6) -> tuple[int, dict[int, tuple]]:
+    """``rows_at_ranks`` that also returns the row count n it measured."""
     x = F.col(order[0]).cast("double")
     head = df.agg(F.count(F.lit(1)).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
     n = head["n"]
-    wanted = sorted({r for r in ranks if 1 <= r <= n})
+    wanted = sorted({r for r in (ranks(n) if callable(ranks) else ranks) if 1 <= r <= n})
     if not wanted:
-        return {}
+        return n, {}
     if n <= final_rows:
         # The whole table is within the fetch bound: its order columns are the one bucket.
         ordered = sorted(tuple(r) for r in df.select(*[F.col(c) for c in order]).collect())
-        return {r: ordered[r - 1] for r in wanted}
+        return n, {r: ordered[r - 1] for r in wanted}
     found = _refine(df, order, [(F.lit(True), head["lo"], head["hi"], wanted)], fanout, final_rows, max_rounds)
-    return {r: v for (_, r), v in found.items()}
+    return n, {r: v for (_, r), v in found.items()}
 
 
 def grouped_values_at_ranks(df: DataFrame, groups: list[str], value: str, ranks_of, fanout: int = 1024,
@@ -221,12 +229,13 @@ class _Unsplittable(Exception):
     """A value range that refinement cannot split below the fetch bound."""
 
 
-def rows_at_ranks_or_rank_all(df: DataFrame, order: list[str], ranks: list[int], **kw) -> dict[int, tuple]:
-    """``rows_at_ranks``, falling back to a global rank when one value holds too many rows."""
+def rows_at_ranks_or_rank_all(df: DataFrame, order: list[str], ranks, **kw) -> tuple[int, dict[int, tuple]]:
+    """(n, ``rows_at_ranks``), falling back to a global rank when one value holds too many rows."""
     try:
-        return rows_at_ranks(df, order, ranks, **kw)
+        return rows_at_ranks_with_count(df, order, ranks, **kw)
     except _Unsplittable:
-        wanted = sorted(set(ranks))
         ranked = with_global_rank(df.select(*order), order, rank_col="__r")
+        n = ranked.count()
+        wanted = sorted({r for r in (ranks(n) if callable(ranks) else ranks) if 1 <= r <= n})
         got = ranked.filter(F.col("__r").isin(wanted)).collect()
-        return {r["__r"]: tuple(r[c] for c in order) for r in got}
+        return n, {r["__r"]: tuple(r[c] for c in order) for r in got}

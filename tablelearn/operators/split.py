@@ -51,13 +51,13 @@ def exact_split(df: DataFrame, key: str, test_fraction: float = 0.3, seed: int =
     unique and non-null for the share to be exact.
     """
     with_u = df.withColumn("__u", hash_unit(F.col(key), seed))
-    n = with_u.count()
+    n, found = rows_at_ranks_or_rank_all(with_u, ["__u", key], lambda rows: [exact_count(test_fraction, rows)])
     cut = exact_count(test_fraction, n)
     if cut <= 0:
         test = F.lit(False)
     elif cut >= n:
         test = F.lit(True)
     else:
-        u_cut, key_cut = rows_at_ranks_or_rank_all(with_u, ["__u", key], [cut])[cut]
+        u_cut, key_cut = found[cut]
         test = (F.col("__u") < F.lit(u_cut)) | ((F.col("__u") == F.lit(u_cut)) & (F.col(key) <= F.lit(key_cut)))
     return with_u.withColumn(part, F.when(test, F.lit("test")).otherwise(F.lit("train"))).drop("__u")

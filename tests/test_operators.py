@@ -266,9 +266,10 @@ def test_rows_at_ranks_fall_back_on_a_hot_value(spark):
     df = spark.createDataFrame(rows, "v double, k bigint")
     with pytest.raises(Exception):
         ordering.rows_at_ranks(df, ["v", "k"], [300], fanout=4, final_rows=10)
-    got = ordering.rows_at_ranks_or_rank_all(df, ["v", "k"], [1, 300, 600], fanout=4, final_rows=10)
+    n, got = ordering.rows_at_ranks_or_rank_all(df, ["v", "k"], lambda rows: [1, rows // 2, rows],
+                                                fanout=4, final_rows=10)
     ordered = sorted(rows)
-    assert got == {1: ordered[0], 300: ordered[299], 600: ordered[599]}
+    assert n == 600 and got == {1: ordered[0], 300: ordered[299], 600: ordered[599]}
 
 
 def test_grouped_values_at_ranks_refine_with_a_null_group(spark):
@@ -307,3 +308,13 @@ def test_approximate_neighbours_probe_until_k_rows(spark):
     nb = neighbors.nearest_neighbours(train, queries, key="key", label="label", x="x", k=100, exact=False,
                                       cells=40, probes=1, probe_share=0.0).toPandas()
     assert (nb.groupby("query_key").size() == 100).all() and nb["query_key"].nunique() == 100
+
+
+def test_split_and_blocks_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "k bigint, a double")
+    assert split.exact_split(empty, "k", 0.3).count() == 0
+    assert distributions.missingness_map(empty, "k", ["a"], 50).count() == 0
+    one = spark.createDataFrame([(5, None)], "k bigint, a double")
+    (row,) = distributions.missingness_map(one, "k", ["a"], 50).collect()
+    assert (row["block"], row["rows"], row["missing_share"]) == (0, 1, 1.0)
+    assert [r["part"] for r in split.exact_split(one, "k", 0.3).collect()] == ["test"]
