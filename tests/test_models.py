@@ -4,7 +4,6 @@ import hashlib
 import math
 
 import numpy as np
-import pytest
 
 from compare import duck
 from tablelearn.plans import (anon, churn, colleges, cruise, feed, housing, kernels, sessions, shoppers,
