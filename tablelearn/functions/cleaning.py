@@ -40,16 +40,6 @@ def normalise_email(c) -> Column:
     return F.lower(F.trim(_col(c)))
 
 
-def nan_free_doubles(df: DataFrame) -> DataFrame:
-    """Replace NaN by null in every floating-point column of ``df``."""
-    cols = []
-    for field in df.schema.fields:
-        name = f"`{field.name}`"
-        if isinstance(field.dataType, (DoubleType, FloatType)):
-            cols.append(nan_to_null(F.col(name)).alias(field.name))
-        else:
-            cols.append(F.col(name))
-    return df.select(*cols)
 
 
 def _epoch_ntz() -> Column:

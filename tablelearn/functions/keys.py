@@ -28,8 +28,3 @@ def hash_unit(key, seed: int = DEFAULT_SEED) -> Column:
     head = F.substring(F.md5(text), 1, 8)
     return F.conv(head, 16, 10).cast("bigint").cast("double") / F.lit(_TWO_POW_32)
 
-
-def hash_unit_sql(key_sql: str, seed: int = DEFAULT_SEED) -> str:
-    """The same number written in DuckDB SQL, for checks of Spark results."""
-    return (f"(('0x' || substr(md5('{seed}:' || CAST({key_sql} AS VARCHAR)), 1, 8))"
-            f"::UBIGINT)::DOUBLE / {_TWO_POW_32}")

@@ -14,7 +14,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.operators.profile import q
 
 DEFAULT_SEED = 101
 
@@ -78,6 +77,3 @@ def ranked_importances(items: list[tuple[str, float]]) -> list[tuple[str, float,
     order = sorted(items, key=lambda t: (-t[1], t[0]))
     return [(n, v, i + 1) for i, (n, v) in enumerate(order)]
 
-
-def label_as_double(c: str) -> Column:
-    return q(c).cast("double")

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.feature import PCA, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,14 +116,12 @@ def assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame
     return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="skip").transform(df)
 
 
-def array_column_to_vector(df: DataFrame, col: str, out: str = "features") -> DataFrame:
-    return df.withColumn(out, array_to_vector(F.col(col)))
 
 
 def vector_to_columns(df: DataFrame, col: str, names: list[str], keep: list[str]) -> DataFrame:
     """Vector (or array) slots spread into named double columns."""
     arr = F.col(col)
-    if df.schema[col].dataType.typeName() == "vector":
+    if isinstance(df.schema[col].dataType, VectorUDT):
         arr = vector_to_array(arr)
     tmp = df.select(*[q(k) for k in keep], arr.alias("__a"))
     return tmp.select(*[q(k) for k in keep],

@@ -10,6 +10,3 @@ def items_frame(spark: SparkSession, items: list[tuple[str, float | None]]) -> D
     rows = [(k, None if v is None else float(v)) for k, v in items]
     return spark.createDataFrame(rows, "item string, value double")
 
-
-def metric_items(prefix: str, metrics: dict, names: list[str]) -> list[tuple[str, float | None]]:
-    return [(f"{prefix}_{n}", metrics.get(n)) for n in names]

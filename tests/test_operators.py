@@ -318,3 +318,13 @@ def test_split_and_blocks_of_an_empty_table(spark):
     (row,) = distributions.missingness_map(one, "k", ["a"], 50).collect()
     assert (row["block"], row["rows"], row["missing_share"]) == (0, 1, 1.0)
     assert [r["part"] for r in split.exact_split(one, "k", 0.3).collect()] == ["test"]
+
+
+def test_vector_slots_to_named_columns(spark):
+    from pyspark.ml.linalg import Vectors
+
+    df = spark.createDataFrame([(1, Vectors.dense([1.0, 2.0]), [3.0, 4.0]), (2, Vectors.sparse(2, {1: 5.0}), [6.0, 7.0])],
+                               ["id", "v", "a"])
+    from_vec = {r["id"]: (r["x"], r["y"]) for r in features.vector_to_columns(df, "v", ["x", "y"], ["id"]).collect()}
+    from_arr = {r["id"]: (r["x"], r["y"]) for r in features.vector_to_columns(df, "a", ["x", "y"], ["id"]).collect()}
+    assert from_vec == {1: (1.0, 2.0), 2: (0.0, 5.0)} and from_arr == {1: (3.0, 4.0), 2: (6.0, 7.0)}
