@@ -60,3 +60,24 @@ def college_tree_vs_forest_report(spark: SparkSession, folder: str) -> DataFrame
         report = report.select(F.lit(name).alias("model"), "*")
         out = report if out is None else out.unionByName(report)
     return out
+
+
+def college_forest_depth_sweep(spark: SparkSession, folder: str, depths=range(2, 11),
+                               num_trees: int = 20) -> DataFrame:
+    """Held-out accuracy of a forest for each tree depth, to choose the depth.
+
+    One split (by college name hash) is kept in memory and every depth is
+    fitted on the same training rows and scored on the same test rows, so the
+    accuracies differ only by depth.  Returns depth, accuracy, test_rows.
+    """
+    train, test = prepared(colleges(spark, folder))
+    rows = []
+    try:
+        for depth in depths:
+            model = fit_random_forest(train, "__features", "__label", num_trees=num_trees, max_depth=int(depth))
+            n, acc = accuracy(model.transform(test), label="__label", prediction="prediction")
+            rows.append((int(depth), acc, n))
+    finally:
+        train.unpersist()
+    return spark.createDataFrame(rows, "depth int, accuracy double, test_rows bigint")
+

@@ -425,3 +425,14 @@ def test_exploration_profile_agrees_with_its_parts(spark, sf001):
     assert cells == x_marginals > 0
     n = duck(sf001).execute("SELECT count(*) FROM shoppers").fetchall()[0][0]
     assert out.loc[(out["section"] == "columns") & (out["item"] == "email:string"), "value"].iloc[0] == n
+
+
+def test_forest_depth_sweep_shares_one_split(spark, sf001):
+    out = sorted(colleges.college_forest_depth_sweep(spark, sf001).collect(), key=lambda r: r["depth"])
+    pdf = duck(sf001).execute("SELECT college_name, private FROM colleges").df()
+    test = pdf[pdf["college_name"].map(u_of) < 0.3]
+    majority = test["private"].value_counts(normalize=True).max()
+    assert [r["depth"] for r in out] == list(range(2, 11))
+    assert all(r["test_rows"] == len(test) for r in out)
+    if len(test) >= 100:
+        assert all(r["accuracy"] > majority for r in out)
