@@ -22,10 +22,16 @@ STREAM_COLUMNS = ["session_id", "source_ip", "started_at", "logged_at", "locatio
 
 
 def landing_stream(spark: SparkSession, landing: str, schema: StructType,
-                   files_per_batch: int = 1) -> DataFrame:
-    """Files of the landing folder as a stream, oldest first, a few files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+                   files_per_batch: int | None = None) -> DataFrame:
+    """Files of the landing folder as a stream, oldest first.
+
+    ``files_per_batch`` caps the files of one micro-batch (all new files when
+    None), to bound a batch after a long pause.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def dedup_sessions_stream(stream: DataFrame, copy_window: str = "1 day") -> DataFrame:
