@@ -189,13 +189,19 @@ def session_head(spark: SparkSession, folder: str) -> DataFrame:
 def session_approx_distinct_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct sessions and an HLL++ estimate of distinct addresses per day.
 
-    The sketch's relative standard deviation is 1%, so a 5% error is five
-    standard deviations away; sketches merge across partitions in constant memory.
+    Two aggregates joined on the day: distinct sessions (grouped by day and
+    session first, no buffers), and one sketch per day over the raw rows
+    (repeated deliveries change no distinct count).  Asking for both in one
+    aggregate would make Spark group by (day, session) and carry a sketch per
+    session.  The sketch's relative standard deviation is 1%, so a 5% error is
+    five standard deviations away; sketches merge across partitions in
+    constant memory.
     """
     raw = sessions(spark, folder)
-    return raw.groupBy(F.to_date("started_at").alias("day")).agg(
-        F.count_distinct("session_id").alias("sessions"),
-        F.approx_count_distinct("source_ip", 0.01).alias("sources_estimate"))
+    day = F.to_date("started_at").alias("day")
+    counts = raw.groupBy(day).agg(F.count_distinct("session_id").alias("sessions"))
+    sources = raw.groupBy(day).agg(F.approx_count_distinct("source_ip", 0.01).alias("sources_estimate"))
+    return counts.join(sources, "day").select("day", "sessions", "sources_estimate")
 
 
 def session_approx_quartiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
