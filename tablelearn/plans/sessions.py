@@ -159,11 +159,15 @@ def session_source_bursts(spark: SparkSession, folder: str, minutes: int = 10, n
     s = distinct_sessions(sessions(spark, folder), ["source_ip", "started_at", "bytes_transferred"])
     per_window = s.groupBy("source_ip", F.window("started_at", f"{minutes} minutes").start.alias("window_start")) \
                   .agg(F.count(F.lit(1)).alias("sessions"), F.sum("bytes_transferred").alias("bytes"))
+    # Busiest window first, then the earliest: one long orders (sessions, -window number), so each
+    # column is a max_by with fixed-width buffers and the aggregate stays hash-based.
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    earliest_first = -F.timestamp_diff("MICROSECOND", epoch, F.col("window_start"))
-    peak = per_window.groupBy("source_ip").agg(F.max_by(
-        F.struct("window_start", "sessions", "bytes"), F.struct("sessions", earliest_first)).alias("p"))
-    peak = peak.select("source_ip", "p.window_start", "p.sessions", "p.bytes")
+    window_no = F.floor(F.timestamp_diff("MINUTE", epoch, F.col("window_start")) / F.lit(minutes)).cast("bigint")
+    rank_key = F.col("sessions") * F.lit(1 << 32) + (F.lit((1 << 32) - 1) - window_no)
+    ranked = per_window.withColumn("__key", rank_key)
+    peak = ranked.groupBy("source_ip").agg(
+        F.max_by("window_start", "__key").alias("window_start"), F.max_by("sessions", "__key").alias("sessions"),
+        F.max_by("bytes", "__key").alias("bytes"))
     order = [F.col("sessions").desc(), F.col("source_ip").asc()]
     top = peak.orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")) \

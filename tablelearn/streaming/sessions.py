@@ -97,7 +97,7 @@ def start_hourly_counts(stream: DataFrame, output: str, checkpoint: str,
 def current_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
     """The latest value of every (window, location) from the update log."""
     log = spark.read.parquet(output)
-    latest = log.groupBy("window_start", "location").agg(
-        F.max_by(F.struct("sessions", "bytes"), "batch_id").alias("v"))
-    return latest.select("window_start", "location",
-                         F.col("v.sessions").alias("sessions"), F.col("v.bytes").alias("bytes"))
+    # One max_by per column (fixed-width buffers, so a hash aggregate); a window
+    # appears once per batch, so the batch id picks the same row for both.
+    return log.groupBy("window_start", "location").agg(
+        F.max_by("sessions", "batch_id").alias("sessions"), F.max_by("bytes", "batch_id").alias("bytes"))
