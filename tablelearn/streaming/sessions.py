@@ -39,7 +39,10 @@ def dedup_sessions_stream(stream: DataFrame, copy_window: str = "1 day") -> Data
 
     Repeated deliveries carry the same logged_at, so the key only has to be
     remembered for ``copy_window`` of log time; state older than the
-    watermark is purged, keeping it bounded.
+    watermark is purged, keeping it bounded.  The log arrives in log-time
+    order, so no row is older than the watermark; a row logged more than
+    ``copy_window`` before the newest one seen would be treated as late and
+    dropped, so widen the window if files can arrive that far out of order.
     """
     cleaned = clean_session_row(stream.select(*SESSION_COLUMNS)).withColumn(
         "__logged", ntz_to_instant("logged_at"))
