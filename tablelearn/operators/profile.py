@@ -149,10 +149,21 @@ def _exact_quantiles_by_rank(long_df: DataFrame, group_cols: list[str], value: s
                       *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))])
 
 
-def describe_quartiles(df: DataFrame, cols: list[str]) -> DataFrame:
-    """count, mean, sample deviation, min, interpolated quartiles and max per column."""
+def describe_quartiles(df: DataFrame, cols: list[str], exact: bool = True,
+                       accuracy: int = 10000) -> DataFrame:
+    """count, mean, sample deviation, min, quartiles and max per column.
+
+    Quartiles are interpolated exactly by default; with ``exact=False`` they
+    come from ``percentile_approx`` (actual values within rank error
+    n / ``accuracy``), one sketch per column in a single pass.
+    """
     basic = describe(df, cols).withColumnRenamed("stddev", "std")
-    quart = exact_quantiles(stack_columns(df, cols), ["column"], "value", [0.25, 0.5, 0.75])
+    if exact:
+        quart = exact_quantiles(stack_columns(df, cols), ["column"], "value", [0.25, 0.5, 0.75])
+    else:
+        qs = stack_columns(df, cols).filter(F.col("value").isNotNull()).groupBy("column").agg(
+            F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("__q"))
+        quart = qs.select("column", *[F.col("__q")[i].alias(f"q{i}") for i in range(3)])
     joined = basic.join(quart.select("column", "q0", "q1", "q2"), "column", "left")
     return joined.select("column", "count", "mean", "std", "min",
                          F.col("q0").alias("q25"), F.col("q1").alias("q50"),

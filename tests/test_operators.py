@@ -3,6 +3,7 @@ holds a third of the rows, constant columns.  Each answer is checked against a
 brute-force computation in plain Python or NumPy."""
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -328,3 +329,30 @@ def test_vector_slots_to_named_columns(spark):
     from_vec = {r["id"]: (r["x"], r["y"]) for r in features.vector_to_columns(df, "v", ["x", "y"], ["id"]).collect()}
     from_arr = {r["id"]: (r["x"], r["y"]) for r in features.vector_to_columns(df, "a", ["x", "y"], ["id"]).collect()}
     assert from_vec == {1: (1.0, 2.0), 2: (0.0, 5.0)} and from_arr == {1: (3.0, 4.0), 2: (6.0, 7.0)}
+
+
+def test_approximate_quartiles_stay_within_rank_error(spark):
+    rng = np.random.default_rng(12)
+    xs = rng.exponential(size=4000)
+    df = spark.createDataFrame([(float(x),) for x in xs], "x double")
+    exact = profile.describe_quartiles(df, ["x"]).first()
+    approx = profile.describe_quartiles(df, ["x"], exact=False, accuracy=1000).first()
+    ordered = np.sort(xs)
+    for name, p in [("q25", 0.25), ("q50", 0.5), ("q75", 0.75)]:
+        rank = np.searchsorted(ordered, approx[name]) + 1
+        assert abs(rank - math.ceil(p * len(xs))) <= len(xs) / 1000 + 1
+        assert math.isclose(exact[name], interpolated(list(xs), p))
+    assert approx["count"] == exact["count"] == 4000
+
+
+def test_sparse_text_without_a_declared_width(spark):
+    import tempfile
+
+    from tablelearn.sources.libsvm import read_libsvm
+
+    folder = tempfile.mkdtemp(prefix="libsvm-")
+    with open(os.path.join(folder, "part.txt"), "w") as f:
+        f.write("1 1:0.5 4:2\n0 2:1\n")  # made-up lines
+    rows = read_libsvm(spark, folder).collect()
+    assert [r["features"].size for r in rows] == [4, 4]
+    assert list(rows[0]["features"].toArray()) == [0.5, 0.0, 0.0, 2.0]
