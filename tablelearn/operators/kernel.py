@@ -41,6 +41,32 @@ def nystroem_map(landmarks: np.ndarray, gamma: float, eps: float = 1e-10) -> np.
     return vecs[:, keep] / np.sqrt(vals[keep])
 
 
+def kernel_gamma(df: DataFrame, cols: list[str], mode: str | float = "scale") -> float:
+    """Width of the Gaussian kernel: a number, "auto" (1/d) or "scale" (1 / (d · Var X)).
+
+    Var X is the variance of all feature values pooled together, from one
+    aggregate: every column has the same row count, so it is the mean of the
+    columns' own (population) variances plus the variance of their means.
+    """
+    d = len(cols)
+    if not isinstance(mode, str):
+        return float(mode)
+    if mode == "auto":
+        return 1.0 / d
+    if mode != "scale":
+        raise ValueError(f"unknown gamma mode {mode!r}")
+    aggs = []
+    for i, c in enumerate(cols):
+        aggs += [F.avg(F.col(c)).alias(f"m{i}"), F.var_pop(F.col(c)).alias(f"v{i}")]
+    row = df.agg(*aggs).first()
+    means = [row[f"m{i}"] for i in range(d)]
+    if any(m is None for m in means):
+        return 1.0
+    grand = sum(means) / d
+    var = sum(row[f"v{i}"] for i in range(d)) / d + sum((m - grand) ** 2 for m in means) / d
+    return 1.0 / (d * var) if var > 0 else 1.0
+
+
 def choose_landmarks(train: DataFrame, key: str, x: str, m: int, seed: int = 101) -> np.ndarray:
     rows = (train.select(hash_unit(F.col(key), seed).alias("__u"), F.col(key), F.col(x))
             .orderBy("__u", key).limit(m).collect())

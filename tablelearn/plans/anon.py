@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators.features import pca_components, project, standardize
-from tablelearn.operators.kernel import fit_kernel_svm
+from tablelearn.operators.kernel import fit_kernel_svm, kernel_gamma
 from tablelearn.operators.metrics import classification_report, confusion_matrix
 from tablelearn.operators.neighbors import majority_votes, nearest_neighbours
 from tablelearn.operators.split import exact_split
@@ -95,30 +95,10 @@ def anon_pca_projection(spark: SparkSession, folder: str) -> DataFrame:
     return project(scaled, FEATURES, comps, keep=[KEY], names=["pc1", "pc2"])
 
 
-def pooled_gamma(df: DataFrame) -> float:
-    """1 / (d · variance of all feature values pooled together), from one aggregate.
-
-    Every column has the same row count, so the pooled variance is the mean of
-    the columns' own (population) variances plus the variance of their means;
-    Spark's variance aggregates merge partial results stably.
-    """
-    aggs = []
-    for i, c in enumerate(FEATURES):
-        aggs += [F.avg(F.col(c)).alias(f"m{i}"), F.var_pop(F.col(c)).alias(f"v{i}")]
-    row = df.agg(*aggs).first()
-    d = len(FEATURES)
-    means = [row[f"m{i}"] for i in range(d)]
-    if any(m is None for m in means):
-        return 1.0
-    grand = sum(means) / d
-    var = sum(row[f"v{i}"] for i in range(d)) / d + sum((m - grand) ** 2 for m in means) / d
-    return 1.0 / (d * var) if var > 0 else 1.0
-
-
 def anon_kernel_svm(spark: SparkSession, folder: str) -> DataFrame:
     """RBF soft-margin classifier (Nyström approximation, C = 1) scored on the exact test split."""
     df = measurements(spark, folder)
-    gamma = pooled_gamma(df)
+    gamma = kernel_gamma(df, FEATURES, "scale")
     rows = df.select(KEY, LABEL, F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("x"))
     parts = exact_split(rows, KEY, 0.3).persist()
     train = parts.filter(F.col("part") == "train")

@@ -356,3 +356,13 @@ def test_sparse_text_without_a_declared_width(spark):
     rows = read_libsvm(spark, folder).collect()
     assert [r["features"].size for r in rows] == [4, 4]
     assert list(rows[0]["features"].toArray()) == [0.5, 0.0, 0.0, 2.0]
+
+
+def test_kernel_gamma_modes(spark):
+    from tablelearn.operators.kernel import kernel_gamma
+
+    rng = np.random.default_rng(13)
+    x = rng.normal(loc=[0.0, 50.0, -3.0], scale=[1.0, 10.0, 0.1], size=(500, 3))
+    df = spark.createDataFrame([tuple(map(float, r)) for r in x], "a double, b double, c double")
+    assert math.isclose(kernel_gamma(df, ["a", "b", "c"], "scale"), 1.0 / (3 * x.ravel().var()), rel_tol=1e-9)
+    assert kernel_gamma(df, ["a", "b", "c"], "auto") == 1.0 / 3 and kernel_gamma(df, ["a"], 0.5) == 0.5
