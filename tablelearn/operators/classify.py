@@ -9,18 +9,20 @@ from __future__ import annotations
 
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.operators.features import assemble
+from tablelearn.operators.profile import q
+
 
 DEFAULT_SEED = 101
 
 
 def vectorize(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
     """Assemble scalar columns into an MLlib vector; a missing value is an error."""
-    return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="error").transform(df)
+    return assemble(df, cols, out, handle_invalid="error")
 
 
 def fit_logistic(train: DataFrame, features: str, label: str, *, l2_c: float | None = None,
@@ -36,10 +38,10 @@ def fit_logistic(train: DataFrame, features: str, label: str, *, l2_c: float | N
     if l2_c is not None:
         n = n_rows if n_rows is not None else train.count()
         reg = 1.0 / (l2_c * n)
-    lr = LogisticRegression(featuresCol=features, labelCol=label, family="binomial",
+    lr = LogisticRegression(featuresCol=features, labelCol="__label", family="binomial",
                             regParam=reg, elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=max_iter, tol=tol, threshold=0.5)
-    return lr.fit(train.select(features, F.col(label).cast("double").alias(label)))
+    return lr.fit(train.select(F.col(features), q(label).cast("double").alias("__label")))
 
 
 def positive_probability(col: str = "probability") -> Column:

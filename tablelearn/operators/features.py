@@ -111,11 +111,17 @@ def feature_array(cols: list[str]) -> Column:
     return F.array(*[q(c).cast("double") for c in cols])
 
 
-def assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
-    """MLlib vector of the columns (rows with a missing value are skipped)."""
-    return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="skip").transform(df)
-
+def assemble(df: DataFrame, cols: list[str], out: str = "features", handle_invalid: str = "skip") -> DataFrame:
+    """MLlib vector of the columns, in order, added as ``out``.
 
+    MLlib's assembler cannot read names holding dots, so the inputs are
+    aliased to plain names around it and dropped afterwards.  Rows with a
+    missing value are skipped by default (``handle_invalid="error"`` raises).
+    """
+    plain = [f"__in{i}" for i in range(len(cols))]
+    staged = df.select("*", *[q(c).alias(p) for c, p in zip(cols, plain)])
+    vec = VectorAssembler(inputCols=plain, outputCol=out, handleInvalid=handle_invalid).transform(staged)
+    return vec.drop(*plain)
 
 
 def vector_to_columns(df: DataFrame, col: str, names: list[str], keep: list[str]) -> DataFrame:
@@ -170,7 +176,7 @@ def pca_components(df: DataFrame, cols: list[str], k: int) -> np.ndarray:
 
     Signs are fixed so each axis's entry of largest magnitude is positive.
     """
-    vec = VectorAssembler(inputCols=cols, outputCol="__v", handleInvalid="skip").transform(df)
+    vec = assemble(df, cols, "__v")
     model = PCA(k=k, inputCol="__v", outputCol="__pc").fit(vec.select("__v"))
     pc = model.pc.toArray().copy()
     for j in range(pc.shape[1]):

@@ -8,11 +8,11 @@ so no vectors have to be built for prediction.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.operators.features import assemble
 from tablelearn.operators.profile import q
 
 
@@ -23,8 +23,7 @@ def fit_ols(train: DataFrame, label: str, features: list[str] | None = None,
     Give either scalar ``features`` (assembled here) or a ready ``vector_col``.
     """
     if vector_col is None:
-        data = VectorAssembler(inputCols=features, outputCol="__features",
-                               handleInvalid="error").transform(train)
+        data = assemble(train, features, "__features", handle_invalid="error")
         vector_col = "__features"
     else:
         data = train

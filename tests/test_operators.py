@@ -366,3 +366,18 @@ def test_kernel_gamma_modes(spark):
     df = spark.createDataFrame([tuple(map(float, r)) for r in x], "a double, b double, c double")
     assert math.isclose(kernel_gamma(df, ["a", "b", "c"], "scale"), 1.0 / (3 * x.ravel().var()), rel_tol=1e-9)
     assert kernel_gamma(df, ["a", "b", "c"], "auto") == 1.0 / 3 and kernel_gamma(df, ["a"], 0.5) == 0.5
+
+
+def test_names_with_dots_and_spaces_reach_mllib(spark):
+    from tablelearn.operators.classify import fit_logistic, vectorize
+    from tablelearn.operators.regression import fit_ols, weights
+
+    rows = [(1.0, 2.0, 3.1, 0.0), (2.0, 1.0, 3.9, 0.0), (3.0, 5.0, 8.2, 1.0), (4.0, 3.0, 7.1, 1.0), (5.0, 4.0, 9.3, 1.0)]
+    df = spark.createDataFrame(rows, ["Avg. Session", "Time on App", "Yearly Amount", "label.y"])
+    b0, w = weights(fit_ols(df, "Yearly Amount", ["Avg. Session", "Time on App"]))
+    x = np.array([[r[0], r[1]] for r in rows])
+    expected = np.linalg.lstsq(np.column_stack([np.ones(5), x]), np.array([r[2] for r in rows]), rcond=None)[0]
+    assert np.allclose([b0, *w], expected, atol=1e-8)
+    model = fit_logistic(vectorize(df, ["Avg. Session", "Time on App"], "f"), "f", "label.y", l2_c=1.0)
+    assert len(model.coefficients) == 2
+    assert features.assemble(df, ["Avg. Session"], "v").columns == df.columns + ["v"]
