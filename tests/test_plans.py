@@ -1,6 +1,8 @@
 """Physical plans of the declarative jobs: no row-at-a-time Python UDF, and scans read only
 the columns they use."""
 
+import contextlib
+import io
 import os
 import re
 
@@ -10,7 +12,10 @@ from test_sql_checks import CASES
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("job", [c[0] for c in CASES], ids=[c[0].__name__ for c in CASES])
@@ -25,7 +30,7 @@ def test_no_row_at_a_time_python(spark, data_root, job):
 ])
 def test_scans_are_pruned(spark, data_root, name, width):
     job = next(c[0] for c in CASES if c[0].__name__ == name)
-    plan = job(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
-    scans = re.findall(r"FileScan parquet [^\[]*\[([^\]]*)\]", plan)
-    assert scans, plan
-    assert all(len(s.split(",")) <= width for s in scans), scans
+    plan = _plan(job(spark, os.path.join(data_root, "sf0.01")))
+    widths = [int(n) for n in re.findall(r"\(\d+\) Scan parquet[^\n]*\nOutput \[(\d+)\]", plan)]
+    assert widths, plan
+    assert all(w <= width for w in widths), widths
