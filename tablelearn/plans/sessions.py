@@ -76,8 +76,9 @@ def ingest_dedup(raw: DataFrame, path: str) -> None:
     rather than every task writing a small file into every day.
     """
     clean = distinct_sessions(raw)
-    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (clean.repartitionByRange(parts, "start_day", "session_id")
+    # No partition count: adaptive execution sizes the ranges from the data, so files stay
+    # a sensible size whatever the volume.
+    (clean.repartitionByRange("start_day", "session_id")
           .write.mode("overwrite").partitionBy("start_day").parquet(path))
 
 
