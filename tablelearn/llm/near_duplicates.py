@@ -34,8 +34,6 @@ SMALL_BUCKET = 6
 BLOCK = 1024
 #: Log-likelihood by which a too small overlap must beat the wanted one before a pair is ruled out by registers.
 DOUBT = 10.0
-#: Partners that a still unlinked document tries in each round; the last round tries all that remain.
-TRIES = (4, 64, None)
 
 _RNG = np.random.default_rng(20)
 _MULTIPLY = _RNG.integers(0, 1 << 31, REGISTERS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -140,12 +138,33 @@ def _small_and_first(members: DataFrame) -> DataFrame:
     return pairs.select("a", "b").union(first.select("first", "node")).distinct()
 
 
-def _crossing(members: DataFrame, labels: DataFrame, sketches: DataFrame, percent: int,
-              tries: int | None) -> DataFrame:
-    """Plausible pairs of large buckets whose two sides are not connected yet.
+def _sets(nodes: DataFrame, docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
+    """The full shingle set (``members``) of each distinct ``node``, read again from one of its documents."""
+    needed = nodes.select("node").distinct().join(classes.select("node", F.col("least").alias("doc_id")), "node")
+    texts = docs.select("doc_id", "text").join(needed.select("doc_id").distinct(), "doc_id", "left_semi")
+    return written(texts.mapInArrow(_full_sets(words), "doc_id long, members array<long>, node binary")
+                   .join(needed, ["node", "doc_id"], "left_semi").dropDuplicates(["node"]).select("node", "members"),
+                   "shingle_sets")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets overlap by ``percent`` or more."""
+    sets = _sets(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), docs, classes, words)
+    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("members").alias("one")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("members").alias("two")), "b"))
+    shared = F.size(F.array_intersect("one", "two"))
+    return both.select("a", "b", shared.alias("shared"), (F.size("one") + F.size("two")).alias("sizes")).filter(
+        100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b")
+
+
+def _crossing(members: DataFrame, labels: DataFrame, docs: DataFrame, classes: DataFrame, words: int,
+              percent: int) -> DataFrame:
+    """Links of large buckets between components that their smallest members have not connected.
 
     Each bucket's most common component is the main side.  Only the rest is
-    compared, with everything else in the bucket, in blocks of bounded size.
+    compared, with everything else in the bucket, in blocks of bounded size.  A
+    block checks a plausible pair on the full sets unless the two are connected
+    by then, and returns the links that connect.
     """
     placed = members.filter(F.col("size") > SMALL_BUCKET).join(labels, "node", "left").select(
         "bucket", "node", F.coalesce("root", "node").alias("root"))
@@ -154,47 +173,47 @@ def _crossing(members: DataFrame, labels: DataFrame, sketches: DataFrame, percen
                   F.sum("count").alias("n")).filter("n > n_main")
              .select("bucket", "main", F.ceil(F.col("n_main") / BLOCK).alias("mains"),
                      F.ceil((F.col("n") - F.col("n_main")) / BLOCK).alias("rests")))
-    rows = placed.join(sides, "bucket").join(sketches.select("node", "n_shingles", "registers"), "node")
+    mixed = written(placed.join(sides, "bucket"), "mixed_buckets")
+    rows = (mixed.join(classes.select("node", "registers"), "node")
+            .join(_sets(mixed, docs, classes, words), "node"))
     rest, spot = F.col("root") != F.col("main"), F.xxhash64("node")
-    keep = ["bucket", "node", "root", "n_shingles", "registers"]
+    keep = ["bucket", "node", "root", "registers", "members"]
+    zero = F.lit(0).cast("long")
     asking = rows.filter(rest).select(
         *keep, F.lit(True).alias("asks"), F.pmod(spot, F.col("rests")).alias("i"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("mains") + F.col("rests") - 1)).alias("j"))
+        F.explode(F.sequence(zero, F.col("mains") + F.col("rests") - 1)).alias("j"))
     asked = rows.select(
-        *keep, F.lit(False).alias("asks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("rests") - 1)).alias("i"),
+        *keep, F.lit(False).alias("asks"), F.explode(F.sequence(zero, F.col("rests") - 1)).alias("i"),
         F.when(rest, F.col("mains") + F.pmod(spot, F.col("rests"))).otherwise(F.pmod(spot, F.col("mains"))).alias("j"))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         one, two = block[block["asks"]], block[~block["asks"]]
-        found = []
+        found, joined = [], {}
+
+        def top(x):
+            while joined.get(x, x) != x:
+                x = joined[x]
+            return x
+
         if len(one) and len(two):
-            right, n_right, roots = _matrix(two["registers"]), two["n_shingles"].to_numpy(float), two["root"].to_numpy()
-            names = two["node"].to_numpy()
-            for node, root, n, row in zip(one["node"], one["root"], one["n_shingles"], _matrix(one["registers"])):
-                fits, equal = plausible(row, right, np.full(len(two), float(n)), n_right, percent)
+            right, names = _matrix(two["registers"]), two["node"].to_numpy()
+            roots, sets = two["root"].to_numpy(), two["members"].to_numpy()
+            sizes = two["members"].map(len).to_numpy(float)
+            for node, root, own, row in zip(one["node"], one["root"], one["members"], _matrix(one["registers"])):
+                fits, equal = plausible(row, right, np.full(len(two), float(len(own))), sizes, percent)
                 hits = np.flatnonzero(fits & (roots != root))
-                hits = hits[np.argsort(-equal[hits], kind="stable")][:tries]
-                found += [(min(node, names[k]), max(node, names[k])) for k in hits]
+                for k in hits[np.argsort(-equal[hits], kind="stable")]:
+                    if top(root) == top(roots[k]):
+                        continue
+                    shared = len(np.intersect1d(own, sets[k], assume_unique=True))
+                    if 100 * shared >= percent * (len(own) + len(sets[k]) - shared):
+                        joined[top(root)] = top(roots[k])
+                        found.append((node, names[k]))
         return pd.DataFrame(found, columns=["a", "b"])
 
     return asking.union(asked).groupBy("bucket", "i", "j").applyInPandas(compare, "a binary, b binary").distinct()
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets overlap by ``percent`` or more."""
-    needed = (pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-              .join(classes.select("node", F.col("least").alias("doc_id")), "node"))
-    texts = docs.select("doc_id", "text").join(needed.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = (texts.mapInArrow(_full_sets(words), "doc_id long, members array<long>, node binary")
-            .join(needed, ["node", "doc_id"], "left_semi").dropDuplicates(["node"]).select("node", "members"))
-    sets = written(sets, "shingle_sets")
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("members").alias("one")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("members").alias("two")), "b"))
-    shared = F.size(F.array_intersect("one", "two"))
-    return both.select("a", "b", shared.alias("shared"), (F.size("one") + F.size("two")).alias("sizes")).filter(
-        100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b")
-
-
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets overlap by ``percent`` or more, directly or through others.
 
@@ -230,12 +249,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
              .filter(fits("r_a", "r_b", "n_a", "n_b")).select("a", "b"))
     links = written(_confirmed(written(pairs, "pairs"), docs, classes, words, percent), "confirmed")
     labels = connected_components(links)
-    for tries in TRIES:
-        pairs = written(_crossing(members, labels, classes, percent, tries), "pairs")
-        if pairs.isEmpty():
-            break
-        links = written(links.union(_confirmed(pairs, docs, classes, words, percent)), "confirmed")
-        labels = connected_components(links)
+    crossing = written(_crossing(members, labels, docs, classes, words, percent), "crossing")
+    if not crossing.isEmpty():
+        labels = connected_components(links.union(crossing))
     named = classes.join(labels, "node", "left").select("node", "least", F.coalesce("root", "node").alias("root"))
     heads = named.groupBy("root").agg(F.min("least").alias("component_id"))
     grouped = named.join(heads, "root").select("node", "component_id")
