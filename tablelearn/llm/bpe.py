@@ -1,25 +1,22 @@
-"""Byte-pair encoding and decoding of a corpus through a table of its distinct words."""
+"""Byte-pair encoding and decoding of a corpus through tables of distinct words."""
 
 from __future__ import annotations
 
 import os
 import re
-import zlib
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm.common import table, written
+from tablelearn.llm.common import table
 
-#: Characters of text whose words share one word list; a longer document has a list of its own.
-BLOCK_CHARS = 24_000_000
+#: Distinct words that a task remembers; beyond that it starts a new table.
+MOST_WORDS = 1_000_000
+#: Documents that are encoded together.
+STEP = 500
 
 # A byte-level vocabulary starts new words at white space, and a word takes one space before it along.
 _UNITS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
@@ -47,78 +44,39 @@ def _tokenizer(path: str):
     return found
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of documents (word numbers in order) and of each block's distinct words."""
-    names = ["block", "doc_id", "numbers", "number", "word"]
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.string()]
-    block, size, words = TaskContext.get().partitionId() << 32, 0, defaultdict(count().__next__)
-
-    def listed():
-        n = len(words)
-        return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(
-            [[block] * n, [None] * n, [None] * n, list(words.values()), list(words)], kinds)], names)
-
-    for batch in batches:
-        ids, texts = batch.column("doc_id"), batch.column("text")
-        at, found = 0, []
-        for k in range(len(texts)):
-            text = texts[k].as_py() or ""
-            parts = split_words(text)
-            found.append(zlib.compress(np.fromiter(map(words.__getitem__, parts), dtype="<i4", count=len(parts)).tobytes(), 1))
-            size += len(text)
-            if size >= BLOCK_CHARS or k == len(texts) - 1:
-                n = len(found)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block] * n, kinds[0]), ids.slice(at, n), pa.array(found, kinds[2]),
-                     pa.nulls(n, kinds[3]), pa.nulls(n, kinds[4])], names)
-                at, found = k + 1, []
-            if size >= BLOCK_CHARS:
-                yield listed()
-                block, size, words = block + 1, 0, defaultdict(count().__next__)
-    if words:
-        yield listed()
-
-
-def encode_words(words: DataFrame, path: str) -> DataFrame:
-    """Columns ``word`` and ``ids`` (array of int) for a table of distinct words."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(path)
-        for batch in batches:
-            found = tokenizer.encode_batch(batch.column("word").to_pylist(), add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array([x.ids for x in found], pa.list_(pa.int32()))],
-                                             ["word", "ids"])
-
-    return words.select("word").mapInArrow(encode, "word string, ids array<int>")
-
-
-def pieces_table(spark: SparkSession, path: str) -> DataFrame:
-    """The vocabulary as ``id`` and ``piece`` (the token's bytes in hexadecimal); as long as the vocabulary."""
-    tokenizer = _tokenizer(path)
+def piece_bytes(tokenizer) -> list[bytes]:
+    """The bytes that each id of a byte-level vocabulary stands for, by id."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     shown = {chr(b): b for b in printable}
     shown |= {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - set(printable)))}
-    rows = [(i, bytes(shown[c] for c in token).hex() if all(c in shown for c in token) else token.encode().hex())
-            for token, i in tokenizer.get_vocab(with_added_tokens=True).items()]
-    return spark.createDataFrame(pd.DataFrame(rows, columns=["id", "piece"]), "id int, piece string")
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    pieces = [b""] * (max(vocabulary.values()) + 1)
+    for token, i in vocabulary.items():
+        pieces[i] = bytes(shown[c] for c in token) if all(c in shown for c in token) else token.encode()
+    return pieces
+
 
+class WordTable:
+    """Distinct words with their ids; every word is encoded when it first occurs."""
 
-def decode_words(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Add ``bytes``: what each word's ids stand for, by a join with the vocabulary."""
-    tokens = encoded.select("word", F.posexplode("ids").alias("at", "id"))
-    joined = (tokens.join(F.broadcast(pieces), "id").groupBy("word")
-              .agg(F.sort_array(F.collect_list(F.struct("at", "id", "piece"))).alias("tokens")))
-    return joined.select("word", F.col("tokens.id").alias("ids"), F.unhex(F.array_join("tokens.piece", "")).alias("bytes"))
+    def __init__(self, path: str):
+        self.tokenizer = _tokenizer(path)
+        self.pieces = piece_bytes(self.tokenizer)
+        self.ids: dict[str, bytes] = {}
 
+    def encode(self, texts: list[list[str]]) -> list[bytes]:
+        """Ids (little-endian 32-bit integers) of texts that are given as their words."""
+        if len(self.ids) > MOST_WORDS:
+            self.ids = {}
+        new = list(set().union(*texts).difference(self.ids))
+        for at in range(0, len(new), 10_000):
+            part = new[at:at + 10_000]
+            found = self.tokenizer.encode_batch(part, add_special_tokens=False)
+            self.ids.update(zip(part, (np.array(x.ids, dtype="<u4").tobytes() for x in found)))
+        return [b"".join(map(self.ids.__getitem__, words)) for words in texts]
 
-def _assemble(docs: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-    """Replace a block's word numbers by the words' ids and bytes."""
-    ids, raw = [b""] * len(words), [b""] * len(words)
-    for number, own, text in zip(words["number"], words["ids"], words["bytes"]):
-        ids[number], raw[number] = np.asarray(own, dtype="<u4").tobytes(), text
-    found = [np.frombuffer(zlib.decompress(x), dtype="<i4").tolist() for x in docs["numbers"]]
-    return pd.DataFrame({"doc_id": docs["doc_id"].astype("Int64"), "ids": [b"".join(map(ids.__getitem__, x)) for x in found],
-                         "decoded": [b"".join(map(raw.__getitem__, x)).decode("utf-8", "replace") for x in found]})
+    def decode(self, ids: bytes) -> str:
+        return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
 
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
@@ -127,19 +85,23 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text`` (null counts as empty).  Returns for
     each row ``doc_id``, ``ids`` (little-endian 32-bit integers) and ``decoded``.
 
-    Documents are handled in blocks of bounded text size.  A block knows its
-    documents as numbers of its distinct words; each distinct word of the
-    corpus is encoded and decoded once and joined back to the blocks.
+    Each task splits its texts into words, encodes every distinct word once and
+    puts the ids back by the words' positions.  Decoding looks each id up in the
+    vocabulary's table of pieces.  Nothing is shuffled, and the word table has a
+    bounded size, so the work grows with the text alone.
     """
-    split = written(docs.select("doc_id", "text").mapInArrow(
-        _split, "block long, doc_id long, numbers binary, number int, word string"), "word_numbers")
-    listed = split.filter("number is not null").select("block", "number", "word")
-    encoded = encode_words(listed.select("word").distinct(), path)
-    known = written(decode_words(encoded, pieces_table(docs.sparkSession, path)), "words")
-    found = listed.join(known, "word").select(F.col("block").alias("of"), "number", "ids", "bytes")
-    texts = split.filter("numbers is not null").select("block", "doc_id", "numbers")
-    return texts.groupBy("block").cogroup(found.groupBy("of")).applyInPandas(
-        _assemble, "doc_id long, ids binary, decoded string")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordTable(path)
+        for batch in batches:
+            for at in range(0, batch.num_rows, STEP):
+                part = batch.slice(at, STEP)
+                ids = known.encode([split_words(x or "") for x in part.column("text").to_pylist()])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array(map(known.decode, ids), pa.string())],
+                    ["doc_id", "ids", "decoded"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, decoded string")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
