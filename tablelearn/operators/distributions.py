@@ -23,7 +23,7 @@ from tablelearn.operators.profile import exact_quantiles, q
 def _bounds(df: DataFrame, cols: list[str]) -> dict[str, tuple]:
     aggs = []
     for i, c in enumerate(cols):
-        aggs += [F.min(q(c)).alias(f"lo{i}"), F.max(q(c)).alias(f"hi{i}")]
+        aggs += [F.min(nan_to_null(q(c))).alias(f"lo{i}"), F.max(nan_to_null(q(c))).alias(f"hi{i}")]
     row = df.agg(*aggs, F.count(F.lit(1)).alias("n")).first()
     return {c: (row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(cols)} | {"__n": row["n"]}
 
@@ -31,12 +31,12 @@ def _bounds(df: DataFrame, cols: list[str]) -> dict[str, tuple]:
 def equal_width_bin(x: Column, lo, hi, bins: int) -> Column:
     """Bin 0..bins-1 of equal width between lo and hi, with hi in the last bin.
 
-    A constant column (hi == lo) puts every value in bin 0.
+    A constant column (hi == lo) puts every value in bin 0.  A null has no bin (null).
     """
     if lo is None or hi is None or hi == lo:
-        return F.lit(0)
+        return F.when(x.isNotNull(), F.lit(0))
     width = (hi - lo) / bins
-    return F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+    return F.when(x.isNotNull(), F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int"))
 
 
 def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
@@ -169,7 +169,8 @@ def pair_grid(df: DataFrame, cols: list[str], bins: int, hue: str) -> DataFrame:
     """Binned counts for every column pair (and the diagonal) per hue value.
 
     Each row is binned once; an array of (x_col, y_col, bx, by) for all pairs
-    is exploded and counted in one aggregate, partially on every partition.
+    is exploded and counted in one aggregate, partially on every partition.  A
+    pair counts the rows where both of its values are present (not null or NaN).
     """
     b = _bounds(df, cols)
     binned = df.select(q(hue).alias("__hue"),
@@ -180,7 +181,7 @@ def pair_grid(df: DataFrame, cols: list[str], bins: int, hue: str) -> DataFrame:
         for j in range(i, len(cols)):
             pairs.append(F.struct(F.lit(a).alias("x_col"), F.lit(cols[j]).alias("y_col"),
                                   F.col(f"__b{i}").alias("bx"), F.col(f"__b{j}").alias("by")))
-    exploded = binned.select("__hue", F.inline(F.array(*pairs)))
+    exploded = binned.select("__hue", F.inline(F.array(*pairs))).filter("bx is not null and by is not null")
     out = exploded.groupBy("x_col", "y_col", "bx", "by", "__hue").agg(F.count(F.lit(1)).alias("rows"))
     return out.select("x_col", "y_col", "bx", "by", F.col("__hue").alias(hue), "rows")
 

@@ -43,8 +43,9 @@ def labelled_rows(df: DataFrame) -> DataFrame:
     return drop_nulls(df, FEATURES).distinct()
 
 
-def split_unit(df: DataFrame) -> DataFrame:
-    return df.withColumn("__u", hash_unit(F.concat(F.col("names"), F.lit("|"), F.col("company"))))
+def split_unit(df: DataFrame, separator: str = "|") -> DataFrame:
+    """Repeatable split number of each account, from its contact and company joined by ``separator``."""
+    return df.withColumn("__u", hash_unit(F.concat(F.col("names"), F.lit(separator), F.col("company"))))
 
 
 def churn_stages() -> list:
@@ -82,7 +83,7 @@ def model_path(spark: SparkSession, folder: str) -> str:
 
 def train_and_save(spark: SparkSession, folder: str) -> tuple[str, float | None]:
     """Hold-out check, refit on all labelled accounts, save; returns (model path, hold-out AUC)."""
-    labelled = split_unit(labelled_rows(accounts(spark, folder))).cache()
+    labelled = split_unit(labelled_rows(accounts(spark, folder)), separator="").cache()
     check = fit_churn(labelled.filter(F.col("__u") >= 0.3))
     held = score_rows(check, labelled.filter(F.col("__u") < 0.3))
     auc = roc_auc(held, label=LABEL, score="__p")["auc"]

@@ -89,7 +89,10 @@ def shopper_spend_cv(spark: SparkSession, folder: str, folds: int = 5) -> DataFr
 
 
 def _row_fingerprint(cols: list[str]):
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    """Digest of a row's values, timestamps to the microsecond; a null leaves its column's name out."""
+    exact = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]),
+                            {"timestampFormat": exact, "timestampNTZFormat": exact}), 256)
 
 
 def merge_profiles(snapshots: DataFrame, profile: DataFrame | None = None,
