@@ -164,10 +164,11 @@ def _crossing(members: DataFrame, labels: DataFrame, docs: DataFrame, classes: D
     Each bucket's most common component is the main side.  Only the rest is
     compared, with everything else in the bucket, in blocks of bounded size.  A
     block checks a plausible pair on the full sets unless the two are connected
-    by then, and returns the links that connect.
+    by then, and returns the links that connect.  Two nodes that share several
+    buckets are compared only in that of their first equal band.
     """
     placed = members.filter(F.col("size") > SMALL_BUCKET).join(labels, "node", "left").select(
-        "bucket", "node", F.coalesce("root", "node").alias("root"))
+        "bucket", "band", "node", F.coalesce("root", "node").alias("root"))
     sides = (placed.groupBy("bucket", "root").count().groupBy("bucket")
              .agg(F.max_by("root", "count").alias("main"), F.max("count").alias("n_main"),
                   F.sum("count").alias("n")).filter("n > n_main")
@@ -177,7 +178,7 @@ def _crossing(members: DataFrame, labels: DataFrame, docs: DataFrame, classes: D
     rows = (mixed.join(classes.select("node", "registers"), "node")
             .join(_sets(mixed, docs, classes, words), "node"))
     rest, spot = F.col("root") != F.col("main"), F.xxhash64("node")
-    keep = ["bucket", "node", "root", "registers", "members"]
+    keep = ["bucket", "band", "node", "root", "registers", "members"]
     zero = F.lit(0).cast("long")
     asking = rows.filter(rest).select(
         *keep, F.lit(True).alias("asks"), F.pmod(spot, F.col("rests")).alias("i"),
@@ -199,10 +200,12 @@ def _crossing(members: DataFrame, labels: DataFrame, docs: DataFrame, classes: D
             right, names = _matrix(two["registers"]), two["node"].to_numpy()
             roots, sets = two["root"].to_numpy(), two["members"].to_numpy()
             sizes = two["members"].map(len).to_numpy(float)
+            band = one["band"].iloc[0]
             for node, root, own, row in zip(one["node"], one["root"], one["members"], _matrix(one["registers"])):
-                fits, equal = plausible(row, right, np.full(len(two), float(len(own))), sizes, percent)
-                hits = np.flatnonzero(fits & (roots != root))
-                for k in hits[np.argsort(-equal[hits], kind="stable")]:
+                met = (row == right)[:, :band * ROWS].reshape(len(two), band, ROWS).all(axis=2).any(axis=1)
+                new = np.flatnonzero(~met & (roots != root))
+                fits, equal = plausible(row, right[new], np.full(len(new), float(len(own))), sizes[new], percent)
+                for k in new[fits][np.argsort(-equal[fits], kind="stable")]:
                     if top(root) == top(roots[k]):
                         continue
                     shared = len(np.intersect1d(own, sets[k], assume_unique=True))
@@ -232,8 +235,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = written(rows.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("least"), F.min("n_shingles").alias("n_shingles"),
         F.min("registers").alias("registers")), "classes")
-    bands = classes.select("node", F.explode(F.array(*(
-        F.xxhash64(F.lit(k), F.substring("registers", 2 * ROWS * k + 1, 2 * ROWS)) for k in range(BANDS)))).alias("bucket"))
+    bands = classes.select("node", F.posexplode(F.array(*(
+        F.xxhash64(F.lit(k), F.substring("registers", 2 * ROWS * k + 1, 2 * ROWS)) for k in range(BANDS)))).alias("band", "bucket"))
     buckets = bands.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first")).filter("size > 1")
     members = written(bands.join(buckets, "bucket"), "buckets")
 
