@@ -57,10 +57,9 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir must name a shared folder on a cluster; "
             "jobs write their tables and progress there")
-    folder = tempfile.mkdtemp(prefix="tablelearn-")
-    spark.conf.set(_CHECKPOINT_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablelearn-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def _join(base: str, *parts: str) -> str:
