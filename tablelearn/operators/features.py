@@ -48,16 +48,22 @@ def _collect_levels(levels: DataFrame, col: str, index_name: str) -> list:
 
 
 def index_expr(col: str, levels: list, unseen=None) -> Column:
-    """CASE expression mapping each level to its position; others get ``unseen``."""
-    expr = F.lit(unseen)
-    for i, lv in reversed(list(enumerate(levels))):
-        expr = F.when(q(col) == F.lit(lv), F.lit(i)).otherwise(expr)
-    return expr
+    """Position of the column's value in ``levels``; others get ``unseen``.
+
+    The levels are one constant array, so the expression stays flat however many there are.
+    """
+    if not levels:
+        return F.lit(unseen).cast("int")
+    place = F.array_position(F.array(*[F.lit(v) for v in levels]), q(col)).cast("int")
+    return F.when(place > 0, place - 1).otherwise(F.lit(unseen))
 
 
 def one_hot_array(index: Column, k: int) -> Column:
     """Array of k - 1 doubles with 1.0 at ``index``; the last level and unseen are all zeros."""
-    return F.array(*[F.when(index == F.lit(i), F.lit(1.0)).otherwise(F.lit(0.0)) for i in range(max(k - 1, 0))])
+    zero, slots = F.lit(0.0), max(k - 1, 0)
+    return F.when((index >= 0) & (index < slots), F.concat(
+        F.array_repeat(zero, index), F.array(F.lit(1.0)), F.array_repeat(zero, F.lit(slots - 1) - index))
+    ).otherwise(F.array_repeat(zero, slots))
 
 
 def fit_frequency_levels(df: DataFrame, col: str) -> list:

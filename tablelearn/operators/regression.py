@@ -1,14 +1,21 @@
-"""Least-squares regression with MLlib, scored by column arithmetic.
+"""Least-squares regression, fitted from cross-product sums and scored by column arithmetic.
 
-MLlib's normal-equation solver makes one distributed pass that sums the
-feature cross-products (a d × d matrix, whatever the row count) and solves the
-small system on the driver.  Scoring with the fitted weights is a projection,
-so no vectors have to be built for prediction.
+One distributed pass sums the cross-products of features and label (a d x d
+matrix, whatever the row count); the small system is solved on the driver.
+Where several fits are equally good, the one with the smallest weights is
+taken.  Scoring with the fitted weights is a projection.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
+import pandas as pd
+from pyspark import keyword_only
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,26 +23,98 @@ from tablelearn.operators.features import assemble
 from tablelearn.operators.profile import q
 
 
+def _centred_products(rows: DataFrame, arr: str) -> tuple[np.ndarray, np.ndarray]:
+    """Means of the array column ``arr`` and the cross-products of its deviations from them.
+
+    Every task sends one row of sums, taken about a common origin so that
+    large values lose no digits.  Rows with a missing slot are left out.
+    """
+    start = rows.filter(~F.exists(arr, lambda x: x.isNull() | F.isnan(x))).select(arr).first()
+    if start is None:
+        raise ValueError("no complete row to fit")
+    origin = np.array(start[0], dtype=float)
+    width = len(origin) + 1
+
+    def sums(batches):
+        total = np.zeros((width, width))
+        for batch in batches:
+            if len(batch):
+                z = np.stack(batch[arr].to_numpy()).astype(float)
+                z = z[~np.isnan(z).any(axis=1)] - origin
+                z = np.column_stack([np.ones(len(z)), z])
+                total += z.T @ z
+        yield pd.DataFrame({"sums": [total.ravel()]})
+
+    parts = rows.select(arr).mapInPandas(sums, "sums array<double>").select(F.posexplode("sums").alias("at", "x"))
+    total = np.zeros(width * width)
+    for at, x in parts.groupBy("at").agg(F.sum("x")).collect():
+        total[at] = x
+    total = total.reshape(width, width)
+    shift = total[0, 1:] / total[0, 0]
+    return origin + shift, total[1:, 1:] - total[0, 0] * np.outer(shift, shift)
+
+
+def minimum_norm_weights(products: np.ndarray, with_label: np.ndarray) -> np.ndarray:
+    """Weights w of least squares, products @ w = with_label; the shortest w where many fit."""
+    spread = np.sqrt(np.diag(products))
+    scale = np.where(spread > 0, spread, 1.0)
+    scaled = products / np.outer(scale, scale)
+    rank = np.linalg.matrix_rank(scaled, tol=1e-10, hermitian=True)
+    if rank == len(scaled):
+        return np.linalg.solve(scaled, with_label / scale) / scale
+    values, axes = np.linalg.eigh(products)
+    values, axes = values[len(values) - rank:], axes[:, len(values) - rank:]
+    return axes @ ((axes.T @ with_label) / values)
+
+
+class LeastSquares(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, DefaultParamsReadable,
+                   DefaultParamsWritable):
+    """Estimator: least squares with an intercept and no penalty on a vector column."""
+
+    @keyword_only
+    def __init__(self, *, featuresCol: str = "features", labelCol: str = "label", predictionCol: str = "prediction"):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> "LeastSquaresModel":
+        rows = dataset.select(F.concat(vector_to_array(q(self.getFeaturesCol())),
+                                       F.array(q(self.getLabelCol()).cast("double"))).alias("__z"))
+        means, products = _centred_products(rows, "__z")
+        w = minimum_norm_weights(products[:-1, :-1], products[:-1, -1])
+        return self._copyValues(LeastSquaresModel(coefficients=[float(x) for x in w],
+                                                  intercept=float(means[-1] - w @ means[:-1])))
+
+
+class LeastSquaresModel(Model, HasFeaturesCol, HasLabelCol, HasPredictionCol, DefaultParamsReadable,
+                        DefaultParamsWritable):
+    """Model: intercept + the weighted sum of the vector's slots."""
+
+    coefficients = Param(Params._dummy(), "coefficients", "weight of each slot", TypeConverters.toListFloat)
+    intercept = Param(Params._dummy(), "intercept", "constant term", TypeConverters.toFloat)
+
+    @keyword_only
+    def __init__(self, *, coefficients: list[float] | None = None, intercept: float | None = None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        slots = dataset.withColumn("__slots", vector_to_array(q(self.getFeaturesCol())))
+        return slots.withColumn(self.getPredictionCol(), array_prediction(*weights(self), "__slots")).drop("__slots")
+
+
 def fit_ols(train: DataFrame, label: str, features: list[str] | None = None,
-            vector_col: str | None = None) -> LinearRegressionModel:
+            vector_col: str | None = None) -> LeastSquaresModel:
     """Ordinary least squares with an intercept and no penalty.
 
     Give either scalar ``features`` (assembled here) or a ready ``vector_col``.
     """
     if vector_col is None:
-        data = assemble(train, features, "__features", handle_invalid="error")
-        vector_col = "__features"
-    else:
-        data = train
-    data = data.select(F.col(vector_col), q(label).cast("double").alias("__label"))
-    lr = LinearRegression(featuresCol=vector_col, labelCol="__label", predictionCol="__pred",
-                          regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
-                          standardization=False, solver="normal")
-    return lr.fit(data)
+        train, vector_col = assemble(train, features, "__features", handle_invalid="error"), "__features"
+    return LeastSquares(featuresCol=vector_col, labelCol=label).fit(train)
 
 
-def weights(model: LinearRegressionModel) -> tuple[float, list[float]]:
-    return float(model.intercept), [float(w) for w in model.coefficients.toArray()]
+def weights(model: LeastSquaresModel) -> tuple[float, list[float]]:
+    return model.getOrDefault(model.intercept), model.getOrDefault(model.coefficients)
 
 
 def linear_prediction(intercept: float, coefs: list[float], cols: list[str]) -> Column:
@@ -68,8 +147,6 @@ def fold_moments(df: DataFrame, features: list[str], label: str, fold: Column) -
     {fold: (n, ZtZ, Zty, yty)} with NumPy arrays; rows with a missing feature
     or label are left out.
     """
-    import numpy as np
-
     z = [F.lit(1.0)] + [q(c).cast("double") for c in features]
     y = q(label).cast("double")
     d = len(z)
@@ -98,8 +175,6 @@ def cross_validated_ols(moments: dict) -> list[dict]:
     SSE = yᵀy - 2 wᵀZᵀy + wᵀZᵀZ w.  Returns one dict per fold with its
     weights, row counts, RMSE and R² (about the fold's own mean).
     """
-    import numpy as np
-
     tot_n = sum(m[0] for m in moments.values())
     tot_ztz = sum(m[1] for m in moments.values())
     tot_zty = sum(m[2] for m in moments.values())

@@ -7,7 +7,6 @@ ships with equal keys fall on the same side.
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from tablelearn.operators.features import fit_frequency_levels, index_expr, leve
 from tablelearn.operators.pipeline import FrequencyOneHot, fit_pipeline, replay
 from tablelearn.operators.metrics import regression_metrics
 from tablelearn.operators.profile import group_count, pearson_corr
-from tablelearn.operators.regression import coefficient_items, fit_ols, linear_prediction, weights
+from tablelearn.operators.regression import LeastSquares, coefficient_items, fit_ols, linear_prediction, weights
 from tablelearn.plans.common import items_frame
 from tablelearn.sources.tables import read_table
 
@@ -73,8 +72,7 @@ def encoded_ols_chain() -> list:
     """Stages: operator one-hot (k - 1 slots, frequency order), assembler, least squares."""
     return [FrequencyOneHot(inputCol="cruise_line", outputCol="__line_vec"),
             VectorAssembler(inputCols=[*NUMERIC, "__line_vec"], outputCol="__features", handleInvalid="error"),
-            LinearRegression(featuresCol="__features", labelCol=LABEL, predictionCol="prediction",
-                             regParam=0.0, fitIntercept=True, standardization=False, solver="normal")]
+            LeastSquares(featuresCol="__features", labelCol=LABEL, predictionCol="prediction")]
 
 
 def cruise_encoded_ols_replay(spark: SparkSession, folder: str) -> DataFrame:

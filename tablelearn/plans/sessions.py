@@ -57,13 +57,14 @@ def distinct_sessions(raw: DataFrame, cols: list[str] | None = None) -> DataFram
     """One cleaned row per session_id, carrying ``cols`` (all session columns by default).
 
     Copies are equal, so any may be kept; should copies differ, the one with
-    the earliest logged_at, then the smallest client_banner, wins.  Only the
-    requested columns ride along with the ordering fields, so the Parquet scan
-    reads just those plus session_id, logged_at and client_banner.
+    the earliest logged_at wins, then that with the smallest client_banner where
+    that column is asked for, else the smallest values of ``cols``.  The Parquet
+    scan reads just ``cols``, session_id and logged_at, not the long banners.
     """
     cols = [c for c in SESSION_COLUMNS if c in (cols or SESSION_COLUMNS)]
-    keep = [c for c in SESSION_COLUMNS if c in set(cols) | {"session_id", "logged_at", "client_banner"}]
-    one = first_per_key(raw.select(*keep), "session_id", [F.col("logged_at"), F.col("client_banner")])
+    keep = [c for c in SESSION_COLUMNS if c in set(cols) | {"session_id", "logged_at"}]
+    order = [F.col(c) for c in ("logged_at", "client_banner") if c in keep]
+    one = first_per_key(raw.select(*keep), "session_id", order)
     return clean_session_row(one.select(*cols))
 
 

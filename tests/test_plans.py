@@ -25,7 +25,7 @@ def test_no_row_at_a_time_python(spark, data_root, job):
 
 
 @pytest.mark.parametrize("name,width", [
-    ("session_top_sources", 5), ("session_country_day_profile", 8), ("voyager_fare_histogram", 1),
+    ("session_top_sources", 4), ("session_country_day_profile", 7), ("voyager_fare_histogram", 1),
     ("housing_corr_matrix", 6), ("kernel_scatter_sample", 4), ("cruise_line_counts", 1),
 ])
 def test_scans_are_pruned(spark, data_root, name, width):
