@@ -89,16 +89,13 @@ __all__ = ["impute_group_median", "select_columns", "drop_columns", "drop_nulls"
            "concat_by_key", "latest_per_key", "first_per_key", "nan_to_null"]
 
 
-def impute_group_median(df: DataFrame, col: str, by: str, flag: str | None = None,
-                        max_groups: int = 10_000) -> DataFrame:
+def impute_group_median(df: DataFrame, col: str, by: str, flag: str | None = None) -> DataFrame:
     """Fill a missing value with the exact median of its group, else of the whole column.
 
     The median is interpolated at position (n - 1)/2 of the group's sorted
     present values (see ``exact_quantiles``, which never gathers a group into
-    one task).  With at most ``max_groups`` groups the medians become one CASE
-    expression, so the big side is never shuffled; beyond that they are joined
-    back on the group (null a group of its own), and adaptive execution picks
-    the join by their measured size.
+    one task).  The medians are joined back on the group (null a group of its
+    own); Spark picks the join by their measured size.
     """
     from tablelearn.operators.profile import exact_quantiles
 
@@ -108,15 +105,6 @@ def impute_group_median(df: DataFrame, col: str, by: str, flag: str | None = Non
                                   [0.5]).first()
     overall = F.lit(None if overall_row is None else overall_row["q0"]).cast("double")
     missing = is_missing(df, col)
-    medians = per_group.select("__g", "q0").limit(max_groups + 1).collect()
-    if len(medians) <= max_groups:
-        fill = overall
-        for r in medians:
-            match = q(by).isNull() if r["__g"] is None else q(by) == F.lit(r["__g"])
-            fill = F.when(match, F.lit(r["q0"])).otherwise(fill)
-        filled = F.when(missing, fill).otherwise(q(col))
-        cols = [filled.cast(df.schema[col].dataType).alias(c) if c == col else q(c) for c in df.columns]
-        return df.select(*cols, *([missing.alias(flag)] if flag else []))
     joined = df.join(per_group.select("__g", F.col("q0").alias("__med")),
                      q(by).eqNullSafe(F.col("__g")), "left")
     filled = F.when(missing, F.coalesce(F.col("__med"), overall)).otherwise(q(col))

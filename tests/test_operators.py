@@ -98,8 +98,6 @@ def test_group_median_fill_with_null_group_and_empty_group(spark):
     assert out[5]["v"] == 10.0          # null is a group of its own
     assert out[6]["v"] == interpolated([1.0, 3.0, 10.0, 2.0], 0.5)  # no known value: overall median
     assert out[1]["v"] == 1.0 and not out[1]["filled"]
-    joined = {r["id"]: r["v"] for r in clean.impute_group_median(df, "v", "g", max_groups=1).collect()}
-    assert joined == {k: r["v"] for k, r in out.items()}
 
 
 def test_dummy_levels_null_and_case(spark):
