@@ -25,13 +25,13 @@ def colleges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepared(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(train, test) with features assembled and private as 1.0 / 0.0."""
+    """(train, test), both cached, with features assembled and private as 1.0 / 0.0."""
     data = df.withColumn("__label", (F.col("private") == "Yes").cast("double"))
     data = data.withColumn("__test", hash_unit(F.col("college_name")) < 0.3)
     data = vectorize(data.select("private", "__label", "__test",
                                  *[F.col(c).cast("double").alias(c) for c in FEATURES]),
-                     FEATURES, "__features").select("private", "__label", "__test", "__features").cache()
-    return data.filter(~F.col("__test")), data.filter(F.col("__test"))
+                     FEATURES, "__features").select("private", "__label", "__test", "__features")
+    return data.filter(~F.col("__test")).cache(), data.filter(F.col("__test")).cache()
 
 
 def college_three_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +44,7 @@ def college_three_models(spark: SparkSession, folder: str) -> DataFrame:
         n, acc = accuracy(model.transform(test), label="__label", prediction="prediction")
         rows.append((name, acc, n))
     train.unpersist()
+    test.unpersist()
     return spark.createDataFrame(rows, "model string, accuracy double, test_rows bigint")
 
 
@@ -79,5 +80,6 @@ def college_forest_depth_sweep(spark: SparkSession, folder: str, depths=range(2,
             rows.append((int(depth), acc, n))
     finally:
         train.unpersist()
+        test.unpersist()
     return spark.createDataFrame(rows, "depth int, accuracy double, test_rows bigint")
 
