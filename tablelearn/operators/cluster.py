@@ -16,6 +16,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.functions.keys import hash_unit
+
 
 def squared_distance(arr: str, centre) -> Column:
     terms = [F.pow(F.element_at(F.col(arr), i + 1) - F.lit(float(c)), 2) for i, c in enumerate(centre)]
@@ -98,143 +100,129 @@ def renumber(centres: np.ndarray, stats: dict, by_size: bool = False) -> tuple[n
     return new_centres, new_stats
 
 
-def _plus_plus(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ starting centres drawn from ``sample``."""
-    centres = [sample[rng.integers(len(sample))]]
-    d2 = ((sample - centres[0]) ** 2).sum(1)
-    for _ in range(1, k):
-        total = d2.sum()
-        pick = rng.integers(len(sample)) if total <= 0 else rng.choice(len(sample), p=d2 / total)
-        centres.append(sample[pick])
-        d2 = np.minimum(d2, ((sample - sample[pick]) ** 2).sum(1))
-    return np.array(centres, dtype=float)
-
-
-def _local_lloyd(sample: np.ndarray, centres: np.ndarray, steps: int = 300) -> tuple[np.ndarray, float]:
-    k = len(centres)
-    for _ in range(steps):
-        near = _nearest(sample, centres)[0]
-        counts = np.bincount(near, minlength=k)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, near, sample)
-        new = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centres)
-        if np.array_equal(new, centres):
-            break
-        centres = new
-    return centres, float(_nearest(sample, centres)[1].sum())
-
-
 def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of the nearest centre (ties to the smaller index) and the squared distance to it."""
-    d2 = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(2)
+    d2 = np.zeros((len(x), len(centres)))
+    for i in range(x.shape[1]):
+        d2 += (x[:, i, None] - centres[:, i]) ** 2
     near = d2.argmin(1)
     return near, d2[np.arange(len(x)), near]
 
 
-def seed_centres(sample: np.ndarray, k: int, seed: int, restarts: int = 4) -> np.ndarray:
-    """Starting centres for k clusters: the cheapest of several seeded k-means++ runs on a sample."""
-    k = min(k, len(sample))
-    best = None
-    for r in range(restarts):
-        rng = np.random.default_rng([seed, k, r])
-        centres, cost = _local_lloyd(sample, _plus_plus(sample, k, rng))
-        if best is None or cost < best[1]:
-            best = (centres, cost)
-    return best[0]
-
-
-def _lloyd_partials(centres: dict, arr: str, dim: int):
-    """mapInPandas body: per batch and per (k, cluster), the row count, squared-distance
-    sum and coordinate sums of the rows nearest to each centre."""
-    ks = sorted(centres)
-
+def _partial_sums(centres: dict, arr: str):
+    """mapInPandas body: one row per task, k and cluster, with the row count, squared-distance
+    sum and coordinate sums of the task's rows nearest to that centre."""
     def run(batches):
+        sums = {k: np.zeros((len(c), c.shape[1] + 2)) for k, c in centres.items()}
         for pdf in batches:
             if pdf.empty:
                 continue
             x = np.stack(pdf[arr].to_numpy())
-            parts = []
-            for k in ks:
+            for k, total in sums.items():
                 near, d2 = _nearest(x, centres[k])
-                kk = len(centres[k])
-                sums = np.zeros((kk, dim))
-                np.add.at(sums, near, x)
-                out = pd.DataFrame({"k": k, "cluster": np.arange(kk, dtype="int32"),
-                                    "rows": np.bincount(near, minlength=kk).astype("int64"),
-                                    "cost": np.bincount(near, weights=d2, minlength=kk)})
-                for i in range(dim):
-                    out[f"s{i}"] = sums[:, i]
-                parts.append(out[out["rows"] > 0])
-            yield pd.concat(parts, ignore_index=True)
+                for i, weights in enumerate([None, d2, *x.T]):
+                    total[:, i] += np.bincount(near, weights=weights, minlength=len(total))
+        for k, total in sums.items():
+            seen = np.flatnonzero(total[:, 0])
+            yield pd.DataFrame({"k": k, "cluster": seen, "rows": total[seen, 0], "cost": total[seen, 1],
+                                **{f"s{i}": total[seen, i + 2] for i in range(total.shape[1] - 2)}})
     return run
 
 
-def hash_sample(points: DataFrame, key: str, arr: str, rows: int, seed: int) -> np.ndarray:
-    """A repeatable sample of at most ``rows`` points: those with the smallest key hash.
+def _cluster_totals(points: DataFrame, arr: str, centres: dict) -> dict[int, np.ndarray]:
+    """Per k, an array with (rows, cost, coordinate sums) of each cluster; one pass for all k."""
+    names = ["rows", "cost", *[f"s{i}" for i in range(next(iter(centres.values())).shape[1])]]
+    merged = (points.select(arr).mapInPandas(
+        _partial_sums(centres, arr), "k int, cluster int, " + ", ".join(f"{x} double" for x in names))
+        .groupBy("k", "cluster").agg(*[F.sum(x).alias(x) for x in names]))
+    totals = {k: np.zeros((len(c), len(names))) for k, c in centres.items()}
+    for r in merged.collect():
+        totals[r["k"]][r["cluster"]] = [r[x] for x in names]
+    return totals
+
+
+def start_candidates(points: DataFrame, key: str, arr: str, seed: int = 1, rounds: int = 4,
+                     per_round: int = 64) -> tuple[np.ndarray, np.ndarray]:
+    """Places for starting centres, drawn over all rows as in k-means||, and the rows nearest to each.
 
-    A top-k over the hash, so only ``rows`` points ever reach the driver.
+    Every round draws ``per_round`` rows, each with a chance in proportion to
+    its squared distance from the places drawn before.  The draw depends on the
+    rows' keys alone: with u uniform by key, the rows with the smallest
+    -ln(u) / distance are taken, so a task passes on no more than it may win.
     """
-    from tablelearn.functions.keys import hash_unit
+    first = points.agg(F.min_by(arr, F.struct(hash_unit(F.col(key), seed), F.col(key)))).first()[0]
+    if first is None:
+        return np.zeros((0, 1)), np.zeros(0)
+    places = np.array([first], dtype=float)
+    for turn in range(1, rounds + 1):
+        def draw(batches, places=places):
+            best = pd.DataFrame({"wait": [], "x": []})
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                d2 = _nearest(np.stack(pdf["x"].to_numpy()), places)[1]
+                far = d2 > 0
+                new = pd.DataFrame({"wait": -np.log(pdf["u"].to_numpy()[far] + 2.0 ** -33) / d2[far], "x": pdf["x"][far]})
+                best = new.nsmallest(per_round, "wait") if best.empty else pd.concat([best, new]).nsmallest(per_round, "wait")
+            yield best
+
+        drawn = (points.select(hash_unit(F.col(key), seed + turn).alias("u"), F.col(arr).alias("x"))
+                 .mapInPandas(draw, "wait double, x array<double>").orderBy("wait", "x").limit(per_round).collect())
+        if not drawn:
+            break
+        places = np.unique(np.vstack([places, [r["x"] for r in drawn]]), axis=0)
+    return places, _cluster_totals(points, arr, {0: places})[0][:, 0]
+
 
-    picked = (points.select(hash_unit(F.col(key), seed).alias("__u"), F.col(key), F.col(arr))
-              .orderBy("__u", key).limit(rows).collect())
-    return np.array([r[arr] for r in picked], dtype=float)
+def starting_centres(places: np.ndarray, weights: np.ndarray, k: int, seed: int, restarts: int = 8) -> np.ndarray:
+    """k starting centres: the cheapest of several seeded k-means++ runs on weighted places."""
+    best = None
+    for r in range(restarts):
+        rng = np.random.default_rng([seed, k, r])
+        centres = places[[rng.choice(len(places), p=weights / weights.sum())]]
+        while len(centres) < min(k, len(places)):
+            chance = weights * _nearest(places, centres)[1]
+            if not chance.sum():
+                break
+            centres = np.vstack([centres, places[rng.choice(len(places), p=chance / chance.sum())]])
+        cost = np.inf
+        while True:
+            near, d2 = _nearest(places, centres)
+            now = float(weights @ d2)
+            if now >= cost:
+                break
+            cost = now
+            held = np.bincount(near, weights, len(centres))
+            sums = np.stack([np.bincount(near, weights * column, len(centres)) for column in places.T], axis=1)
+            centres = np.where(held[:, None] > 0, sums / np.maximum(held, 1)[:, None], centres)
+        if best is None or cost < best[1]:
+            best = (centres, cost)
+    return best[0]
 
 
 def fit_kmeans_many(points: DataFrame, key: str, arr: str, ks, seed: int = 1,
-                    sample_rows: int = 10000, max_steps: int = 300,
-                    tol: float = 1e-12, driver_merge_rows: int = 200_000) -> dict[int, tuple[np.ndarray, dict]]:
+                    tol: float = 1e-6) -> dict[int, tuple[np.ndarray, dict]]:
     """k-means for several k at once; returns {k: (centres, {cluster: (rows, cost)})}.
 
-    Starting centres come from seeded k-means++ runs on a bounded hash sample.
-    Lloyd steps then run over all rows for every k together: one pass per step
-    assigns each point to its nearest centre under every k and sums, per
-    (k, cluster), the count, the squared distances and the coordinates.  The
-    sums are taken in NumPy over Arrow batches, so each task sends one small
-    row per (k, cluster) to the merge, however many rows it read.  A k whose
-    centres no longer move is a fixed point, so fitting k alone or with others
-    gives the same centres,
-    and later passes compute only the k that still move.  The partial sums are
-    merged on the driver while there are few of them (partitions × clusters up
-    to ``driver_merge_rows``) and by a grouped aggregate beyond that.
-    ``points`` should be persisted by the caller.
+    Starting centres are drawn over all rows (``start_candidates``).  Then every
+    pass assigns each row to its nearest centre under every k and sums, per
+    (k, cluster), the count, squared distances and coordinates: one small row
+    per task and cluster, merged by a grouped aggregate.  A k is done when a
+    pass lowers its cost by no more than the share ``tol``; the rows and costs
+    returned are those of the returned centres.  Fitting k alone or with others
+    gives the same centres.  ``points`` should be persisted by the caller.
     """
-    ks = [int(k) for k in ks]
-    sample = hash_sample(points, key, arr, sample_rows, seed)
-    dim = sample.shape[1]
-    centres = {k: seed_centres(sample, k, seed) for k in ks}
-    schema = "k int, cluster int, rows bigint, cost double, " + ", ".join(f"s{i} double" for i in range(dim))
-    merge_on_driver = points.rdd.getNumPartitions() * sum(ks) <= driver_merge_rows
-    stats: dict[int, dict] = {}
-    active = list(ks)
-    for _ in range(max_steps + 1):
-        partial = points.select(arr).mapInPandas(
-            _lloyd_partials({k: centres[k] for k in active}, arr, dim), schema)
-        if merge_on_driver:
-            rows = partial.collect()
-        else:
-            rows = partial.groupBy("k", "cluster").agg(
-                F.sum("rows").alias("rows"), F.sum("cost").alias("cost"),
-                *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)]).collect()
-        totals: dict[tuple[int, int], np.ndarray] = {}
-        for r in rows:
-            vec = np.array([r["rows"], r["cost"], *[r[f"s{i}"] for i in range(dim)]], dtype=float)
-            key = (r["k"], r["cluster"])
-            totals[key] = totals[key] + vec if key in totals else vec
-        still = []
-        for k in active:
-            new = centres[k].copy()
-            stats[k] = {}
-            for j in range(len(new)):
-                if (k, j) in totals:
-                    t = totals[(k, j)]
-                    stats[k][j] = (int(t[0]), float(t[1]))
-                    new[j] = t[2:] / t[0]
-            scale = max(1.0, float(np.max(np.abs(new))))
-            if float(np.max(np.abs(new - centres[k]))) > tol * scale:
-                still.append(k)
-            centres[k] = new
-        if not still:
-            break
-        active = still
-    return {k: (centres[k], stats[k]) for k in ks}
+    places, weights = start_candidates(points, key, arr, seed)
+    if not len(places):
+        return {int(k): (places, {}) for k in ks}
+    centres = {int(k): starting_centres(places, weights, int(k), seed) for k in ks}
+    costs, done = dict.fromkeys(centres, np.inf), {}
+    while centres:
+        for k, totals in _cluster_totals(points, arr, centres).items():
+            rows, cost = totals[:, 0], float(totals[:, 1].sum())
+            if costs[k] - cost <= tol * cost:
+                done[k] = centres.pop(k), {j: (int(n), float(c)) for j, (n, c) in enumerate(totals[:, :2])}
+            else:
+                costs[k] = cost
+                centres[k] = np.where(rows[:, None] > 0, totals[:, 2:] / np.maximum(rows, 1)[:, None], centres[k])
+    return done

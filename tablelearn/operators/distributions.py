@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.cleaning import is_missing, nan_to_null
 from tablelearn.functions.keys import hash_unit
-from tablelearn.operators.ordering import rows_at_ranks_or_rank_all
+from tablelearn.operators.ordering import values_at_ranks
 from tablelearn.operators.profile import exact_quantiles, q
 
 
@@ -222,22 +222,18 @@ def missingness_map(df: DataFrame, key: str, cols: list[str], blocks: int) -> Da
 
     Rows ordered by key, rank r = 1..n, block = floor((r - 1)·blocks / n).
     Block b starts at rank ceil(b·n / blocks) + 1, so the key at each of those
-    ranks is found by histogram refinement (``rows_at_ranks``) and a row's
+    ranks is found by counting (``values_at_ranks``) and a row's
     block is the number of starting keys not above its own: no row is ranked,
     sorted or moved.  Keys must be unique, numeric and non-null.
     """
     flags = df.select(q(key), *[is_missing(df, c).cast("int").alias(f"__m{i}") for i, c in enumerate(cols)])
 
-    def starts_of(n: int) -> dict[int, int]:
-        return {b: r for b in range(1, blocks) if (r := -(-b * n // blocks) + 1) <= n}
-
-    n, keys = rows_at_ranks_or_rank_all(flags, [key], lambda rows: sorted(set(starts_of(rows).values())))
-    if n == 0:
-        return df.sparkSession.createDataFrame([], "block int, column string, rows bigint, missing_share double")
-    starts = starts_of(n)
+    found = values_at_ranks(flags, [], key, lambda n: F.transform(
+        F.sequence(F.lit(1), F.lit(blocks - 1)) if blocks > 1 else F.array().cast("array<int>"),
+        lambda b: F.ceil(b * n / F.lit(blocks)) + 1))
     blk = F.lit(0)
-    for b, r in starts.items():
-        blk = blk + (q(key) >= F.lit(keys[r][0])).cast("int")
+    for start in found.select("value").collect():  # at most one for each block
+        blk = blk + (q(key) >= F.lit(start["value"])).cast("int")
     agg = flags.groupBy(blk.alias("block")).agg(
         F.count(F.lit(1)).alias("rows"), *[F.sum(f"__m{i}").alias(f"__s{i}") for i in range(len(cols))])
     items = [F.struct(F.lit(c).alias("column"), (F.col(f"__s{i}") / F.col("rows")).alias("missing_share"))

@@ -1,28 +1,31 @@
-"""Exact global ranks without a single-task window.
+"""Order statistics and global ranks without a single-task window or a driver sort.
 
-``row_number()`` over an unpartitioned window moves every row into one task.
-Here the rows are range-partitioned on the sort key instead (Spark samples the
-key to pick boundaries, so a partition holds a contiguous key range), every
-partition is sorted locally, and a partition's first rank is the number of rows
-in the partitions before it.  Only one count per partition reaches the driver.
+``values_at_ranks`` finds the values at chosen ranks by counting rows in ever
+narrower value ranges: one aggregate a round, whatever the number of rows,
+groups or repeated values.
 
-A hidden tie-breaker is appended to the sort key so that a value repeated in a
-third of all rows can still be split across several partitions.
+``with_global_rank`` numbers every row.  ``row_number()`` over an unpartitioned
+window moves every row into one task; here the rows are range-partitioned on the
+sort key instead, every partition is sorted locally, and a partition's first rank
+is the number of rows in the partitions before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelearn.session import shared_dir
+from tablelearn.functions.cleaning import q
+from tablelearn.session import scratch_path, shared_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
-
-def _default_partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+#: Parts that a value range is cut into each round.
+FANOUT = 1024
+#: Slices that a group's rows are spread over when they meet the group's ranges.
+SLICES = 16
 
 
 def with_global_rank(df: DataFrame, order_by: list, rank_col: str = "rank",
@@ -30,17 +33,18 @@ def with_global_rank(df: DataFrame, order_by: list, rank_col: str = "rank",
     """Add ``rank_col`` = 1-based position of each row in the order ``order_by``.
 
     ``order_by`` holds column names or ascending ``Column`` expressions; ties
-    are ordered arbitrarily but every rank 1..n is used exactly once.  The
-    ranked frame is checkpointed so that the partition counts and the ranks are
-    taken from the same materialised partitioning.
+    are ordered arbitrarily but every rank 1..n is used exactly once.  A hidden
+    tie-breaker lets a value repeated in a third of all rows still be split
+    across partitions.  The ranked frame is checkpointed so that the partition
+    counts and the ranks are taken from the same materialised partitioning.
+    Spark sizes the partitions unless ``partitions`` is given.
     """
     shared_dir(df.sparkSession)
-    parts = partitions or _default_partitions(df)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     tie = "__tie"
     ordered = (
         df.withColumn(tie, F.monotonically_increasing_id())
-        .repartitionByRange(parts, *keys, F.col(tie))
+        .repartitionByRange(*([partitions] if partitions else []), *keys, F.col(tie))
         .sortWithinPartitions(*keys, F.col(tie))
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id()
@@ -63,179 +67,69 @@ def with_global_rank(df: DataFrame, order_by: list, rank_col: str = "rank",
             .drop("__part", "__pos"))
 
 
-def _refine(df: DataFrame, order: list[str], roots: list[tuple], fanout: int, final_rows: int,
-            max_rounds: int) -> dict:
-    """Histogram refinement shared by the grouped and ungrouped searches.
+def _part_of_range(x: Column, lo: Column, hi: Column) -> Column:
+    """Which part of [lo, hi] holds x; the two ends are parts of their own, so every round narrows the range."""
+    width = F.try_subtract(hi, lo)  # null where whole numbers lie too far apart for their type
+    real = lambda c: c.cast("double")
+    share = F.when(width.isNull(), (real(x) - real(lo)) / (real(hi) - real(lo))).otherwise(
+        real(F.try_subtract(x, lo)) / real(width))
+    inner = F.least(F.greatest(F.floor(F.nanvl(share, F.lit(0.5)) * FANOUT), F.lit(0)), F.lit(FANOUT - 1))
+    return F.when(x == lo, 0).when(x == hi, FANOUT + 1).otherwise(inner + 1).cast("int")
+
+
+def values_at_ranks(df: DataFrame, groups: list[str], value: str, ranks: Callable[[Column], Column]) -> DataFrame:
+    """Per group, the non-null ``value``s at chosen 1-based ranks of their ascending order.
 
-    ``roots`` holds (condition, lo, hi, ranks): a set of rows, the range of
-    the first order column over them and the 1-based ranks wanted within
-    them.  Returns {(root index, rank): tuple of order values}.
+    ``value`` is numeric.  ``ranks`` turns the column with a group's number of
+    values into an array of wanted ranks; those outside 1..n are left out.
+    Returns the group columns, ``n``, ``pos`` (place in that array), ``rank``,
+    ``value``, and, for callers that order equal values further, ``among`` (rows
+    that hold this value) and ``left`` (rank among them).  Null is a group.
+
+    Each round counts the rows in ``FANOUT`` parts of every range that still
+    holds a wanted rank and moves on to the part with that rank, narrowed to its
+    smallest and largest value.  A search ends when these are equal, so a value
+    that fills a third of the table ends it early.  The open ranges are a
+    table, written each round; Spark picks their join by measured size.
     """
-    x = F.col(order[0]).cast("double")
-    levels = {(i,): (float(lo), float(hi)) for i, (_, lo, hi, _) in enumerate(roots)}
-
-    def bucket(lo: float, hi: float) -> Column:
-        width = (hi - lo) / fanout
-        if width <= 0:
-            return F.lit(0)
-        raw = F.floor((x - F.lit(lo)) / F.lit(width))
-        return F.least(F.greatest(raw, F.lit(0)), F.lit(fanout - 1)).cast("int")
-
-    def member(path: tuple) -> Column:
-        cond = roots[path[0]][0]
-        for depth in range(1, len(path)):
-            cond = cond & (bucket(*levels[path[:depth]]) == F.lit(path[depth]))
-        return cond
-
-    def tag(paths: list[tuple], value) -> Column:
-        out = F.lit(None).cast("int")
-        for i, p in reversed(list(enumerate(paths))):
-            out = F.when(member(p), value(i, p)).otherwise(out)
-        return out
-
-    open_targets = {(i, r): ((i,), 0) for i, (_, _, _, ranks) in enumerate(roots) for r in ranks}
-    done: dict = {}
-    for _ in range(max_rounds):
-        if not open_targets:
+    spark = df.sparkSession
+    keys = [f"g{i}" for i in range(len(groups))]
+    rows = (df.select(*[q(g).alias(k) for g, k in zip(groups, keys)], q(value).alias("x"))
+            .filter(F.col("x").isNotNull()))
+    counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+    wanted = (counted.select("*", F.posexplode(ranks(F.col("n"))).alias("pos", "rank"))
+              .filter(F.col("rank").between(F.lit(1), F.col("n")))
+              .select(*keys, "n", "pos", F.col("rank").cast("bigint").alias("rank"), "lo", "hi",
+                      F.col("rank").cast("bigint").alias("left"), F.col("n").alias("among")))
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64("x"), F.lit(SLICES)).cast("int"))
+    found = None
+    while True:
+        path = scratch_path(spark, "ranks")
+        wanted.write.parquet(path)
+        wanted = spark.read.schema(wanted.schema).parquet(path)
+        ended = wanted.filter(F.col("lo") == F.col("hi"))
+        found = ended if found is None else found.union(ended)
+        still = wanted.filter(F.col("lo") != F.col("hi"))
+        if still.isEmpty():
             break
-        paths = sorted({p for p, _ in open_targets.values()})
-        pid = tag(paths, lambda i, p: F.lit(i))
-        sub = tag(paths, lambda i, p: bucket(*levels[p]))
-        counts = (df.select(pid.alias("__pid"), sub.alias("__sub")).filter(F.col("__pid").isNotNull())
-                  .groupBy("__pid", "__sub").count().collect())
-        per_path: dict[int, dict[int, int]] = {}
-        for r in counts:
-            per_path.setdefault(r["__pid"], {})[r["__sub"]] = r["count"]
-        finishing: dict[tuple, list] = {}
-        for target, (path, below) in list(open_targets.items()):
-            rank = target[1]
-            running, j, c = below, 0, 0
-            for j in sorted(per_path.get(paths.index(path), {})):
-                c = per_path[paths.index(path)][j]
-                if running + c >= rank:
-                    break
-                running += c
-            lo, hi = levels[path]
-            width = (hi - lo) / fanout
-            child = path + (j,)
-            levels[child] = (lo + j * width, lo + (j + 1) * width) if width > 0 else (lo, hi)
-            open_targets[target] = (child, running)
-            if c <= final_rows:
-                finishing.setdefault(child, []).append(target)
-            elif width <= 0:
-                raise _Unsplittable()
-        if finishing:
-            fin_paths = sorted(finishing)
-            rows = (df.select(tag(fin_paths, lambda i, p: F.lit(i)).alias("__pid"), *[F.col(c) for c in order])
-                    .filter(F.col("__pid").isNotNull()).collect())
-            groups: dict[int, list] = {}
-            for r in rows:
-                groups.setdefault(r["__pid"], []).append(tuple(r[c] for c in order))
-            for i, p in enumerate(fin_paths):
-                ordered = sorted(groups.get(i, []))
-                for target in finishing[p]:
-                    done[target] = ordered[target[1] - open_targets[target][1] - 1]
-                    del open_targets[target]
-    if open_targets:
-        raise _Unsplittable()
-    return done
-
-
-def rows_at_ranks(df: DataFrame, order: list[str], ranks, fanout: int = 1024,
-                  final_rows: int = 100_000, max_rounds: int = 6) -> dict[int, tuple]:
-    """The ``order`` values of the rows at the given 1-based ranks, without sorting the table.
-
-    The first ``order`` column must be numeric and never null; the others
-    only break its ties.  Each round is one aggregate: the rows of every
-    still-open value range are counted in ``fanout`` equal-width sub-ranges,
-    and each wanted rank moves into the sub-range that holds it.  Once that
-    sub-range has at most ``final_rows`` rows they are fetched and sorted on
-    the driver.  A range holding more rows than that in one repeated value
-    cannot be split; the answer then comes from a global rank instead.
-    ``ranks`` is a list, or a function of the row count n giving one (so
-    the count costs no pass of its own).  Returns {rank: tuple of order
-    values}; ranks outside 1..n are left out.
-    """
-    return rows_at_ranks_with_count(df, order, ranks, fanout, final_rows, max_rounds)[1]
-
-
-def rows_at_ranks_with_count(df: DataFrame, order: list[str], ranks, fanout: int = 1024,
-                             final_rows: int = 100_000, max_rounds: int = 6) -> tuple[int, dict[int, tuple]]:
-    """``rows_at_ranks`` that also returns the row count n it measured."""
-    x = F.col(order[0]).cast("double")
-    head = df.agg(F.count(F.lit(1)).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
-    n = head["n"]
-    wanted = sorted({r for r in (ranks(n) if callable(ranks) else ranks) if 1 <= r <= n})
-    if not wanted:
-        return n, {}
-    if n <= final_rows:
-        # The whole table is within the fetch bound: its order columns are the one bucket.
-        ordered = sorted(tuple(r) for r in df.select(*[F.col(c) for c in order]).collect())
-        return n, {r: ordered[r - 1] for r in wanted}
-    found = _refine(df, order, [(F.lit(True), head["lo"], head["hi"], wanted)], fanout, final_rows, max_rounds)
-    return n, {r: v for (_, r), v in found.items()}
-
-
-def grouped_values_at_ranks(df: DataFrame, groups: list[str], value: str, ranks_of, fanout: int = 1024,
-                            final_rows: int = 100_000, max_groups: int = 1000,
-                            max_rounds: int = 6) -> tuple[list[tuple], dict]:
-    """Per group, the values at chosen 1-based ranks of its non-null ``value``s, without sorting.
-
-    ``ranks_of(n)`` gives the ranks wanted in a group of n values.  Every
-    group starts as a root range of its own (its min to max), then refines
-    as in ``rows_at_ranks``; a group (or all groups together) within the
-    fetch bound is sorted on the driver at once.  Returns (groups with their
-    counts as (group values..., n), {(group index, rank): value}).  Raises
-    ``_Unsplittable`` beyond ``max_groups`` groups or for a value range that
-    cannot be split, for the caller to fall back on a global rank.
-    """
-    present = df.filter(F.col(value).isNotNull())
-    x = F.col(value).cast("double")
-    stats = (present.groupBy(*[F.col(g) for g in groups])
-             .agg(F.count(F.lit(1)).alias("__n"), F.min(x).alias("__lo"), F.max(x).alias("__hi"))
-             .limit(max_groups + 1).collect())
-    if len(stats) > max_groups:
-        raise _Unsplittable()
-    keys = [tuple(r[g] for g in groups) for r in stats]
-    out: dict = {}
-    roots, small = [], []
-    for i, r in enumerate(stats):
-        match = F.lit(True)
-        for g, v in zip(groups, keys[i]):
-            match = match & F.col(g).eqNullSafe(F.lit(v))
-        wanted = sorted({k for k in ranks_of(r["__n"]) if 1 <= k <= r["__n"]})
-        (small if r["__n"] <= final_rows else roots).append((i, match, r["__lo"], r["__hi"], wanted))
-    if small and sum(stats[i]["__n"] for i, *_ in small) <= final_rows:
-        pick = F.lit(None).cast("int")
-        for i, match, *_ in reversed(small):
-            pick = F.when(match, F.lit(i)).otherwise(pick)
-        rows = present.select(pick.alias("__g"), F.col(value)).filter(F.col("__g").isNotNull()).collect()
-        values: dict[int, list] = {}
-        for r in rows:
-            values.setdefault(r["__g"], []).append(r[value])
-        for i, _, _, _, wanted in small:
-            ordered = sorted(values.get(i, []))
-            out.update({(i, k): ordered[k - 1] for k in wanted})
-    else:
-        roots = roots + small
-    if roots:
-        found = _refine(present, [value], [(m, lo, hi, w) for _, m, lo, hi, w in roots], fanout, final_rows,
-                        max_rounds)
-        out.update({(roots[j][0], k): v[0] for (j, k), v in found.items()})
-    return [(*keys[i], stats[i]["__n"]) for i in range(len(stats))], out
-
-
-class _Unsplittable(Exception):
-    """A value range that refinement cannot split below the fetch bound."""
-
-
-def rows_at_ranks_or_rank_all(df: DataFrame, order: list[str], ranks, **kw) -> tuple[int, dict[int, tuple]]:
-    """(n, ``rows_at_ranks``), falling back to a global rank when one value holds too many rows."""
-    try:
-        return rows_at_ranks_with_count(df, order, ranks, **kw)
-    except _Unsplittable:
-        ranked = with_global_rank(df.select(*order), order, rank_col="__r")
-        n = ranked.count()
-        wanted = sorted({r for r in (ranks(n) if callable(ranks) else ranks) if 1 <= r <= n})
-        got = ranked.filter(F.col("__r").isin(wanted)).collect()
-        return n, {r["__r"]: tuple(r[c] for c in order) for r in got}
+        ranges = still.select(*[F.col(k).alias(f"r{k}") for k in keys], "lo", "hi").distinct()
+        spread = ranges.withColumn("rslice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+        inside = (F.col("slice") == F.col("rslice")) & F.col("x").between(F.col("lo"), F.col("hi"))
+        for k in keys:
+            inside = inside & F.col(k).eqNullSafe(F.col(f"r{k}"))
+        whole = [f"r{k}" for k in keys] + ["lo", "hi"]
+        parts = (sliced.join(spread, inside)
+                 .groupBy(*whole, _part_of_range(F.col("x"), F.col("lo"), F.col("hi")).alias("part"))
+                 .agg(F.count(F.lit(1)).alias("size"), F.min("x").alias("first"), F.max("x").alias("last")))
+        # At most FANOUT + 2 rows for each range.
+        parts = parts.withColumn("upto", F.sum("size").over(Window.partitionBy(*whole).orderBy("part")))
+        parts = parts.withColumnsRenamed({"lo": "rlo", "hi": "rhi"})
+        same = (F.col("lo") == F.col("rlo")) & (F.col("hi") == F.col("rhi"))
+        for k in keys:
+            same = same & F.col(k).eqNullSafe(F.col(f"r{k}"))
+        before = F.col("upto") - F.col("size")
+        wanted = still.join(parts, same & (F.col("left") > before) & (F.col("left") <= F.col("upto"))).select(
+            *keys, "n", "pos", "rank", F.col("first").alias("lo"), F.col("last").alias("hi"),
+            (F.col("left") - before).alias("left"), F.col("size").alias("among"))
+    return found.select(*[F.col(k).alias(g) for g, k in zip(groups, keys)], "n", "pos", "rank",
+                        F.col("lo").alias("value"), "among", "left")

@@ -8,18 +8,11 @@ never on the number of rows.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.functions.cleaning import is_missing, nan_to_null
-from tablelearn.operators.ordering import with_global_rank
-
-
-def q(name: str) -> Column:
-    """Reference a column whose name may hold dots or spaces."""
-    return F.col(f"`{name}`")
+from tablelearn.functions.cleaning import is_missing, nan_to_null, q
+from tablelearn.operators.ordering import values_at_ranks
 
 
 def _long_form(agg_row_df: DataFrame, items: list[Column]) -> DataFrame:
@@ -80,73 +73,17 @@ def exact_quantiles(long_df: DataFrame, group_cols: list[str], value: str,
                     probs: list[float]) -> DataFrame:
     """Interpolated quantiles per group: position (n - 1)·p of the sorted values.
 
-    The two values bracketing each wanted position are found per group by
-    histogram refinement (``grouped_values_at_ranks``): a few aggregate passes
-    over the (group, value) pairs, no sort and no group gathered into one task.
-    With more groups than that search takes, or a value too frequent to split,
-    the values are ranked globally instead (``_exact_quantiles_by_rank``).
-    Returns (group..., n, q0, q1, ...).
-    """
-    from tablelearn.operators.ordering import _Unsplittable, grouped_values_at_ranks
-
-    present = long_df.select(*[q(g) for g in group_cols], q(value)).filter(q(value).isNotNull())
-
-    def ranks_of(n: int) -> list[int]:
-        out = []
-        for p in probs:
-            pos = (n - 1) * float(p)
-            out += [math.floor(pos) + 1, math.ceil(pos) + 1]
-        return out
-
-    try:
-        groups, values = grouped_values_at_ranks(present, group_cols, value, ranks_of)
-    except _Unsplittable:
-        return _exact_quantiles_by_rank(long_df, group_cols, value, probs)
-    rows = []
-    for gi, (*key, n) in enumerate(groups):
-        qs = []
-        for p in probs:
-            pos = (n - 1) * float(p)
-            lo, hi = values[(gi, math.floor(pos) + 1)], values[(gi, math.ceil(pos) + 1)]
-            qs.append(float(lo) + (pos - math.floor(pos)) * (float(hi) - float(lo)))
-        rows.append((*key, int(n), *qs))
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in present.schema.fields if f.name in group_cols]
-    schema = ", ".join(fields + ["n bigint"] + [f"q{i} double" for i in range(len(probs))])
-    return long_df.sparkSession.createDataFrame(rows, schema)
-
-
-def _exact_quantiles_by_rank(long_df: DataFrame, group_cols: list[str], value: str,
-                             probs: list[float]) -> DataFrame:
-    """``exact_quantiles`` by a global rank of (group, value) over range partitions.
-
-    No group is gathered into one task; only the two rows bracketing each
-    wanted position are fetched.
+    The two values around each position come from ``values_at_ranks``: no sort,
+    and no group gathered into one task.  Returns (group..., n, q0, q1, ...).
     """
-    present = long_df.select(*[q(g) for g in group_cols], q(value)).filter(q(value).isNotNull())
-    ranked = with_global_rank(present, [*group_cols, value], rank_col="__rank")
-    firsts = ranked.groupBy(*[q(g) for g in group_cols]).agg(
-        F.min("__rank").alias("__first"), F.count(F.lit(1)).alias("n"))
-    targets = firsts.select(
-        *[q(g) for g in group_cols], "n", "__first",
-        F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("__pi", "__p"))
-    pos = (F.col("n") - 1) * F.col("__p")
-    targets = targets.select(
-        *[q(g) for g in group_cols], "n", "__pi",
-        (pos - F.floor(pos)).alias("__frac"),
-        F.explode(F.array(
-            F.struct(F.lit(0).alias("__side"), (F.col("__first") + F.floor(pos)).cast("bigint").alias("__rank")),
-            F.struct(F.lit(1).alias("__side"), (F.col("__first") + F.ceil(pos)).cast("bigint").alias("__rank")),
-        )).alias("__t")).select("*", "__t.*").drop("__t")
-    picked = targets.join(ranked.select("__rank", q(value)), "__rank")
-    per_prob = picked.groupBy(*[q(g) for g in group_cols], "n", "__pi", "__frac").agg(
-        F.max(F.when(F.col("__side") == 0, q(value))).alias("__lo"),
-        F.max(F.when(F.col("__side") == 1, q(value))).alias("__hi"))
-    per_prob = per_prob.withColumn(
-        "__q", F.col("__lo") + F.col("__frac") * (F.col("__hi") - F.col("__lo")))
-    out = per_prob.groupBy(*[q(g) for g in group_cols], "n").pivot(
-        "__pi", list(range(len(probs)))).agg(F.first("__q"))
-    return out.select(*[q(g) for g in group_cols], "n",
-                      *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))])
+    spots = [lambda n, p=float(p): (n - 1) * F.lit(p) for p in probs]
+    found = values_at_ranks(long_df, group_cols, value, lambda n: F.array(
+        *[(end(at(n)) + 1).cast("bigint") for at in spots for end in (F.floor, F.ceil)]))
+    sides = found.groupBy(*[q(g) for g in group_cols], "n").agg(*[
+        F.max(F.when(F.col("pos") == i, F.col("value").cast("double"))).alias(f"__v{i}") for i in range(2 * len(probs))])
+    between = [(F.col(f"__v{2 * i}") + (at(F.col("n")) - F.floor(at(F.col("n")))) * (F.col(f"__v{2 * i + 1}") - F.col(f"__v{2 * i}")))
+               .alias(f"q{i}") for i, at in enumerate(spots)]
+    return sides.select(*[q(g) for g in group_cols], "n", *between)
 
 
 def describe_quartiles(df: DataFrame, cols: list[str], exact: bool = True,

@@ -8,6 +8,7 @@ fields are the ordering, which aggregates partially on every partition.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,13 +121,15 @@ def merge_profiles(snapshots: DataFrame, profile: DataFrame | None = None,
     return best.join(counts, "email").select(*SHOPPER_COLUMNS, "snapshots"), all_seen
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-
+def _latest_version(spark: SparkSession, base: str) -> int:
+    """Number of the newest complete version of the stored profile; 0 before the first."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        versions = spark.read.schema("version long").parquet(f"{base}/versions")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    return versions.agg(F.max("version")).first()[0] or 0
 
 
 def shopper_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,19 +138,19 @@ def shopper_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
     The stored profile and its set of seen snapshots (when a previous run left
     them) are merged with the snapshots read now; merging the same snapshots
     again changes nothing, and an older snapshot never replaces a newer one.
-    The merged tables are checkpointed before they replace the files they
-    were read from.
+    Every run writes a new version beside the old ones and only then adds its
+    number to the list of versions, so a failed run leaves the last one in use.
+    Old versions stay until whoever runs the job removes them.
     """
     base = table_path(spark, "shopper_profiles", folder)
-    old_profile = _read_if_present(spark, f"{base}/profile")
-    old_seen = _read_if_present(spark, f"{base}/seen")
-    if old_profile is None or old_seen is None:
-        old_profile = old_seen = None
-    profile, seen = merge_profiles(shoppers(spark, folder), old_profile, old_seen)
-    profile, seen = profile.checkpoint(), seen.checkpoint()
-    profile.write.mode("overwrite").parquet(f"{base}/profile")
-    seen.write.mode("overwrite").parquet(f"{base}/seen")
-    return spark.read.parquet(f"{base}/profile").select(*SHOPPER_COLUMNS, "snapshots")
+    last = _latest_version(spark, base)
+    stored = [spark.read.parquet(f"{base}/{part}-{last}") for part in ("profile", "seen")] if last else [None, None]
+    profile, seen = merge_profiles(shoppers(spark, folder), *stored)
+    # A failed run may have left files under the next number.
+    profile.write.mode("overwrite").parquet(f"{base}/profile-{last + 1}")
+    seen.write.mode("overwrite").parquet(f"{base}/seen-{last + 1}")
+    spark.range(last + 1, last + 2).select(F.col("id").alias("version")).write.mode("append").parquet(f"{base}/versions")
+    return spark.read.parquet(f"{base}/profile-{last + 1}").select(*SHOPPER_COLUMNS, "snapshots")
 
 
 def shopper_spend_density(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,12 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tablelearn.operators import clean, distributions, features, metrics, neighbors, ordering, profile, split
-from tablelearn.operators.cluster import fit_kmeans_many
+from tablelearn.operators.cluster import _partial_sums, fit_kmeans_many
 
 
 def interpolated(values, p):
@@ -156,14 +157,14 @@ def test_joint_kmeans_recovers_blobs_and_is_a_fixed_point(spark):
     pts = np.vstack([c + rng.normal(scale=0.5, size=(200, 2)) for c in centres])
     df = spark.createDataFrame([(i, [float(a), float(b)]) for i, (a, b) in enumerate(pts)],
                                "key bigint, x array<double>").cache()
-    fits = fit_kmeans_many(df, "key", "x", [2, 3], sample_rows=100)
+    fits = fit_kmeans_many(df, "key", "x", [2, 3])
     c3, stats3 = fits[3]
     near = ((pts[:, None, :] - c3[None]) ** 2).sum(2).argmin(1)
     for j in range(3):
         assert np.allclose(pts[near == j].mean(0), c3[j], atol=1e-9)
         assert stats3[j][0] == (near == j).sum()
     assert sorted(np.round(c3).tolist()) == sorted(centres.tolist())
-    alone = fit_kmeans_many(df, "key", "x", [3], sample_rows=100)[3][0]
+    alone = fit_kmeans_many(df, "key", "x", [3])[3][0]
     assert np.allclose(alone, c3)
 
 
@@ -249,52 +250,48 @@ def test_summaries_do_not_depend_on_partitioning(spark):
     assert run(base.repartition(1)) == run(base.repartition(13)) == run(base.repartition(5, "g"))
 
 
-@pytest.mark.parametrize("fanout,final_rows", [(1024, 100_000), (4, 10)])
-def test_rows_at_ranks_match_a_sort(spark, fanout, final_rows):
+def ranked(df, groups, value, ranks):
+    found = ordering.values_at_ranks(df, groups, value, lambda n: F.array(*[F.lit(r) for r in ranks])).collect()
+    return {(*[r[g] for g in groups], r["rank"]): r["value"] for r in found}
+
+
+def test_values_at_ranks_match_a_sort(spark):
     rng = np.random.default_rng(4)
-    rows = [(float(v), int(i)) for i, v in enumerate(np.round(rng.normal(size=1500), 2))]  # many tied values
-    df = spark.createDataFrame(rows, "v double, k bigint")
-    ranks = [1, 2, 750, 1499, 1500, 3000]
-    got = ordering.rows_at_ranks(df, ["v", "k"], ranks, fanout=fanout, final_rows=final_rows)
-    ordered = sorted(rows)
-    assert got == {r: ordered[r - 1] for r in ranks if r <= 1500}
-
-
-def test_rows_at_ranks_fall_back_on_a_hot_value(spark):
-    rows = [(7.0 if i % 3 else float(i), i) for i in range(600)]  # two thirds share one value
-    df = spark.createDataFrame(rows, "v double, k bigint")
-    with pytest.raises(Exception):
-        ordering.rows_at_ranks(df, ["v", "k"], [300], fanout=4, final_rows=10)
-    n, got = ordering.rows_at_ranks_or_rank_all(df, ["v", "k"], lambda rows: [1, rows // 2, rows],
-                                                fanout=4, final_rows=10)
-    ordered = sorted(rows)
-    assert n == 600 and got == {1: ordered[0], 300: ordered[299], 600: ordered[599]}
-
-
-def test_grouped_values_at_ranks_refine_with_a_null_group(spark):
-    rng = np.random.default_rng(9)
-    rows = [(["a", "b", None][i % 3], float(np.round(rng.normal(), 1))) for i in range(900)]  # many ties
-    rows += [("c", None)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    groups, values = ordering.grouped_values_at_ranks(df, ["g"], "v", lambda n: [1, n // 2, n],
-                                                      fanout=4, final_rows=20)
-    for gi, (g, n) in enumerate(groups):
-        vals = sorted(v for gg, v in rows if gg == g and v is not None)
-        assert n == len(vals)
-        for k in [1, n // 2, n]:
-            assert values[(gi, k)] == vals[k - 1]
-    assert {g for g, _ in groups} == {"a", "b", None}
-
-
-def test_quantiles_agree_with_the_ranked_fallback(spark):
-    rng = np.random.default_rng(10)
-    rows = [(int(g), float(x)) for g, x in zip(rng.integers(0, 5, 3000), rng.exponential(size=3000))]
-    df = spark.createDataFrame(rows, "g int, x double")
-    fast = sorted(tuple(r) for r in profile.exact_quantiles(df, ["g"], "x", [0.1, 0.5, 0.9]).collect())
-    ranked = sorted(tuple(r) for r in profile._exact_quantiles_by_rank(df, ["g"], "x", [0.1, 0.5, 0.9]).collect())
-    assert len(fast) == len(ranked) == 5
-    for a, b in zip(fast, ranked):
-        assert a[:2] == b[:2] and all(math.isclose(u, v, rel_tol=1e-12) for u, v in zip(a[2:], b[2:]))
+    rows = [(["a", "b", None][i % 3], float(np.round(v, 2)), int(i) * 2 ** 40 - 2 ** 50)
+            for i, v in enumerate(rng.normal(size=1500))]  # many tied values
+    rows += [("c", None, None), ("d", float("inf"), 2 ** 63 - 1), ("d", float("-inf"), -2 ** 63), ("d", 5.0, 7),
+             ("d", 5.0, 8), ("d", 1e-300, 9)]
+    df = spark.createDataFrame(rows, "g string, v double, k bigint")
+    ranks = [1, 2, 3, 250, 499, 500, 3000]
+    for i, column in [(1, "v"), (2, "k")]:
+        wanted = {}
+        for g in ["a", "b", None, "d"]:
+            values = sorted(r[i] for r in rows if r[0] == g)
+            wanted |= {(g, r): values[r - 1] for r in ranks if r <= len(values)}
+        assert ranked(df, ["g"], column, ranks) == wanted
+    assert ranked(df.filter("false"), [], "v", [1]) == {}
+
+
+def test_values_at_ranks_end_early_on_frequent_values(spark, monkeypatch):
+    written = []
+    path_of = ordering.scratch_path
+    monkeypatch.setattr(ordering, "scratch_path", lambda *a: written.append(a) or path_of(*a))
+    df = spark.range(300_000).select((F.col("id") % 3).cast("double").alias("v"))
+    assert ranked(df, [], "v", [1, 100_001, 300_000]) == {(1,): 0.0, (100_001,): 1.0, (300_000,): 2.0}
+    assert len(written) == 2
+
+
+def test_exact_split_orders_rows_of_equal_hash_by_key(spark, monkeypatch):
+    monkeypatch.setattr(split, "hash_unit", lambda key, seed: (key % 2).cast("double"))
+    parts = split.exact_split(spark.range(20), "id", 0.3).collect()
+    assert {r["id"] for r in parts if r["part"] == "test"} == {0, 2, 4, 6, 8, 10}
+
+
+def test_a_task_sends_one_row_per_cluster_however_many_batches_it_reads():
+    centres = {2: np.array([[0.0], [10.0]])}
+    batches = [pd.DataFrame({"x": [[1.0], [9.0], [11.0]]})] * 50
+    sent = pd.concat(_partial_sums(centres, "x")(iter(batches)))
+    assert sent[["cluster", "rows", "cost", "s0"]].values.tolist() == [[0, 50, 50, 50], [1, 100, 100, 1000]]
 
 
 def test_approximate_neighbours_probe_until_k_rows(spark):
