@@ -1,8 +1,10 @@
 """URL filter: policy rules first, then a character language-model ratio for all other URLs.
 
-Two smoothed Markov models of variable order learn what accepted and rejected
-URLs look like.  A URL is blocked where the rejected model explains it better,
-per character, than a calibrated limit.  Everything is DataFrame work.
+Two smoothed Markov models of variable order learn what the words of accepted
+and rejected URLs look like.  A URL is blocked where the rejected model explains
+one of its words better, per character, than a calibrated limit.  URLs that
+neither the policy nor a known word speaks for or against teach the models
+nothing.  Everything is DataFrame work.
 """
 
 from __future__ import annotations
@@ -16,13 +18,35 @@ from tablelearn.llm.common import table, written
 
 #: Site policy of the registered job: host and path, and the verdict for what lies below them.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Host words of known unwanted sites; URLs that hold one are the examples of rejected URLs.
+#: Parts of words that mark unwanted sites wherever they occur in a word.
 SEED_WORDS = ("adult", "bets", "casino", "gambl", "poker", "porn", "spam", "viagra", "xxx")
+#: Words that mark an unwanted site only as a whole and in its host: "ads" does, "downloads" does not.
+SEED_NAMES = tuple("""
+    ads adserver adserv adclick adtrack track tracker trackers tracking clicktrack popunder popads doubleclick pill pills pharma cialis
+    levitra xanax tramadol steroids bet betting bookmaker jackpot roulette slots blackjack baccarat bingo lottery sex sexy nude nudes
+    escort escorts hentai fetish milf camgirls warez keygen cracked torrent malware phishing payday replica""".split())
+#: Words that URLs of all kinds of sites hold.
+ORDINARY_WORDS = tuple("""
+    about account answers archive article articles author authors bank biology blog blogs book books business calendar category
+    center cloud club code college comments community company contact content corp country course courses culture data default design
+    dev developer docs documents download downloads economy education energy engineering english events example family farm fashion
+    feed files film finance food forum free games garden gallery general government group guide health help history home hotel house
+    html http image images index info international item journal kids language latest law learn library life link list live local
+    magazine mail main maps market media medicine members mobile museum music nature network news office online open opinion org
+    page pages parents park people philosophy photo photos physics podcast policy politics post posts press privacy product products
+    profile programs project projects public question questions radio read recipes reports research resources review reviews school
+    science search section service services shop site society software sport sports start static stories story student students
+    support teacher team tech technology terms theatre topic topics town travel tutorial university update user users video videos
+    weather web wiki win wissen world writing www zeitung""".split())
 #: Characters a prediction may look back on, at most.
 ORDER = 4
-#: Share of accepted examples that the calibrated limit may block.
+#: Share of accepted words, kept from the models, that the calibrated limit may block.
 FALSE_BLOCKS = 0.001
 LARGEST_ALPHABET = 256
+#: Least limit: a word must be this much likelier, per character and as a logarithm, among rejected ones.
+LEAST_LIMIT = 1.5
+#: Letters of the shortest word that is judged; fewer tell nothing.
+SHORTEST = 3
 
 
 def host_and_path(url: str = "url") -> tuple[Column, Column]:
@@ -81,31 +105,49 @@ def log_ratios(shapes: DataFrame) -> DataFrame:
     return each.join(ratio, "gram").groupBy("shape").agg(F.avg("ratio").alias("ratio"))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], seed_words: tuple[str, ...] = SEED_WORDS) -> DataFrame:
+def _any(column: Column, parts: tuple[str, ...]) -> Column:
+    return reduce(lambda a, b: a | b, (F.contains(column, F.lit(x)) for x in parts), F.lit(False))
+
+
+def judge_urls(pages: DataFrame, rules: dict[str, str], seed_words: tuple[str, ...] = SEED_WORDS,
+               seed_names: tuple[str, ...] = SEED_NAMES) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``ratio`` to the ``page_id`` and ``url`` of every row.
 
-    A rule decides where one fits.  All other URLs are blocked if their
-    log-likelihood difference is above the calibrated limit.  URLs are compared
-    by shape (host and path with every number as one 0), so a busy site is
-    scored once.  Null and malformed URLs have an empty shape and are allowed.
+    A rule decides where one fits.  All other URLs are blocked if they hold a
+    seed, or if the log-likelihood difference of the most suspicious word in their
+    host (``ratio``) is above the calibrated limit.  Rejected examples are words
+    with a seed; accepted ones are the other host words of URLs that a rule
+    allows, and ``ORDINARY_WORDS``.  Each distinct word counts once, so a busy
+    site weighs no more than others.  In paths only ``seed_words`` tell, as an
+    article may well be about tracks or pills.  Null and malformed URLs have no
+    words and are allowed.
     """
+    spark = pages.sparkSession
     host, path = host_and_path()
     shape = F.regexp_replace(F.concat(F.lower("host"), F.lower("path")), r"\d+", "0")
     rows = (pages.select("page_id", "url").withColumns({"host": host, "path": path})
             .withColumns({"rule": matching_rule(rules), "shape": shape}))
-    seeded = reduce(lambda a, b: a | b, (F.contains("shape", F.lit(w)) for w in seed_words), F.lit(False))
-    shapes = rows.filter("shape <> ''").groupBy("shape").count().select(
-        "shape", F.when(seeded, 0).otherwise(F.col("count")).alias("accepted"),
-        F.when(seeded, F.col("count")).otherwise(0).alias("rejected"))
-    shapes = written(shapes, "url_shapes")
-    ratios = written(log_ratios(shapes).join(shapes, "shape"), "url_ratios")
-    limit = ratios.filter("accepted > 0").agg(F.expr(f"percentile_approx(ratio, {1 - FALSE_BLOCKS})")).first()[0]
-    limit = max(limit or 0.0, 0.0)
+    trusted = F.coalesce(F.col("rule").isin([k for k, v in rules.items() if v == "allow"]), F.lit(False))
+    split = lambda part: F.filter(F.split(F.regexp_extract("shape", part, 1), r"[^\p{L}\p{M}]+"), lambda w: F.length(w) >= SHORTEST)
+    words = F.array_distinct(F.concat(split("^([^/]*)"), F.filter(split("(/.*)"), lambda w: _any(w, seed_words))))
+    shapes = written(rows.filter("shape <> ''").groupBy("shape").agg(F.max(trusted).alias("trusted")).select(
+        "shape", "trusted", F.explode(words).alias("word")), "url_words")
+    known = spark.range(1).select(F.explode(F.array(*map(F.lit, seed_words + seed_names + ORDINARY_WORDS))).alias("word"), F.lit(True).alias("trusted"))
+    seeded = _any(F.col("word"), seed_words) | F.col("word").isin(list(seed_names))
+    kept_back = F.pmod(F.xxhash64("word"), F.lit(5)) == 0
+    examples = written(shapes.select("word", "trusted").union(known).groupBy("word").agg(F.max("trusted").alias("trusted")).select(
+        F.concat("word", F.lit("$")).alias("shape"), (F.col("trusted") & ~seeded & ~kept_back).cast("int").alias("accepted"),
+        seeded.cast("int").alias("rejected"), (F.col("trusted") & ~seeded & kept_back).alias("kept_back")), "url_examples")
+    ratios = written(log_ratios(examples).join(examples, "shape").select(F.rtrim("shape", F.lit("$")).alias("word"), "ratio", "rejected", "kept_back"), "url_ratios")
+    limit = ratios.filter("kept_back").agg(F.expr(f"percentile_approx(ratio, {1 - FALSE_BLOCKS})")).first()[0]
+    limit = max(limit or 0.0, LEAST_LIMIT)
+    worst = written(shapes.select("shape", "word").join(ratios, "word").groupBy("shape").agg(
+        F.max("ratio").alias("ratio"), (F.max("rejected") > 0).alias("seeded")), "url_worst")
     verdicts = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair)) if rules else F.lit(None)
-    judged = rows.join(ratios.select("shape", "ratio"), "shape", "left")
+    judged = rows.join(worst, "shape", "left")
     by_rule = F.when(F.col("rule").isNotNull(), F.element_at(verdicts, F.col("rule"))) if rules else F.lit(None)
     return judged.select("page_id", "url", "host", "path", "rule", F.coalesce(
-        by_rule, F.when(F.col("ratio") > limit, "block").otherwise("allow")).alias("verdict"), "ratio")
+        by_rule, F.when(F.col("seeded") | (F.col("ratio") > limit), "block").otherwise("allow")).alias("verdict"), "ratio")
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,3 +91,13 @@ def test_url_rules_and_model(spark):
         ("notnet", "/en/", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"), ("b.net", "", None, "allow")]
     assert {found[i].verdict for i in range(6, 206)} == {"allow"} and {found[i].verdict for i in range(206, 266)} == {"block"}
     assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_unwanted_hosts_without_a_seed_word(spark):
+    # Hosts made up for the test; each unwanted one is busier than all wanted ones together.
+    unwanted = ["ads-track.site.org", "cheap-pills.site.org", "pokrr-pillz.site.org", "trackerz.site.org"]
+    wanted = ["soundtrack.site.org", "downloads.site.org", "bundestag.site.org", "news.site.org/ads-and-pills"]
+    urls = [f"http://{x}/{i}" for x in unwanted for i in range(50)] + [f"http://{x}/1" for x in wanted]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {(r.host, r.verdict) for r in judge_urls(pages, {}).collect()}
+    assert found == {(x, "block") for x in unwanted} | {(x.split("/")[0], "allow") for x in wanted}
