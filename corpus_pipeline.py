@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablelearn.llm.common import fold, table, written
 from tablelearn.llm.language import UNKNOWN, fit_languages, with_language
 from tablelearn.llm.near_duplicates import near_duplicates
-from tablelearn.llm.packing import packed_documents
+from tablelearn.llm.packing import packed_ids
 from tablelearn.llm.toxicity import TOXIC_SCORE, fit_toxicity, with_toxicity
 
 
@@ -41,8 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each remaining document's tokens lie in the training sequences."""
-    return packed_documents(spark, folder, docs)
+    """The training sequences: the token ids of each remaining document and where they lie."""
+    return packed_ids(docs)
 
 
 def _columns(docs: DataFrame) -> list[str]:

@@ -189,9 +189,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, length: int
     return out.select("doc_id", "start", "ids", "doc_tokens", F.col("window").alias("sequence_id"), "offset")
 
 
-def packed_documents(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
-    """Where each document's tokens lie in the training sequences, with a checksum of every piece's ids."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = pack_documents(table(spark, folder, "documents") if docs is None else docs, tokenizer)
+def packed_ids(docs: DataFrame) -> DataFrame:
+    """Each piece of ``docs`` in the training sequences: its token ids, where they lie, and their number and checksum."""
+    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return pieces.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"),
-                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in the training sequences, with a checksum of every piece's ids."""
+    return packed_ids(table(spark, folder, "documents")).drop("ids")
