@@ -36,6 +36,10 @@ _ASIDE_NAMES = re.compile(
     r"nav\w*|menu|footer|masthead|breadcrumbs?|share|sharing|social|related|newsletter|subscribe|popup|modal|widget)(?=$|[\s_-])", re.I)
 
 
+#: Class names that say how a page is laid out, not what an element is.
+_LAYOUT_NAMES = re.compile(r"\S*(?<![a-z])(?:has|no|with)[-_]\S+", re.I)
+
+
 class Node:
     """An element with its children: elements and pieces of text, in page order."""
 
@@ -52,17 +56,25 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("page")
         self.open = [self.root]
+        self.wrappers: set[int] = set()  # elements that only their class or id, or being a form, sets aside
+        self.articles: list[list[Node]] = []  # what is set aside around each article
 
     def handle_starttag(self, tag, attrs):
         if tag not in _INLINE:
             self._imply(tag)
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden")}
         inside = any(x.tag in ("article", "main") for x in self.open)
-        aside = (tag in _ASIDE or tag == "header" and not inside or "hidden" in named or named.get("aria-hidden") == "true"
-                 or named.get("role", "").lower() in _ASIDE_ROLES
-                 or tag not in ("html", "body", "article", "main")
-                 and bool(_ASIDE_NAMES.search(named.get("class", "")) or _ASIDE_NAMES.search(named.get("id", ""))))
-        node = Node(tag, aside)
+        aside = (tag in _ASIDE and tag != "form" or tag == "header" and not inside or "hidden" in named
+                 or named.get("aria-hidden") == "true" or named.get("role", "").lower() in _ASIDE_ROLES)
+        called = tag == "form" or tag not in ("html", "body", "article", "main") and any(
+            _ASIDE_NAMES.search(_LAYOUT_NAMES.sub(" ", named.get(x, ""))) for x in ("class", "id"))
+        node = Node(tag, aside or called)
+        if called and not aside:
+            self.wrappers.add(id(node))
+        if tag in ("article", "main") and not aside:
+            around = [x for x in self.open if x.aside]
+            if all(id(x) in self.wrappers for x in around):
+                self.articles.append(around)
         self.open[-1].children.append(node)
         if tag not in _VOID and len(self.open) < DEEPEST:
             self.open.append(node)
@@ -89,9 +101,12 @@ class _Builder(HTMLParser):
 
 
 def parse(html: str | None) -> Node:
+    """The page's tree.  What lies around the outermost article is never set aside by its name alone."""
     builder = _Builder()
     builder.feed(html or "")
     builder.close()
+    for node in min(builder.articles, key=len, default=[]):
+        node.aside = False
     return builder.root
 
 
