@@ -34,3 +34,24 @@ def bounded_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:
     if share >= 1:
         return df
     return df.filter(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
+def finite_vector(name: str) -> Column:
+    """Whether the array column is present and holds only finite numbers."""
+    return F.coalesce(F.forall(name, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+
+
+def with_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Add to every row the columns of its group; null keys form a group too.
+
+    ``groups`` has one row per ``key`` with the number of its rows in ``size``.
+    Groups holding over a thousandth of all rows, so fewer than a thousand,
+    are broadcast and never meet in one task; all others are joined by key.
+    """
+    share = rows.count() / 1000
+    groups = groups.withColumnRenamed(key, "_group")
+    large, small = groups.filter(F.col(size) > share), groups.filter(F.col(size) <= share)
+    same = F.col(key).eqNullSafe(F.col("_group"))
+    return (rows.join(F.broadcast(large), same)
+            .union(rows.join(F.broadcast(large.select("_group")), same, "left_anti").join(small, same))
+            .drop("_group"))
