@@ -22,9 +22,16 @@ def _as_column(key) -> Column:
     return F.col(key) if isinstance(key, str) else key
 
 
+def _hash_number(key, seed: int) -> Column:
+    text = F.concat(F.lit(f"{seed}:"), _as_column(key).cast("string"))
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+
+
 def hash_unit(key, seed: int = DEFAULT_SEED) -> Column:
     """Uniform number in [0, 1) determined by ``seed`` and the key's text."""
-    text = F.concat(F.lit(f"{seed}:"), _as_column(key).cast("string"))
-    head = F.substring(F.md5(text), 1, 8)
-    return F.conv(head, 16, 10).cast("bigint").cast("double") / F.lit(_TWO_POW_32)
+    return _hash_number(key, seed).cast("double") / F.lit(_TWO_POW_32)
+
 
+def hash_fold(key, folds: int, seed: int = DEFAULT_SEED) -> Column:
+    """Fold 0..folds-1 determined by ``seed`` and the key's text."""
+    return (_hash_number(key, seed) % folds).cast("int")

@@ -7,8 +7,11 @@ scoring is a map over rows with no shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,3 +82,31 @@ def ranked_importances(items: list[tuple[str, float]]) -> list[tuple[str, float,
     order = sorted(items, key=lambda t: (-t[1], t[0]))
     return [(n, v, i + 1) for i, (n, v) in enumerate(order)]
 
+
+def out_of_fold_labels(df: DataFrame, features: str, label: str, fold: str, folds: int, num_trees: int = 100,
+                       max_depth: int = 5) -> DataFrame:
+    """Add each row's most probable label, from a forest that never saw the row's fold.
+
+    ``label`` is text of any number of values; its dictionary is learnt from
+    ``df``.  Adds ``predicted`` and ``recorded_probability``, the forest's
+    probability of the row's own label (0 if the other folds lack it).  Both
+    are null where the other folds are empty.
+    """
+    index = StringIndexer(inputCol=label, outputCol="__label", stringOrderType="alphabetAsc").fit(df) if not df.isEmpty() else None
+    none = df.withColumns({"predicted": F.lit(None).cast("string"), "recorded_probability": F.lit(None).cast("double")})
+    if index is None:
+        return none
+    rows = index.transform(df).cache()
+    own = F.get(vector_to_array("probability"), F.col("__label").cast("int"))
+    text = IndexToString(inputCol="prediction", outputCol="predicted", labels=index.labels)
+    parts = []
+    for i in range(folds):
+        train, held = rows.filter(F.col(fold) != i), rows.filter(F.col(fold) == i)
+        if train.isEmpty():
+            return none
+        if not held.isEmpty():
+            model = fit_random_forest(train, features, "__label", num_trees=num_trees, max_depth=max_depth)
+            parts.append(text.transform(model.transform(held)).withColumn("recorded_probability", own)
+                         .select(*df.columns, "predicted", "recorded_probability"))
+    rows.unpersist()
+    return reduce(DataFrame.unionByName, parts)

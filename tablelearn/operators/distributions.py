@@ -39,31 +39,45 @@ def equal_width_bin(x: Column, lo, hi, bins: int) -> Column:
     return F.when(x.isNotNull(), F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int"))
 
 
-def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
+def data_driven_bins(df: DataFrame, col: str, most: int = 50) -> int:
+    """Number of equal-width bins that suits the column's spread, at most ``most``.
+
+    The width is 2 * IQR / n^(1/3); where half of the values are equal, sqrt(n)
+    bins are taken.
+    """
+    row = df.agg(F.min(nan_to_null(q(col))).alias("lo"), F.max(nan_to_null(q(col))).alias("hi")).first()
+    if row["lo"] is None or row["lo"] == row["hi"]:
+        return 1
+    found = exact_quantiles(df.select(nan_to_null(q(col)).alias("x")), [], "x", [0.25, 0.75]).first()
+    spread, n = found["q1"] - found["q0"], found["n"]
+    if spread == 0:
+        return min(math.isqrt(n), most)
+    return min(math.ceil(min((row["hi"] - row["lo"]) / (2 * spread / n ** (1 / 3)), most)), most)
+
+
+def histogram(df: DataFrame, col: str, bins: int | None = None, by: Column | None = None) -> DataFrame:
     """Equal-width counts and densities; empty bins are kept.
 
-    Columns: bin, lower, upper, rows, density (rows / (n·width)).
+    Columns: bin, lower, upper, rows, density (rows / (n·width)).  Without
+    ``bins`` their number follows from the data.  With ``by`` each of its values
+    (null is one) has its own rows and density over the same bins, and comes
+    first as column ``by``.
     """
-    values = df.select(nan_to_null(q(col)).alias("x")).filter(F.col("x").isNotNull())
-    stats = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"),
-                       F.count(F.lit(1)).alias("n")).first()
-    spark = df.sparkSession
-    schema = "bin int, lower double, upper double, rows bigint, density double"
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if n == 0:
-        return spark.createDataFrame([], schema)
-    if hi == lo:
-        return spark.createDataFrame([(0, float(lo), float(lo), int(n), None)], schema)
-    width = (hi - lo) / bins
-    counts = values.groupBy(equal_width_bin(F.col("x"), lo, hi, bins).alias("bin")).agg(
-        F.count(F.lit(1)).alias("rows"))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    # ``counts`` has at most ``bins`` rows, so broadcasting it is bounded by the parameter.
-    out = grid.join(F.broadcast(counts), "bin", "left").select(
-        "bin", (F.lit(lo) + F.col("bin") * F.lit(width)).alias("lower"),
-        (F.lit(lo) + F.col("bin") * F.lit(width) + F.lit(width)).alias("upper"),
-        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
-    return out.withColumn("density", F.col("rows") / F.lit(n * width))
+    bins = bins or data_driven_bins(df, col)
+    values = df.select(nan_to_null(q(col)).alias("x"), (F.lit(0) if by is None else by).alias("by")).filter(F.col("x").isNotNull())
+    stats = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
+    lo, hi = stats["lo"], stats["hi"]
+    constant = lo is None or hi == lo
+    lo, width = float(lo or 0), 0.0 if constant else (hi - lo) / bins
+    # One row per group and occupied bin, then one per group with all of its bins.
+    counts = values.groupBy("by", equal_width_bin(F.col("x"), lo, hi, bins).alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
+    groups = counts.groupBy("by").agg(F.sum("rows").alias("n"), F.map_from_entries(F.collect_list(F.struct("bin", "rows"))).alias("filled"))
+    lower = F.lit(lo) + F.col("bin") * F.lit(width)
+    out = groups.select("by", "n", "filled", F.explode(F.sequence(F.lit(0), F.lit(0 if constant else bins - 1))).alias("bin")).select(
+        "by", "bin", lower.alias("lower"), (lower + F.lit(width)).alias("upper"),
+        F.coalesce(F.try_element_at("filled", F.col("bin")), F.lit(0)).cast("bigint").alias("rows"),
+        (F.coalesce(F.try_element_at("filled", F.col("bin")), F.lit(0)) / F.nullif(F.col("n") * F.lit(width), F.lit(0.0))).alias("density"))
+    return out.drop("by") if by is None else out
 
 
 def density_curve(df: DataFrame, col: str, grid: int = 100) -> DataFrame:

@@ -4,7 +4,7 @@
 narrower value ranges: one aggregate a round, whatever the number of rows,
 groups or repeated values.
 
-``with_global_rank`` numbers every row.  ``row_number()`` over an unpartitioned
+``running_totals`` adds up columns along an order, ``with_global_rank`` numbers every row.  ``row_number()`` over an unpartitioned
 window moves every row into one task; here the rows are range-partitioned on the
 sort key instead, every partition is sorted locally, and a partition's first rank
 is the number of rows in the partitions before it.
@@ -133,3 +133,31 @@ def values_at_ranks(df: DataFrame, groups: list[str], value: str, ranks: Callabl
             (F.col("left") - before).alias("left"), F.col("size").alias("among"))
     return found.select(*[F.col(k).alias(g) for g, k in zip(groups, keys)], "n", "pos", "rank",
                         F.col("lo").alias("value"), "among", "left")
+
+
+def running_totals(df: DataFrame, groups: list[str], value: str, sums: list[str]) -> DataFrame:
+    """Per group and distinct ``value``, the sums of the columns ``sums`` over all rows up to that value.
+
+    Returns the group columns, ``value``, and each sum under its own name.
+    Rows with equal values are added up before anything is sorted.  The values
+    are then cut into ranges, each task runs through its own range, and the
+    totals of the ranges before it are added: no group needs a single task.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "totals")
+    (df.groupBy(*[q(c) for c in [*groups, value]]).agg(*[F.sum(q(c)).alias(c) for c in sums])
+     .repartitionByRange(*[q(c) for c in [*groups, value]]).withColumn("__part", F.spark_partition_id())
+     .write.parquet(path))
+    cut = spark.read.parquet(path)
+    inside = Window.partitionBy(*[q(c) for c in groups], "__part").orderBy(q(value))
+    before = Window.partitionBy(*[q(c) for c in groups]).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range and group, however many rows they hold.
+    ranges = (cut.groupBy(*[q(c) for c in groups], "__part").agg(*[F.sum(q(c)).alias(c) for c in sums])
+              .select(*[q(c).alias(f"__g{i}") for i, c in enumerate(groups)], F.col("__part").alias("__range"),
+                      *[F.coalesce(F.sum(q(c)).over(before), F.lit(0)).alias(f"__s{i}") for i, c in enumerate(sums)]))
+    same = F.col("__part") == F.col("__range")
+    for i, c in enumerate(groups):
+        same = same & q(c).eqNullSafe(F.col(f"__g{i}"))
+    return (cut.select(*[q(c) for c in [*groups, value]], "__part", *[F.sum(q(c)).over(inside).alias(c) for c in sums])
+            .join(ranges, same)
+            .select(*[q(c) for c in [*groups, value]], *[(q(c) + F.col(f"__s{i}")).alias(c) for i, c in enumerate(sums)]))

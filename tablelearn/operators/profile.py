@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
 from tablelearn.functions.cleaning import is_missing, nan_to_null, q
-from tablelearn.operators.ordering import values_at_ranks
+from tablelearn.operators.ordering import running_totals, values_at_ranks
 
 
 def _long_form(agg_row_df: DataFrame, items: list[Column]) -> DataFrame:
@@ -60,6 +61,65 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     return _long_form(wide, items)
 
 
+def profile_columns(df: DataFrame) -> DataFrame:
+    """Every column at a glance, text and times included, from one pass over the table.
+
+    One row per column: ``column``, ``data_type``, ``rows``, ``present`` (neither
+    null nor NaN), ``distinct_values`` (a mergeable sketch: exact for small
+    counts, else within about one percent), and over the present values
+    ``mean``, ``stddev``, ``min_number``, ``max_number`` of numbers, ``min_text``,
+    ``max_text`` by code point, ``min_time``, ``max_time``.  Columns of other
+    types are only counted.
+    """
+    aggs, items = [F.count(F.lit(1)).alias("rows")], []
+    for i, field in enumerate(df.schema.fields):
+        x = F.when(~is_missing(df, field.name), q(field.name))
+        is_a = lambda *kinds: isinstance(field.dataType, kinds)
+        number, text, time = is_a(NumericType), is_a(StringType), is_a(TimestampType, TimestampNTZType)
+        # Zero and minus zero are one value.
+        hashed = F.xxhash64(x + F.lit(0).cast(field.dataType) if number else x)
+        aggs += [F.count(x).alias(f"n{i}"), F.hll_sketch_agg(F.when(x.isNotNull(), hashed), 14).alias(f"d{i}")]
+        if number:
+            aggs += [F.avg(x.cast("double")).alias(f"m{i}"), F.stddev_samp(x.cast("double")).alias(f"s{i}")]
+        if number or text or time:
+            aggs += [F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+        end = lambda side, wanted, kind: (F.col(f"{side}{i}") if wanted else F.lit(None)).cast(kind)
+        items.append(F.struct(
+            F.lit(field.name).alias("column"), F.lit(field.dataType.simpleString()).alias("data_type"), F.col("rows"),
+            F.col(f"n{i}").alias("present"), F.coalesce(F.hll_sketch_estimate(f"d{i}"), F.lit(0)).alias("distinct_values"),
+            end("m", number, "double").alias("mean"),
+            F.when(F.col(f"n{i}") >= 2, end("s", number, "double")).alias("stddev"),
+            end("lo", number, "double").alias("min_number"), end("hi", number, "double").alias("max_number"),
+            end("lo", text, "string").alias("min_text"), end("hi", text, "string").alias("max_text"),
+            end("lo", time, "timestamp_ntz").alias("min_time"), end("hi", time, "timestamp_ntz").alias("max_time")))
+    return _long_form(df.agg(*aggs), items)
+
+
+def distribution_gaps(one: DataFrame, two: DataFrame, cols: list[str]) -> DataFrame:
+    """How far the distributions of the numeric columns ``cols`` differ between two tables.
+
+    One row per column: ``column``, ``n1``, ``n2``, ``mean1``, ``mean2``, ``gap``
+    (the largest difference between the shares of both tables at or below a
+    value, from 0 to 1) and ``outside_share`` (share of ``two`` beyond the
+    extremes of ``one``).  Missing values are left out.  Both shares are null
+    where a table has no values.
+    """
+    rows = [stack_columns(df, cols).filter(F.col("value").isNotNull())
+            .select("column", "value", F.lit(a).alias("upto1"), F.lit(b).alias("upto2")) for df, a, b in ((one, 1, 0), (two, 0, 1))]
+    sides = [describe(df, cols).select("column", F.col("count").alias(f"n{i}"), F.col("mean").alias(f"mean{i}"))
+             for i, df in ((1, one), (2, two))]
+    whole = sides[0].join(sides[1], "column")
+    share = [F.col(f"upto{i}") / F.nullif(F.col(f"n{i}"), F.lit(0)) for i in (1, 2)]
+    # ``whole`` has one row per column.  Before the first value of ``one`` its count is 0; from its last one on it is n1.
+    gaps = running_totals(rows[0].union(rows[1]), ["column"], "value", ["upto1", "upto2"]).join(F.broadcast(whole), "column").groupBy(
+        "column").agg(F.max(F.abs(share[0] - share[1])).alias("gap"),
+                      (F.coalesce(F.max(F.when(F.col("upto1") == 0, share[1])), F.lit(0.0))
+                       + 1 - F.min(F.when(F.col("upto1") == F.col("n1"), share[1]))).alias("outside_share"))
+    both = (F.col("n1") > 0) & (F.col("n2") > 0)
+    return whole.join(gaps, "column", "left").select(
+        "column", "n1", "n2", "mean1", "mean2", *[F.when(both, F.col(c)).alias(c) for c in ("gap", "outside_share")])
+
+
 def stack_columns(df: DataFrame, cols: list[str], keep: list[str] | None = None,
                   name: str = "column", value: str = "value") -> DataFrame:
     """Long form (keep..., column, value) of the numeric columns ``cols``; NaN becomes null."""

@@ -20,7 +20,7 @@ from tablelearn.operators.clean import drop_nulls
 from tablelearn.operators.features import feature_array
 from tablelearn.operators.metrics import roc_auc, threshold_curve
 from tablelearn.operators.pipeline import fit_pipeline
-from tablelearn.operators.profile import describe
+from tablelearn.operators.profile import describe, distribution_gaps
 from tablelearn.session import table_path
 from tablelearn.sources.tables import read_table
 
@@ -103,6 +103,16 @@ def churn_fit_and_score(spark: SparkSession, folder: str) -> DataFrame:
     return prospect_scores(model, scoreable_prospects(prospects(spark, folder)))
 
 
+def churn_prospect_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature by feature, whether prospects look like the accounts that the churn model learns from.
+
+    A large ``gap`` or ``outside_share`` means that its scores rest on unlike accounts.
+    """
+    found = distribution_gaps(labelled_rows(accounts(spark, folder)), scoreable_prospects(prospects(spark, folder)), FEATURES)
+    return found.select(F.col("column").alias("feature"), F.col("n1").alias("accounts"), F.col("n2").alias("prospects"),
+                        F.col("mean1").alias("account_mean"), F.col("mean2").alias("prospect_mean"), "gap", "outside_share")
+
+
 def churn_training_summary(spark: SparkSession, folder: str) -> DataFrame:
     """count, mean, deviation, min and max of true and predicted churn on the training rows."""
     labelled = split_unit(labelled_rows(accounts(spark, folder)))
@@ -155,3 +165,20 @@ WHERE age IS NOT NULL AND total_purchase IS NOT NULL AND account_manager IS NOT
   AND years IS NOT NULL AND num_sites IS NOT NULL
   AND NOT isnan(age) AND NOT isnan(total_purchase) AND NOT isnan(years) AND NOT isnan(num_sites)
 """
+
+
+def _feature_drift_sql() -> str:
+    present = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c}::DOUBLE)" for c in FEATURES)
+    parts = [f"""
+  SELECT '{c}' AS feature, (SELECT count(*) FROM a) AS accounts, (SELECT count(*) FROM p) AS prospects,
+         (SELECT avg({c}) FROM a) AS account_mean, (SELECT avg({c}) FROM p) AS prospect_mean,
+         (SELECT max(abs((SELECT avg(({c} <= v)::INT) FROM a) - (SELECT avg(({c} <= v)::INT) FROM p)))
+          FROM (SELECT {c} AS v FROM a UNION SELECT {c} FROM p)) AS gap,
+         (SELECT avg(({c} < (SELECT min({c}) FROM a) OR {c} > (SELECT max({c}) FROM a))::INT) FROM p) AS outside_share"""
+             for c in FEATURES]
+    return f"""
+WITH a AS (SELECT DISTINCT * FROM churn_accounts WHERE {present}),
+     p AS (SELECT DISTINCT * FROM prospects WHERE {present})""" + " UNION ALL ".join(parts)
+
+
+FEATURE_DRIFT_SQL = _feature_drift_sql()

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.functions.keys import hash_unit
+from tablelearn.functions.keys import hash_fold, hash_unit
 from tablelearn.operators.classify import (fit_boosted_trees, fit_decision_tree, fit_random_forest,
-                                           vectorize)
+                                           out_of_fold_labels, vectorize)
 from tablelearn.operators.metrics import accuracy, classification_report, confusion_matrix
 from tablelearn.sources.tables import read_table
 
@@ -83,3 +83,13 @@ def college_forest_depth_sweep(spark: SparkSession, folder: str, depths=range(2,
         test.unpersist()
     return spark.createDataFrame(rows, "depth int, accuracy double, test_rows bigint")
 
+
+def college_label_audit(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
+    """Every institution's recorded type beside the one that a forest predicts which never saw it.
+
+    Where they differ, the record is suspect.  Rows of one name share a fold.
+    """
+    data = colleges(spark, folder).select("college_name", "private", hash_fold("college_name", folds).alias("fold"),
+                                          *[F.col(c).cast("double").alias(c) for c in FEATURES])
+    data = vectorize(data, FEATURES, "features").drop(*FEATURES)
+    return out_of_fold_labels(data, "features", "private", "fold", folds).drop("features")

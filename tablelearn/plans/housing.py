@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keys import hash_unit
+from tablelearn.functions.cleaning import nan_to_null
 from tablelearn.operators.clean import drop_nulls
+from tablelearn.operators.distributions import histogram
 from tablelearn.operators.metrics import regression_metrics, residuals
 from tablelearn.operators.profile import corr_matrix, describe_quartiles
 from tablelearn.operators.regression import coefficient_items, fit_ols, linear_prediction, weights
@@ -54,6 +56,12 @@ def housing_describe_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     return describe_quartiles(listings(spark, folder), AREA + [LABEL])
 
 
+def housing_price_by_bedrooms(spark: SparkSession, folder: str) -> DataFrame:
+    """Price histogram of the homes with each number of bedrooms, over shared bins whose number follows from all prices."""
+    bedrooms = F.floor(nan_to_null("area_bedrooms")).cast("int")
+    return histogram(listings(spark, folder), LABEL, by=bedrooms).withColumnRenamed("by", "bedrooms")
+
+
 # The same results restated in DuckDB SQL over the raw table, used as checks.
 
 _AREA_COLUMNS = ["area_income", "area_house_age", "area_rooms", "area_bedrooms", "area_population", "price"]
@@ -80,3 +88,18 @@ COLUMN_QUARTILES_SQL = " UNION ALL ".join(
          min({c}) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50,
          quantile_cont({c}, 0.75) AS q75, max({c}) AS max
   FROM housing_listings""" for c in _AREA_COLUMNS)
+
+PRICE_BINS_BY_BEDROOMS_SQL = """
+WITH r AS (SELECT price, CASE WHEN NOT isnan(area_bedrooms) THEN floor(area_bedrooms)::INT END AS bedrooms
+           FROM housing_listings WHERE NOT isnan(price)),
+s AS (SELECT count(*) AS n, min(price) AS lo, max(price) AS hi, quantile_cont(price, 0.75) - quantile_cont(price, 0.25) AS iqr FROM r),
+b AS (SELECT *, least(50, CASE WHEN iqr = 0 THEN floor(sqrt(n)) ELSE ceil((hi - lo) / (2 * iqr / n ^ (1.0 / 3))) END)::INT AS bins FROM s),
+w AS (SELECT *, (hi - lo) / bins AS width FROM b),
+g AS (SELECT bedrooms, count(*) AS members FROM r GROUP BY 1),
+c AS (SELECT bedrooms, least(floor((price - lo) / width), bins - 1)::INT AS bin, count(*) AS rows FROM r, w GROUP BY ALL)
+SELECT g.bedrooms, i.bin, lo + i.bin * width AS lower, lo + i.bin * width + width AS upper, coalesce(c.rows, 0) AS rows,
+       coalesce(c.rows, 0) / (members * width) AS density
+FROM w, g, (SELECT unnest(range(50))::INT AS bin) i
+LEFT JOIN c ON c.bedrooms IS NOT DISTINCT FROM g.bedrooms AND c.bin = i.bin
+WHERE i.bin < bins
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablelearn.operators.cluster import assign, fit_kmeans, renumber
 from tablelearn.operators.distributions import pair_grid, scatter_sample
 from tablelearn.operators.features import scale_unit_std
+from tablelearn.operators.rules import fit_splits, rule_table
 from tablelearn.sources.tables import read_table
 
 MEASURES = ["area", "perimeter", "compactness", "kernel_length", "kernel_width", "asymmetry",
@@ -82,6 +83,12 @@ def kernel_cluster_recovery(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
 
 
+def kernel_variety_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """How to tell the varieties apart: bounds, rows and purity of each leaf of a depth-3 tree."""
+    df = kernels(spark, folder)
+    return rule_table(df, fit_splits(df, MEASURES, "variety", depth=3), "variety")
+
+
 def kernel_pair_grid(spark: SparkSession, folder: str) -> DataFrame:
     return pair_grid(kernels(spark, folder), MEASURES, 10, "variety")
 

@@ -15,11 +15,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablelearn.functions.cleaning import nan_to_null, normalise_code
+from tablelearn.functions.cleaning import instant_to_ntz, nan_to_null, normalise_code, ntz_to_instant
 from tablelearn.functions.keys import hash_unit
 from tablelearn.operators.clean import first_per_key
 from tablelearn.operators.cluster import assign, fit_kmeans_many, renumber
 from tablelearn.operators.features import column_stats
+from tablelearn.operators.intervals import daily_peaks
 from tablelearn.operators.profile import column_info, head
 from tablelearn.session import shared_dir, table_path
 from tablelearn.sources.tables import read_table
@@ -132,6 +133,20 @@ def source_totals(raw: DataFrame) -> DataFrame:
         F.avg("kali_trace_used").alias("kali_share"))
 
 
+def session_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: sessions open at any moment, the most open at the same moment, and when that was first.
+
+    A session is open for its connection time, given in minutes; sessions
+    without a positive, finite one are left out.
+    """
+    log = distinct_sessions(sessions(spark, folder), ["session_id", "started_at", "session_connection_time"])
+    minutes = F.col("session_connection_time")
+    start = F.unix_micros(ntz_to_instant("started_at"))
+    found = daily_peaks(log.filter((minutes > 0) & (minutes < float("inf"))), start, start + F.round(minutes * 60_000_000))
+    return found.select(F.date_from_unix_date(F.col("day").cast("int")).alias("day"), F.col("intervals").alias("sessions"), "peak",
+                        instant_to_ntz(F.timestamp_micros("peak_at")).alias("peak_at"))
+
+
 def session_source_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, bytes, time range, countries and tool use per connecting address."""
     return source_totals(sessions(spark, folder)).select(
@@ -405,3 +420,18 @@ SELECT CAST(row_number() OVER (ORDER BY sessions DESC, source_ip) AS INTEGER) AS
        source_ip, window_start, sessions, bytes
 FROM p ORDER BY rank LIMIT 20
 """
+
+PEAK_LOAD_SQL = """
+WITH s AS (
+  SELECT started_at AS a, started_at + to_microseconds(round(session_connection_time * 60000000)::BIGINT) AS b
+  FROM (SELECT DISTINCT session_id, started_at, session_connection_time FROM net_sessions)
+  WHERE session_connection_time > 0 AND isfinite(session_connection_time)),
+days AS (SELECT a, b, unnest(generate_series(a::DATE, (b - INTERVAL 1 microsecond)::DATE, INTERVAL 1 day))::DATE AS day FROM s WHERE b > a),
+moments AS (SELECT day, greatest(a, day::TIMESTAMP) AS t FROM days),
+changes AS (SELECT t, sum(k) AS k FROM (SELECT a AS t, 1 AS k FROM s UNION ALL SELECT b, -1 FROM s UNION ALL SELECT t, 0 FROM moments) GROUP BY t),
+load AS (SELECT t, sum(k) OVER (ORDER BY t) AS open FROM changes),
+peaks AS (SELECT t::DATE AS day, max(open) AS peak FROM load GROUP BY 1)
+SELECT p.day, (SELECT count(*) FROM days d WHERE d.day = p.day) AS sessions, p.peak,
+       (SELECT min(t) FROM load l WHERE l.t::DATE = p.day AND l.open = p.peak) AS peak_at
+FROM peaks p WHERE p.day IN (SELECT day FROM days)
+"""

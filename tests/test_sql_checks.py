@@ -16,6 +16,9 @@ CASES = [
     (sessions.session_head, sessions.FIRST_TWENTY_SESSIONS_SQL),
     (sessions.session_ingest_dedup, sessions.LANDED_SESSIONS_SQL),
     (sessions.session_column_info, sessions.SESSION_COLUMN_PRESENCE_SQL),
+    (sessions.session_peak_load, sessions.PEAK_LOAD_SQL),
+    (churn.churn_prospect_drift, churn.FEATURE_DRIFT_SQL),
+    (housing.housing_price_by_bedrooms, housing.PRICE_BINS_BY_BEDROOMS_SQL),
     (cruise.cruise_line_counts, cruise.SHIPS_PER_LINE_SQL),
     (cruise.cruise_line_index, cruise.LINE_FREQUENCY_INDEX_SQL),
     (cruise.cruise_crew_cabin_corr, cruise.CREW_CABIN_CORRELATION_SQL),
