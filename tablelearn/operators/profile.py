@@ -72,8 +72,9 @@ def profile_columns(df: DataFrame) -> DataFrame:
     types are only counted.
     """
     aggs, items = [F.count(F.lit(1)).alias("rows")], []
+    present = df.select(*[F.when(~is_missing(df, c), q(c)).alias(f"c{i}") for i, c in enumerate(df.columns)])
     for i, field in enumerate(df.schema.fields):
-        x = F.when(~is_missing(df, field.name), q(field.name))
+        x = F.col(f"c{i}")
         is_a = lambda *kinds: isinstance(field.dataType, kinds)
         number, text, time = is_a(NumericType), is_a(StringType), is_a(TimestampType, TimestampNTZType)
         # Zero and minus zero are one value.
@@ -92,7 +93,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
             end("lo", number, "double").alias("min_number"), end("hi", number, "double").alias("max_number"),
             end("lo", text, "string").alias("min_text"), end("hi", text, "string").alias("max_text"),
             end("lo", time, "timestamp_ntz").alias("min_time"), end("hi", time, "timestamp_ntz").alias("max_time")))
-    return _long_form(df.agg(*aggs), items)
+    return _long_form(present.agg(*aggs), items)
 
 
 def distribution_gaps(one: DataFrame, two: DataFrame, cols: list[str]) -> DataFrame:
