@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tablelearn.functions.keys import hash_unit
 from tablelearn.functions.cleaning import nan_to_null
@@ -13,12 +14,18 @@ from tablelearn.operators.metrics import regression_metrics, residuals
 from tablelearn.operators.profile import corr_matrix, describe_quartiles
 from tablelearn.operators.regression import coefficient_items, fit_ols, linear_prediction, weights
 from tablelearn.plans.common import items_frame
+from tablelearn.session import scratch_path, table_path
+from tablelearn.sources.large_csv import read_large_csv
 from tablelearn.sources.tables import read_table
 
 AREA = ["area_income", "area_house_age", "area_rooms", "area_bedrooms", "area_population"]
 LABEL = "price"
 
 
+LISTING_COLUMNS = StructType([StructField("listing_id", LongType()), *(StructField(c, DoubleType()) for c in [*AREA, LABEL]),
+                              StructField("address", StringType())])
+
+
 def listings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "housing_listings")
 
@@ -62,6 +69,23 @@ def housing_price_by_bedrooms(spark: SparkSession, folder: str) -> DataFrame:
     return histogram(listings(spark, folder), LABEL, by=bedrooms).withColumnRenamed("by", "bedrooms")
 
 
+def load_listings_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Land one large CSV export of listings; returns the landed table and the broken records.
+
+    Broken records stay out of the table.  Each comes with its lines in the
+    file (the header is line 1), its listing_id and its last field, the address.
+    """
+    staged = scratch_path(spark, "listings_csv")
+    read_large_csv(spark, path, LISTING_COLUMNS).write.parquet(staged)
+    rows = spark.read.parquet(staged)
+    landed = table_path(spark, "housing_listings", path)
+    rows.filter("__broken is null").drop("__broken").write.mode("overwrite").parquet(landed)
+    broken = rows.filter("__broken is not null").select("__broken.*").select(
+        "first_line", "last_line", F.col("fields")[0].try_cast("bigint").alias("listing_id"),
+        F.element_at("fields", -1).alias("address"))
+    return spark.read.parquet(landed), broken
+
+
 # The same results restated in DuckDB SQL over the raw table, used as checks.
 
 _AREA_COLUMNS = ["area_income", "area_house_age", "area_rooms", "area_bedrooms", "area_population", "price"]
