@@ -1,4 +1,4 @@
-"""Very wide sparse rows: vectors over the features in use, and a penalised model with a proof of its quality.
+"""Very wide sparse rows: vectors over the features in use, a penalised model with a proof of its quality, principal components.
 
 Feature numbers may be anything up to two billion.  Only those that occur get a
 place in the vectors, so a stray huge number costs nothing, and rows are never
@@ -123,3 +123,114 @@ def fit_penalised(data: DataFrame, within: float = 0.01) -> PenalisedModel | Non
         if found.objective <= (1 + within) * found.lower_bound:
             return found
     raise ArithmeticError(f"no model within {within:.1%} of the best: reached {found.objective}, bound {found.lower_bound}")
+
+
+@dataclass
+class Components:
+    """Directions of largest variance of the scaled features, one column each."""
+
+    slots: np.ndarray  # slots of the vectors that vary at all
+    mean: np.ndarray
+    deviation: np.ndarray
+    weights: np.ndarray
+    variance: np.ndarray
+
+    def scale(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``factor`` by slot and ``shift`` so that x @ factor - shift are the scaled rows times ``weights``."""
+        scaled = weights / self.deviation[self.slots, None]
+        factor = np.zeros((len(self.mean), weights.shape[1]))
+        factor[self.slots] = scaled
+        return factor, self.mean[self.slots] @ scaled
+
+
+def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, slot and value of everything stored in a batch of sparse vectors."""
+    vectors = batch.column("features")
+    lists, values = vectors.field("indices"), vectors.field("values")
+    lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(batch)), lengths), lists.flatten().to_numpy(), values.flatten().to_numpy()
+
+
+def _summed(keys: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """Rows added up by key, as a ``size``-row table."""
+    return np.column_stack([np.bincount(keys, column, size) for column in rows.T])
+
+
+def _covariance_times(data: DataFrame, n: int, found: Components, block: np.ndarray) -> np.ndarray:
+    """Covariance of the scaled rows times ``block``, from one pass that forms neither of the two."""
+    factor, shift = found.scale(block)
+    names = [f"c{i}" for i in range(block.shape[1])]
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One more slot holds the sum of the scores.
+        total = np.zeros((len(factor) + 1, len(names)))
+        for batch in batches:
+            row, slot, value = _entries(batch)
+            scores = _summed(row, value[:, None] * factor[slot], len(batch)) - shift
+            total[:-1] += _summed(slot, value[:, None] * scores[row], len(factor))
+            total[-1] += scores.sum(axis=0)
+        touched = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(touched), *map(pa.array, total[touched].T)], names=["slot", *names])
+
+    sums = data.select("features").mapInArrow(partial, ", ".join(["slot long", *(f"{x} double" for x in names)])).groupBy(
+        "slot").agg(*[F.sum(x).alias(x) for x in names]).toPandas()
+    total = np.zeros((len(factor) + 1, len(names)))
+    total[sums["slot"]] = sums[names]
+    return (total[found.slots] - found.mean[found.slots, None] * total[-1]) / found.deviation[found.slots, None] / n
+
+
+def principal_components(data: DataFrame, k: int = 2, width: int = 6, gain: float = 1e-4, seed: int = 1) -> Components:
+    """The ``k`` directions in which the rows of ``features`` vary most, each feature scaled to mean 0 and deviation 1.
+
+    Random directions are multiplied by the covariance again and again, and the
+    best combination of all results so far is taken (a block Krylov search),
+    until another pass adds less than the share ``gain`` of variance.  The
+    covariance itself, which is quadratic in the number of features, is never
+    formed: a pass reads the rows once and returns ``width`` numbers a feature.
+    Constant features have no weight.  Rows that vary in fewer directions give
+    fewer components.
+    """
+    if data.isEmpty():
+        return Components(np.zeros(0, int), *[np.zeros(0)] * 2, np.zeros((0, 0)), np.zeros(0))
+    row = data.agg(Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("features")).alias("s")).first()["s"]
+    n = row["count"]
+    slots = np.flatnonzero(row["min"].toArray() != row["max"].toArray())
+    found = Components(slots, row["mean"].toArray(), np.sqrt(row["variance"].toArray() * (n - 1) / n), np.zeros((len(slots), 0)), np.zeros(0))
+    block = np.linalg.qr(np.random.default_rng(seed).normal(size=(len(slots), min(width, len(slots)))))[0]
+    basis = image = np.zeros((len(slots), 0))
+    reached = 0.0
+    while block.shape[1]:
+        product = _covariance_times(data, n, found, block)
+        basis, image = np.hstack([basis, block]), np.hstack([image, product])
+        inner = basis.T @ image
+        variance, mix = np.linalg.eigh((inner + inner.T) / 2)
+        top = np.argsort(-variance)[:k]
+        top = top[variance[top] > 1e-9 * variance[top[0]]]
+        found.variance, found.weights = variance[top], basis @ mix[:, top]
+        if found.variance.sum() <= (1 + gain) * reached:
+            break
+        reached = found.variance.sum()
+        for _ in range(2):  # once more against rounding
+            product = product - basis @ (basis.T @ product)
+        left, size, _ = np.linalg.svd(product, full_matrices=False)
+        block = left[:, size > 1e-9 * reached]
+    if found.weights.size:
+        largest = found.weights[np.abs(found.weights).argmax(axis=0), np.arange(found.weights.shape[1])]
+        found.weights = found.weights * np.sign(largest)
+    return found
+
+
+def component_scores(data: DataFrame, found: Components, key: str) -> DataFrame:
+    """``key`` and ``scores``: each row's position along every component."""
+    factor, shift = found.scale(found.weights)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, slot, value = _entries(batch)
+            scores = _summed(row, value[:, None] * factor[slot], len(batch)) - shift if len(shift) else np.zeros((len(batch), 0))
+            starts = pa.array(np.arange(len(batch) + 1) * scores.shape[1], pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(key), pa.ListArray.from_arrays(starts, pa.array(scores.ravel()))],
+                                             names=[key, "scores"])
+
+    kind = data.schema[key].dataType.simpleString()
+    return data.select(key, "features").mapInArrow(place, f"`{key}` {kind}, scores array<double>")

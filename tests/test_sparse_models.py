@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from tablelearn.operators.sparse import principal_components, sparse_vectors
 from tablelearn.plans import sparse
+from tablelearn.session import table_path
 
 TOP = 2_147_483_647
 
@@ -65,3 +67,41 @@ def test_one_huge_index_does_not_widen_other_jobs(spark, tmp_path):
     assert max((r["indices"] for r in back), key=max) == [1, TOP - 1]
     assert {r["item"]: r["value"] for r in sparse.sparse_logistic_in_sample(spark, folder).collect()}["accuracy"] == 1
     assert {r["top_feature"] for r in sparse.sparse_forest_vs_boosting(spark, folder).collect()} <= {1, 2}
+
+
+def scaled(x):
+    x = x[:, x.min(axis=0) != x.max(axis=0)]
+    return (x - x.mean(axis=0)) / x.std(axis=0)
+
+
+def test_components_reach_the_best_variance(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    x = np.where(rng.random((400, 150)) < 0.3, rng.integers(1, 200, (400, 150)), 0)
+    x[:, 7] = 5  # constant
+    numbers = np.sort(rng.choice(TOP, 150, replace=False)) + 1
+    folder = written(spark, tmp_path, [f"{i % 3} " + " ".join(f"{a}:{v}" for a, v in zip(numbers, row) if v) for i, row in enumerate(x)])
+    found = sparse.sparse_principal_components(spark, folder).toPandas()
+    z = scaled(x)
+    assert sorted(found["feature"].unique()) == sorted(np.delete(numbers, 7))
+    w = found.pivot(index="feature", columns="component", values="weight").to_numpy()
+    assert np.abs(w.T @ w - np.eye(2)).max() < 1e-6 and (w.max(axis=0) == np.abs(w).max(axis=0)).all()
+    variance = found.groupby("component")["variance"].agg(["min", "max"])
+    assert (variance["min"] == variance["max"]).all() and np.allclose((z @ w).var(axis=0), variance["min"])
+    assert variance["min"].sum() >= 0.99 * np.linalg.eigvalsh(z.T @ z / len(z))[-2:].sum()
+    scores = spark.read.parquet(table_path(spark, "sparse_component_scores", folder)).orderBy("line_id").toPandas()
+    assert np.allclose(np.stack(scores["scores"]), z @ w)
+
+
+def test_components_of_rows_that_vary_little(spark, tmp_path):
+    one = sparse.sparse_principal_components(spark, written(spark, tmp_path / "a", ["0 5:1 9:2", "0 5:2 9:4", "1 5:3 9:6"])).collect()
+    assert [(r.component, r.feature, round(r.weight, 6), round(r.variance, 6)) for r in one] == [(1, 5, 0.707107, 2.0), (1, 9, 0.707107, 2.0)]
+    assert sparse.sparse_principal_components(spark, written(spark, tmp_path / "b", ["0 5:1", "1 5:1"])).count() == 0
+    assert sparse.sparse_principal_components(spark, written(spark, tmp_path / "c", [])).count() == 0
+
+
+def test_components_of_a_hundred_thousand_features(spark):
+    width = 100_000
+    rows = spark.range(3000).selectExpr("id", "transform(sequence(0, 9), i -> cast(pmod(xxhash64(id, i), 10000) + 10000 * i as int)) AS indices",
+                                        "transform(sequence(0, 9), i -> double(1 + pmod(xxhash64(i, id), 9))) AS values")
+    data = sparse_vectors(rows, np.arange(width, dtype=np.int32), ["id"])
+    assert principal_components(data).weights.shape[1] == 2
