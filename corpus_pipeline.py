@@ -20,7 +20,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that the classifier, fitted on the labels in ``folder``, does not find toxic."""
-    model = fit_toxicity(docs.filter(fold("doc_id", 3) != 1), table(spark, folder, "labels"))
+    learn = fold("doc_id", 3) != 1
+    model = fit_toxicity(docs.filter(learn), table(spark, folder, "labels").filter(learn))
     return with_toxicity(docs, model, "_toxicity").filter(F.col("_toxicity") < TOXIC_SCORE).select(*_columns(docs))
 
 

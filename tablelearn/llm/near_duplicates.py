@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tablelearn.llm.common import table, written
+from tablelearn.llm.common import table, with_groups, written
 from tablelearn.llm.components import connected_components
 
 #: Bands x registers per band.  Two sets that overlap by 0.8 miss every band with a chance of 3 in a million.
@@ -58,7 +58,8 @@ def shingle_set(text: str | None, words: int) -> np.ndarray | None:
     return np.unique(runs)
 
 
-def _node(hashes: np.ndarray) -> bytes:
+def _name(hashes: np.ndarray) -> bytes:
+    """Equal for equal sets only."""
     return hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
 
 
@@ -79,9 +80,9 @@ def _sketched(words: int):
             sets = [shingle_set(text, words) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([0 if x is None else len(x) for x in sets], pa.int64()),
-                 pa.array([None if x is None else _node(x) for x in sets], pa.binary()),
+                 pa.array([None if x is None else _name(x) for x in sets], pa.binary()),
                  pa.array([None if x is None else registers(x).tobytes() for x in sets], pa.binary())],
-                ["doc_id", "n_shingles", "node", "registers"])
+                ["doc_id", "n_shingles", "name", "registers"])
     return run
 
 
@@ -91,8 +92,8 @@ def _full_sets(words: int):
             sets = [shingle_set(text, words) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([None if x is None else x.view(np.int64) for x in sets], pa.list_(pa.int64())),
-                 pa.array([None if x is None else _node(x) for x in sets], pa.binary())],
-                ["doc_id", "members", "node"])
+                 pa.array([None if x is None else _name(x) for x in sets], pa.binary())],
+                ["doc_id", "members", "name"])
     return run
 
 
@@ -140,10 +141,10 @@ def _small_and_first(members: DataFrame) -> DataFrame:
 
 def _sets(nodes: DataFrame, docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
     """The full shingle set (``members``) of each distinct ``node``, read again from one of its documents."""
-    needed = nodes.select("node").distinct().join(classes.select("node", F.col("least").alias("doc_id")), "node")
+    needed = nodes.select("node").distinct().join(classes.select("node", "name", F.col("least").alias("doc_id")), "node")
     texts = docs.select("doc_id", "text").join(needed.select("doc_id").distinct(), "doc_id", "left_semi")
-    return written(texts.mapInArrow(_full_sets(words), "doc_id long, members array<long>, node binary")
-                   .join(needed, ["node", "doc_id"], "left_semi").dropDuplicates(["node"]).select("node", "members"),
+    return written(texts.mapInArrow(_full_sets(words), "doc_id long, members array<long>, name binary")
+                   .join(needed, ["name", "doc_id"]).dropDuplicates(["node"]).select("node", "members"),
                    "shingle_sets")
 
 
@@ -214,7 +215,7 @@ def _crossing(members: DataFrame, labels: DataFrame, docs: DataFrame, classes: D
                         found.append((node, names[k]))
         return pd.DataFrame(found, columns=["a", "b"])
 
-    return asking.union(asked).groupBy("bucket", "i", "j").applyInPandas(compare, "a binary, b binary").distinct()
+    return asking.union(asked).groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -231,14 +232,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     unless it stands alone.
     """
     rows = written(docs.select("doc_id", "text").mapInArrow(
-        _sketched(words), "doc_id long, n_shingles long, node binary, registers binary"), "sketches")
-    classes = written(rows.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("least"), F.min("n_shingles").alias("n_shingles"),
-        F.min("registers").alias("registers")), "classes")
+        _sketched(words), "doc_id long, n_shingles long, name binary, registers binary"), "sketches")
+    # The numbers given here are short and, once written, fixed.
+    classes = written(rows.filter("name is not null").groupBy("name").agg(
+        F.min("doc_id").alias("least"), F.min("n_shingles").alias("n_shingles"), F.min("registers").alias("registers"))
+        .withColumn("node", F.monotonically_increasing_id()), "classes")
     bands = classes.select("node", F.posexplode(F.array(*(
         F.xxhash64(F.lit(k), F.substring("registers", 2 * ROWS * k + 1, 2 * ROWS)) for k in range(BANDS)))).alias("band", "bucket"))
     buckets = bands.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first")).filter("size > 1")
-    members = written(bands.join(buckets, "bucket"), "buckets")
+    members = written(with_groups(bands, buckets, "bucket", "size"), "buckets")
 
     @F.pandas_udf("boolean")
     def fits(one: pd.Series, two: pd.Series, n_one: pd.Series, n_two: pd.Series) -> pd.Series:
@@ -255,12 +257,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     crossing = written(_crossing(members, labels, docs, classes, words, percent), "crossing")
     if not crossing.isEmpty():
         labels = connected_components(links.union(crossing))
-    named = classes.join(labels, "node", "left").select("node", "least", F.coalesce("root", "node").alias("root"))
+    named = classes.join(labels, "node", "left").select("name", "least", F.coalesce("root", "node").alias("root"))
     heads = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    grouped = named.join(heads, "root").select("node", "component_id")
-    return (rows.select("doc_id", "n_shingles", "node").join(grouped, "node", "left")
+    grouped = named.join(heads, "root").select("name", "component_id")
+    return (rows.select("doc_id", "n_shingles", "name").join(grouped, "name", "left")
             .select("doc_id", "n_shingles",
-                    F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+                    F.when(F.col("name").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
 
 

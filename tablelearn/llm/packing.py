@@ -23,6 +23,10 @@ OPEN_WINDOWS = 16
 MERGE_WINDOWS = 128
 #: Words whose ids a task remembers; beyond that it starts anew.
 CACHED_WORDS = 500_000
+#: New words that go through the tokenizer together.
+JOINED_WORDS = 1000
+#: Documents that are encoded together.
+TOGETHER = 256
 #: Characters that Python's split() takes for white space but the tokenizer's pattern does not.
 _OTHER_SPACE = re.compile("[\x1c-\x1f]")
 
@@ -50,19 +54,25 @@ class WordTokenizer:
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, dtype="<u4").tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian 32-bit integers."""
-        if any(x in text for x in self.special) or _OTHER_SPACE.search(text) or "Σ" in text:
-            return self._whole([text])[0]
-        words = unicodedata.normalize("NFC", text).lower().split()
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            if len(self.words) > CACHED_WORDS:
-                self.words = {}
-            new = [x for x in set(words) if x not in self.words]
-            self.words.update(zip(new, self._whole(new)))
-            return b"".join(map(self.words.__getitem__, words))
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of new words, many of which go through the tokenizer as one text."""
+        for at in range(0, len(words), JOINED_WORDS):
+            part = words[at:at + JOINED_WORDS]
+            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            ids = np.array(found.ids, dtype="<u4").tobytes()
+            starts = np.cumsum([0, *(len(x) + 1 for x in part)])
+            cuts = (4 * np.searchsorted([x for x, _ in found.offsets], starts)).tolist()
+            self.words.update(zip(part, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian 32-bit integers."""
+        whole = [any(x in text for x in self.special) or _OTHER_SPACE.search(text) is not None or "Σ" in text for text in texts]
+        split = [[] if alone else unicodedata.normalize("NFC", text).lower().split() for text, alone in zip(texts, whole)]
+        if len(self.words) > CACHED_WORDS:
+            self.words = {}
+        self._learn(list(set().union(*split) - self.words.keys()))
+        return [self._whole([text])[0] if alone else b"".join(map(self.words.__getitem__, words))
+                for text, alone, words in zip(texts, whole, split)]
 
 
 class Packer:
@@ -164,11 +174,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, length: int
         encoder, end = WordTokenizer(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         packer = Packer(TaskContext.get().partitionId() << 32, length, windows)
         for batch in batches:
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoder.encode(text.as_py() or "") + end
-                packer.add(doc, 0, ids, len(ids) // 4)
-                if len(packer.done) > 4000:
-                    yield _frame(packer.flush())
+            for at in range(0, len(batch), TOGETHER):
+                part = batch.slice(at, TOGETHER)
+                texts = [x or "" for x in part.column("text").to_pylist()]
+                for doc, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
+                    packer.add(doc, 0, ids + end, len(ids) // 4 + 1)
+                    if len(packer.done) > 4000:
+                        yield _frame(packer.flush())
         yield _frame(packer.flush() + packer.rest())
 
     pieces = written(docs.select("doc_id", "text").mapInArrow(pack, _PIECES), "packed")

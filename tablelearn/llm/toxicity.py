@@ -14,7 +14,7 @@ from tablelearn.llm.common import bounded_sample, fold, table
 from tablelearn.llm.ngrams import hashed_grams
 
 ORDERS, BITS = range(4, 7), 20
-#: Labelled documents that a model is fitted on; more are thinned to about this many by a hash of their key.
+#: Labels that a model is fitted on; more are thinned to about this many by a hash of their doc_id.
 MAX_TRAINING_DOCS = 20_000
 #: N-gram buckets with the clearest log-count ratios that the classifier keeps.
 FEATURES = 2048
@@ -63,10 +63,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAININ
     """Fit on the texts of ``docs`` whose doc_id ``labels`` marks as toxic (1) or not (0).
 
     Without examples of both kinds the model gives every text a score of 0.
-    Only features and the bounded sample's hits on them reach the driver.
+    Only features and the bounded sample's hits on them reach the driver.  The
+    sample is drawn from ``labels``, so give only those whose texts are in
+    ``docs``; texts are not moved to meet them.
     """
     marks = labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = bounded_sample(docs.select("doc_id", "text").filter("text is not null").join(marks, "doc_id"), "doc_id", max_docs)
+    # About ``max_docs`` rows of two numbers.
+    known = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(bounded_sample(marks, "doc_id", max_docs)), "doc_id")
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     none = ToxicityModel(np.full(1, -1, dtype=np.int32), np.zeros(1), -30.0)
     if len(sizes) < 2:
@@ -128,6 +131,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a third of the documents is held out from fitting."""
     docs = table(spark, folder, "documents")
     held_out = fold("doc_id", 3) == 1
-    model = fit_toxicity(docs.filter(~held_out), table(spark, folder, "labels"))
+    model = fit_toxicity(docs.filter(~held_out), table(spark, folder, "labels").filter(~held_out))
     return (with_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), model, "score").drop("text")
             .withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int")))
