@@ -80,33 +80,30 @@ def histogram(df: DataFrame, col: str, bins: int | None = None, by: Column | Non
     return out.drop("by") if by is None else out
 
 
-def density_curve(df: DataFrame, col: str, grid: int = 100) -> DataFrame:
+def density_curve(df: DataFrame, col: str, grid: int = 100, by: Column | None = None) -> DataFrame:
     """Gaussian kernel density on ``grid`` equally spaced points, Scott's bandwidth.
 
-    h = s·n^(-1/5) with s the sample deviation.  All grid points are summed in
-    one pass: the aggregate carries one running sum per grid point.
+    h = s·n^(-1/5) with s the sample deviation; without spread the density is
+    null.  All grid points are summed in one pass: the aggregate carries one
+    running sum per grid point.  With ``by`` each of its values (null is one) has
+    a curve of its own, between its own extremes, and comes first as column ``by``.
     """
-    values = df.select(nan_to_null(q(col)).alias("x")).filter(F.col("x").isNotNull())
-    st = values.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("x").alias("s"),
-                    F.min("x").alias("lo"), F.max("x").alias("hi")).first()
-    spark = df.sparkSession
-    schema = "j int, x double, density double"
-    n, s, lo, hi = st["n"], st["s"], st["lo"], st["hi"]
-    if n == 0:
-        return spark.createDataFrame([], schema)
-    step = (hi - lo) / (grid - 1) if grid > 1 else 0.0
-    points = [lo + j * step for j in range(grid)]
-    if n < 2 or s is None or s == 0 or math.isnan(s):
-        return spark.createDataFrame([(j, float(g), None) for j, g in enumerate(points)], schema)
-    h = s * n ** (-0.2)
-    x = F.col("x")
-    sums = values.agg(*[F.sum(F.exp(-0.5 * F.pow((x - F.lit(g)) / F.lit(h), 2))).alias(f"d{j}")
-                        for j, g in enumerate(points)])
-    norm = n * h * math.sqrt(2 * math.pi)
-    items = [F.struct(F.lit(j).alias("j"), F.lit(float(g)).alias("x"),
-                      (F.col(f"d{j}") / F.lit(norm)).alias("density"))
-             for j, g in enumerate(points)]
-    return sums.select(F.inline(F.array(*items)))
+    values = df.select(nan_to_null(q(col)).alias("x"), (F.lit(0) if by is None else by).alias("by")).filter(F.col("x").isNotNull())
+    stats = [F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"),
+             ((F.max("x") - F.min("x")) / max(grid - 1, 1)).alias("step"),
+             F.nullif(F.stddev_samp("x") * F.pow(F.count(F.lit(1)), F.lit(-0.2)), F.lit(0.0)).alias("h")]
+    if by is None:
+        rows = values.crossJoin(F.broadcast(values.agg(*stats)))  # one row
+    else:
+        groups = values.groupBy(F.col("by").alias("__by")).agg(*stats)
+        rows = values.join(groups, F.col("by").eqNullSafe(F.col("__by")))
+    at = lambda j: F.col("lo") + j * F.col("step")
+    sums = rows.groupBy("by", "n", "lo", "step", "h").agg(
+        *[F.sum(F.exp(-0.5 * F.pow((F.col("x") - at(j)) / F.col("h"), 2))).alias(f"d{j}") for j in range(grid)])
+    norm = F.col("n") * F.col("h") * math.sqrt(2 * math.pi)
+    out = sums.select("by", F.inline(F.array(*[
+        F.struct(F.lit(j).alias("j"), at(j).cast("double").alias("x"), (F.col(f"d{j}") / norm).alias("density")) for j in range(grid)])))
+    return out.drop("by") if by is None else out
 
 
 def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Feature encoding and scaling.
 
-Learned state (levels, means, deviations, components) is small and found by
-one aggregate; applying it is a projection with literal values, so the
-transform stays inside generated code and needs no shuffle.
+Means, deviations and components are small and found by one aggregate; applying
+them is a projection with literal values, so the transform stays inside
+generated code and needs no shuffle.  The levels of a text column can be many:
+they stay a table that rows are joined with.
 """
 
 from __future__ import annotations
@@ -11,51 +12,30 @@ import numpy as np
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.cleaning import nan_to_null
+from tablelearn.operators.ordering import with_global_rank
 from tablelearn.operators.profile import q
 
-MAX_LEVELS = 10000  # levels are gathered on the driver; refuse unbounded categories
-
-
 def level_index(df: DataFrame, col: str, count_name: str = "count",
                 index_name: str = "index") -> DataFrame:
     """Distinct non-null values with their counts and a 0-based index.
 
     Index 0 is the most frequent value; ties go to the smaller text (code point
-    order).  Ranking runs over the distinct levels only, never over rows: up to
-    ``MAX_LEVELS`` levels in one small window, beyond that with a range
-    partitioned global rank, so no single task receives an unbounded list.
+    order).  The levels stay a table, ranked across partitions, however many
+    there are; ``with_level_index`` gives every row its index.
     """
-    levels = df.filter(q(col).isNotNull()).groupBy(q(col).alias(col)).agg(
-        F.count(F.lit(1)).alias(count_name))
-    if levels.limit(MAX_LEVELS + 1).count() <= MAX_LEVELS:
-        w = Window.orderBy(F.col(count_name).desc(), q(col).asc())
-        return levels.withColumn(index_name, (F.row_number().over(w) - 1).cast("int"))
-    from tablelearn.operators.ordering import with_global_rank
-
+    levels = df.filter(q(col).isNotNull()).groupBy(q(col).alias(col)).agg(F.count(F.lit(1)).alias(count_name))
     ranked = with_global_rank(levels, [-F.col(count_name), q(col)], rank_col="__rank")
     return ranked.withColumn(index_name, (F.col("__rank") - 1).cast("int")).drop("__rank")
 
 
-def _collect_levels(levels: DataFrame, col: str, index_name: str) -> list:
-    rows = levels.select(q(col), index_name).orderBy(index_name).limit(MAX_LEVELS + 1).collect()
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"{col} has more than {MAX_LEVELS} levels")
-    return [r[0] for r in rows]
-
-
-def index_expr(col: str, levels: list, unseen=None) -> Column:
-    """Position of the column's value in ``levels``; others get ``unseen``.
-
-    The levels are one constant array, so the expression stays flat however many there are.
-    """
-    if not levels:
-        return F.lit(unseen).cast("int")
-    place = F.array_position(F.array(*[F.lit(v) for v in levels]), q(col)).cast("int")
-    return F.when(place > 0, place - 1).otherwise(F.lit(unseen))
+def with_level_index(df: DataFrame, col: str, levels: DataFrame, index_name: str = "index") -> DataFrame:
+    """Add ``index_name`` of ``levels`` (see ``level_index``) to every row; null for null and unknown values."""
+    known = levels.select(q(col).alias("__level"), q(index_name))
+    return df.join(known, q(col) == F.col("__level"), "left").drop("__level")
 
 
 def one_hot_array(index: Column, k: int) -> Column:
@@ -67,49 +47,44 @@ def one_hot_array(index: Column, k: int) -> Column:
 
 
 def fit_frequency_levels(df: DataFrame, col: str) -> list:
-    """Levels of ``col`` in frequency order (most frequent first, ties by text)."""
-    return _collect_levels(level_index(df, col), col, "index")
+    """Levels of ``col`` in frequency order (most frequent first, ties by text), for a model that holds them."""
+    return [r[0] for r in level_index(df, col).orderBy("index").select(q(col)).collect()]
 
 
 def sorted_levels(df: DataFrame, col: str) -> list:
     """Distinct non-null values sorted by code point."""
-    rows = (df.filter(q(col).isNotNull()).select(q(col)).distinct().orderBy(q(col))
-            .limit(MAX_LEVELS + 1).collect())
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"{col} has more than {MAX_LEVELS} levels")
-    return [r[0] for r in rows]
+    return [r[0] for r in df.filter(q(col).isNotNull()).select(q(col)).distinct().orderBy(q(col)).collect()]
 
 
 def dummy_long(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """(key, indicator, value): one 0/1 per row and sorted level, first level omitted.
 
-    indicator = column || '_' || level; a null or unseen value gives 0.
+    indicator = column || '_' || level; a null value gives 0.
     """
-    items = []
-    for c in cols:
-        for lv in sorted_levels(df, c)[1:]:
-            items.append(F.struct(F.lit(f"{c}_{lv}").alias("indicator"),
-                                  F.coalesce((q(c) == F.lit(lv)).cast("int"), F.lit(0)).alias("value")))
-    if not items:
-        return df.sparkSession.createDataFrame([], f"{key} bigint, indicator string, value int")
-    return df.select(q(key), F.inline(F.array(*items)))
+    # One row that holds the levels of every column.
+    levels = df.agg(*[F.array_sort(F.collect_set(q(c))).alias(f"__l{i}") for i, c in enumerate(cols)])
+    rows = df.select(q(key), *[q(c).alias(f"__c{i}") for i, c in enumerate(cols)]).crossJoin(F.broadcast(levels))
+
+    def indicators(i: int, c: str) -> Column:
+        others = F.slice(f"__l{i}", F.lit(2), F.greatest(F.size(f"__l{i}") - 1, F.lit(0)))
+        return F.transform(others, lambda level: F.struct(
+            F.concat(F.lit(f"{c}_"), level.cast("string")).alias("indicator"),
+            F.coalesce((F.col(f"__c{i}") == level).cast("int"), F.lit(0)).alias("value")))
+
+    return rows.select(q(key), F.inline(F.concat(*[indicators(i, c) for i, c in enumerate(cols)])))
 
 
 def dummy_columns(df: DataFrame, cols: list[str], levels: dict | None = None) -> tuple[DataFrame, list[str]]:
     """Wide 0/1 columns ``c_level`` for every sorted level but the first.
 
     ``levels`` fixes the levels (learned on training rows); otherwise they are
-    found on ``df``.  Returns the frame and the new column names.
+    found on ``df``.  Returns the frame and the new column names.  A column with
+    thousands of levels is better encoded as one sparse vector, by
+    ``pipeline.FrequencyOneHot``.
     """
-    names = []
-    out = df
-    for c in cols:
-        lv = (levels or {}).get(c) or sorted_levels(df, c)
-        for level in lv[1:]:
-            name = f"{c}_{level}"
-            out = out.withColumn(name, F.coalesce((q(c) == F.lit(level)).cast("int"), F.lit(0)))
-            names.append(name)
-    return out, names
+    found = {f"{c}_{level}": F.coalesce((q(c) == F.lit(level)).cast("int"), F.lit(0))
+             for c in cols for level in ((levels or {}).get(c) or sorted_levels(df, c))[1:]}
+    return df.withColumns(found), list(found)
 
 
 def feature_array(cols: list[str]) -> Column:

@@ -87,8 +87,8 @@ def feature_map_udf(landmarks: np.ndarray, gamma: float):
 
 
 def fit_kernel_svm(train: DataFrame, *, key: str, x: str, label: str, c: float = 1.0,
-                   gamma: float, landmarks: int = 256, max_iter: int = 100,
-                   tol: float = 1e-6):
+                   gamma: float, landmarks: int = 256, max_iter: int = 200,
+                   tol: float = 1e-8):
     """Fit on ``train`` (key, x array<double>, label 0/1); returns a scoring function."""
     lm = choose_landmarks(train, key, x, landmarks)
     phi = feature_map_udf(lm, gamma)
@@ -98,6 +98,7 @@ def fit_kernel_svm(train: DataFrame, *, key: str, x: str, label: str, c: float =
     svm = LinearSVC(featuresCol="__phi", labelCol="__y", regParam=1.0 / (c * max(n, 1)),
                     standardization=False, maxIter=max_iter, tol=tol)
     model = svm.fit(mapped)
+    mapped.unpersist()
 
     def score(df: DataFrame) -> DataFrame:
         feats = df.withColumn("__phi", array_to_vector(phi(F.col(x))))

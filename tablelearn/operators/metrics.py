@@ -9,13 +9,11 @@ are model-sized, never row-sized.
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.operators.profile import q
 
-MAX_CLASSES = 1000
-
 
 def residuals(scored: DataFrame, *, label: str, prediction: str, keep: list[str]) -> DataFrame:
     """Actual minus predicted, per row, with the key columns kept."""
@@ -67,60 +65,44 @@ def confusion_matrix(scored: DataFrame, *, label: str, prediction: str) -> DataF
     """(actual, predicted, rows) for every pair of classes seen in either column, zeros included."""
     pairs = scored.groupBy(q(label).alias("actual"), q(prediction).alias("predicted")).agg(
         F.count(F.lit(1)).alias("rows"))
-    seen = (pairs.select(F.col("actual").alias("c")).union(pairs.select(F.col("predicted").alias("c")))
-            .distinct().limit(MAX_CLASSES + 1).collect())
-    if len(seen) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    classes = [r["c"] for r in seen]
-    dtype = pairs.schema["actual"].dataType.simpleString()
-    grid = scored.sparkSession.createDataFrame(
-        [(a, p) for a in classes for p in classes], f"actual {dtype}, predicted {dtype}")
-    out = grid.join(pairs, grid["actual"].eqNullSafe(pairs["actual"])
-                    & grid["predicted"].eqNullSafe(pairs["predicted"]), "left") \
-              .select(grid["actual"], grid["predicted"], pairs["rows"])
-    return out.select("actual", "predicted", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
-
-
-def classification_report(confusion: DataFrame, *, with_accuracy: bool = False,
-                          label_text=str) -> DataFrame:
+    classes = pairs.select(F.explode(F.array("actual", "predicted")).alias("actual")).distinct()
+    # The result has a row for every pair of classes, so both sides are as small as its edge.
+    grid = classes.crossJoin(classes.toDF("predicted")).withColumn("rows", F.lit(0).cast("bigint"))
+    return grid.union(pairs).groupBy("actual", "predicted").agg(F.sum("rows").alias("rows"))
+
+
+def classification_report(confusion: DataFrame, *, with_accuracy: bool = False) -> DataFrame:
     """Per-class precision, recall, F1 and support, then macro and weighted averages.
 
-    Built from the confusion table; 0/0 gives 0.
+    Built from the confusion table by aggregates; 0/0 gives 0.  Classes come
+    first, in their order, and are named by their text ("None" for null).
     """
-    rows = confusion.collect()
-    if len(rows) > MAX_CLASSES * MAX_CLASSES:
-        raise ValueError("too many classes")
-    classes = sorted({r["actual"] for r in rows} | {r["predicted"] for r in rows},
-                     key=lambda v: (v is None, v))
-    tp = {c: 0 for c in classes}
-    true_n = {c: 0 for c in classes}
-    pred_n = {c: 0 for c in classes}
-    total = 0
-    for r in rows:
-        total += r["rows"]
-        true_n[r["actual"]] += r["rows"]
-        pred_n[r["predicted"]] += r["rows"]
-        if r["actual"] == r["predicted"]:
-            tp[r["actual"]] += r["rows"]
-
-    def div(a, b):
-        return a / b if b else 0.0
-
-    out = []
-    for c in classes:
-        p, rc = div(tp[c], pred_n[c]), div(tp[c], true_n[c])
-        out.append((label_text(c), p, rc, div(2 * p * rc, p + rc), true_n[c]))
-    k = len(classes)
-    if k:
-        out.append(("macro avg", sum(o[1] for o in out[:k]) / k, sum(o[2] for o in out[:k]) / k,
-                    sum(o[3] for o in out[:k]) / k, total))
-        out.append(("weighted avg", div(sum(o[1] * o[4] for o in out[:k]), total),
-                    div(sum(o[2] * o[4] for o in out[:k]), total),
-                    div(sum(o[3] * o[4] for o in out[:k]), total), total))
-    if with_accuracy:
-        out.append(("accuracy", None, None, div(sum(tp.values()), total), total))
-    spark = confusion.sparkSession
-    return spark.createDataFrame(out, "label string, precision double, recall double, f1 double, support bigint")
+    none = F.lit(0).cast("bigint")
+    per = confusion.select(F.inline(F.array(
+        F.struct(F.col("actual").alias("c"), F.col("rows").alias("support"), none.alias("flagged"),
+                 F.when(F.col("actual").eqNullSafe(F.col("predicted")), F.col("rows")).otherwise(none).alias("hits")),
+        F.struct(F.col("predicted").alias("c"), none.alias("support"), F.col("rows").alias("flagged"), none.alias("hits")))))
+
+    def ratio(a: Column, b: Column) -> Column:
+        return F.when(b > 0, a / b).otherwise(F.lit(0.0))
+
+    per = per.groupBy("c").agg(*[F.sum(x).alias(x) for x in ("support", "flagged", "hits")])
+    per = per.withColumns({"precision": ratio(F.col("hits"), F.col("flagged")), "recall": ratio(F.col("hits"), F.col("support"))})
+    per = per.withColumn("f1", ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
+    scores = ["precision", "recall", "f1"]
+    total = per.agg(F.count("*").alias("classes"), F.coalesce(F.sum("support"), none).alias("n"),
+                    ratio(F.sum("hits"), F.sum("support")).alias("accuracy"), *[F.avg(x).alias(f"macro_{x}") for x in scores],
+                    *[ratio(F.sum(F.col(x) * F.col("support")), F.sum("support")).alias(f"weighted_{x}") for x in scores])
+    lines = [F.struct(F.lit(place).alias("place"), F.lit(f"{kind} avg").alias("label"),
+                      *[F.col(f"{kind}_{x}").alias(x) for x in scores], F.col("n").alias("support"))
+             for place, kind in ((1, "macro"), (2, "weighted"))]
+    overall = F.struct(F.lit(3).alias("place"), F.lit("accuracy").alias("label"), F.lit(None).cast("double").alias("precision"),
+                       F.lit(None).cast("double").alias("recall"), F.col("accuracy").alias("f1"), F.col("n").alias("support"))
+    averages = total.select("classes", F.inline(F.array(*lines, *([overall] if with_accuracy else [])))).filter(
+        (F.col("classes") > 0) | (F.col("label") == "accuracy"))
+    classes = per.select(F.lit(0).alias("place"), "c", F.coalesce(F.col("c").cast("string"), F.lit("None")).alias("label"), *scores, "support")
+    return classes.unionByName(averages.drop("classes"), allowMissingColumns=True).orderBy(
+        "place", F.col("c").asc_nulls_last()).select("label", *scores, "support")
 
 
 def threshold_curve(scored: DataFrame, *, label: str, score: str, thresholds: list[float]) -> DataFrame:

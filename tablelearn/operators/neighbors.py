@@ -1,33 +1,26 @@
-"""Exact (and approximate) k-nearest-neighbour search without a cross join.
-
-1. **Cells.**  ``cells`` pivots are picked among the training rows by key
-   hash and moved once to the mean of their members (one Lloyd step); every
-   training row belongs to its nearest pivot.  The pivot count grows with
-   the training rows (about 256 rows per cell, up to ``max_cells``).  Per cell we keep the row
-   count and the radius (largest distance of a member to its pivot).  These
-   are model-sized: ``cells`` numbers each.
-2. **A bound per query.**  Sorting the cells by ``d(q, pivot) + radius`` and
-   taking cells until they hold k rows gives r(q), an upper bound on the
-   distance of the k-th neighbour (all those rows lie within it).
-3. **Cells to search.**  A training row t of cell c can only be within r(q)
-   if ``d(q, pivot_c) - radius_c <= r(q)`` (triangle inequality), so only
-   those cells are searched; the search is exact.
+"""Exact (and approximate) k-nearest-neighbour search without comparing all pairs.
+
+1. **Cells.**  Pivots are picked among the training rows by key hash and moved
+   once to the mean of their members (one Lloyd step); every training row
+   belongs to its nearest pivot.  There are as many cells as the square root of
+   the number of training rows, so their table and the rows of a cell both stay
+   far smaller than the data.
+2. **First round.**  Every query searches its nearest cells, enough to hold k
+   training rows.  The k-th distance found is an upper bound of the true one.
+3. **Second round.**  A training row of another cell can only be that near if
+   ``d(q, pivot) - radius`` is no larger (triangle inequality), so only such
+   cells are searched; the result is exact.  On clustered data few remain, while
+   in ten or more dimensions without clusters most do.
 4. **Bounded blocks.**  Cells are split into blocks of at most ``block_rows``
    training rows, and the queries searching a cell into groups of at most
    ``block_rows`` queries, so a cell holding a third of the data becomes many
    equal tasks.  Each (train block, query group) pair is co-grouped and a
    NumPy kernel computes its distances, emitting only each query's local
    top-k (plus ties), never all pairs.
-5. **Merge.**  A per-query top-k window orders candidates by (distance,
-   training key) and keeps k.
-
-The approximate mode skips step 3 and searches only the cells whose pivots
-are nearest to the query: a fixed share of all cells (``probe_share``, at
-least ``probes`` of them).  In ten or more dimensions the triangle bound of
-step 3 rarely excludes a cell, so the exact search reads every training row
-once per query group; probing a quarter of the cells reads about a quarter
-as much, and a share (rather than a count) keeps recall steady as the
-number of cells grows with the data.
+
+The approximate mode ends after a first round that covers a fixed share of all
+cells (``probe_share``, at least ``probes`` of them); a share, rather than a
+count, keeps recall steady as the number of cells grows with the data.
 """
 
 from __future__ import annotations
@@ -36,9 +29,11 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelearn.session import written
 
 _SLACK = 1e-9
 
@@ -94,46 +89,36 @@ def _pivots(train: DataFrame, key: str, x: str, cells: int, seed: int) -> np.nda
     return pivots
 
 
-def _cell_table(train: DataFrame, x: str, pivots: np.ndarray) -> tuple[DataFrame, dict]:
-    """Training rows with their cell (kept, as both the statistics and the blocks read them)."""
-    assigned = _assign_cells(train, x, pivots).persist()
-    stats = {r["__cell"]: (r["n"], r["radius"]) for r in
-             assigned.groupBy("__cell").agg(F.count(F.lit(1)).alias("n"),
-                                            F.max("__r").alias("radius")).collect()}
-    return assigned, stats
+def first_cells(pivots: np.ndarray, counts: np.ndarray, k: int, probes: int):
+    """mapInPandas body: each query's nearest ``probes`` cells, and more if they hold fewer than k rows."""
+
+    def run(batches):
+        for pdf in batches:
+            if len(pdf):
+                searched = _first(_exact_distances(np.stack(pdf["__qx"].to_numpy()), pivots), counts, k, probes)
+                yield pdf.assign(__cells=[np.flatnonzero(row).tolist() for row in searched])
+    return run
+
+
+def _first(d: np.ndarray, counts: np.ndarray, k: int, probes: int) -> np.ndarray:
+    order = np.argsort(d, axis=1, kind="stable")
+    take = np.maximum(probes, (np.cumsum(counts[order], axis=1) < k).sum(axis=1) + 1)
+    mask = np.zeros(d.shape, dtype=bool)
+    np.put_along_axis(mask, order, np.arange(d.shape[1])[None, :] < take[:, None], axis=1)
+    return mask
 
 
-def _query_cells(pivots: np.ndarray, counts: np.ndarray, radii: np.ndarray, k: int,
-                 exact: bool, probes: int):
-    """mapInPandas body: the cells each query must search."""
+def remaining_cells(pivots: np.ndarray, counts: np.ndarray, radii: np.ndarray, k: int, probes: int):
+    """mapInPandas body: the other cells that can hold a row within ``__reach`` of the query."""
 
     def run(batches):
         for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(__cells=pd.Series([], dtype=object))
-                continue
-            q = np.stack(pdf["__qx"].to_numpy())
-            d = _exact_distances(q, pivots)
-            if exact:
-                upper = d + radii[None, :]
-                order = np.argsort(upper, axis=1, kind="stable")
-                reach = np.cumsum(counts[order], axis=1)
-                pos = np.minimum((reach < k).sum(axis=1), len(radii) - 1)
-                kth_cell = order[np.arange(len(d)), pos][:, None]
-                bound = np.take_along_axis(upper, kth_cell, axis=1)
-                tol = _SLACK * np.maximum(1.0, np.abs(bound))
-                mask = (d - radii[None, :]) <= bound + tol
-            else:
-                # the nearest ``probes`` cells, and more if they hold fewer than k training rows
-                order = np.argsort(d, axis=1, kind="stable")
-                reach = np.cumsum(counts[order], axis=1)
-                take = np.maximum(probes, (reach < k).sum(axis=1) + 1)
-                mask = np.zeros_like(d, dtype=bool)
-                np.put_along_axis(mask, order, np.arange(d.shape[1])[None, :] < take[:, None], axis=1)
-            lists = [np.flatnonzero(row).tolist() for row in mask]
-            out = pdf.copy()
-            out["__cells"] = lists
-            yield out
+            if len(pdf):
+                d = _exact_distances(np.stack(pdf["__qx"].to_numpy()), pivots)
+                reach = pdf["__reach"].to_numpy()[:, None]
+                near = (d - radii <= reach + _SLACK * np.maximum(1.0, reach)) & (counts > 0)
+                near &= ~_first(d, counts, k, probes)
+                yield pdf.drop(columns="__reach").assign(__cells=[np.flatnonzero(row).tolist() for row in near])
     return run
 
 
@@ -189,59 +174,66 @@ def _block_kernel(k: int, dim: int):
     return run
 
 
+def _search(assigned: DataFrame, routed: DataFrame, counts: np.ndarray, k: int, dim: int, block_rows: int) -> DataFrame:
+    """The k nearest training rows (__qkey, __tkey, __d, __tlabel) of every query within its cells."""
+    routed = written(routed.select("__qkey", "__qx", F.explode("__cells").alias("__cell")), "routed")
+    asked = routed.groupBy("__cell").count().toPandas()
+    # One row per cell that is asked for.
+    blocks = F.broadcast(routed.sparkSession.createDataFrame(pa.table({
+        "__cell": pa.array(asked["__cell"], pa.int32()),
+        "__tparts": pa.array(-(-counts[asked["__cell"].to_numpy(int)] // block_rows), pa.int32()),
+        "__qparts": pa.array(-(-asked["count"].to_numpy(int) // block_rows), pa.int32())})))
+    each = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    part = lambda key, parts: F.pmod(F.xxhash64(key), F.col(parts)).cast("int")
+    t_blocks = assigned.join(blocks, "__cell").withColumn("__tsub", part("__tkey", "__tparts")).withColumn("__qsub", each("__qparts"))
+    q_blocks = routed.join(blocks, "__cell").withColumn("__qsub", part("__qkey", "__qparts")).withColumn("__tsub", each("__tparts"))
+    group = ["__cell", "__tsub", "__qsub"]
+    found = (t_blocks.select(*group, "__tkey", "__tlabel", "__tx").groupBy(*group)
+             .cogroup(q_blocks.select(*group, "__qkey", "__qx").groupBy(*group))
+             .applyInPandas(_block_kernel(k, dim), "__qkey bigint, __tkey bigint, __d double, __tlabel bigint"))
+    return _first_k(found, k)
+
+
+def _first_k(found: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("__qkey").orderBy("__d", "__tkey")
+    return found.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+
+
 def nearest_neighbours(train: DataFrame, queries: DataFrame, *, key: str, label: str, x: str,
                        k: int, exact: bool = True, cells: int | None = None, probes: int = 3,
-                       probe_share: float = 0.25,
-                       block_rows: int = 4096, seed: int = 1, max_cells: int = 1024) -> DataFrame:
+                       probe_share: float = 0.25, block_rows: int = 4096, seed: int = 1) -> DataFrame:
     """The k nearest training rows of every query row, by Euclidean distance on ``x``.
 
     ``train`` has (key, label, x); ``queries`` has (key, x).  Returns
     (query_key, train_key, distance, train_label, rank) with rank 1..k ordered
-    by (distance, train key).  Keys must be bigint, labels integers.
+    by (distance, train key).  Keys must be bigint, labels integers.  Without
+    training rows there are no neighbours.
     """
-    spark = train.sparkSession
-    dim = len(train.select(x).first()[0])
     tr = train.select(F.col(key).cast("bigint").alias("__tkey"), F.col(label).cast("bigint").alias("__tlabel"),
-                      F.col(x).alias("__tx")).persist()
+                      F.col(x).alias("__tx"))
     n_train = tr.count()
-    m = cells or max(1, min(max_cells, n_train // 256))
-    m = min(m, max(n_train, 1))
-    pivots = _pivots(tr, "__tkey", "__tx", m, seed)
-    assigned, stats = _cell_table(tr, "__tx", pivots)
-    m = len(pivots)
-    counts = np.array([stats.get(c, (0, 0.0))[0] for c in range(m)], dtype=float)
-    radii = np.array([stats.get(c, (0, 0.0))[1] or 0.0 for c in range(m)], dtype=float)
-
+    if not n_train:
+        return train.sparkSession.createDataFrame(
+            [], "query_key bigint, train_key bigint, distance double, train_label bigint, rank int")
+    pivots = _pivots(tr, "__tkey", "__tx", min(cells or math.isqrt(n_train - 1) + 1, n_train), seed)
+    assigned = written(_assign_cells(tr, "__tx", pivots), "cells")
+    counts, radii = np.zeros(len(pivots), np.int64), np.zeros(len(pivots))
+    for r in assigned.groupBy("__cell").agg(F.count(F.lit(1)).alias("n"), F.max("__r").alias("radius")).collect():
+        counts[r["__cell"]], radii[r["__cell"]] = r["n"], r["radius"]
+
+    search = lambda routed: _search(assigned, routed, counts, k, pivots.shape[1], block_rows)
     qs = queries.select(F.col(key).cast("bigint").alias("__qkey"), F.col(x).alias("__qx"))
-    qschema = "__qkey bigint, __qx array<double>, __cells array<int>"
-    n_probe = min(m, max(probes, math.ceil(probe_share * m)))
-    routed = qs.mapInPandas(_query_cells(pivots, counts, radii, k, exact, n_probe), qschema)
-    routed = routed.select("__qkey", "__qx", F.explode("__cells").alias("__cell")).persist()
-
-    # Split each cell into training blocks and query groups of bounded size.
-    qcounts = {r["__cell"]: r["n"] for r in routed.groupBy("__cell").agg(F.count(F.lit(1)).alias("n")).collect()}
-    t_parts = {c: max(1, -(-int(counts[c]) // block_rows)) for c in range(m)}
-    q_parts = {c: max(1, -(-int(qcounts.get(c, 0)) // block_rows)) for c in range(m)}
-
-    def lookup(mapping: dict, col: str):
-        pairs = [v for c, n in mapping.items() for v in (F.lit(c), F.lit(n))]
-        return F.element_at(F.create_map(*pairs), F.col(col))
-
-    t_blocks = assigned.withColumn(
-        "__tsub", F.pmod(F.xxhash64("__tkey"), lookup(t_parts, "__cell")).cast("int"))
-    t_blocks = t_blocks.withColumn(
-        "__qsub", F.explode(F.sequence(F.lit(0), lookup(q_parts, "__cell") - 1)))
-    q_blocks = routed.withColumn(
-        "__qsub", F.pmod(F.xxhash64("__qkey"), lookup(q_parts, "__cell")).cast("int"))
-    q_blocks = q_blocks.withColumn(
-        "__tsub", F.explode(F.sequence(F.lit(0), lookup(t_parts, "__cell") - 1)))
-    group = ["__cell", "__tsub", "__qsub"]
-    cand = (t_blocks.select(*group, "__tkey", "__tlabel", "__tx").groupBy(*group)
-            .cogroup(q_blocks.select(*group, "__qkey", "__qx").groupBy(*group))
-            .applyInPandas(_block_kernel(k, dim),
-                           "__qkey bigint, __tkey bigint, __d double, __tlabel bigint"))
-    w = Window.partitionBy("__qkey").orderBy("__d", "__tkey")
-    top = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    routes = "__qkey bigint, __qx array<double>, __cells array<int>"
+    if not exact:
+        probes = max(probes, math.ceil(probe_share * len(pivots)))
+    top = search(qs.mapInPandas(first_cells(pivots, counts, k, probes), routes))
+    if exact:
+        top = written(top, "near")
+        # A query that has found fewer than k rows has already met all of them.
+        reach = top.filter(F.col("rank") == k).select("__qkey", F.col("__d").alias("__reach"))
+        rest = search(qs.join(reach, "__qkey").select("__qkey", "__qx", "__reach").mapInPandas(
+            remaining_cells(pivots, counts, radii, k, probes), routes))
+        top = _first_k(top.drop("rank").union(rest.drop("rank")), k)
     return top.select(F.col("__qkey").alias("query_key"), F.col("__tkey").alias("train_key"),
                       F.col("__d").alias("distance"), F.col("__tlabel").alias("train_label"),
                       F.col("rank").cast("int").alias("rank"))

@@ -55,16 +55,25 @@ def _centred_products(rows: DataFrame, arr: str) -> tuple[np.ndarray, np.ndarray
 
 
 def minimum_norm_weights(products: np.ndarray, with_label: np.ndarray) -> np.ndarray:
-    """Weights w of least squares, products @ w = with_label; the shortest w where many fit."""
+    """Weights w of least squares, products @ w = with_label; the shortest w where many fit.
+
+    Features are brought to one scale first, so a small one is never taken for
+    rounding noise of a large one.  What several fits differ by is then removed
+    in the features' own units, where the length of w counts.
+    """
     spread = np.sqrt(np.diag(products))
     scale = np.where(spread > 0, spread, 1.0)
     scaled = products / np.outer(scale, scale)
-    rank = np.linalg.matrix_rank(scaled, tol=1e-10, hermitian=True)
-    if rank == len(scaled):
+    values, axes = np.linalg.eigh(scaled)
+    free = values <= 1e-10
+    if not free.any():
         return np.linalg.solve(scaled, with_label / scale) / scale
-    values, axes = np.linalg.eigh(products)
-    values, axes = values[len(values) - rank:], axes[:, len(values) - rank:]
-    return axes @ ((axes.T @ with_label) / values)
+    used = axes[:, ~free]
+    w = used @ ((used.T @ (with_label / scale)) / values[~free]) / scale
+    # Rounding leaves traces of features that no free direction involves; in their own units these could be large.
+    loose = np.where(np.abs(axes[:, free]) > 1e-7, axes[:, free], 0.0) / scale[:, None]
+    loose, _ = np.linalg.qr(loose / np.linalg.norm(loose, axis=0))
+    return w - loose @ (loose.T @ w)
 
 
 class LeastSquares(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, DefaultParamsReadable,

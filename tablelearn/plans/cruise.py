@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keys import hash_unit
-from tablelearn.operators.features import fit_frequency_levels, index_expr, level_index
+from tablelearn.operators.features import level_index, with_level_index
 from tablelearn.operators.pipeline import FrequencyOneHot, fit_pipeline, replay
 from tablelearn.operators.metrics import regression_metrics
 from tablelearn.operators.profile import group_count, pearson_corr
@@ -52,8 +52,8 @@ def cruise_crew_regression(spark: SparkSession, folder: str) -> DataFrame:
     the training part) and used as a number.
     """
     df = ships(spark, folder)
-    levels = fit_frequency_levels(df, "cruise_line")
-    data = split_flag(df.withColumn("line_index", index_expr("cruise_line", levels).cast("double")))
+    levels = level_index(df, "cruise_line", index_name="line_index")
+    data = split_flag(with_level_index(df, "cruise_line", levels, "line_index"))
     feats = NUMERIC + ["line_index"]
     data = data.cache()
     train, test = data.filter(~F.col("__test")), data.filter(F.col("__test"))

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.keys import hash_unit
 from tablelearn.operators.classify import fit_logistic, positive_probability
-from tablelearn.operators.clean import (concat_by_key, drop_nulls, impute_by_group, impute_group_median,
+from tablelearn.operators.clean import (concat_by_key, drop_columns, drop_nulls, impute_by_group, impute_group_median,
                                        null_mask)
 from tablelearn.operators.distributions import box_stats, histogram, missingness_map
-from tablelearn.operators.features import (dummy_columns, dummy_long, fit_frequency_levels, index_expr,
-                                           one_hot_array, sorted_levels)
+from tablelearn.operators.features import (dummy_columns, dummy_long, level_index, one_hot_array,
+                                           sorted_levels, with_level_index)
 from tablelearn.operators.metrics import classification_report, confusion_matrix, roc_auc
 from tablelearn.operators.profile import group_count
 from tablelearn.operators.pipeline import FrequencyOneHot, fit_pipeline, replay
@@ -48,6 +48,11 @@ def voyager_drop_nulls(spark: SparkSession, folder: str) -> DataFrame:
     return drop_nulls(df, MODEL_COLUMNS)
 
 
+def voyager_model_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers ready for modelling: free text and the mostly empty cabin dropped, then every incomplete row."""
+    return drop_nulls(drop_columns(voyagers(spark, folder), ["name", "ticket", "cabin"]))
+
+
 def voyager_null_mask(spark: SparkSession, folder: str) -> DataFrame:
     return null_mask(voyagers(spark, folder), "passenger_id", COLUMNS)
 
@@ -114,10 +119,10 @@ def voyager_missingness_map(spark: SparkSession, folder: str) -> DataFrame:
 def voyager_port_one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency index of the port and its one-hot vector (last level all zeros)."""
     df = voyagers(spark, folder).filter(F.col("embarked").isNotNull())
-    levels = fit_frequency_levels(df, "embarked")
-    idx = index_expr("embarked", levels)
-    return df.select("passenger_id", "embarked", idx.cast("int").alias("embarked_index"),
-                     one_hot_array(idx, len(levels)).alias("embarked_vec"))
+    levels = level_index(df, "embarked", index_name="embarked_index")
+    return with_level_index(df, "embarked", levels, "embarked_index").select(
+        "passenger_id", "embarked", "embarked_index",
+        one_hot_array(F.col("embarked_index"), levels.count()).alias("embarked_vec"))
 
 
 def voyager_dummy_levels(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,6 +219,13 @@ def read_voyagers_csv(spark: SparkSession, path: str) -> DataFrame:
 _U_PASSENGER = ("(('0x' || substr(md5('101:' || CAST(passenger_id AS VARCHAR)), 1, 8))::UBIGINT)::DOUBLE"
                 " / 4294967296.0")
 
+WITHOUT_FREE_TEXT_SQL = """
+SELECT * EXCLUDE (name, ticket, cabin) FROM voyagers
+WHERE passenger_id IS NOT NULL AND survived IS NOT NULL AND pclass IS NOT NULL AND sex IS NOT NULL
+  AND age IS NOT NULL AND NOT isnan(age) AND sibsp IS NOT NULL AND parch IS NOT NULL
+  AND fare IS NOT NULL AND NOT isnan(fare) AND embarked IS NOT NULL
+"""
+
 COMPLETE_MODEL_ROWS_SQL = """
 SELECT passenger_id, survived, pclass, sex, age, sibsp, parch, fare, embarked FROM voyagers
 WHERE survived IS NOT NULL AND pclass IS NOT NULL AND sex IS NOT NULL AND age IS NOT NULL AND NOT isnan(age)

@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -81,3 +81,14 @@ def table_path(spark: SparkSession, name: str, source: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-before-used location for one run's intermediate files."""
     return _join(shared_dir(spark), "tablelearn", "scratch", name, uuid.uuid4().hex)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back.
+
+    Later steps start from the files, so a lost executor costs one task, not
+    the whole lineage, and no memory is held for them.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import SparseVector
 
 from tablelearn.operators.pipeline import FrequencyOneHot, fit_pipeline
 from tablelearn.operators.regression import fit_ols, weights
@@ -53,3 +54,21 @@ def test_encoder_takes_thousands_of_levels_and_reloads(spark, tmp_path):
         spark.sql("SELECT 'unseen'")).union(spark.sql("SELECT CAST(null AS string)"))).collect()
     hot = {r["v"]: np.flatnonzero(r["o"].toArray()).tolist() for r in rows}
     assert hot == {"level 00000": [0], "level 02998": [2998], "level 02999": [], "unseen": [], None: []}
+
+
+def test_small_features_survive_beside_large_collinear_ones(spark):
+    rng = np.random.default_rng(4)
+    large, small = rng.normal(0, 1e5, 60), rng.normal(0, 1e-4, 60)
+    y = 2e-5 * large + 3e4 * small
+    df = spark.createDataFrame([tuple(map(float, r)) for r in zip(large, small, large, y)], "a double, b double, c double, y double")
+    b0, w = weights(fit_ols(df, "y", ["a", "b", "c"]))
+    assert np.allclose(b0 + w[0] * large + w[1] * small + w[2] * large, y, atol=1e-5)
+    assert np.isclose(w[0], w[2]) and np.isclose(w[1], 3e4)
+
+
+def test_fifty_thousand_levels_stay_sparse(spark):
+    df = spark.range(50_000).selectExpr("concat('v', id) AS v").union(spark.sql("SELECT 'v7'"))
+    model = fit_pipeline(df, [FrequencyOneHot(inputCol="v", outputCol="o")])
+    rows = {r["v"]: r["o"] for r in model.transform(df.filter("v IN ('v7', 'v0', 'v9999')")).collect()}
+    assert isinstance(rows["v0"], SparseVector) and rows["v0"].size == 49_999
+    assert rows["v7"].indices.tolist() == [0] and rows["v0"].indices.tolist() == [1] and rows["v9999"].indices.tolist() == []

@@ -185,9 +185,7 @@ def test_threshold_curve_brute_force(spark):
         assert math.isclose(r["recall"], tp / pos)
 
 
-@pytest.mark.parametrize("max_levels", [10_000, 5])
-def test_level_index_by_frequency_then_text(spark, monkeypatch, max_levels):
-    monkeypatch.setattr(features, "MAX_LEVELS", max_levels)
+def test_level_index_by_frequency_then_text(spark):
     values = ["b"] * 3 + ["a"] * 3 + ["C"] * 5 + [None] * 7 + [f"x{i}" for i in range(12)]
     df = spark.createDataFrame([(v,) for v in values], "c string")
     out = {r["c"]: r["index"] for r in features.level_index(df, "c").collect()}
@@ -376,3 +374,42 @@ def test_names_with_dots_and_spaces_reach_mllib(spark):
     model = fit_logistic(vectorize(df, ["Avg. Session", "Time on App"], "f"), "f", "label.y", l2_c=1.0)
     assert len(model.coefficients) == 2
     assert features.assemble(df, ["Avg. Session"], "v").columns == df.columns + ["v"]
+
+
+def test_clustered_rows_are_compared_with_few_others(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.uniform(-1000, 1000, size=(30, 4))
+    points = np.concatenate([c + rng.normal(size=(60, 4)) for c in centres])
+    counts = np.full(30, 60)
+    radii = np.sqrt(((points.reshape(30, 60, 4) - centres[:, None]) ** 2).sum(axis=2)).max(axis=1)
+    asked = pd.DataFrame({"__qkey": range(30), "__qx": list(centres + 0.5), "__reach": 3.0})
+    first = next(neighbors.first_cells(centres, counts, 5, 3)([asked]))["__cells"]
+    rest = next(neighbors.remaining_cells(centres, counts, radii, 5, 3)([asked]))["__cells"]
+    assert all(i in cells for i, cells in enumerate(first))
+    assert sum(map(len, first)) + sum(map(len, rest)) < 0.15 * 30 * 30
+
+    frame = spark.createDataFrame([(i, 0, list(map(float, p))) for i, p in enumerate(points)], "key bigint, label int, x array<double>")
+    found = neighbors.nearest_neighbours(frame, frame.filter("key % 50 = 0"), key="key", label="label", x="x", k=7).collect()
+    got = {(r["query_key"], r["rank"]): r["train_key"] for r in found}
+    for q in range(0, len(points), 50):
+        nearest = np.argsort(((points - points[q]) ** 2).sum(axis=1), kind="stable")[:7]
+        assert [got[q, i + 1] for i in range(7)] == nearest.tolist()
+
+
+def test_report_of_two_thousand_classes(spark):
+    conf = metrics.confusion_matrix(spark.range(2000).selectExpr("id AS y", "id - id % 2 AS p"), label="y", prediction="p")
+    report = {r["label"]: r for r in metrics.classification_report(conf, with_accuracy=True).collect()}
+    assert len(report) == 2003 and report["accuracy"]["f1"] == 0.5
+    assert (report["4"]["precision"], report["4"]["recall"], report["5"]["recall"]) == (0.5, 1.0, 0.0)
+    assert math.isclose(report["macro avg"]["precision"], 0.25)
+
+
+def test_density_of_each_group(spark):
+    rows = [(1, "a"), (2, "a"), (6, "a"), (10, "b"), (30, "b"), (5, None)]
+    df = spark.createDataFrame([(float(x), g) for x, g in rows], "x double, g string")
+    got = distributions.density_curve(df, "x", 5, by=F.col("g")).collect()
+    for group in ("a", "b"):
+        alone = distributions.density_curve(df.filter(F.col("g") == group), "x", 5).collect()
+        mine = sorted((r["j"], r["x"], r["density"]) for r in got if r["by"] == group)
+        assert np.allclose(mine, sorted((r["j"], r["x"], r["density"]) for r in alone))
+    assert {(r["x"], r["density"]) for r in got if r["by"] is None} == {(5.0, None)}

@@ -27,6 +27,7 @@ CASES = [
     (churn.churn_describe, churn.ACCOUNT_SUMMARY_SQL),
     (churn.churn_feature_vectors, churn.ACCOUNT_FEATURE_ARRAYS_SQL),
     (voyagers.voyager_drop_nulls, voyagers.COMPLETE_MODEL_ROWS_SQL),
+    (voyagers.voyager_model_table, voyagers.WITHOUT_FREE_TEXT_SQL),
     (voyagers.voyager_null_mask, voyagers.MISSING_FLAGS_SQL),
     (voyagers.voyager_age_impute, voyagers.AGE_BY_CLASS_FILL_SQL),
     (voyagers.voyager_title_age_impute, voyagers.TITLE_MEDIAN_FILL_SQL),
