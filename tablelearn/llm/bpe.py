@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm.common import table
 
-#: Distinct words that a task remembers; beyond that it starts a new table.
-MOST_WORDS = 1_000_000
+#: Characters of distinct words that a task remembers; beyond that it starts a new table.
+MOST_CHARS = 16_000_000
 #: Documents that are encoded together.
 STEP = 500
 
@@ -62,13 +62,20 @@ class WordTable:
     def __init__(self, path: str):
         self.tokenizer = _tokenizer(path)
         self.pieces = piece_bytes(self.tokenizer)
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.ids: dict[str, bytes] = {}
+        self.held = 0
+
+    def split(self, text: str) -> list[str]:
+        """The text's words; a text with a special string stays whole, as such strings change how white space is cut."""
+        return [text] if any(x in text for x in self.special) else split_words(text)
 
     def encode(self, texts: list[list[str]]) -> list[bytes]:
         """Ids (little-endian 32-bit integers) of texts that are given as their words."""
-        if len(self.ids) > MOST_WORDS:
-            self.ids = {}
+        if self.held > MOST_CHARS:
+            self.ids, self.held = {}, 0
         new = list(set().union(*texts).difference(self.ids))
+        self.held += sum(map(len, new))
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
             found = self.tokenizer.encode_batch(part, add_special_tokens=False)
@@ -96,7 +103,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, STEP):
                 part = batch.slice(at, STEP)
-                ids = known.encode([split_words(x or "") for x in part.column("text").to_pylist()])
+                ids = known.encode([known.split(x or "") for x in part.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array(map(known.decode, ids), pa.string())],
                     ["doc_id", "ids", "decoded"])

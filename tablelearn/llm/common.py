@@ -5,22 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.session import scratch_path
+from tablelearn.session import written
+
+__all__ = ["bounded_sample", "finite_vector", "fold", "table", "unused", "with_groups", "written"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    Later steps start from the files, so a lost executor costs one task, not
-    the whole lineage.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one where ``docs`` has such a column."""
+    taken = {x.lower() for x in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def fold(key: str, folds: int) -> Column:

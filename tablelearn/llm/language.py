@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm.common import bounded_sample, fold, table
+from tablelearn.llm.common import bounded_sample, fold, table, unused
 from tablelearn.llm.ngrams import hashed_grams
 
 ORDERS, BITS = range(1, 4), 16
@@ -86,8 +86,9 @@ def with_language(docs: DataFrame, model: LanguageModel, lang: str = "lang_pred"
                 names[some], scores[some] = np.array(fitted.languages, dtype=object)[best][some], chance[some]
             yield pd.DataFrame({"lang": names, "score": scores})
 
-    return (docs.withColumn("_language", judge("text"))
-            .withColumns({lang: F.col("_language.lang"), score: F.col("_language.score")}).drop("_language"))
+    both = unused(docs, "_language")
+    return (docs.withColumn(both, judge("text"))
+            .withColumns({lang: F.col(f"{both}.lang"), score: F.col(f"{both}.score")}).drop(both))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

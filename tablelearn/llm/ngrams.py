@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-#: Characters that one array holds; a longer text continues in the next one.
+#: Characters whose n-grams one array holds; a longer text continues in the next one.
 CHUNK = 1 << 20
 
 
@@ -39,12 +39,13 @@ def hashed_grams(texts: list[str | None], orders: range, bits: int) -> Iterator[
     """
     rows, parts, size = [], [], 0
     for row, text in enumerate(texts):
-        for at in range(0, len(text or ""), CHUNK):
-            codes = _codes(text[at:at + CHUNK])
-            if len(codes) > 1:
-                rows.append(row)
-                parts.append(codes)
-                size += len(codes)
+        codes = _codes(text or "")
+        for at in range(0, len(codes) if len(codes) > 1 else 0, CHUNK):
+            # The next characters complete the n-grams that begin here.
+            part = codes[at:at + CHUNK + orders.stop - 2]
+            rows.append(row)
+            parts.append(part)
+            size += len(part)
             if size >= CHUNK:
                 yield _hashed(rows, parts, orders, bits)
                 rows, parts, size = [], [], 0
@@ -54,7 +55,7 @@ def hashed_grams(texts: list[str | None], orders: range, bits: int) -> Iterator[
 
 def _hashed(rows: list[int], parts: list[np.ndarray], orders: range, bits: int):
     lengths = np.array([len(x) for x in parts])
-    ends = np.cumsum(lengths)
+    ends, borrowed = np.cumsum(lengths), lengths - CHUNK
     codes = np.concatenate(parts).astype(np.uint64)
     grams, mixed = [], np.zeros(len(codes), dtype=np.uint64)
     for n in range(1, orders.stop):
@@ -63,7 +64,7 @@ def _hashed(rows: list[int], parts: list[np.ndarray], orders: range, bits: int):
         if n in orders:
             bucket = ((mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - bits)).astype(np.int32)
             bucket[bucket == 0] = 1
-            for k in range(1, n):
-                bucket[np.maximum(ends - k, 0)] = 0
+            for k in range(1, orders.stop - 1):
+                bucket[np.maximum((ends if k < n else ends[borrowed >= k]) - k, 0)] = 0
             grams.append(bucket)
     return np.array(rows), ends - lengths, grams

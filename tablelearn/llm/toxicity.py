@@ -16,7 +16,7 @@ from tablelearn.llm.ngrams import hashed_grams
 ORDERS, BITS = range(4, 7), 20
 #: Labels that a model is fitted on; more are thinned to about this many by a hash of their doc_id.
 MAX_TRAINING_DOCS = 20_000
-#: N-gram buckets with the clearest log-count ratios that the classifier keeps.
+#: N-gram buckets that a model keeps: those whose log-count ratios are clearest.
 FEATURES = 2048
 TOXIC_SCORE = 0.7
 
@@ -59,7 +59,8 @@ def _fit_weights(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, rat
     return beta * ratios, float(bias)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS,
+                 max_features: int = FEATURES) -> ToxicityModel:
     """Fit on the texts of ``docs`` whose doc_id ``labels`` marks as toxic (1) or not (0).
 
     Without examples of both kinds the model gives every text a score of 0.
@@ -90,7 +91,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAININ
     clear = F.abs("ratio") / F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("clean") + 1))
     chosen = (known.select("toxic", "text").mapInPandas(count, "gram int, clean long, toxic long")
               .groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-              .withColumn("ratio", ratio).orderBy(clear.desc(), "gram").limit(FEATURES).select("gram", "ratio").toPandas())
+              .withColumn("ratio", ratio).orderBy(clear.desc(), "gram").limit(max_features).select("gram", "ratio").toPandas())
     if not len(chosen):
         return none
     slots = np.full(1 << BITS, -1, dtype=np.int32)

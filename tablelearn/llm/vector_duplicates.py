@@ -7,11 +7,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm.common import table, written
+from tablelearn.llm.common import table, with_groups, written
 from tablelearn.llm.components import connected_components
 
 #: Distinct vectors on either side of one tile.
 TILE = 2048
+#: Pairs that are computed in full at a time.
+PAIRS = 1 << 17
 
 
 def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -33,10 +35,29 @@ def linked_pairs(one: np.ndarray, two: np.ndarray, limit: float) -> tuple[np.nda
     # Sums of int8 products stay below 2**24 for up to 1,040 dimensions, so float32 holds them exactly.
     kind = np.float32 if one.shape[1] <= 1040 else np.float64
     about = (a.astype(kind) @ b.astype(kind).T) * scale_a[:, None].astype(kind) * scale_b.astype(kind)
-    doubt = off_a[:, None] + (1 + off_a[:, None]) * off_b + 1e-5
-    i, j = np.nonzero(about >= limit - doubt)
-    cosine = np.einsum("ij,ij->i", one[i], two[j]) / (size[0][i] * size[1][j])
-    return i[cosine >= limit], j[cosine >= limit]
+    found = []
+    step = max(PAIRS // max(len(two), 1), 1)
+    for start in range(0, len(one), step):
+        off = off_a[start:start + step, None]
+        i, j = np.nonzero(about[start:start + step] >= limit - (off + (1 + off) * off_b + 1e-5))
+        i += start
+        cosine = np.einsum("ij,ij->i", one[i], two[j]) / (size[0][i] * size[1][j])
+        found.append((i[cosine >= limit], j[cosine >= limit]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def spanning_links(a: np.ndarray, b: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Few links that connect the same numbers (below ``count``) as all links (a[k], b[k]) do."""
+    root = np.arange(count)
+    while True:
+        before, least = root, np.minimum(root[a], root[b])
+        root = root.copy()
+        np.minimum.at(root, a, least)
+        np.minimum.at(root, b, least)
+        root = root[root]
+        if (root == before).all():
+            other = np.flatnonzero(root != np.arange(count))
+            return other, root[other]
 
 
 def vector_duplicates(vectors: DataFrame, limit: float = 0.98) -> DataFrame:
@@ -61,9 +82,9 @@ def vector_duplicates(vectors: DataFrame, limit: float = 0.98) -> DataFrame:
     distinct = written(rows.filter("node is not null").groupBy("node").agg(
         F.first("embedding").alias("embedding"), F.first("label").alias("label"), F.count("*").alias("copies"),
         F.min("vec_id").alias("least")).withColumn("width", F.size("embedding")), "vectors")
-    parts = distinct.groupBy("label", "width").agg(F.ceil(F.count("*") / TILE).alias("parts"))
-    placed = distinct.join(F.broadcast(parts) if parts.count() < 10_000 else parts, ["label", "width"]).withColumn(
-        "part", F.pmod(F.xxhash64("node"), F.col("parts")))
+    distinct = distinct.withColumn("kind", F.struct("label", "width"))
+    parts = distinct.groupBy("kind").agg(F.count("*").alias("size"), F.ceil(F.count("*") / TILE).alias("parts"))
+    placed = with_groups(distinct, parts, "kind", "size").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
     # A row of part p is the first side of tiles (p, p..) and the second of tiles (..p, p).
     first = placed.select("*", F.explode(F.sequence("part", F.col("parts") - 1)).alias("other"), F.lit(0).alias("side"))
     second = placed.select("*", F.explode(F.sequence(F.lit(0).cast("long"), "part")).alias("other"), F.lit(1).alias("side"))
@@ -84,22 +105,10 @@ def vector_duplicates(vectors: DataFrame, limit: float = 0.98) -> DataFrame:
         for side, (a, b, mine, others) in enumerate([(i, j, 0, two), (j, i, 1, one)][:1 if own else 2]):
             links = np.bincount(a, others["copies"].to_numpy()[b], len(names[mine])).astype(np.int64)
             found.append(pd.DataFrame({"node": names[mine], "partner": None, "links": links})[links > 0])
-        # One spanning forest per tile keeps every connection without returning every pair.
-        root: dict = {}
-
-        def top(x):
-            while root.setdefault(x, x) != x:
-                root[x] = root[root[x]]
-                x = root[x]
-            return x
-
-        edges = []
-        for a, b in zip(names[0][i], names[1][j]):
-            x, y = top(a), top(b)
-            if x != y:
-                root[x] = y
-                edges.append((a, b))
-        found.append(pd.DataFrame(edges, columns=["node", "partner"]).assign(links=0))
+        # Few links per tile keep every connection without returning every pair.
+        codes, all_names = pd.factorize(np.concatenate(names))
+        a, b = spanning_links(codes[i], codes[len(one) + j], len(all_names))
+        found.append(pd.DataFrame({"node": all_names[a], "partner": all_names[b], "links": 0}))
         return pd.concat(found)
 
     found = written(tiles.groupBy("label", "width", "i", "j").applyInPandas(
@@ -107,8 +116,8 @@ def vector_duplicates(vectors: DataFrame, limit: float = 0.98) -> DataFrame:
     labels = connected_components(found.filter("partner is not null").select(F.col("node").alias("a"), F.col("partner").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = distinct.select("node", "least", "copies").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    heads = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    known = named.join(heads, "root").join(links, "node", "left").select(
+    heads = named.groupBy("root").agg(F.min("least").alias("component_id"), F.count("*").alias("members"))
+    known = with_groups(named, heads, "root", "members").join(links, "node", "left").select(
         "node", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return (rows.select("vec_id", "node").join(known, "node", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

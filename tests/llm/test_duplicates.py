@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from tablelearn.llm.near_duplicates import near_duplicates
-from tablelearn.llm.vector_duplicates import linked_pairs, vector_duplicates
+from tablelearn.llm.vector_duplicates import linked_pairs, spanning_links, vector_duplicates
 
 
 def groups(n, linked):
@@ -71,3 +71,18 @@ def test_rounding_bound_loses_no_pair():
     two = one + np.abs(one).max(axis=1)[:, None] * rng.normal(size=one.shape) * 0.07
     cosine = (one @ two.T) / np.linalg.norm(one, axis=1)[:, None] / np.linalg.norm(two, axis=1)
     assert set(zip(*linked_pairs(one, two, 0.98))) == set(zip(*np.nonzero(cosine >= 0.98)))
+
+
+def test_few_links_connect_what_all_links_do():
+    rng = np.random.default_rng(6)
+    a, b = rng.integers(0, 300, (2, 200))
+
+    def groups(one, two):
+        root = list(range(300))
+        for _ in range(300):
+            for x, y in zip(one, two):
+                root[x] = root[y] = min(root[x], root[y])
+        return root
+
+    few = spanning_links(a, b, 300)
+    assert groups(a, b) == groups(*few) and len(few[0]) < len(a)

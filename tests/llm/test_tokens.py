@@ -78,3 +78,15 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.line, r.licence) for r in find_licences(docs).collect()} == {
         (0, 1, "MIT"), (1, 0, "Apache"), (2, 0, "unknown")}
     assert find_licences(docs.limit(0)).count() == 0
+
+
+def test_white_space_around_special_strings(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    from tokenizers import Tokenizer
+
+    rng = np.random.default_rng(2)
+    parts = ["x", "\n", " ", "\xa0", "<|endoftext|>", "word", "\t", "　", "'s"]  # made up for the test
+    texts = ["x\n \xa0<|endoftext|>"] + ["".join(rng.choice(parts, rng.integers(0, 9))) for _ in range(3000)]
+    found = encode_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    want = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert all(np.frombuffer(r["ids"], "<u4").tolist() == want[r["doc_id"]].ids for r in found)
