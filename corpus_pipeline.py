@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm.common import fold, table, written
+from tablelearn.llm.common import fold, table, unused, written
 from tablelearn.llm.language import UNKNOWN, fit_languages, with_language
 from tablelearn.llm.near_duplicates import near_duplicates
 from tablelearn.llm.packing import packed_ids
@@ -15,14 +15,16 @@ from tablelearn.llm.toxicity import TOXIC_SCORE, fit_toxicity, with_toxicity
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose language is known; texts without letters go."""
     model = fit_languages(docs.filter(fold("doc_id", 4) != 2))
-    return with_language(docs, model, "_lang", "_chance").filter(F.col("_lang") != UNKNOWN).select(*_columns(docs))
+    lang = unused(docs, "_lang")
+    return with_language(docs, model, lang, unused(docs, "_chance")).filter(F.col(lang) != UNKNOWN).select(*_columns(docs))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that the classifier, fitted on the labels in ``folder``, does not find toxic."""
     learn = fold("doc_id", 3) != 1
     model = fit_toxicity(docs.filter(learn), table(spark, folder, "labels").filter(learn))
-    return with_toxicity(docs, model, "_toxicity").filter(F.col("_toxicity") < TOXIC_SCORE).select(*_columns(docs))
+    score = unused(docs, "_toxicity")
+    return with_toxicity(docs, model, score).filter(F.col(score) < TOXIC_SCORE).select(*_columns(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
