@@ -1,16 +1,14 @@
 """URL filter: policy rules first, then a character language-model ratio for all other URLs.
 
-Two smoothed Markov models of variable order learn what the words of accepted
-and rejected URLs look like.  A URL is blocked where the rejected model explains
-one of its words better, per character, than a calibrated limit.  URLs that
-neither the policy nor a known word speaks for or against teach the models
-nothing.  Everything is DataFrame work.
+Two smoothed Markov models of variable order learn what the names in accepted
+and rejected URLs look like: the parts of the host between dots and those of the
+path between slashes.  A URL is blocked where the rejected model explains a name
+of its host, or all of its names together, better per character than a
+calibrated limit.  Everything is DataFrame work.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,35 +16,41 @@ from tablelearn.llm.common import table, written
 
 #: Site policy of the registered job: host and path, and the verdict for what lies below them.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Parts of words that mark unwanted sites wherever they occur in a word.
-SEED_WORDS = ("adult", "bets", "casino", "gambl", "poker", "porn", "spam", "viagra", "xxx")
-#: Words that mark an unwanted site only as a whole and in its host: "ads" does, "downloads" does not.
-SEED_NAMES = tuple("""
-    ads adserver adserv adclick adtrack track tracker trackers tracking clicktrack popunder popads doubleclick pill pills pharma cialis
-    levitra xanax tramadol steroids bet betting bookmaker jackpot roulette slots blackjack baccarat bingo lottery sex sexy nude nudes
-    escort escorts hentai fetish milf camgirls warez keygen cracked torrent malware phishing payday replica""".split())
-#: Words that URLs of all kinds of sites hold.
-ORDINARY_WORDS = tuple("""
-    about account answers archive article articles author authors bank biology blog blogs book books business calendar category
-    center cloud club code college comments community company contact content corp country course courses culture data default design
-    dev developer docs documents download downloads economy education energy engineering english events example family farm fashion
-    feed files film finance food forum free games garden gallery general government group guide health help history home hotel house
-    html http image images index info international item journal kids language latest law learn library life link list live local
-    magazine mail main maps market media medicine members mobile museum music nature network news office online open opinion org
-    page pages parents park people philosophy photo photos physics podcast policy politics post posts press privacy product products
-    profile programs project projects public question questions radio read recipes reports research resources review reviews school
-    science search section service services shop site society software sport sports start static stories story student students
-    support teacher team tech technology terms theatre topic topics town travel tutorial university update user users video videos
-    weather web wiki win wissen world writing www zeitung""".split())
+#: Examples of names in URLs of unwanted sites.
+REJECTED_NAMES = tuple("""
+    888casino ad-tracker adclick ads ads-network adserver adtrack adult-movies adultdating adzone allslots anabolic-steroids baccarat
+    banner-ads best-viagra bestbets betonline bets betsite betting-tips bigbets bigcasinos bingo-bonus blackjack bookmakers buy-cialis
+    buy-viagra buyfollowers camgirls cash-bonus casino casino-bonus casinoroyal cheap-cialis cheap-meds cheap-viagra clicktrack
+    cracked-games credit-loans-fast diet-pills discount-pharmacy doubleclick earn-money-fast escorts fake-watches fast-cash
+    fastpayday free-casino free-pills free-porn free-sex free-slots free-spins freebets freexxx gamble gamblers gambling
+    get-rich-quick girls-live hentai hot-singles hotbabes hotgirls hotsex jackpot jackpot-city keygen levitra livesex lottery-winner
+    luckyslots malware milf no-prescription nude-girls nudes online-casino online-gambling online-pharmacy online-poker onlinebets
+    onlinepills painkillers payday-loans pharmacy-pills phishing pills pills-online pillstore pillz poker poker-room pokerbet
+    pokerclub pokerstars pokerzone pokies popads popunder porn porno pornpics pornsite pornstar porntube pornvideos replica-bags
+    replica-watches roulette sexcams sexshop sexsite sexy-girls slot-machine slotgames slotmachines slots slots-online slotsclub spam
+    spam-links spambot sports-betting steroids-shop trackers tracking-pixel tramadol valium-online viagra viagra-online viagra-store
+    viagrashop vicodin warez weight-loss-pills win-big-casino win-cash win-money winbig xanax xxx xxx-videos xxxmovies""".split())
+#: Examples of names in URLs of all kinds of other sites.
+ACCEPTED_NAMES = tuple("""
+    about academy account adelaide advertising-standards alphabet answers archive art-history articles author background baking bank
+    basketball biology blog books bookshop business cakes calendar category chemistry city-council classroom college community company
+    computing cooking courses cracker-barrel crackling culture data-science default design developer dictionary docs download
+    economics education encyclopedia engineering english essex events example family farm-shop festival field finance football forum
+    gallery garden geography government guides health help history home hospital hotel html images index institute internet intranet
+    journal kitchen language law learn library literature local magazine mail main maps mathematics medicine members mobile museum
+    music nature network news newspaper notebook notes office olympic-games online open-source page parents park people philosophy
+    photos physics planet podcast policy politics press privacy products programming projects public-health publications questions
+    racetrack radio railway recipes reports research resources review running school science search section services shop site society
+    software soundtracks sports statistics stories student-union support teacher technology terms theatre topics town-hall
+    track-record tracks training translation travel tutorial university update users video village volunteers weather web website wiki
+    wildlife window winter workshop world writing zoology""".split())
 #: Characters a prediction may look back on, at most.
 ORDER = 4
-#: Share of accepted words, kept from the models, that the calibrated limit may block.
-FALSE_BLOCKS = 0.001
+#: Share of accepted names, kept from the models, that the calibrated limit may block.
+FALSE_BLOCKS = 0.1
+#: Least limit: a name must be this much likelier, per character and as a logarithm, among rejected ones.
+LEAST_LIMIT = 0.75
 LARGEST_ALPHABET = 256
-#: Least limit: a word must be this much likelier, per character and as a logarithm, among rejected ones.
-LEAST_LIMIT = 1.5
-#: Letters of the shortest word that is judged; fewer tell nothing.
-SHORTEST = 3
 
 
 def host_and_path(url: str = "url") -> tuple[Column, Column]:
@@ -105,49 +109,62 @@ def log_ratios(shapes: DataFrame) -> DataFrame:
     return each.join(ratio, "gram").groupBy("shape").agg(F.avg("ratio").alias("ratio"))
 
 
-def _any(column: Column, parts: tuple[str, ...]) -> Column:
-    return reduce(lambda a, b: a | b, (F.contains(column, F.lit(x)) for x in parts), F.lit(False))
+def _with_ratio(names: DataFrame) -> DataFrame:
+    """Add ``ratio`` to each distinct ``name``; its end counts as a character."""
+    marked = names.withColumn("shape", F.concat("name", F.lit("$")))
+    return written(marked.join(log_ratios(marked.select("shape", "accepted", "rejected")), "shape").drop("shape"), "url_ratios")
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], seed_words: tuple[str, ...] = SEED_WORDS,
-               seed_names: tuple[str, ...] = SEED_NAMES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], rejected: tuple[str, ...] = REJECTED_NAMES,
+               accepted: tuple[str, ...] = ACCEPTED_NAMES) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``ratio`` to the ``page_id`` and ``url`` of every row.
 
-    A rule decides where one fits.  All other URLs are blocked if they hold a
-    seed, or if the log-likelihood difference of the most suspicious word in their
-    host (``ratio``) is above the calibrated limit.  Rejected examples are words
-    with a seed; accepted ones are the other host words of URLs that a rule
-    allows, and ``ORDINARY_WORDS``.  Each distinct word counts once, so a busy
-    site weighs no more than others.  In paths only ``seed_words`` tell, as an
-    article may well be about tracks or pills.  Null and malformed URLs have no
-    words and are allowed.
+    A rule decides where one fits.  All other URLs are blocked if the
+    log-likelihood difference of the most suspicious name in their host, or of all
+    names together, is above the calibrated limit; ``ratio`` is the larger one.
+    So a path alone, which may well be about pills or tracks, needs a host that
+    does not speak for it.  The models start from the examples ``rejected`` and
+    ``accepted``.  Names of the table that these first models find likelier among
+    accepted ones then join the accepted examples, so the models learn what
+    ordinary names look like here.  Each distinct name counts once: a busy site
+    weighs no more than others, and repeated rows change nothing.
+
+    Null and malformed URLs, and those without three letters in a row, have no
+    names and are allowed.  An empty table gives no rows.
     """
     spark = pages.sparkSession
     host, path = host_and_path()
     shape = F.regexp_replace(F.concat(F.lower("host"), F.lower("path")), r"\d+", "0")
+
+    def names(part: str) -> Column:
+        return F.array_distinct(F.filter(F.split(F.regexp_extract("shape", part, 1), "[./]+"), lambda x: x.rlike(r"\p{L}{3}")))
+
     rows = (pages.select("page_id", "url").withColumns({"host": host, "path": path})
             .withColumns({"rule": matching_rule(rules), "shape": shape}))
-    trusted = F.coalesce(F.col("rule").isin([k for k, v in rules.items() if v == "allow"]), F.lit(False))
-    split = lambda part: F.filter(F.split(F.regexp_extract("shape", part, 1), r"[^\p{L}\p{M}]+"), lambda w: F.length(w) >= SHORTEST)
-    words = F.array_distinct(F.concat(split("^([^/]*)"), F.filter(split("(/.*)"), lambda w: _any(w, seed_words))))
-    shapes = written(rows.filter("shape <> ''").groupBy("shape").agg(F.max(trusted).alias("trusted")).select(
-        "shape", "trusted", F.explode(words).alias("word")), "url_words")
-    known = spark.range(1).select(F.explode(F.array(*map(F.lit, seed_words + seed_names + ORDINARY_WORDS))).alias("word"), F.lit(True).alias("trusted"))
-    seeded = _any(F.col("word"), seed_words) | F.col("word").isin(list(seed_names))
-    kept_back = F.pmod(F.xxhash64("word"), F.lit(5)) == 0
-    examples = written(shapes.select("word", "trusted").union(known).groupBy("word").agg(F.max("trusted").alias("trusted")).select(
-        F.concat("word", F.lit("$")).alias("shape"), (F.col("trusted") & ~seeded & ~kept_back).cast("int").alias("accepted"),
-        seeded.cast("int").alias("rejected"), (F.col("trusted") & ~seeded & kept_back).alias("kept_back")), "url_examples")
-    ratios = written(log_ratios(examples).join(examples, "shape").select(F.rtrim("shape", F.lit("$")).alias("word"), "ratio", "rejected", "kept_back"), "url_ratios")
-    limit = ratios.filter("kept_back").agg(F.expr(f"percentile_approx(ratio, {1 - FALSE_BLOCKS})")).first()[0]
-    limit = max(limit or 0.0, LEAST_LIMIT)
-    worst = written(shapes.select("shape", "word").join(ratios, "word").groupBy("shape").agg(
-        F.max("ratio").alias("ratio"), (F.max("rejected") > 0).alias("seeded")), "url_worst")
+    hosts = names("^([^/]*)")
+    shapes = written(rows.filter("shape <> ''").select("shape").distinct().select(
+        "shape", hosts.alias("hosts"), F.explode(F.array_union(hosts, names("(/.*)"))).alias("name")).select(
+        "shape", "name", F.array_contains("hosts", F.col("name")).alias("in_host")), "url_names")
+
+    def given(examples: tuple[str, ...], accept: int) -> DataFrame:
+        return spark.range(1).select(F.explode(F.array(*map(F.lit, examples))).alias("name"), F.lit(accept).alias("accepted"),
+                                     F.lit(1 - accept).alias("rejected"))
+
+    none = F.lit(0)
+    known = (shapes.select("name", none.alias("accepted"), none.alias("rejected")).union(given(accepted, 1)).union(given(rejected, 0))
+             .groupBy("name").agg(F.max("accepted").alias("accepted"), F.max("rejected").alias("rejected")))
+    ordinary = (F.col("rejected") == 0) & ((F.col("accepted") == 1) | (F.col("ratio") < 0))
+    kept_back = F.pmod(F.xxhash64("name"), F.lit(5)) == 0
+    ratios = _with_ratio(_with_ratio(known).select(
+        "name", (ordinary & ~kept_back).cast("int").alias("accepted"), "rejected", (ordinary & kept_back).alias("kept_back")))
+    limit = ratios.filter("kept_back").agg(F.percentile_approx("ratio", 1 - FALSE_BLOCKS)).first()[0]
+    size = F.length("name") + 1
+    worst = shapes.join(ratios, "name").groupBy("shape").agg(F.greatest(
+        F.max(F.when(F.col("in_host"), F.col("ratio"))), F.sum(F.col("ratio") * size) / F.sum(size)).alias("ratio"))
     verdicts = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair)) if rules else F.lit(None)
-    judged = rows.join(worst, "shape", "left")
     by_rule = F.when(F.col("rule").isNotNull(), F.element_at(verdicts, F.col("rule"))) if rules else F.lit(None)
-    return judged.select("page_id", "url", "host", "path", "rule", F.coalesce(
-        by_rule, F.when(F.col("seeded") | (F.col("ratio") > limit), "block").otherwise("allow")).alias("verdict"), "ratio")
+    return rows.join(worst, "shape", "left").select("page_id", "url", "host", "path", "rule", F.coalesce(
+        by_rule, F.when(F.col("ratio") > max(limit or 0.0, LEAST_LIMIT), "block").otherwise("allow")).alias("verdict"), "ratio")
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,3 +101,17 @@ def test_unwanted_hosts_without_a_seed_word(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     found = {(r.host, r.verdict) for r in judge_urls(pages, {}).collect()}
     assert found == {(x, "block") for x in unwanted} | {(x.split("/")[0], "allow") for x in wanted}
+
+
+def test_sites_that_share_no_name_with_the_examples(spark):
+    # Made up for the test.
+    unwanted = """casinos777.biz slotmania.biz freevicodin.biz hotgirls4u.biz luckyjackpots.tv sexyvideos.tv cheap-xanax-store.biz nudecams.tv
+        buy-steroids-now.biz wincashfast.biz adultporn.tv viagra4less.biz""".split()
+    fine = """alphabets.org city.gov/adult-learning/list museum.org/olympiad-xxxi track-and-field.org betony-herbs.org casings-and-pipes.com
+        pillars-of-rome.net adsorption-lab.edu pokémon-cards.com spandrel.org winchester.gov.uk slovenia-hiking.eu wessex-history.org
+        cracking-cakes.com/oven torrential-rain.info xylophones.org""".split()
+    urls = spark.createDataFrame([(i, f"https://{x}/1") for i, x in enumerate(unwanted + fine)], "page_id long, url string")
+    found = {r.page_id: r.verdict for r in judge_urls(urls, {}).collect()}
+    allowed = [x for i, x in enumerate(unwanted) if found[i] == "allow"]
+    blocked = [x for i, x in enumerate(fine, len(unwanted)) if found[i] == "block"]
+    assert len(allowed) <= 3 and not blocked, (allowed, blocked)
