@@ -90,7 +90,8 @@ def log_ratios(shapes: DataFrame) -> DataFrame:
     (Witten-Bell smoothing), down to an even spread over the alphabet.
     """
     each = written(_grams(shapes), "url_grams")
-    sums = each.groupBy("gram").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
+    # Every order below counts these again, so they are written once.
+    sums = written(each.groupBy("gram").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")), "url_gram_counts")
     scored = sums.select("gram").withColumns({"p_accepted": F.lit(1 / LARGEST_ALPHABET), "p_rejected": F.lit(1 / LARGEST_ALPHABET)})
     for order in range(ORDER + 1):
         name, before = f"g{order}", f"c{order}"
