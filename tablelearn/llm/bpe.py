@@ -44,11 +44,15 @@ def _tokenizer(path: str):
     return found
 
 
+def byte_characters() -> dict[int, str]:
+    """The printable character that a byte-level vocabulary writes for each byte."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(sorted(set(range(256)) - set(printable)))}
+
+
 def piece_bytes(tokenizer) -> list[bytes]:
     """The bytes that each id of a byte-level vocabulary stands for, by id."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    shown = {chr(b): b for b in printable}
-    shown |= {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - set(printable)))}
+    shown = {char: byte for byte, char in byte_characters().items()}
     vocabulary = tokenizer.get_vocab(with_added_tokens=True)
     pieces = [b""] * (max(vocabulary.values()) + 1)
     for token, i in vocabulary.items():

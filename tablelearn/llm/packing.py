@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.llm.bpe import byte_characters
 from tablelearn.llm.common import table, written
 
 LENGTH = 4096
@@ -23,12 +24,13 @@ OPEN_WINDOWS = 16
 MERGE_WINDOWS = 128
 #: Words whose ids a task remembers; beyond that it starts anew.
 CACHED_WORDS = 500_000
-#: New words that go through the tokenizer together.
-JOINED_WORDS = 1000
 #: Documents that are encoded together.
 TOGETHER = 256
 #: Characters that Python's split() takes for white space but the tokenizer's pattern does not.
 _OTHER_SPACE = re.compile("[\x1c-\x1f]")
+#: Words of these characters are cut here like the tokenizer cuts them; those with an apostrophe or digits go to it whole.
+_PLAIN = re.compile(r"[!-&(-/:-~¡-©«-±´-¸»¿-ɏ]+")
+_RUNS = re.compile(r"[^\W\d_]+|(?:[^\w]|_)+")
 
 _PIECES = "doc_id long, start long, ids binary, doc_tokens long, window long, offset long, full boolean"
 
@@ -49,20 +51,24 @@ class WordTokenizer:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.shown = byte_characters()
         self.words: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, dtype="<u4").tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Add the ids of new words, many of which go through the tokenizer as one text."""
-        for at in range(0, len(words), JOINED_WORDS):
-            part = words[at:at + JOINED_WORDS]
-            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4").tobytes()
-            starts = np.cumsum([0, *(len(x) + 1 for x in part)])
-            cuts = (4 * np.searchsorted([x for x, _ in found.offsets], starts)).tolist()
-            self.words.update(zip(part, (ids[a:b] for a, b in zip(cuts, cuts[1:]))))
+    def _learn(self, words: set[str]) -> None:
+        """Add the ids of new words; plain ones are put together from their runs of letters and of other characters."""
+        plain = {x: [x] if x.isalpha() else _RUNS.findall(x) for x in words if _PLAIN.fullmatch(x)}
+        runs = set().union(*plain.values())
+        model, known = self.tokenizer.model, self.words
+        for run in runs.difference(known):
+            shown = run if run.isascii() else run.encode().decode("latin-1").translate(self.shown)
+            known[run] = np.array([x.id for x in model.tokenize(shown)], dtype="<u4").tobytes()
+        for word in plain.keys() - runs:
+            known[word] = b"".join(map(known.__getitem__, plain[word]))
+        rest = list(words.difference(plain))
+        known.update(zip(rest, self._whole(rest)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
@@ -70,8 +76,9 @@ class WordTokenizer:
         split = [[] if alone else unicodedata.normalize("NFC", text).lower().split() for text, alone in zip(texts, whole)]
         if len(self.words) > CACHED_WORDS:
             self.words = {}
-        self._learn(list(set().union(*split) - self.words.keys()))
-        return [self._whole([text])[0] if alone else b"".join(map(self.words.__getitem__, words))
+        known = self.words
+        self._learn({x for words in split for x in words if x not in known})
+        return [self._whole([text])[0] if alone else b"".join(map(known.__getitem__, words))
                 for text, alone, words in zip(texts, whole, split)]
 
 

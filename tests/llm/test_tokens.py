@@ -8,7 +8,7 @@ import pytest
 from tablelearn.llm.bpe import encode_documents
 from tablelearn.llm.html_text import extract_text
 from tablelearn.llm.licences import find_licences
-from tablelearn.llm.packing import pack_documents
+from tablelearn.llm.packing import WordTokenizer, pack_documents
 
 # Made up to meet every kind of white space, mark and special string.
 TEXTS = [None, "", " ", "a  b   c\t\td \n e", "\n\n x", "end  ", "don't STOP'll 12½ ²", "ÄÖ ΑΣ ς İ", "a\x1cb \x85c  d　e",
@@ -90,3 +90,13 @@ def test_white_space_around_special_strings(spark):
     found = encode_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
     want = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     assert all(np.frombuffer(r["ids"], "<u4").tolist() == want[r["doc_id"]].ids for r in found)
+
+
+def test_words_of_every_common_character_equal_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    known = WordTokenizer(path)
+    chars = [chr(x) for x in range(33, 0x250)]
+    rng = np.random.default_rng(3)
+    texts = chars + [f"a{x}b" for x in chars] + ["".join(rng.choice([*chars, *"abc's_12 " * 40], 9)) for _ in range(5000)]
+    want = known.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert known.encode(texts) == [np.array(x.ids, dtype="<u4").tobytes() for x in want]
