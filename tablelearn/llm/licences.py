@@ -8,12 +8,12 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm.common import bounded_sample, table, written
+from tablelearn.llm.common import table, written
 
 #: Usual notices of each licence family.
 NOTICES = {
@@ -67,10 +67,6 @@ MENTIONS = r"(?i)licen[sc]|redistribution|permission is hereby"
 #: Paragraphs with one of these do not serve as examples of plain text; the classifier still judges them.
 DOUBTFUL = (MENTIONS + r"|copyright|©|rights reserved|redistribut|warrant|permi(?:t|ssion)|\bl?gpl|merchantab|free software|sublicen|"
             r"disclaimer|proprietary|prohibited|restriction|rechte vorbehalten|droits réservés|derechos reservados")
-#: Documents whose other paragraphs show the classifier what plain text looks like.
-MAX_PLAIN_DOCS = 2_000
-#: Tasks that read the examples, whose number is bounded, in every step of the fit.
-TRAINING_TASKS = 8
 #: Share of a notice's words that a paragraph must hold to confirm the predicted family, or of its own word pairs that a
 #: long notice must hold; the latter counts from so many pairs on.
 CONFIRMED, FEWEST_PAIRS = 0.7, 3
@@ -88,10 +84,16 @@ def _pairs(words: Column) -> Column:
 
 
 def _terms(paragraphs: DataFrame) -> DataFrame:
-    """Sparse counts of words and word pairs."""
-    terms = F.flatten(F.transform(F.array(_words(F.col("paragraph"))), lambda words: F.concat(words, _pairs(words))))
-    return HashingTF(numFeatures=1 << 14, binary=True, inputCol="terms", outputCol="features").transform(
-        paragraphs.withColumn("terms", terms))
+    """Add the words and word pairs of every ``paragraph``."""
+    return paragraphs.withColumn("terms", F.flatten(F.transform(
+        F.array(_words(F.col("paragraph"))), lambda words: F.concat(words, _pairs(words)))))
+
+
+def _vectors(terms: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Replace ``terms`` by ``features``: which terms of notices occur, and how many terms there are in all."""
+    known = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="known").setBinary(True)
+    return VectorAssembler(inputCols=["known", "length"], outputCol="features").transform(
+        known.transform(terms).withColumn("length", F.log1p(F.size("terms")))).drop("terms", "known", "length")
 
 
 def _pieces(notice: str) -> list[str]:
@@ -128,33 +130,37 @@ def find_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> D
     ``docs`` needs ``doc_id`` and ``text``.  Returns ``doc_id``, ``line`` (from
     0), ``licence`` (a family of ``notices``, or ``unknown``), ``probability``
     of the likeliest kind of notice and ``notice``, the paragraph itself.  The
-    classifier reads every paragraph.  It finds a notice above a probability that
-    plain paragraphs hardly reach; the family is reported if one of its notices
-    confirms it, and is ``unknown`` otherwise.
+    classifier reads every paragraph.  It learns plain text from half of all
+    paragraphs without a doubtful word, and finds a notice above a probability
+    that the other half hardly reaches; the family is reported if one of its
+    notices confirms it, and is ``unknown`` otherwise.
     """
     spark = docs.sparkSession
     names = [PLAIN, UNKNOWN, *sorted(notices)]
     long_notices = {k: v for k, v in LONG_NOTICES.items() if k in notices}
-    texts = docs.select("doc_id", "text").filter("text is not null")
     likeness = _likeness(notices, long_notices)
-    plain = written(bounded_sample(texts, "doc_id", MAX_PLAIN_DOCS).select(
-        F.col("doc_id"), F.explode(F.split("text", "\n")).alias("paragraph")).filter(~F.col("paragraph").rlike(DOUBTFUL)), "plain_paragraphs")
-    fitting = F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(2)) == 0
     known = [(names.index(k), x) for k, v in notices.items() for x in v] + [(1, x) for x in OTHER_NOTICES]
-    examples = _rows(spark, [(0, "no notice"), *known, *((k, f"Copyright 2024 the authors. {x}") for k, x in known),
-                             *((names.index(k), x) for k, v in long_notices.items() for x in _pieces(v))])
-    train = written(_terms(examples.union(plain.filter(fitting).select(F.lit(0.0), "paragraph"))).select(
-        "features", "label", F.when(F.col("label") > 0, 20.0).otherwise(1.0).alias("weight")), "examples").coalesce(TRAINING_TASKS)
+    examples = _terms(_rows(spark, [*known, *((k, f"Copyright 2024 the authors. {x}") for k, x in known),
+                                    *((names.index(k), x) for k, v in long_notices.items() for x in _pieces(v))]))
+    vocabulary = sorted(r[0] for r in examples.select(F.explode("terms")).distinct().collect())
+    examples = _vectors(examples, vocabulary)
+
+    paragraphs = docs.filter("text is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
+    # 0 and 1 are the halves of plain text.
+    half = F.when(~F.col("paragraph").rlike(DOUBTFUL), F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(2)))
+    read = written(_vectors(_terms(paragraphs.withColumn("half", half)), vocabulary), "paragraphs")
+    plain = read.filter("half = 0").select(F.lit(0.0).alias("label"), "features")
+    # Plain text and notices weigh the same, however much text there is.
+    weight = F.when(F.col("label") > 0, 1.0).otherwise(examples.count() / max(plain.count(), 1))
+    train = examples.select("label", "features").union(plain).withColumn("weight", weight)
     model = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-4, maxIter=50).fit(train)
 
-    def judged(paragraphs: DataFrame) -> DataFrame:
-        return model.transform(_terms(paragraphs)).select(
-            *paragraphs.columns, F.slice(vector_to_array("probability"), 2, len(names)).alias("chances"))
+    def judged(rows: DataFrame) -> DataFrame:
+        return model.transform(rows).withColumn("chances", F.slice(vector_to_array("probability"), 2, len(names)))
 
     best = F.array_max("chances")
-    limit = max(judged(plain.filter(~fitting)).agg(F.percentile_approx(best, 0.9999, 100_000)).first()[0] or 0.0, 0.5)
-    found = judged(texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))).filter(
-        (best >= limit) | F.col("paragraph").rlike(MENTIONS))
+    limit = max(judged(read.filter("half = 1")).agg(F.percentile_approx(best, 0.9999, 100_000)).first()[0] or 0.0, 0.5)
+    found = judged(read).filter((best >= limit) | F.col("paragraph").rlike(MENTIONS))
     family = F.element_at(F.array(*map(F.lit, names[1:])), F.array_position("chances", best).cast("int"))
     same = reduce(lambda rest, k: F.when(family == k, likeness[k]).otherwise(rest), likeness, F.lit(0.0))
     return found.select("doc_id", "line", F.when((best >= limit) & (same >= CONFIRMED), family).otherwise(UNKNOWN).alias("licence"),

@@ -15,3 +15,11 @@ def test_notices_that_name_no_licence(spark):
     assert {(r.notice, r.licence) for r in found if r.doc_id >= 1000 and r.line == 5} == set(
         zip(notices, ["unknown", "GPL", "GPL", "MIT", "MIT", "unknown"]))
     assert len(found) == len(notices)
+
+
+def test_plain_text_is_learned_from_every_document(spark):
+    # Made-up lines; those of some keys share words with notices and make up a third of all text.
+    docs = spark.range(3000).selectExpr("id AS doc_id", """CASE WHEN pmod(xxhash64('sample', id), 1000000) >= 670000
+        THEN concat('see the documentation and other materials for conditions of any kind ', id)
+        ELSE concat('green light over the river and the house ', id) END AS text""")
+    assert find_licences(docs).count() == 0
