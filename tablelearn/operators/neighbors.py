@@ -11,21 +11,23 @@
    ``d(q, pivot) - radius`` is no larger (triangle inequality), so only such
    cells are searched; the result is exact.  On clustered data few remain, while
    in ten or more dimensions without clusters most do.
-4. **Bounded blocks.**  Cells are split into blocks of at most ``block_rows``
-   training rows, and the queries searching a cell into groups of at most
-   ``block_rows`` queries, so a cell holding a third of the data becomes many
-   equal tasks.  Each (train block, query group) pair is co-grouped and a
-   NumPy kernel computes its distances, emitting only each query's local
-   top-k (plus ties), never all pairs.
-
-The approximate mode ends after a first round that covers a fixed share of all
-cells (``probe_share``, at least ``probes`` of them); a share, rather than a
-count, keeps recall steady as the number of cells grows with the data.
+4. **Tiles.**  Neighbouring cells share a block, and a query is sent once to
+   every block that holds some of its cells, with one bit per cell.  There are a
+   few dozen blocks however many cells there are, so the rows moved grow with
+   the data, not with queries times cells.  Blocks and their queries are cut
+   into tiles of at most ``block_rows`` rows each; a NumPy kernel compares the
+   rows of a tile cell by cell, nearest first, skips cells that can no longer
+   hold a neighbour, and returns only rows that are nearer than those known.
+
+The approximate mode's second round covers a fixed share of all cells
+(``probe_share``, at least ``probes`` of them); a share, rather than a count,
+keeps recall steady as the number of cells grows with the data.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,6 +38,18 @@ from pyspark.sql import functions as F
 from tablelearn.session import written
 
 _SLACK = 1e-9
+#: Numbers that a task holds in one table of distances.
+_TABLE = 2_000_000
+#: Blocks that training rows are cut into at least, and rows from which a cut pays.
+_BLOCKS, _LEAST_ROWS = 16, 4096
+
+
+def _slices(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
+    """The same rows in pieces whose distances to ``width`` others fit one table."""
+    step = max(1, _TABLE // width)
+    for pdf in batches:
+        for s in range(0, len(pdf), step):
+            yield pdf.iloc[s:s + step]
 
 
 def _exact_distances(q: np.ndarray, pivots: np.ndarray, budget: int = 4_000_000) -> np.ndarray:
@@ -52,10 +66,7 @@ def _nearest_pivot(pivots: np.ndarray, col: str):
     """mapInPandas body: each row's nearest pivot (__cell) and its distance to it (__r)."""
 
     def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(__cell=pd.Series([], dtype="int32"), __r=pd.Series([], dtype="float64"))
-                continue
+        for pdf in _slices(batches, len(pivots)):
             pts = np.stack(pdf[col].to_numpy())
             d2 = (pts * pts).sum(1)[:, None] - 2.0 * pts @ pivots.T + (pivots * pivots).sum(1)[None, :]
             best = d2.argmin(axis=1)
@@ -93,10 +104,9 @@ def first_cells(pivots: np.ndarray, counts: np.ndarray, k: int, probes: int):
     """mapInPandas body: each query's nearest ``probes`` cells, and more if they hold fewer than k rows."""
 
     def run(batches):
-        for pdf in batches:
-            if len(pdf):
-                searched = _first(_exact_distances(np.stack(pdf["__qx"].to_numpy()), pivots), counts, k, probes)
-                yield pdf.assign(__cells=[np.flatnonzero(row).tolist() for row in searched])
+        for pdf in _slices(batches, len(pivots)):
+            searched = _first(_exact_distances(np.stack(pdf["__qx"].to_numpy()), pivots), counts, k, probes)
+            yield pdf.assign(__cells=[np.flatnonzero(row) for row in searched])
     return run
 
 
@@ -108,89 +118,149 @@ def _first(d: np.ndarray, counts: np.ndarray, k: int, probes: int) -> np.ndarray
     return mask
 
 
-def remaining_cells(pivots: np.ndarray, counts: np.ndarray, radii: np.ndarray, k: int, probes: int):
-    """mapInPandas body: the other cells that can hold a row within ``__reach`` of the query."""
+def remaining_cells(pivots: np.ndarray, counts: np.ndarray, radii: np.ndarray, k: int, probes: int, most: int | None = None):
+    """mapInPandas body: the other cells that can hold a row within ``__reach`` of the query, among its nearest ``most``."""
+
+    def run(batches):
+        for pdf in _slices(batches, len(pivots)):
+            d = _exact_distances(np.stack(pdf["__qx"].to_numpy()), pivots)
+            reach = pdf["__reach"].to_numpy()[:, None]
+            near = (d - radii <= reach + _SLACK * np.maximum(1.0, reach)) & (counts > 0)
+            near &= ~_first(d, counts, k, probes)
+            if most is not None:
+                near &= _first(d, counts, k, most)
+            yield pdf.assign(__cells=[np.flatnonzero(row) for row in near])
+    return run
+
+
+def _blocks(pivots: np.ndarray, counts: np.ndarray, rows: int) -> list[np.ndarray]:
+    """Cells of every block: halves of halves along the longest side, until each holds at most ``rows`` rows or one cell."""
+    todo, done = [np.arange(len(pivots))], []
+    while todo:
+        cells = todo.pop()
+        if len(cells) == 1 or counts[cells].sum() <= rows:
+            done.append(cells)
+            continue
+        cells = cells[pivots[cells, np.ptp(pivots[cells], axis=0).argmax()].argsort(kind="stable")]
+        held = np.cumsum(counts[cells])
+        half = min(max(int(np.searchsorted(held, held[-1] / 2)), 1), len(cells) - 1)
+        todo += [cells[:half], cells[half:]]
+    return done
+
+
+def _by_block(choose, blocks: list[np.ndarray]):
+    """mapInPandas body: one row per query and block that holds some of its cells, which are set in ``__bits``."""
 
     def run(batches):
-        for pdf in batches:
-            if len(pdf):
-                d = _exact_distances(np.stack(pdf["__qx"].to_numpy()), pivots)
-                reach = pdf["__reach"].to_numpy()[:, None]
-                near = (d - radii <= reach + _SLACK * np.maximum(1.0, reach)) & (counts > 0)
-                near &= ~_first(d, counts, k, probes)
-                yield pdf.drop(columns="__reach").assign(__cells=[np.flatnonzero(row).tolist() for row in near])
+        for pdf in choose(batches):
+            wanted = np.zeros((len(pdf), sum(map(len, blocks))), bool)
+            for row, cells in zip(wanted, pdf["__cells"]):
+                row[cells] = True
+            for b, cells in enumerate(blocks):
+                some = wanted[:, cells].any(axis=1)
+                if some.any():
+                    yield pdf.loc[some, ["__qkey", "__qx", "__reach"]].assign(
+                        __block=np.int32(b), __bits=[x.tobytes() for x in np.packbits(wanted[some][:, cells], axis=1)])
     return run
 
 
-def _block_kernel(k: int, dim: int):
-    """cogroup body: each query's k nearest rows of one training block, ties kept.
+def _matrix(column: pa.ChunkedArray, dim: int) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+
+
+def _nearer(q: np.ndarray, t: np.ndarray, within: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs (query, row, distance) among which are each query's k nearest rows ``within`` its distance, ties included.
 
-    Squared distances of a slice of queries to the whole block come from one
-    matrix product (|q|² + |t|² - 2 q·t), which BLAS runs far faster than
-    differencing every pair.  Its rounding error is bounded, so every row
-    that can be among the k nearest (ties included) is kept as a candidate by
-    a small margin above the k-th value; the candidates' distances are then
-    recomputed exactly from differences and cut at the exact k-th distance.
+    Squared distances come from one matrix product (|q|² + |t|² - 2 q·t), which
+    BLAS runs far faster than differencing every pair.  Its rounding error is
+    bounded, so rows a small margin above the limit are candidates too; the
+    candidates' distances are then computed exactly from differences.
     """
+    qn, tn = (q * q).sum(axis=1), (t * t).sum(axis=1)
+    approx = qn[:, None] + tn[None, :] - 2.0 * (q @ t.T)
+    margin = 2e-12 * (qn + tn.max()) + 1e-300
+    limit = within * within * (1 + 1e-12) + margin
+    many = np.flatnonzero((approx <= limit[:, None]).sum(axis=1) > k)
+    if len(many):
+        limit[many] = np.minimum(limit[many], np.partition(approx[many], k - 1, axis=1)[:, k - 1] + margin[many])
+    qi, ti = np.nonzero(approx <= limit[:, None])
+    d = np.sqrt(((q[qi] - t[ti]) ** 2).sum(axis=1))
+    keep = d <= within[qi]
+    return qi[keep], ti[keep], d[keep]
+
+
+def _tile_kernel(k: int, pivots: np.ndarray, radii: np.ndarray, blocks: list[np.ndarray]):
+    """cogroup body: each query's k nearest rows within ``__reach`` in its cells of one tile, by (distance, key)."""
+    dim = pivots.shape[1]
 
-    def run(train: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        cols = ["__qkey", "__tkey", "__d", "__tlabel"]
-        if train.empty or queries.empty:
-            return pd.DataFrame({c: [] for c in cols}).astype(
-                {"__qkey": "int64", "__tkey": "int64", "__d": "float64", "__tlabel": "int64"})
-        t = np.stack(train["__tx"].to_numpy()).reshape(len(train), dim)
-        tkeys = train["__tkey"].to_numpy()
-        tlabels = train["__tlabel"].to_numpy()
-        qx = np.stack(queries["__qx"].to_numpy()).reshape(len(queries), dim)
-        qkeys = queries["__qkey"].to_numpy()
-        tn = (t * t).sum(axis=1)
-        out_q, out_t, out_d, out_l = [], [], [], []
-        step = max(1, 4_000_000 // max(1, len(t)))
-        for s in range(0, len(qx), step):
-            block = qx[s:s + step]
-            bn = (block * block).sum(axis=1)
-            approx = bn[:, None] + tn[None, :] - 2.0 * (block @ t.T)
-            if approx.shape[1] > k:
-                kth = np.partition(approx, k - 1, axis=1)[:, k - 1]
-                margin = 1e-12 * (bn + tn.max()) + 1e-300
-                qi, ti = np.nonzero(approx <= (kth + 2.0 * margin)[:, None])
-            else:
-                qi, ti = np.nonzero(np.ones_like(approx, dtype=bool))
-            exact = np.sqrt(((block[qi] - t[ti]) ** 2).sum(axis=1))
-            order = np.lexsort((exact, qi))
-            qi, ti, exact = qi[order], ti[order], exact[order]
-            starts, sizes = np.unique(qi, return_index=True, return_counts=True)[1:]
-            kth_exact = exact[starts + np.minimum(sizes, k) - 1]
-            keep = exact <= np.repeat(kth_exact, sizes)
-            qi, ti, exact = qi[keep], ti[keep], exact[keep]
-            out_q.append(qkeys[s + qi])
-            out_t.append(tkeys[ti])
-            out_d.append(exact)
-            out_l.append(tlabels[ti])
-        return pd.DataFrame({"__qkey": np.concatenate(out_q).astype("int64"),
-                             "__tkey": np.concatenate(out_t).astype("int64"),
-                             "__d": np.concatenate(out_d).astype("float64"),
-                             "__tlabel": np.concatenate(out_l).astype("int64")})
+    def search(q, reach, wanted, cells, rows_of, t, tkeys):
+        """Distance and row of the k nearest, infinite and -1 where there are fewer."""
+        best, row = np.full((len(q), k), np.inf), np.full((len(q), k), -1)
+        to_pivot = _exact_distances(q, pivots[cells])
+        least = to_pivot - radii[cells]
+        for c in to_pivot.mean(axis=0).argsort():
+            rows = rows_of[c]
+            for s in range(rows.start, rows.stop, _LEAST_ROWS):
+                part = slice(s, min(s + _LEAST_ROWS, rows.stop))
+                within = np.minimum(reach, best[:, -1])
+                asks = np.flatnonzero(wanted[:, c] & (least[:, c] <= within + _SLACK * np.maximum(1.0, within)))
+                if not len(asks):
+                    continue
+                qi, ti, d = _nearer(q[asks], t[part], within[asks], k)
+                if not len(qi):
+                    continue
+                changed, qi = np.unique(asks[qi], return_inverse=True)
+                # Known and new rows together; every query has at least the k known ones.
+                of = np.concatenate([np.repeat(np.arange(len(changed)), k), qi])
+                all_d, all_t = np.concatenate([best[changed].ravel(), d]), np.concatenate([row[changed].ravel(), ti + part.start])
+                order = np.lexsort((tkeys[all_t], all_d, of))
+                first = order[np.searchsorted(of[order], np.arange(len(changed)))[:, None] + np.arange(k)]
+                best[changed], row[changed] = all_d[first], all_t[first]
+        return best, row
+
+    def run(train: pa.Table, queries: pa.Table) -> pa.Table:
+        found = []
+        if len(train) and len(queries):
+            cells = blocks[queries["__block"][0].as_py()]
+            train = train.sort_by("__cell")
+            t, tkeys, labels = _matrix(train["__tx"], dim), train["__tkey"].to_numpy(), train["__tlabel"].to_numpy()
+            held = train["__cell"].to_numpy()
+            rows_of = [slice(*np.searchsorted(held, [c, c + 1])) for c in cells]
+            q, qkeys, reach = _matrix(queries["__qx"], dim), queries["__qkey"].to_numpy(), queries["__reach"].to_numpy()
+            bits = np.frombuffer(b"".join(queries["__bits"].to_pylist()), np.uint8).reshape(len(q), -1)
+            # Queries near the same pivot are searched together, as they need the same cells.
+            home = np.concatenate([_exact_distances(q[s:s + _LEAST_ROWS], pivots[cells]).argmin(axis=1) for s in range(0, len(q), _LEAST_ROWS)])
+            order = home.argsort(kind="stable")
+            for s in range(0, len(q), 512):
+                part = order[s:s + 512]
+                wanted = np.unpackbits(bits[part], axis=1, count=len(cells)).astype(bool)
+                best, row = search(q[part], reach[part], wanted, cells, rows_of, t, tkeys)
+                qi, rank = np.nonzero(row >= 0)
+                at = row[qi, rank]
+                found.append(pa.table({"__qkey": qkeys[part[qi]], "__tkey": tkeys[at], "__d": best[qi, rank], "__tlabel": labels[at]}))
+        return pa.concat_tables(found) if found else pa.table({
+            "__qkey": pa.array([], pa.int64()), "__tkey": pa.array([], pa.int64()), "__d": pa.array([], pa.float64()), "__tlabel": pa.array([], pa.int64())})
     return run
 
 
-def _search(assigned: DataFrame, routed: DataFrame, counts: np.ndarray, k: int, dim: int, block_rows: int) -> DataFrame:
+def _search(assigned: DataFrame, routed: DataFrame, blocks: list[np.ndarray], counts: np.ndarray, rows: int, kernel, k: int) -> DataFrame:
     """The k nearest training rows (__qkey, __tkey, __d, __tlabel) of every query within its cells."""
-    routed = written(routed.select("__qkey", "__qx", F.explode("__cells").alias("__cell")), "routed")
-    asked = routed.groupBy("__cell").count().toPandas()
-    # One row per cell that is asked for.
-    blocks = F.broadcast(routed.sparkSession.createDataFrame(pa.table({
-        "__cell": pa.array(asked["__cell"], pa.int32()),
-        "__tparts": pa.array(-(-counts[asked["__cell"].to_numpy(int)] // block_rows), pa.int32()),
-        "__qparts": pa.array(-(-asked["count"].to_numpy(int) // block_rows), pa.int32())})))
+    spark = assigned.sparkSession
+    routed = written(routed, "routed")
+    asked = {r["__block"]: r["count"] for r in routed.groupBy("__block").count().collect()}
+    tiles = F.broadcast(spark.createDataFrame(
+        [(b, -(-int(counts[blocks[b]].sum()) // rows), -(-n // rows)) for b, n in asked.items()], "__block int, __tparts int, __qparts int"))
+    of_cell = F.broadcast(spark.createDataFrame(
+        [(int(c), b) for b, cells in enumerate(blocks) for c in cells], "__cell int, __block int"))
     each = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
     part = lambda key, parts: F.pmod(F.xxhash64(key), F.col(parts)).cast("int")
-    t_blocks = assigned.join(blocks, "__cell").withColumn("__tsub", part("__tkey", "__tparts")).withColumn("__qsub", each("__qparts"))
-    q_blocks = routed.join(blocks, "__cell").withColumn("__qsub", part("__qkey", "__qparts")).withColumn("__tsub", each("__tparts"))
-    group = ["__cell", "__tsub", "__qsub"]
-    found = (t_blocks.select(*group, "__tkey", "__tlabel", "__tx").groupBy(*group)
-             .cogroup(q_blocks.select(*group, "__qkey", "__qx").groupBy(*group))
-             .applyInPandas(_block_kernel(k, dim), "__qkey bigint, __tkey bigint, __d double, __tlabel bigint"))
+    t_tiles = assigned.join(of_cell, "__cell").join(tiles, "__block").withColumn(
+        "__tsub", part("__tkey", "__tparts")).withColumn("__qsub", each("__qparts"))
+    q_tiles = routed.join(tiles, "__block").withColumn("__qsub", part("__qkey", "__qparts")).withColumn("__tsub", each("__tparts"))
+    group = ["__block", "__tsub", "__qsub"]
+    found = (t_tiles.select(*group, "__cell", "__tkey", "__tlabel", "__tx").groupBy(*group)
+             .cogroup(q_tiles.select(*group, "__qkey", "__qx", "__reach", "__bits").groupBy(*group))
+             .applyInArrow(kernel, "__qkey bigint, __tkey bigint, __d double, __tlabel bigint"))
     return _first_k(found, k)
 
 
@@ -201,7 +271,7 @@ def _first_k(found: DataFrame, k: int) -> DataFrame:
 
 def nearest_neighbours(train: DataFrame, queries: DataFrame, *, key: str, label: str, x: str,
                        k: int, exact: bool = True, cells: int | None = None, probes: int = 3,
-                       probe_share: float = 0.25, block_rows: int = 4096, seed: int = 1) -> DataFrame:
+                       probe_share: float = 0.25, block_rows: int = 1 << 18, seed: int = 1) -> DataFrame:
     """The k nearest training rows of every query row, by Euclidean distance on ``x``.
 
     ``train`` has (key, label, x); ``queries`` has (key, x).  Returns
@@ -221,19 +291,21 @@ def nearest_neighbours(train: DataFrame, queries: DataFrame, *, key: str, label:
     for r in assigned.groupBy("__cell").agg(F.count(F.lit(1)).alias("n"), F.max("__r").alias("radius")).collect():
         counts[r["__cell"]], radii[r["__cell"]] = r["n"], r["radius"]
 
-    search = lambda routed: _search(assigned, routed, counts, k, pivots.shape[1], block_rows)
+    rows = min(block_rows, max(_LEAST_ROWS, -(-n_train // _BLOCKS)))
+    blocks = _blocks(pivots, counts, rows)
+    kernel = _tile_kernel(k, pivots, radii, blocks)
+
+    def search(asked: DataFrame, choose) -> DataFrame:
+        routed = asked.mapInPandas(_by_block(choose, blocks), "__qkey bigint, __qx array<double>, __reach double, __block int, __bits binary")
+        return _search(assigned, routed, blocks, counts, rows, kernel, k)
+
     qs = queries.select(F.col(key).cast("bigint").alias("__qkey"), F.col(x).alias("__qx"))
-    routes = "__qkey bigint, __qx array<double>, __cells array<int>"
-    if not exact:
-        probes = max(probes, math.ceil(probe_share * len(pivots)))
-    top = search(qs.mapInPandas(first_cells(pivots, counts, k, probes), routes))
-    if exact:
-        top = written(top, "near")
-        # A query that has found fewer than k rows has already met all of them.
-        reach = top.filter(F.col("rank") == k).select("__qkey", F.col("__d").alias("__reach"))
-        rest = search(qs.join(reach, "__qkey").select("__qkey", "__qx", "__reach").mapInPandas(
-            remaining_cells(pivots, counts, radii, k, probes), routes))
-        top = _first_k(top.drop("rank").union(rest.drop("rank")), k)
+    top = written(search(qs.withColumn("__reach", F.lit(float("inf"))), first_cells(pivots, counts, k, probes)), "near")
+    # A query that has found fewer than k rows has already met all of them.
+    reach = top.filter(F.col("rank") == k).select("__qkey", F.col("__d").alias("__reach"))
+    most = None if exact else max(probes, math.ceil(probe_share * len(pivots)))
+    rest = search(qs.join(reach, "__qkey").select("__qkey", "__qx", "__reach"), remaining_cells(pivots, counts, radii, k, probes, most))
+    top = _first_k(top.drop("rank").union(rest.drop("rank")), k)
     return top.select(F.col("__qkey").alias("query_key"), F.col("__tkey").alias("train_key"),
                       F.col("__d").alias("distance"), F.col("__tlabel").alias("train_label"),
                       F.col("rank").cast("int").alias("rank"))

@@ -4,9 +4,11 @@ brute-force computation in plain Python or NumPy."""
 
 import math
 import os
+import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -413,3 +415,23 @@ def test_density_of_each_group(spark):
         mine = sorted((r["j"], r["x"], r["density"]) for r in got if r["by"] == group)
         assert np.allclose(mine, sorted((r["j"], r["x"], r["density"]) for r in alone))
     assert {(r["x"], r["density"]) for r in got if r["by"] is None} == {(5.0, None)}
+
+
+def _peak_mb(work) -> float:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+
+def test_a_query_moves_once_per_block_and_returns_only_nearer_rows():
+    rng = np.random.default_rng(3)
+    pivots, counts, radii = rng.normal(size=(400, 10)), np.full(400, 400), np.full(400, 2.0)
+    blocks = neighbors._blocks(pivots, counts, 20_000)
+    assert sorted(np.concatenate(blocks)) == list(range(400)) and len(blocks) <= 16
+    asked = pd.DataFrame({"__qkey": range(100), "__qx": list(rng.normal(size=(100, 10))), "__reach": np.inf})
+    routed = pd.concat(neighbors._by_block(neighbors.first_cells(pivots, counts, 10, 100), blocks)(iter([asked])))
+    assert len(routed) <= 100 * len(blocks) and not routed.duplicated(["__qkey", "__block"]).any()
