@@ -427,6 +427,12 @@ def _peak_mb(work) -> float:
 
 
 
+def test_rows_find_their_cells_in_little_memory():
+    rng = np.random.default_rng(2)
+    rows = pd.DataFrame({"x": list(rng.normal(size=(8000, 10)))})
+    assert _peak_mb(lambda: [None for _ in neighbors._nearest_pivot(rng.normal(size=(2500, 10)), "x")(iter([rows]))]) < 100
+
+
 def test_a_query_moves_once_per_block_and_returns_only_nearer_rows():
     rng = np.random.default_rng(3)
     pivots, counts, radii = rng.normal(size=(400, 10)), np.full(400, 400), np.full(400, 2.0)
