@@ -441,3 +441,14 @@ def test_a_query_moves_once_per_block_and_returns_only_nearer_rows():
     asked = pd.DataFrame({"__qkey": range(100), "__qx": list(rng.normal(size=(100, 10))), "__reach": np.inf})
     routed = pd.concat(neighbors._by_block(neighbors.first_cells(pivots, counts, 10, 100), blocks)(iter([asked])))
     assert len(routed) <= 100 * len(blocks) and not routed.duplicated(["__qkey", "__block"]).any()
+
+
+def test_a_tile_of_equal_rows_takes_little_memory():
+    same = pa.array([[1.0, 2.0]] * 20_000, pa.list_(pa.float64()))
+    train = pa.table({"__cell": pa.array([0] * 20_000, pa.int32()), "__tkey": range(20_000), "__tlabel": [0] * 20_000, "__tx": same})
+    asked = pa.table({"__block": pa.array([0] * 1000, pa.int32()), "__qkey": range(1000), "__qx": same[:1000],
+                      "__reach": [np.inf] * 1000, "__bits": [b"\x80"] * 1000})
+    kernel = neighbors._tile_kernel(39, np.array([[1.0, 2.0]]), np.zeros(1), [np.array([0])])
+    found = []
+    assert _peak_mb(lambda: found.append(kernel(train, asked))) < 300
+    assert found[0]["__tkey"].to_pylist() == list(range(39)) * 1000
