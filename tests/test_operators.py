@@ -426,6 +426,12 @@ def _peak_mb(work) -> float:
         tracemalloc.stop()
 
 
+def test_choosing_cells_takes_little_memory_however_many_there_are():
+    rng = np.random.default_rng(1)
+    pivots, counts = rng.normal(size=(2500, 10)), np.full(2500, 2500)
+    asked = pd.DataFrame({"__qkey": range(4000), "__qx": list(rng.normal(size=(4000, 10)))})
+    assert _peak_mb(lambda: [None for _ in neighbors.first_cells(pivots, counts, 23, 600)(iter([asked]))]) < 150
+
 
 def test_rows_find_their_cells_in_little_memory():
     rng = np.random.default_rng(2)
