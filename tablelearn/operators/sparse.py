@@ -25,6 +25,21 @@ from tablelearn.session import scratch_path
 
 #: How MLlib's vectors are stored; type 0 is a sparse one.
 VECTOR_FIELDS = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
+#: Stored values that a task works on at a time.
+ENTRIES = 200_000
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in pieces of at most ``ENTRIES`` stored values, or of one row."""
+    for batch in batches:
+        lists = batch.column("features").field("indices") if "features" in batch.schema.names else batch.column("indices")
+        held = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(batch):
+            before = held[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(held, before + ENTRIES, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
 
 
 def used_indices(rows: DataFrame) -> np.ndarray:
@@ -42,7 +57,7 @@ def sparse_vectors(rows: DataFrame, used: np.ndarray, keep: list[str]) -> DataFr
     them many times neither parses nor calls Python again.
     """
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             lists = batch.column("indices")
             row = np.repeat(np.arange(len(batch)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
             index, value = (batch.column(x).flatten().to_numpy(zero_copy_only=False) for x in ("indices", "values"))
@@ -164,7 +179,7 @@ def _covariance_times(data: DataFrame, n: int, found: Components, block: np.ndar
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One more slot holds the sum of the scores.
         total = np.zeros((len(factor) + 1, len(names)))
-        for batch in batches:
+        for batch in _pieces(batches):
             row, slot, value = _entries(batch)
             scores = _summed(row, value[:, None] * factor[slot], len(batch)) - shift
             total[:-1] += _summed(slot, value[:, None] * scores[row], len(factor))
@@ -225,7 +240,7 @@ def component_scores(data: DataFrame, found: Components, key: str) -> DataFrame:
     factor, shift = found.scale(found.weights)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             row, slot, value = _entries(batch)
             scores = _summed(row, value[:, None] * factor[slot], len(batch)) - shift if len(shift) else np.zeros((len(batch), 0))
             starts = pa.array(np.arange(len(batch) + 1) * scores.shape[1], pa.int32())

@@ -1,8 +1,10 @@
 """Penalised weights on very wide sparse rows; the lines are made up for the test."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tablelearn.operators import sparse as sparse_operators
 from tablelearn.operators.sparse import principal_components, sparse_vectors
 from tablelearn.plans import sparse
 from tablelearn.session import table_path
@@ -105,3 +107,9 @@ def test_components_of_a_hundred_thousand_features(spark):
                                         "transform(sequence(0, 9), i -> double(1 + pmod(xxhash64(i, id), 9))) AS values")
     data = sparse_vectors(rows, np.arange(width, dtype=np.int32), ["id"])
     assert principal_components(data).weights.shape[1] == 2
+
+
+def test_a_task_works_on_few_stored_values_at_a_time():
+    lists = pa.array([[1] * n for n in (0, 150_000, 50_000, 1, 300_000, 0, 7)], pa.list_(pa.int32()))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(7)), lists], names=["line_id", "indices"])
+    assert [x.column("line_id").to_pylist() for x in sparse_operators._pieces([batch])] == [[0, 1, 2], [3], [4], [5, 6]]
