@@ -8,9 +8,9 @@
 2. **First round.**  Every query searches its nearest cells, enough to hold k
    training rows.  The k-th distance found is an upper bound of the true one.
 3. **Second round.**  A training row of another cell can only be that near if
-   ``d(q, pivot) - radius`` is no larger (triangle inequality), so only such
-   cells are searched; the result is exact.  On clustered data few remain, while
-   in ten or more dimensions without clusters most do.
+   neither ``d(q, pivot) - radius`` (triangle inequality) nor the distance to the
+   plane between that pivot and the query's nearest one is larger, so only such
+   cells are searched; the result is exact.
 4. **Tiles.**  Neighbouring cells share a block, and a query is sent once to
    every block that holds some of its cells, with one bit per cell.  There are a
    few dozen blocks however many cells there are, so the rows moved grow with
@@ -118,6 +118,22 @@ def _first(d: np.ndarray, counts: np.ndarray, k: int, probes: int) -> np.ndarray
     return mask
 
 
+def _least_distances(d: np.ndarray, pivots: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """Lower bounds of a query's distance to the rows of every cell, from its distances ``d`` to the pivots.
+
+    A row lies within its cell's radius, and it is no nearer to the query's
+    nearest pivot than to its own.  So it is on the far side of the plane midway
+    between the two, which tells more than the radius in many dimensions.
+    Small allowances cover the rounding of squared distances.
+    """
+    home, of = np.unique(d.argmin(axis=1), return_inverse=True)
+    apart = _exact_distances(pivots[home], pivots)[of]
+    rounding = 1e-12 * (np.sqrt((pivots * pivots).sum(axis=1)) + radii).max() ** 2
+    beyond = d * d * (1 - 1e-12) - d.min(axis=1)[:, None] ** 2 - rounding
+    plane = np.divide(beyond, 2 * apart, out=np.zeros_like(d), where=apart > 0)
+    return np.maximum(d - radii, plane)
+
+
 def remaining_cells(pivots: np.ndarray, counts: np.ndarray, radii: np.ndarray, k: int, probes: int, most: int | None = None):
     """mapInPandas body: the other cells that can hold a row within ``__reach`` of the query, among its nearest ``most``."""
 
@@ -125,7 +141,7 @@ def remaining_cells(pivots: np.ndarray, counts: np.ndarray, radii: np.ndarray, k
         for pdf in _slices(batches, len(pivots)):
             d = _exact_distances(np.stack(pdf["__qx"].to_numpy()), pivots)
             reach = pdf["__reach"].to_numpy()[:, None]
-            near = (d - radii <= reach + _SLACK * np.maximum(1.0, reach)) & (counts > 0)
+            near = (_least_distances(d, pivots, radii) <= reach + _SLACK * np.maximum(1.0, reach)) & (counts > 0)
             near &= ~_first(d, counts, k, probes)
             if most is not None:
                 near &= _first(d, counts, k, most)
@@ -197,7 +213,7 @@ def _tile_kernel(k: int, pivots: np.ndarray, radii: np.ndarray, blocks: list[np.
         """Distance and row of the k nearest, infinite and -1 where there are fewer."""
         best, row = np.full((len(q), k), np.inf), np.full((len(q), k), -1)
         to_pivot = _exact_distances(q, pivots[cells])
-        least = to_pivot - radii[cells]
+        least = _least_distances(to_pivot, pivots[cells], radii[cells])
         for c in to_pivot.mean(axis=0).argsort():
             rows = rows_of[c]
             for s in range(rows.start, rows.stop, _LEAST_ROWS):

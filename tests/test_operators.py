@@ -458,3 +458,19 @@ def test_a_tile_of_equal_rows_takes_little_memory():
     found = []
     assert _peak_mb(lambda: found.append(kernel(train, asked))) < 300
     assert found[0]["__tkey"].to_pylist() == list(range(39)) * 1000
+
+
+def test_planes_between_cells_leave_more_rows_out_than_radii_where_there_are_no_clusters():
+    rng = np.random.default_rng(4)
+    rows, asked = rng.normal(size=(40_000, 10)), rng.normal(size=(50, 10))
+    found = pd.concat(neighbors._nearest_pivot(rows[:200], "x")(iter([pd.DataFrame({"x": list(rows)})])))
+    cell, counts = found["__cell"].to_numpy(), np.bincount(found["__cell"], minlength=200)
+    radii = found.groupby("__cell")["__r"].max().reindex(range(200), fill_value=0.0).to_numpy()
+    far = np.sqrt(((asked[:, None] - rows) ** 2).sum(axis=2))
+    frame = pd.DataFrame({"__qkey": range(50), "__qx": list(asked), "__reach": np.sort(far, axis=1)[:, 9]})
+    first = pd.concat(neighbors.first_cells(rows[:200], counts, 10, 3)(iter([frame])))["__cells"]
+    rest = pd.concat(neighbors.remaining_cells(rows[:200], counts, radii, 10, 3)(iter([frame])))["__cells"]
+    for near, a, b in zip(far.argsort(axis=1)[:, :10], first, rest):
+        assert set(cell[near]) <= set(a) | set(b)
+    by_radius = np.sqrt(((asked[:, None] - rows[:200]) ** 2).sum(axis=2)) - radii <= frame["__reach"].to_numpy()[:, None]
+    assert sum(counts[cells].sum() for cells in rest) < 0.7 * (by_radius * counts).sum()
