@@ -42,6 +42,8 @@ _SLACK = 1e-9
 _TABLE = 2_000_000
 #: Blocks that training rows are cut into at least, and rows from which a cut pays.
 _BLOCKS, _LEAST_ROWS = 16, 4096
+#: Neighbours that a tile returns at most.
+_FOUND = 2_000_000
 
 
 def _slices(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
@@ -259,13 +261,18 @@ def _tile_kernel(k: int, pivots: np.ndarray, radii: np.ndarray, blocks: list[np.
     return run
 
 
+def _tile_parts(trained: int, asked: int, rows: int, k: int) -> tuple[int, int]:
+    """Parts that a block's training rows and queries are cut into, so that a tile's input and its k rows per query stay small."""
+    return -(-trained // rows), -(-asked // max(1, min(rows, _FOUND // k)))
+
+
 def _search(assigned: DataFrame, routed: DataFrame, blocks: list[np.ndarray], counts: np.ndarray, rows: int, kernel, k: int) -> DataFrame:
     """The k nearest training rows (__qkey, __tkey, __d, __tlabel) of every query within its cells."""
     spark = assigned.sparkSession
     routed = written(routed, "routed")
     asked = {r["__block"]: r["count"] for r in routed.groupBy("__block").count().collect()}
-    tiles = F.broadcast(spark.createDataFrame(
-        [(b, -(-int(counts[blocks[b]].sum()) // rows), -(-n // rows)) for b, n in asked.items()], "__block int, __tparts int, __qparts int"))
+    parts = [(b, *_tile_parts(int(counts[blocks[b]].sum()), n, rows, k)) for b, n in asked.items()]
+    tiles = F.broadcast(spark.createDataFrame(parts, "__block int, __tparts int, __qparts int"))
     of_cell = F.broadcast(spark.createDataFrame(
         [(int(c), b) for b, cells in enumerate(blocks) for c in cells], "__cell int, __block int"))
     each = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))

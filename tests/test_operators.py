@@ -474,3 +474,9 @@ def test_planes_between_cells_leave_more_rows_out_than_radii_where_there_are_no_
         assert set(cell[near]) <= set(a) | set(b)
     by_radius = np.sqrt(((asked[:, None] - rows[:200]) ** 2).sum(axis=2)) - radii <= frame["__reach"].to_numpy()[:, None]
     assert sum(counts[cells].sum() for cells in rest) < 0.7 * (by_radius * counts).sum()
+
+
+def test_a_tile_returns_few_rows_however_many_neighbours_are_asked_for():
+    for k in (1, 39, 5000):
+        trained, asked = neighbors._tile_parts(1 << 18, 1 << 20, 1 << 18, k)
+        assert trained == 1 and (1 << 20) / asked <= min(1 << 18, 2_000_000 / k)
