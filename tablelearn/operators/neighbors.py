@@ -186,22 +186,30 @@ def _matrix(column: pa.ChunkedArray, dim: int) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
 
 
-def _nearer(q: np.ndarray, t: np.ndarray, within: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _nearer(q: np.ndarray, t: np.ndarray, within: np.ndarray, k: int, origin: np.ndarray,
+            room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs (query, row, distance) among which are each query's k nearest rows ``within`` its distance, ties included.
 
-    Squared distances come from one matrix product (|q|² + |t|² - 2 q·t), which
-    BLAS runs far faster than differencing every pair.  Its rounding error is
-    bounded, so rows a small margin above the limit are candidates too; the
-    candidates' distances are then computed exactly from differences.
+    One matrix product in single precision gives |t|² - 2 q·t of every pair, which
+    is far faster than differencing them.  Points are taken relative to ``origin``,
+    a point near the rows, and scaled to at most 1, so the rounding error is small
+    and bounded; rows a margin above the limit are candidates too.  The candidates'
+    distances are then computed exactly from differences.  The products are put
+    into ``room``, as fresh memory for every call takes longer than the products.
     """
-    qn, tn = (q * q).sum(axis=1), (t * t).sum(axis=1)
-    approx = qn[:, None] + tn[None, :] - 2.0 * (q @ t.T)
-    margin = 2e-12 * (qn + tn.max()) + 1e-300
-    limit = within * within * (1 + 1e-12) + margin
-    many = np.flatnonzero((approx <= limit[:, None]).sum(axis=1) > k)
-    if len(many):
-        limit[many] = np.minimum(limit[many], np.partition(approx[many], k - 1, axis=1)[:, k - 1] + margin[many])
-    qi, ti = np.nonzero(approx <= limit[:, None])
+    a, b = q - origin, t - origin
+    scale = max(np.abs(a).max(), np.abs(b).max()) or 1.0
+    a, b = a / scale, b / scale
+    an, bn = (a * a).sum(axis=1), (b * b).sum(axis=1)
+    margin = (q.shape[1] + 8) * 2.0 ** -22 * (np.sqrt(an) + np.sqrt(bn.max())) ** 2
+    approx = np.matmul(np.column_stack([-2 * a, np.ones(len(a))]).astype(np.float32), np.vstack([b.T, bn]).astype(np.float32),
+                       out=room[:len(a) * len(b)].reshape(len(a), len(b)))
+    limit = ((within / scale) ** 2 * (1 + 1e-12) - an + margin).astype(np.float32)
+    if len(t) > k:
+        # Without a useful distance yet, the k-th smallest product is the limit.
+        many = np.flatnonzero(np.count_nonzero(approx[:, ::8] <= limit[:, None], axis=1) * 8 > k)
+        limit[many] = np.minimum(limit[many], np.partition(approx[many], k - 1, axis=1)[:, k - 1] + 2 * margin[many])
+    qi, ti = np.divmod(np.flatnonzero(approx <= limit[:, None]), len(t))
     d = np.sqrt(((q[qi] - t[ti]) ** 2).sum(axis=1))
     keep = d <= within[qi]
     return qi[keep], ti[keep], d[keep]
@@ -213,6 +221,7 @@ def _tile_kernel(k: int, pivots: np.ndarray, radii: np.ndarray, blocks: list[np.
 
     def search(q, reach, wanted, cells, rows_of, t, tkeys):
         """Distance and row of the k nearest, infinite and -1 where there are fewer."""
+        room = np.empty(len(q) * _LEAST_ROWS, np.float32)
         best, row = np.full((len(q), k), np.inf), np.full((len(q), k), -1)
         to_pivot = _exact_distances(q, pivots[cells])
         least = _least_distances(to_pivot, pivots[cells], radii[cells])
@@ -224,7 +233,7 @@ def _tile_kernel(k: int, pivots: np.ndarray, radii: np.ndarray, blocks: list[np.
                 asks = np.flatnonzero(wanted[:, c] & (least[:, c] <= within + _SLACK * np.maximum(1.0, within)))
                 if not len(asks):
                     continue
-                qi, ti, d = _nearer(q[asks], t[part], within[asks], k)
+                qi, ti, d = _nearer(q[asks], t[part], within[asks], k, pivots[cells[c]], room)
                 if not len(qi):
                     continue
                 changed, qi = np.unique(asks[qi], return_inverse=True)

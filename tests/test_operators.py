@@ -480,3 +480,18 @@ def test_a_tile_returns_few_rows_however_many_neighbours_are_asked_for():
     for k in (1, 39, 5000):
         trained, asked = neighbors._tile_parts(1 << 18, 1 << 20, 1 << 18, k)
         assert trained == 1 and (1 << 20) / asked <= min(1 << 18, 2_000_000 / k)
+
+
+def test_rows_far_from_zero_are_compared_in_little_memory():
+    rng = np.random.default_rng(6)
+    points = 1e6 + rng.normal(size=(4500, 10))
+    x = pa.array(points.tolist(), pa.list_(pa.float64()))
+    train = pa.table({"__cell": pa.array([0] * 4000, pa.int32()), "__tkey": range(4000), "__tlabel": [0] * 4000, "__tx": x[:4000]})
+    asked = pa.table({"__block": pa.array([0] * 500, pa.int32()), "__qkey": range(500), "__qx": x[4000:],
+                      "__reach": [np.inf] * 500, "__bits": [b"\x80"] * 500})
+    kernel = neighbors._tile_kernel(5, points[:1], np.full(1, 100.0), [np.array([0])])
+    found = []
+    assert _peak_mb(lambda: found.append(kernel(train, asked))) < 100
+    nearest = ((points[4000:, None] - points[:4000]) ** 2).sum(axis=2).argsort(axis=1, kind="stable")[:, :5]
+    pairs = set(zip(found[0]["__qkey"].to_pylist(), found[0]["__tkey"].to_pylist()))
+    assert pairs == {(q, int(t)) for q in range(500) for t in nearest[q]}
