Byte-pair encoding: texts are cut into the vocabulary's own words

Symptom: op9_bpe took 515 seconds of Python CPU for each GB of documents, nearly all of its cost.
Evidence: Texts were cut at white space only, so "word", "word," and "(word" were encoded apart; in a profile of 8,000 documents, half of the CPU time went to the tokenizer's encoding of such new words.
Fix: Texts are also cut between letters, digits and marks, as the vocabulary does it. A word goes straight to the vocabulary's model when it is first looked up, and ids are turned into text by one array lookup per document. Vocabularies with other word rules are still cut at white space.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 643 -> 401 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 56 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5620 -> 2699 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 169 -> 68 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 296 -> 228 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,24 +14,31 @@ from pyspark.sql import functions as F
 from tablelearn.llm.common import table
 
 #: Characters of distinct words that a task remembers; beyond that it starts a new table.
-MOST_CHARS = 16_000_000
-#: Documents that are encoded together.
+MOST_CHARS = 12_000_000
+#: Documents that are returned together.
 STEP = 500
 
+_LETTERS, _DIGITS, _MARKS = "A-Za-zÀ-ÖØ-öø-ɏ", "0-9", "!-/:-@\\[-`{-~¡-©«-±´¶-¸»¿×÷‐-‧‰-⁞€"
+_SHORT = "'(?:s|t|re|ve|m|ll|d)"
+_ONE_WORD = re.compile(f"{_SHORT}| ?(?:[{_LETTERS}]+|[{_DIGITS}]+|[{_MARKS}]+)")
 # A byte-level vocabulary starts new words at white space, and a word takes one space before it along.
 _UNITS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
-_SPACE_RUN = re.compile(r"\s (?:\s|\Z)")
+# The usual one also cuts between letters, digits and marks.  A run beside any other character stays with it up to the next white space.
+_WORDS = re.compile(f"{_SHORT}| ?[{_LETTERS}]+(?![^\\s{_DIGITS}{_MARKS}])| ?[{_DIGITS}]+(?![^\\s{_LETTERS}{_MARKS}])"
+                    f"| ?[{_MARKS}]+(?![^\\s{_LETTERS}{_DIGITS}])|{_UNITS.pattern}")
+# Characters that Python takes for white space but a vocabulary's pattern does not.
 _OTHER_SPACE = re.compile("[\x1c-\x1f]")
 
 
-def split_words(text: str) -> list[str]:
-    """Cut a text where no token of a byte-level vocabulary can cross; joined, the words are the text."""
-    if not text or _OTHER_SPACE.search(text):
-        return [text] if text else []
-    if _SPACE_RUN.search(text):
-        return _UNITS.findall(text)
-    first, *rest = text.split(" ")
-    return [first] * bool(first) + [" " + x for x in rest]
+def split_words(text: str, usual: bool = True) -> list[str]:
+    """Cut a text where no token of a byte-level vocabulary can cross; joined, the words are the text.
+
+    ``usual`` is for vocabularies that cut words by the common pattern of
+    letters, digits and marks; for others the text is cut at white space alone.
+    """
+    if _OTHER_SPACE.search(text):
+        return [text]
+    return (_WORDS if usual else _UNITS).findall(text)
 
 
 def _tokenizer(path: str):
@@ -60,34 +67,42 @@ def piece_bytes(tokenizer) -> list[bytes]:
     return pieces
 
 
-class WordTable:
-    """Distinct words with their ids; every word is encoded when it first occurs."""
+class WordTable(dict):
+    """Distinct words with their ids (little-endian 32-bit integers); every word is encoded when it is first looked up."""
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = _tokenizer(path)
-        self.pieces = piece_bytes(self.tokenizer)
+        self.model, self.shown = self.tokenizer.model, byte_characters()
+        self.pieces = np.array(piece_bytes(self.tokenizer), dtype=object)
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self.ids: dict[str, bytes] = {}
+        cut = self.tokenizer.pre_tokenizer
+        self.usual = (type(cut).__name__ == "ByteLevel" and cut.use_regex and not cut.add_prefix_space
+                      and self.tokenizer.normalizer is None and not any(map(_ONE_WORD.fullmatch, self.special)))
         self.held = 0
 
+    def __missing__(self, word: str) -> bytes:
+        if self.usual and _ONE_WORD.fullmatch(word):  # needs no further cutting, which takes longer than the encoding
+            found = [x.id for x in self.model.tokenize(word.encode().decode("latin-1").translate(self.shown))]
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        self.held += len(word)
+        ids = self[word] = np.array(found, dtype="<u4").tobytes()
+        return ids
+
     def split(self, text: str) -> list[str]:
         """The text's words; a text with a special string stays whole, as such strings change how white space is cut."""
-        return [text] if any(x in text for x in self.special) else split_words(text)
+        return [text] if any(x in text for x in self.special) else split_words(text, self.usual)
 
-    def encode(self, texts: list[list[str]]) -> list[bytes]:
-        """Ids (little-endian 32-bit integers) of texts that are given as their words."""
+    def encode(self, words: list[str]) -> bytes:
+        """Ids of a text that is given as its words."""
         if self.held > MOST_CHARS:
-            self.ids, self.held = {}, 0
-        new = list(set().union(*texts).difference(self.ids))
-        self.held += sum(map(len, new))
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            found = self.tokenizer.encode_batch(part, add_special_tokens=False)
-            self.ids.update(zip(part, (np.array(x.ids, dtype="<u4").tobytes() for x in found)))
-        return [b"".join(map(self.ids.__getitem__, words)) for words in texts]
+            self.clear()
+            self.held = 0
+        return b"".join(map(self.__getitem__, words))
 
     def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
+        return b"".join(self.pieces[np.frombuffer(ids, dtype="<u4")].tolist()).decode("utf-8", "replace")
 
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
@@ -96,7 +111,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text`` (null counts as empty).  Returns for
     each row ``doc_id``, ``ids`` (little-endian 32-bit integers) and ``decoded``.
 
-    Each task splits its texts into words, encodes every distinct word once and
+    Each task splits its texts into the vocabulary's words, encodes every distinct word once and
     puts the ids back by the words' positions.  Decoding looks each id up in the
     vocabulary's table of pieces.  Nothing is shuffled, and the word table has a
     bounded size, so the work grows with the text alone.
@@ -107,7 +122,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, STEP):
                 part = batch.slice(at, STEP)
-                ids = known.encode([known.split(x or "") for x in part.column("text").to_pylist()])
+                ids = [known.encode(known.split(x or "")) for x in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array(map(known.decode, ids), pa.string())],
                     ["doc_id", "ids", "decoded"])

@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from tablelearn.llm.bpe import encode_documents
+from tablelearn.llm.bpe import WordTable, encode_documents, split_words
 from tablelearn.llm.html_text import extract_text
 from tablelearn.llm.licences import find_licences
 from tablelearn.llm.packing import WordTokenizer, pack_documents
@@ -100,3 +100,33 @@ def test_words_of_every_common_character_equal_the_library():
     texts = chars + [f"a{x}b" for x in chars] + ["".join(rng.choice([*chars, *"abc's_12 " * 40], 9)) for _ in range(5000)]
     want = known.tokenizer.encode_batch(texts, add_special_tokens=False)
     assert known.encode(texts) == [np.array(x.ids, dtype="<u4").tobytes() for x in want]
+
+
+def test_words_are_shared_whatever_marks_surround_them():
+    assert split_words("(one two) it's one, 12two.\n two") == [
+        "(", "one", " two", ")", " it", "'s", " one", ",", " 12", "two", ".", "\n", " two"]
+    known = WordTable(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in ("one two", "one two, two; two!"):
+        known.encode(known.split(text))
+    assert set(known) == {"one", " two", ",", ";", "!"}
+
+
+@pytest.mark.parametrize("usual", [True, False])
+def test_word_table_equals_the_library(usual, tmp_path):
+    from tokenizers import Regex, pre_tokenizers
+
+    path, library_one = library("byte_bpe_50k.json")
+    if not usual:  # a vocabulary that keeps a mark with the letters after it and cuts numbers
+        library_one.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.Split(Regex(r"[^\r\n\p{L}\p{N}]?\p{L}+|\p{N}{1,3}| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"), "isolated"),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        library_one.save(path := str(tmp_path / "other.json"))
+    known = WordTable(path)
+    assert known.usual == usual
+    chars = [chr(x) for x in range(0x2100)]
+    rng = np.random.default_rng(5)
+    texts = TEXTS[1:] + [f"a{x}b {x}1,{x}" for x in chars] + ["".join(rng.choice([*chars, *"abc's_12 \n" * 900], 9)) for _ in range(5000)]
+    for text, want in zip(texts, library_one.encode_batch(texts, add_special_tokens=False)):
+        ids = known.encode(known.split(text))
+        assert np.frombuffer(ids, "<u4").tolist() == want.ids, text[:40]
+        assert known.decode(ids) == text
