Packing: words with digits and apostrophes are built from shared parts

Symptom: op10_packing took 362 seconds of Python CPU for each GB of documents, nearly all of its cost.
Evidence: In a profile, most of that time went to words met for the first time: they were collected in several sets and lists, and those with digits, apostrophes or typographic marks went through the whole tokenizer.
Fix: A word is encoded when it is first looked up, from parts (letters, digits, marks, short forms like 's) that all words share; the vocabulary's model encodes each part once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 546 -> 411 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 46 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3778 -> 2840 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 11.25 -> 11.25 GB, longest task 83 -> 69 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 248 -> 240 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,14 +18,14 @@ MOST_CHARS = 12_000_000
 #: Documents that are returned together.
 STEP = 500
 
-_LETTERS, _DIGITS, _MARKS = "A-Za-zÀ-ÖØ-öø-ɏ", "0-9", "!-/:-@\\[-`{-~¡-©«-±´¶-¸»¿×÷‐-‧‰-⁞€"
-_SHORT = "'(?:s|t|re|ve|m|ll|d)"
-_ONE_WORD = re.compile(f"{_SHORT}| ?(?:[{_LETTERS}]+|[{_DIGITS}]+|[{_MARKS}]+)")
+LETTERS, DIGITS, MARKS = "A-Za-zÀ-ÖØ-öø-ɏ", "0-9", "!-/:-@\\[-`{-~¡-©«-±´¶-¸»¿×÷‐-‧‰-⁞€"
+SHORT_FORMS = "'(?:s|t|re|ve|m|ll|d)"
+_ONE_WORD = re.compile(f"{SHORT_FORMS}| ?(?:[{LETTERS}]+|[{DIGITS}]+|[{MARKS}]+)")
 # A byte-level vocabulary starts new words at white space, and a word takes one space before it along.
 _UNITS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 # The usual one also cuts between letters, digits and marks.  A run beside any other character stays with it up to the next white space.
-_WORDS = re.compile(f"{_SHORT}| ?[{_LETTERS}]+(?![^\\s{_DIGITS}{_MARKS}])| ?[{_DIGITS}]+(?![^\\s{_LETTERS}{_MARKS}])"
-                    f"| ?[{_MARKS}]+(?![^\\s{_LETTERS}{_DIGITS}])|{_UNITS.pattern}")
+_WORDS = re.compile(f"{SHORT_FORMS}| ?[{LETTERS}]+(?![^\\s{DIGITS}{MARKS}])| ?[{DIGITS}]+(?![^\\s{LETTERS}{MARKS}])"
+                    f"| ?[{MARKS}]+(?![^\\s{LETTERS}{DIGITS}])|{_UNITS.pattern}")
 # Characters that Python takes for white space but a vocabulary's pattern does not.
 _OTHER_SPACE = re.compile("[\x1c-\x1f]")
 

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm.bpe import byte_characters
+from tablelearn.llm.bpe import DIGITS, LETTERS, MARKS, SHORT_FORMS, byte_characters
 from tablelearn.llm.common import table, written
 
 LENGTH = 4096
@@ -28,15 +28,16 @@ CACHED_WORDS = 500_000
 TOGETHER = 256
 #: Characters that Python's split() takes for white space but the tokenizer's pattern does not.
 _OTHER_SPACE = re.compile("[\x1c-\x1f]")
-#: Words of these characters are cut here like the tokenizer cuts them; those with an apostrophe or digits go to it whole.
-_PLAIN = re.compile(r"[!-&(-/:-~¡-©«-±´-¸»¿-ɏ]+")
-_RUNS = re.compile(r"[^\W\d_]+|(?:[^\w]|_)+")
+# The tokenizer cuts words between letters, digits and marks, and numbers into digits.
+_PART = re.compile(f"{SHORT_FORMS}|[{LETTERS}]+|[{DIGITS}]|[{MARKS}]+")
+# A part beside any other character stays with the rest of its word.
+_PARTS = re.compile(f"{SHORT_FORMS}|[{LETTERS}]+(?![^{DIGITS}{MARKS}])|[{DIGITS}]|[{MARKS}]+(?![^{LETTERS}{DIGITS}])|.+", re.DOTALL)
 
 _PIECES = "doc_id long, start long, ids binary, doc_tokens long, window long, offset long, full boolean"
 
 
-class WordTokenizer:
-    """Ids of lower-cased, space-free word vocabularies, each distinct word encoded once.
+class WordTokenizer(dict):
+    """Ids of lower-cased, space-free word vocabularies; each distinct word is encoded when first looked up.
 
     Such a tokenizer drops white space and never joins across it, so a text's
     ids are those of its words in turn.  Texts holding a special token's string
@@ -44,6 +45,7 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -51,35 +53,27 @@ class WordTokenizer:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self.shown = byte_characters()
-        self.words: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        """Add the ids of new words; plain ones are put together from their runs of letters and of other characters."""
-        plain = {x: [x] if x.isalpha() else _RUNS.findall(x) for x in words if _PLAIN.fullmatch(x)}
-        runs = set().union(*plain.values())
-        model, known = self.tokenizer.model, self.words
-        for run in runs.difference(known):
-            shown = run if run.isascii() else run.encode().decode("latin-1").translate(self.shown)
-            known[run] = np.array([x.id for x in model.tokenize(shown)], dtype="<u4").tobytes()
-        for word in plain.keys() - runs:
-            known[word] = b"".join(map(known.__getitem__, plain[word]))
-        rest = list(words.difference(plain))
-        known.update(zip(rest, self._whole(rest)))
+        self.model, self.shown = self.tokenizer.model, byte_characters()
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if _PART.fullmatch(word):  # the model alone takes less time than the tokenizer, which would look for cuts
+            shown = word if word.isascii() else word.encode().decode("latin-1").translate(self.shown)
+            ids = np.array([x.id for x in self.model.tokenize(shown)], dtype="<u4").tobytes()
+        else:
+            parts = _PARTS.findall(word)
+            ids = b"".join(map(self.__getitem__, parts)) if len(parts) > 1 else self._whole(word)
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
-        whole = [any(x in text for x in self.special) or _OTHER_SPACE.search(text) is not None or "Σ" in text for text in texts]
-        split = [[] if alone else unicodedata.normalize("NFC", text).lower().split() for text, alone in zip(texts, whole)]
-        if len(self.words) > CACHED_WORDS:
-            self.words = {}
-        known = self.words
-        self._learn({x for words in split for x in words if x not in known})
-        return [self._whole([text])[0] if alone else b"".join(map(known.__getitem__, words))
-                for text, alone, words in zip(texts, whole, split)]
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return [self._whole(text) if any(x in text for x in self.special) or _OTHER_SPACE.search(text) or "Σ" in text
+                else b"".join(map(self.__getitem__, unicodedata.normalize("NFC", text).lower().split())) for text in texts]
 
 
 class Packer:

@@ -130,3 +130,11 @@ def test_word_table_equals_the_library(usual, tmp_path):
         ids = known.encode(known.split(text))
         assert np.frombuffer(ids, "<u4").tolist() == want.ids, text[:40]
         assert known.decode(ids) == text
+
+
+def test_packed_words_share_their_parts():
+    path, known = library("word_bpe_49k.json")
+    table = WordTokenizer(path)
+    texts = ["(One) it's 12", "one, it's; 21", "naïve×2 ж1 1ж,2 жук's x²y"]
+    assert table.encode(texts) == [np.array(x.ids, dtype="<u4").tobytes() for x in known.encode_batch(texts, add_special_tokens=False)]
+    assert {"one", "it", "'s", "1", "2", "(", ")", ",", ";"} <= set(table)
