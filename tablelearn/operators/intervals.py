@@ -18,17 +18,18 @@ def _event(at: Column, change: int, opened: int) -> Column:
     return F.struct(at.cast("long").alias("at"), F.lit(change).alias("change"), F.lit(opened).alias("opened"))
 
 
-def _highest(rows: DataFrame, unit: list[str], order: str) -> DataFrame:
+def _highest(rows: DataFrame, unit: str, open: str) -> DataFrame:
     """One row per ``unit``: its net change, its number of intervals, and its highest count with the first moment of it.
 
-    ``top.open`` counts from the start of each input row's own stretch; the
-    changes before it within the unit are added here.
+    Each input row is a stretch with its highest count ``open``, counted from
+    its own start, at the moment ``at``; the changes before it within the unit
+    are added here.  Rows move to their unit with plain numbers only.
     """
-    before = Window.partitionBy(*unit).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(unit).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("base", F.coalesce(F.sum("change").over(before), F.lit(0)))
-    return rows.groupBy(*unit).agg(
-        F.sum("change").alias("change"), F.sum("opened").alias("opened"),
-        F.max(F.struct((F.col("top.open") + F.col("base")).alias("open"), F.col("top.minus_at"))).alias("top"))
+    top = F.max(F.struct((F.col(open) + F.col("base")).alias("open"), (-F.col("at")).alias("minus_at")))
+    return rows.groupBy(unit).agg(F.sum("change").alias("change"), F.sum("opened").alias("opened"), top.alias("top")).select(
+        unit, "change", "opened", F.col("top.open").alias("open"), (-F.col("top.minus_at")).alias("at"))
 
 
 def daily_peaks(df: DataFrame, start: Column, end: Column) -> DataFrame:
@@ -51,12 +52,10 @@ def daily_peaks(df: DataFrame, start: Column, end: Column) -> DataFrame:
     events = spans.select(F.inline(F.concat(
         F.array(_event(F.col("s"), 1, 1), _event(F.col("e"), -1, 0)),
         F.transform(midnights, lambda day: _event(day * DAY, 0, 1)))))
-    moments = events.groupBy("at").agg(F.sum("change").alias("change"), F.sum("opened").alias("opened")).select(
-        "*", F.struct(F.col("change").alias("open"), (-F.col("at")).alias("minus_at")).alias("top"),
-        _which(F.col("at"), SECOND).alias("second"))
-    seconds = _highest(moments, ["second"], "at").withColumn("day", _which(F.col("second") * SECOND, DAY))
-    days = _highest(seconds, ["day"], "second")
+    moments = events.groupBy("at").agg(F.sum("change").alias("change"), F.sum("opened").alias("opened"))
+    seconds = _highest(moments.withColumn("second", _which(F.col("at"), SECOND)), "second", "change")
+    days = _highest(seconds.drop("second").withColumn("day", _which(F.col("at"), DAY)), "day", "open")
     carried = F.coalesce(F.sum("change").over(  # one row per day
         Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return (days.withColumn("peak", F.col("top.open") + carried).filter("opened > 0")
-            .select("day", F.col("opened").alias("intervals"), "peak", (-F.col("top.minus_at")).alias("peak_at")))
+    return (days.withColumn("peak", F.col("open") + carried).filter("opened > 0")
+            .select("day", F.col("opened").alias("intervals"), "peak", F.col("at").alias("peak_at")))

@@ -1,5 +1,6 @@
 """Running totals and what is built on them, against plain Python on small made-up tables."""
 
+import re
 
 import numpy as np
 import pandas as pd
@@ -45,6 +46,14 @@ def test_daily_peaks(spark):
     assert daily_peaks(spark.createDataFrame([], "a long, b long"), F.col("a"), F.col("b")).count() == 0
 
 
+def test_daily_peaks_move_each_moment_as_four_numbers(spark, capsys):
+    daily_peaks(spark.createDataFrame([(1, 5)], "a long, b long"), F.col("a"), F.col("b")).explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[(\d+)\]: \[(.*)\]", capsys.readouterr().out)
+    # Changes at a moment, moments to their second, seconds to their day, and one row per day.
+    assert [int(n) for n, _ in moved] == [3, 4, 5, 5]
+    assert not any("top#" in columns for _, columns in moved)
+
+
 def test_gaps_between_tables(spark):
     frame = lambda values: spark.createDataFrame([(v,) for v in values], "x double")
     one, two = [1.0, 2.0, 2.0, 4.0, float("nan"), None], [0.5, 2.0, 3.0, 4.0, 9.0]
